@@ -1,4 +1,4 @@
-"""Product attributes read from keywords in a description."""
+"""Product attributes read from keywords; ``text`` is the name of a description column."""
 
 from __future__ import annotations
 
@@ -8,24 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfspark import tobacco
-from shelfspark.functions.text import contains_pattern, or_empty, strip
+from shelfspark.functions.text import contains_keyword, or_empty, strip
 
 # Spellings of a set hard-pack or soft-pack flag in a laboratory table.
 _TRUE = ("1", "True", "TRUE", "true")
 
 
-def first_match(text: Column | str, patterns: Mapping[str, str], default: str) -> Column:
+def first_match(text: str, patterns: Mapping[str, str], default: str) -> Column:
     """The label of the first pattern that occurs in the text."""
-    labels = [F.when(contains_pattern(text, pattern), label) for label, pattern in patterns.items()]
+    labels = [F.when(contains_keyword(text, pattern), label) for label, pattern in patterns.items()]
     return F.coalesce(*labels, F.lit(default))
 
 
-def parse_size(text: Column | str) -> Column:
+def parse_size(text: str) -> Column:
     """Cigarette length: ``100``, ``King`` or ``Reg``."""
     return first_match(text, tobacco.SIZE_PATTERNS, tobacco.DEFAULT_SIZE)
 
 
-def parse_pack(text: Column | str) -> Column:
+def parse_pack(text: str) -> Column:
     """Pack type: ``HP`` (hard), ``SP`` (soft) or ``UNK``."""
     return first_match(text, tobacco.PACK_PATTERNS, tobacco.UNKNOWN_PACK)
 
@@ -37,13 +37,12 @@ def pack_from_flags(hard: Column, soft: Column) -> Column:
 
 
 def keyword_flags(
-    text: Column | str,
+    text: str,
     patterns: Mapping[str, str],
     superseded_by: Mapping[str, str] = tobacco.SUPERSEDED_BY,
 ) -> dict[str, Column]:
-    """One 0/1 column per pattern, ready for ``withColumns``."""
-    text = or_empty(text)
-    found = {flag: contains_pattern(text, pattern) for flag, pattern in patterns.items()}
+    """One 0/1 column per pattern, ready for ``withColumns``; null for a null text."""
+    found = {flag: contains_keyword(text, pattern) for flag, pattern in patterns.items()}
     for flag, specific in superseded_by.items():
         if flag in found and specific in found:
             found[flag] &= ~found[specific]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip
 
-# Spark's cast also accepts 10F, inf and hexadecimal floats, which are junk in a data file.
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Any text but one decimal number. Spark's cast would also accept 10F, inf and hexadecimal floats.
+_NOT_DECIMAL = r"(?s)\A(?![+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z).*"
 
 # Spellings of a set flag.
 _YES = ("Y", "YES", "T", "TRUE")
@@ -48,7 +48,7 @@ def fraction(part: Column | str, whole: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read trimmed text that is exactly one finite decimal number."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return finite(F.regexp_replace(text, _NOT_DECIMAL, "NaN").try_cast("double"))
 
 
 def parse_number(text: Column) -> Column:

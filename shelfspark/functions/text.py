@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,9 +52,20 @@ def clean_label(text: Column | str) -> Column:
 
 def contains_pattern(text: Column | str, pattern: str) -> Column:
     r"""Search for ``pattern`` in any case; ``\b`` beside a word character marks the word's edge."""
+    # Testing what follows an edge first spares the costly edge test at most positions.
+    pattern = re.sub(r"\\b(?=(\w|\([^()]*\))(?![?*{]))", r"(?=\1)\\b", pattern)
     return F.rlike(text, F.lit("(?idU)" + pattern.replace(r"\b", _WORD_EDGE)))
 
 
+def contains_keyword(column: str, pattern: str) -> Column:
+    """:func:`contains_pattern` for a pattern whose every alternative spells out a word.
+
+    Most texts hold none of those words, and a substring search shows that many times faster.
+    """
+    words = dict.fromkeys(re.findall(r"\w+(?![?*{])", re.sub(r"\\.|\[.*?\]", " ", pattern).upper()))
+    return F.expr(" OR ".join(f"contains(upper(`{column}`), '{word}')" for word in words)) & contains_pattern(column, pattern)
+
+
 def equals_pattern(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches ``pattern`` in any case."""
     return contains_pattern(text, rf"\A(?:{pattern})\z")

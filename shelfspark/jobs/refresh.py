@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.periods import retail_month
-from shelfspark.operators.panel import MARKET, MARKET_SIZE_MULTIPLIER, PANEL_KEY, product_months, with_market_shares
+from shelfspark.operators.panel import MARKET, MARKET_SIZE_MULTIPLIER, PANEL_KEY, code_months, with_market_shares, with_total_packs
 from shelfspark.operators.products import PER_CODE
 from shelfspark.operators.sales import Sales
 from shelfspark.sources.storage import stage
@@ -37,7 +37,8 @@ def add_sales(table: VersionedTable, version: int, sales: Sales) -> None:
     if version in table.versions():
         return
     totals = [*PANEL_KEY, "total_packs", "total_rev", "on_sale"]
-    added = stage(product_months(sales, PER_CODE, retail_month(F.col("week"), FIRST_WEEK)).select(totals))
+    codes = sales.product_join(PER_CODE.describe)(code_months(sales, retail_month(F.col("week"), FIRST_WEEK)))
+    added = stage(with_total_packs(codes).select(totals))
     stored = table.read(table.partitions_of(added)).selectExpr(*totals, "total_packs AS old_packs", "market_size_month AS old_size")
     rows = added.withColumn("has_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     sums = ["sum(total_packs) AS total_packs", "max(has_new) AS has_new", "max(old_size) AS old_size"]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfspark.operators import quality
 from shelfspark.operators.columns import select_present
 from shelfspark.operators.sales import Sales, with_unit_price
+from shelfspark.operators.sizing import fill_cores
 from shelfspark.session import concurrently
 from shelfspark.sources import schemas
 from shelfspark.sources.csv_files import read_csv, write_csv
@@ -18,10 +19,14 @@ from shelfspark.sources.storage import store
 log = logging.getLogger(__name__)
 
 
+def sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The valid lines joined to the curated catalog and the store tables, with their documented columns."""
+    return _sales(movement, schemas.UPC_CURATED.conform(curated), traffic, demographics).fact()
+
+
 def write_sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame, output: str) -> DataFrame:
-    """Join the valid lines to the curated catalog and the store tables, into ``sales_fact``."""
-    sales = _sales(movement, schemas.UPC_CURATED.conform(curated), traffic, demographics)
-    return _write(sales.fact(), f"{output}/sales_fact")
+    """Write the :func:`sales_fact` to the folder of that name."""
+    return _write(sales_fact(movement, curated, traffic, demographics), f"{output}/sales_fact")
 
 
 def write_enriched_sales_fact(
@@ -49,7 +54,7 @@ def quarantine_lines(movement: DataFrame, curated: DataFrame, output: str) -> Da
 
 def _sales(movement: DataFrame, catalog: DataFrame, traffic: DataFrame, demographics: DataFrame) -> Sales:
     return Sales.from_raw(
-        schemas.MOVEMENT.conform(movement),
+        fill_cores(schemas.MOVEMENT.conform(movement), "line_no"),
         catalog,
         schemas.STORE_TRAFFIC.conform(traffic),
         schemas.STORE_DEMOGRAPHICS.conform(demographics),

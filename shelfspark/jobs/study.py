@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import tobacco
+from shelfspark.jobs.sales import sales_fact
 from shelfspark.models import elasticities, logit, logit_tables, policy
 from shelfspark.operators import products
 from shelfspark.operators.catalog import enrich
 from shelfspark.operators.columns import require_columns
 from shelfspark.operators.layout import rebuild_report
-from shelfspark.operators.panel import build_panel, drop_thin_markets
+from shelfspark.operators.panel import build_panels, drop_thin_markets
 from shelfspark.operators.sales import Sales
 from shelfspark.operators.shares import logit_sample
 from shelfspark.session import concurrently, stack_labelled
+from shelfspark.sources import schemas
 from shelfspark.sources.storage import is_finished, stage, store
 from shelfspark.sources.tables import Tables
 
@@ -37,7 +40,7 @@ CONTROL_COLUMNS = {
     "flavor_policy_brand_shares": "policy_b",
 }
 
-_INPUTS = ("word_boxes", "upc_catalog", "lab_report", "movement", "upc_curated", "store_traffic", "store_demographics")
+_INPUTS = (schemas.WORD_BOXES, schemas.UPC_CATALOG, schemas.LAB_REPORT, *schemas.FACT_INPUTS)
 _MODELS = {"fit_logit_pooled": logit.LOGIT_POOLED, "fit_nested_logit_pooled": logit.NESTED_LOGIT_POOLED}
 
 
@@ -67,7 +70,7 @@ class _Study:
 
     def check_inputs(self) -> None:
         """Open every input, which fails on a missing table or column before any work is done."""
-        concurrently(self.spark, [lambda name=name: getattr(self.tables, name) for name in _INPUTS])
+        self.tables.read_all(*_INPUTS)
         require_columns(self.tables.upc_curated, ["brand", *tobacco.YIELDS], "upc_curated")
 
     def is_done(self, name: str) -> bool:
@@ -86,6 +89,12 @@ class _Study:
             log.info("%s is stored", name)
         return self.read(name)
 
+    def pending(self, stages: dict[str, Any]) -> dict[str, Any]:
+        return {name: setting for name, setting in stages.items() if not self.is_done(name)}
+
+    def run_each(self, names: Iterable[str], build: Callable[[str], DataFrame]) -> None:
+        concurrently(self.spark, [partial(self.run, name, partial(build, name)) for name in names])
+
     def report(self) -> None:
         self.run("build_report", lambda: rebuild_report(self.tables.word_boxes))
 
@@ -93,18 +102,17 @@ class _Study:
         self.run("enrich_catalog", lambda: enrich(self.tables.upc_catalog, self.tables.lab_report))
 
     def demand(self) -> None:
-        raw = (self.tables.movement, self.tables.upc_curated, self.tables.store_traffic, self.tables.store_demographics)
-        sales = Sales(self.run("build_sales_fact", lambda: Sales.from_raw(*raw).fact()))
-        panels = [
-            lambda: self.run("build_panel_upc", lambda: build_panel(sales, products.PER_CODE)),
-            lambda: self.run("build_panel_pooled", lambda: drop_thin_markets(build_panel(sales, products.pooled()))),
-        ]
-        per_code, pooled = map(logit_sample, concurrently(self.spark, panels))
-
-        if pending := [name for name in _MODELS if not self.is_done(name)]:
+        fact = self.run("build_sales_fact", lambda: sales_fact(*self.tables.read_all(*schemas.FACT_INPUTS)))
+
+        if schemes := self.pending({"build_panel_upc": products.PER_CODE, "build_panel_pooled": products.pooled()}):
+            panels = dict(zip(schemes, build_panels(Sales(fact), list(schemes.values()))))
+            self.run_each(panels, lambda name: drop_thin_markets(panels[name]) if schemes[name].pools_codes else panels[name])
+        per_code, pooled = logit_sample(self.read("build_panel_upc")), logit_sample(self.read("build_panel_pooled"))
+
+        if models := self.pending(_MODELS):
             pooled = stage(pooled)
-            fits = dict(zip(pending, logit.fit_models(pooled, [_MODELS[name] for name in pending])))
-            concurrently(self.spark, [lambda name=name: self.run(name, lambda: logit_tables.coefficients(fits[name])) for name in fits])
+            fits = dict(zip(models, logit.fit_models(pooled, list(models.values()))))
+            self.run_each(fits, lambda name: logit_tables.coefficients(fits[name]))
         self.score(pooled, per_code)
 
     def score(self, pooled: DataFrame, per_code: DataFrame) -> None:

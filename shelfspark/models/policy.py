@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.models.logit import DemandFit, DemandModel, fit_model
+from shelfspark.models.logit import DemandModel, fit_model
 from shelfspark.operators.ordering import with_rank
 from shelfspark.operators.panel import MARKET, PANEL_KEY
 from shelfspark.operators.shares import logit_shares

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.functions.text import normalize_text, strip
 from shelfspark.operators.lookup import join_lookup
+from shelfspark.operators.sizing import fill_cores
 from shelfspark.sources.storage import small_table
 
 # Ascending sort key of the lexicon: longer names first, then tested brands before aliases.
@@ -50,7 +51,8 @@ def longest_brands(descriptions: DataFrame, lexicon: DataFrame) -> DataFrame:
     longest = openings.agg(F.max("reach")).scalar()
     padded = F.concat(F.lit(" "), "descrip_norm", F.lit(" "))
     starts = (
-        descriptions.select("descrip_norm")
+        fill_cores(descriptions, "descrip_norm")
+        .select("descrip_norm")
         .distinct()
         .select(text_id("descrip_norm").alias("text_id"), _pieces(padded).alias("pieces"))
         .select("text_id", "pieces", F.posexplode_outer("pieces").alias("at", "piece"))

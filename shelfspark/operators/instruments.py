@@ -19,15 +19,15 @@ NEST_INSTRUMENTS = tuple(f"{side}_{name}" for name in (*CHARACTERISTICS, "count"
 
 # Groups in which other stores' prices stand in for a product's own, narrowest first.
 BRAND_PRICE_GROUPS = {
-    "z_product_month": ("prod_id", "month_idx"),
+    "z_product_month": ("month_idx", "prod_id"),
     "z_product": ("prod_id",),
-    "z_brand_month": ("brand_key", "month_idx"),
+    "z_brand_month": ("month_idx", "brand_key"),
 }
 FIRM_PRICE_GROUPS = {
-    "z_product_month": ("prod_id", "month_idx"),
-    "z_firm_month": ("firm_id", "month_idx"),
+    "z_product_month": ("month_idx", "prod_id"),
+    "z_firm_month": ("month_idx", "firm_id"),
     "z_product": ("prod_id",),
-    "z_nest_month": ("nest", "month_idx"),
+    "z_nest_month": ("month_idx", "nest"),
 }
 
 
@@ -47,11 +47,10 @@ def with_price_instruments(
         rows = join_lookup(rows, totals, keys, spread_by=spread_by, key_source=sample)
 
     def without_own_store(rows: DataFrame, name: str) -> DataFrame:
-        own = sorted({"store", *groups[name]}, key=[*PANEL_KEY, *groups[name]].index)
-        if set(PANEL_KEY) <= set(own):
-            own_sum, own_n = f"coalesce({price}, 0)", f"nvl2({price}, 1, 0)"
-        else:
-            own_sum, own_n = _over(f"coalesce({price}, 0)", own), _over(f"nvl2({price}, 1, 0)", own)
+        own = ("store", *groups[name])
+        own_sum, own_n = f"coalesce({price}, 0)", f"nvl2({price}, 1, 0)"
+        if not set(PANEL_KEY) <= set(own):
+            own_sum, own_n = _over(own_sum, own), _over(own_n, own)
         return rows.withColumn(name, F.expr(f"try_divide({name}_sum - {own_sum}, {name}_n - {own_n})"))
 
     # Windows within a month come last and share one shuffle with whatever follows by market.
@@ -88,11 +87,12 @@ def demean(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = MARKET)
 
 def _with_split_sums(sample: DataFrame, group: str, sums: Mapping[str, str], inside: str, outside: str) -> DataFrame:
     """Split each market total, less the row itself, into the part in the row's ``group`` and the rest."""
-    columns = []
+    totals, parts = [], []
     for name, value in sums.items():
-        in_market, in_group = _over(value, MARKET), _over(value, [*MARKET, group])
-        columns += [f"{in_market} - {in_group} AS {outside}_{name}", f"{in_group} - {value} AS {inside}_{name}"]
-    return sample.selectExpr("*", *columns)
+        totals += [f"{_over(value, [*MARKET, group])} AS group_{name}", f"{_over(value, MARKET)} AS market_{name}"]
+        parts += [f"market_{name} - group_{name} AS {outside}_{name}", f"group_{name} - {value} AS {inside}_{name}"]
+    helpers = [f"{scope}_{name}" for name in sums for scope in ("group", "market")]
+    return sample.selectExpr("*", *totals).selectExpr("*", *parts).drop(*helpers)
 
 
 def _over(value: str, keys: Sequence[str]) -> str:

@@ -18,6 +18,7 @@ from shelfspark.functions.numbers import split_censored
 from shelfspark.functions.text import contains_pattern, equals_pattern, strip, tokens
 from shelfspark.operators.columns import complete_cases
 from shelfspark.operators.lookup import join_lookup
+from shelfspark.operators.sizing import fill_cores
 
 PAGE = ("doc_id", "page")
 LINE = (*PAGE, "line_key")
@@ -36,7 +37,8 @@ _LINE_KEYS_PER_POINT = 5
 
 def usable_words(word_boxes: DataFrame, pages: tuple[int, int] = TABLE_PAGES) -> DataFrame:
     """Words in the page range that have text, trimmed, and four finite coordinates."""
-    placed = complete_cases(word_boxes.where(F.col("page").between(*pages)), ["x0", "x1", "top", "bottom"])
+    in_range = fill_cores(word_boxes, *PAGE).where(F.col("page").between(*pages))
+    placed = complete_cases(in_range.where("doc_id IS NOT NULL"), ["x0", "x1", "top", "bottom"])
     return placed.withColumn("text", strip("text")).where(F.col("text") != "")
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.sizing import broadcast_limit, estimated_bytes
 from shelfspark.sources.storage import small_table, stage
 
 # The sample only decides how to spread the work; every row is joined whatever it finds.
@@ -73,18 +73,6 @@ def join_lookup(
     return _salted_join(rows, lookup, keys, how, spread_by, salts)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, the figure behind its own broadcast choices."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each key that would fill a quarter of a shuffle partition to a number of pieces.
 

@@ -7,8 +7,9 @@ a best seller or a busy store had. That bound is what makes windows over a marke
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,12 @@ from shelfspark.functions import periods
 from shelfspark.functions.numbers import finite
 from shelfspark.functions.text import strip
 from shelfspark.operators.columns import find_column, present, select_present
-from shelfspark.operators.lookup import first_non_null, join_lookup, require_unique
-from shelfspark.operators.products import ProductScheme
-from shelfspark.operators.sales import Sales, with_line_measures
+from shelfspark.operators.lookup import first_non_null, join_lookup
+from shelfspark.operators.products import PRODUCT_FLAGS, ProductScheme
+from shelfspark.operators.sales import Sales, Transform, placed_lines, with_line_measures
+from shelfspark.session import concurrently
 from shelfspark.sources.schemas import DATE_COLUMNS, NEIGHBORHOOD
-from shelfspark.sources.storage import stage
+from shelfspark.sources.storage import checkpoint, stage
 
 MARKET = ("store", "month_idx")
 PANEL_KEY = (*MARKET, "prod_id")
@@ -33,6 +35,8 @@ MARKET_SIZE_MULTIPLIER = 1.5
 # Markets with fewer products say too little about substitution.
 MIN_PRODUCTS = 3
 
+_MEASURES = ("total_packs", "total_rev", "avg_pack_price", "packs_per_item_wavg", "market_size_month", "prod_mkt_share")
+
 # Columns that a panel has only if its sales do.
 _OPTIONAL_FLAGS = ("menthol", "special", "single", "pack_kw")
 _NUMBERS = (*tobacco.YIELDS, *NEIGHBORHOOD, "custcount", "implied_discount")
@@ -69,42 +73,68 @@ class Months:
 
 
 def build_panel(sales: Sales, scheme: ProductScheme, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
-    """One row per store, month and product; months count from the first one with a kept sale.
+    """One row per store, month and product; months count from the first one with a kept sale."""
+    return build_panels(sales, [scheme], multiplier)[0]
+
 
-    A first, narrow pass adds up packs per store and period. That small table yields both the
-    first month and the market sizes, so the panel itself is computed once and never regrouped.
+def build_panels(sales: Sales, schemes: Sequence[ProductScheme], multiplier: float = MARKET_SIZE_MULTIPLIER) -> list[DataFrame]:
+    """:func:`build_panel` for several schemes, all from one pass over the lines and without joining a line.
+
+    Months must be numbered before it is known which lines are kept, so the pass assumes that
+    the earliest period has a kept sale. In the rare case that it has none, the pass is repeated.
     """
-    months = Months.of(sales.lines)
-    volumes = stage(
-        sales.measured(scheme.describe)
-        .groupBy("store", months.period.alias("period"))
-        .agg(F.sum("pack_sales").alias("total_packs"))
-        .where("period IS NOT NULL")
-    )
-    first = volumes.agg(F.min("period")).first()[0] or 0
-    volumes = volumes.withColumn("month_idx", months.index(F.col("period"), first))
+    spark, months = sales.lines.sparkSession, Months.of(sales.lines)
+
+    def add_up(first: int) -> tuple[int, DataFrame]:
+        return first, checkpoint(code_months(sales, months.index(months.period, first), months.period))
+
+    def finish(scheme: ProductScheme, with_products: Transform, first: int, codes: DataFrame) -> DataFrame:
+        cells = with_total_packs(with_products(codes))
+        sizes = stage(month_sizes(cells, multiplier))
+        opening = sizes.orderBy("month_idx").first()
+        if opening and opening.first_period != first:
+            return finish(scheme, with_products, *add_up(opening.first_period))
+
+        flags = present(cells, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
+        is_one_code_each = sales.products is not None and not scheme.pools_codes
+        cells = (_as_products if is_one_code_each else roll_up)(sales.with_stores(cells), flags)
+        labels = months.labels(F.col("month_idx"), first)
+        panel = with_market_shares(cells, sizes.drop("first_period"), key_source=codes).withColumns(labels)
+        return select_present(panel, [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS])
 
-    cells = product_months(sales, scheme, months.index(months.period, first))
-    labels = months.labels(F.col("month_idx"), first)
-    panel = with_market_shares(cells, month_sizes(volumes, multiplier), key_source=volumes).withColumns(labels)
-    measures = ("total_packs", "total_rev", "avg_pack_price", "packs_per_item_wavg", "market_size_month", "prod_mkt_share")
-    flags = (*scheme.flags, *_OPTIONAL_FLAGS, "on_sale")
-    return select_present(panel, [*PANEL_KEY, "prod_type", "prod_key", *labels, *measures, *flags, *_NUMBERS, *_TEXTS])
+    def from_earliest() -> tuple[int, DataFrame]:
+        return add_up(placed_lines(sales.lines).agg(F.min(months.period)).first()[0] or 0)
 
+    joins = [partial(sales.product_join, scheme.describe, reused=True) for scheme in schemes]
+    totals, *joins = concurrently(spark, [from_earliest, *joins])
+    return concurrently(spark, [partial(finish, scheme, join, *totals) for scheme, join in zip(schemes, joins)])
 
-def product_months(sales: Sales, scheme: ProductScheme, month_idx: Column) -> DataFrame:
-    """Totals and attributes per store, month and product.
+
+def code_months(sales: Sales, month_idx: Column, period: Column | str = "week") -> DataFrame:
+    """Lines added up per store, month and code, in a hash aggregate that combines before the shuffle.
+
+    Attributes that are already on the lines, as in a stored fact, join the grouping keys.
+    """
+    lines = sales.with_traffic(with_line_measures(sales.lines)).withColumn("month_idx", month_idx)
+    fixed = [name for name in present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"]
+    sums = ["min(line_no) AS line_no", "sum(move) AS move", "sum(row_revenue) AS total_rev", "max(on_sale) AS on_sale"]
+    totals = [*map(F.expr, sums), F.min(period).alias("first_period")]
+    if "custcount" in lines.columns:
+        totals += [first_non_null("custcount"), F.expr("min(nvl2(custcount, line_no, NULL)) AS custcount_line_no")]
+    return lines.where("month_idx IS NOT NULL").groupBy(*MARKET, "upc", *fixed).agg(*totals)
+
+
+def with_total_packs(codes: DataFrame) -> DataFrame:
+    """Turn the items of :func:`code_months`, once their products are attached, into packs."""
+    return codes.withColumn("total_packs", F.expr("move * packs_per_item"))
+
+
+def roll_up(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Merge the rows that make up one product in a market.
 
     A flag is 1 if any line has it. Every other attribute separately takes its first non-null
     value by ``line_no``.
     """
-    codes = sales.with_stores(sales.with_products(_code_months(sales, scheme, month_idx), scheme.describe))
-    codes = codes.withColumn("total_packs", F.expr("move * packs_per_item"))
-    flags = present(codes, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
-    codes = codes.withColumns({flag: F.expr(f"if({flag} > 0, 1, 0)") for flag in flags})
-    if sales.products is not None and not scheme.pools_codes:
-        return codes.withColumnRenamed("packs_per_item", "packs_per_item_wavg")
-
     attributes = [
         first_non_null(name, "custcount_line_no" if name == "custcount" else "line_no")
         for name in present(codes, _NUMBERS + _TEXTS)
@@ -114,10 +144,10 @@ def product_months(sales: Sales, scheme: ProductScheme, month_idx: Column) -> Da
         codes.repartition(*MARKET)
         .groupBy(*PANEL_KEY, "prod_type", "prod_key")
         .agg(
-            F.sum("total_packs").alias("total_packs"),
-            F.sum("total_rev").alias("total_rev"),
+            F.expr("sum(total_packs) AS total_packs"),
+            F.expr("sum(total_rev) AS total_rev"),
             weighted_mean("packs_per_item", "total_packs").alias("packs_per_item_wavg"),
-            *[F.expr(f"max({flag}) AS {flag}") for flag in flags],
+            *[F.expr(f"max(if({flag} > 0, 1, 0)) AS {flag}") for flag in flags],
             *attributes,
         )
     )
@@ -128,15 +158,15 @@ def weighted_mean(value: str, weight: str) -> Column:
     return F.expr(f"if(sum({weight}) > 0, sum({value} * {weight}) / sum({weight}), NULL)")
 
 
-def month_sizes(volumes: DataFrame, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
-    """Each month's market size, from any rows with ``store``, ``month_idx`` and ``total_packs``."""
-    stores = volumes.groupBy(*MARKET).agg(F.sum("total_packs").alias("store_packs"))
-    return stores.groupBy("month_idx").agg((F.max("store_packs") * multiplier).alias("market_size_month"))
+def month_sizes(cells: DataFrame, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
+    """Each month's market size, which follows its largest store, and the first period with a sale in it."""
+    opening = F.expr("min(first_period) AS first_period")
+    stores = cells.groupBy(*MARKET).agg(F.expr("sum(total_packs) AS store_packs"), opening)
+    return stores.groupBy("month_idx").agg((F.max("store_packs") * multiplier).alias("market_size_month"), opening)
 
 
 def with_market_shares(cells: DataFrame, sizes: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Add price per pack, market size and share; fails if a month has more than one size."""
-    sizes = require_unique(sizes, ["month_idx"], "the table of market sizes")
+    """Add price per pack, the month's market size and the share of it."""
     sized = join_lookup(cells, sizes, ["month_idx"], spread_by=["store", "prod_id"], key_source=key_source)
     return sized.withColumns(
         {
@@ -167,15 +197,7 @@ def market_totals(panel: DataFrame, multiplier: float = MARKET_SIZE_MULTIPLIER)
     )
 
 
-def _code_months(sales: Sales, scheme: ProductScheme, month_idx: Column) -> DataFrame:
-    """Lines added up per store, month and code, in a hash aggregate that combines before the shuffle.
-
-    Attributes that are already on the lines, as in a stored fact, join the grouping keys.
-    """
-    lines = sales.with_traffic(with_line_measures(sales.lines)).withColumn("month_idx", month_idx)
-    fixed = [name for name in present(lines, scheme.flags + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"]
-    totals = ["min(line_no) AS line_no", "sum(move) AS move", "sum(row_revenue) AS total_rev", "max(on_sale) AS on_sale"]
-    weekly = []
-    if "custcount" in lines.columns:
-        weekly = [first_non_null("custcount"), F.expr("min(nvl2(custcount, line_no, NULL)) AS custcount_line_no")]
-    return lines.where("month_idx IS NOT NULL").groupBy(*MARKET, "upc", *fixed).agg(*map(F.expr, totals), *weekly)
+def _as_products(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """What :func:`roll_up` comes to when each product is a single row already."""
+    binary = {flag: F.expr(f"if({flag} > 0, 1, 0)") for flag in flags}
+    return codes.withColumns(binary | {"packs_per_item_wavg": F.col("packs_per_item")})

@@ -20,7 +20,7 @@ CIGARETTE = "cigarette"
 GENERIC = "generic"
 
 _CIGARETTE_FLAGS = (*tobacco.STYLE_FLAGS, *tobacco.GENERIC_FLAGS, "cigarettes")
-_ALL_FLAGS = (*_CIGARETTE_FLAGS, *tobacco.OTHER_TOBACCO)
+PRODUCT_FLAGS = (*_CIGARETTE_FLAGS, *tobacco.OTHER_TOBACCO)
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class ProductScheme:
 def tidy_products(products: DataFrame) -> DataFrame:
     """Trim the brand, read absent flags as 0 and add ``packs_per_item``."""
     brand = strip("brand") if "brand" in products.columns else F.lit(None).cast("string")
-    absent = {flag: F.lit(0) for flag in _ALL_FLAGS if flag not in products.columns}
+    absent = {flag: F.lit(0) for flag in PRODUCT_FLAGS if flag not in products.columns}
     return with_packs_per_item(products.withColumns({"brand": brand, **absent}))
 
 
@@ -82,7 +82,7 @@ PER_CODE = ProductScheme(per_code_products, _CIGARETTE_FLAGS, pools_codes=False)
 
 def pooled(excluded_brands: Sequence[str] = tobacco.EXCLUDED_BRANDS) -> ProductScheme:
     """The scheme of :func:`pooled_products`."""
-    return ProductScheme(partial(pooled_products, excluded_brands=excluded_brands), _ALL_FLAGS, pools_codes=True)
+    return ProductScheme(partial(pooled_products, excluded_brands=excluded_brands), PRODUCT_FLAGS, pools_codes=True)
 
 
 def brand_key() -> Column:

@@ -12,10 +12,11 @@ from shelfspark import tobacco
 from shelfspark.functions.codes import upc_pad
 from shelfspark.functions.numbers import coerce_binary, finite, is_positive
 from shelfspark.functions.periods import parse_date
-from shelfspark.functions.text import contains_pattern
+from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
 from shelfspark.operators.lookup import first_rows, join_lookup, require_unique
 from shelfspark.sources.schemas import SALES_LINE_COLUMNS
+from shelfspark.sources.storage import stage
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +39,7 @@ def bundle_size(movement: DataFrame) -> Column:
     """Items that the price is for: ``qty``, where 0 and an absent column mean a single item."""
     if "qty" not in movement.columns:
         return F.lit(1.0)
-    return F.when(F.col("qty") == 0, 1.0).otherwise(finite(F.col("qty")))
+    return finite(F.expr("if(qty = 0, 1D, qty)"))
 
 
 def valid_lines(movement: DataFrame) -> DataFrame:
@@ -54,18 +55,22 @@ def with_unit_price(lines: DataFrame) -> DataFrame:
     return lines.withColumn("unit_price", F.expr("if(qty > 0, price / qty, price)"))
 
 
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that can be added up: those with a store, a week and a bundle size."""
+    return lines.where("store IS NOT NULL AND week IS NOT NULL AND qty > 0")
+
+
 def with_line_measures(lines: DataFrame) -> DataFrame:
-    """Keep the lines with a store, a week and a bundle size, and add ``row_revenue`` and ``on_sale``."""
+    """The :func:`placed_lines` with ``row_revenue`` and ``on_sale``."""
     on_sale = coerce_binary(F.col("sale")) if "sale" in lines.columns else F.lit(0)
-    placed = lines.where("store IS NOT NULL AND week IS NOT NULL AND qty > 0")
-    return placed.withColumns({"row_revenue": F.expr("price * move / qty"), "on_sale": on_sale})
+    return placed_lines(lines).withColumns({"row_revenue": F.expr("price * move / qty"), "on_sale": on_sale})
 
 
 def with_packs_per_item(products: DataFrame, packs_per_carton: float = tobacco.PACKS_PER_CARTON) -> DataFrame:
     """Add ``packs_per_item``; a carton is known by its flag or by its size text."""
     is_carton = coerce(products, "carton", "int") == 1
     if size := find_column(products.columns, ["size_carton_pack", "size"]):
-        is_carton |= contains_pattern(size, tobacco.CARTON_SIZE)
+        is_carton |= contains_keyword(size, tobacco.CARTON_SIZE)
     return products.withColumn("packs_per_item", F.when(is_carton, float(packs_per_carton)).otherwise(1.0))
 
 
@@ -137,14 +142,18 @@ class Sales:
 
     def measured(self, describe: Transform = with_packs_per_item) -> DataFrame:
         """Lines in packs and revenue, with their products as ``describe`` selects and labels them."""
-        lines = self.with_products(with_line_measures(self.lines), describe)
+        lines = self.product_join(describe)(with_line_measures(self.lines))
         return lines.withColumn("pack_sales", F.expr("move * packs_per_item"))
 
-    def with_products(self, rows: DataFrame, describe: Transform) -> DataFrame:
-        """Attach products to lines or sums of lines, after the row-wise rules ``describe``."""
+    def product_join(self, describe: Transform, reused: bool = False) -> Transform:
+        """A function that attaches products, after the row-wise rules ``describe``, to lines or sums of lines.
+
+        If it will be ``reused``, the described products are computed once and now.
+        """
         if self.products is None:
-            return describe(rows)
-        return self._join(rows, describe(self.products), ["upc"], "inner")
+            return describe
+        products = stage(describe(self.products)) if reused else describe(self.products)
+        return lambda rows: self._join(rows, products, ["upc"], "inner")
 
     def with_traffic(self, rows: DataFrame) -> DataFrame:
         """Attach customer counts to lines."""

@@ -11,8 +11,7 @@ from shelfspark.jobs.study import run_study
 from shelfspark.models import elasticities, logit, logit_tables, policy
 from shelfspark.models.two_way import fit_two_way
 from shelfspark.operators.panel import PANEL_KEY
-from shelfspark.operators.sales import Sales
-from shelfspark.plans.inputs import POOLED, UPC, curated_sales, for_both_panels, staged_sample
+from shelfspark.plans.inputs import POOLED, UPC, both_panels, for_each, named_sample, staged_sample
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import scratch_folder
 
@@ -24,7 +23,7 @@ MODELS = {panel: (PLAIN[panel], NESTED[panel]) for panel in PLAIN}
 def logit_demeaned_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final rows of the pooled logit, with market effects absorbed from every column."""
     columns = [logit.OUTCOME, *logit.LOGIT_POOLED.roles]
-    return logit.demeaned_design(staged_sample(curated_sales(spark, data_dir), POOLED), columns).select(*PANEL_KEY, *columns)
+    return logit.demeaned_design(named_sample(spark, data_dir, POOLED), columns).select(*PANEL_KEY, *columns)
 
 
 def screen_design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def fit_nested_logit_upc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logit_two_way_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled price coefficient when product effects absorb unobserved quality as well."""
-    return fit_two_way(staged_sample(curated_sales(spark, data_dir), POOLED))
+    return fit_two_way(named_sample(spark, data_dir, POOLED))
 
 
 def first_stage_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +75,15 @@ def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_own_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested fit as one average own-price elasticity, to judge its plausibility."""
 
-    def elasticity(sales: Sales, panel: str) -> DataFrame:
-        return logit_tables.nested_own_elasticity(logit.fit_model(staged_sample(sales, panel), NESTED[panel]))
+    def elasticity(panel: DataFrame, name: str) -> DataFrame:
+        return logit_tables.nested_own_elasticity(logit.fit_model(staged_sample(panel), NESTED[name]))
 
-    return for_both_panels(spark, data_dir, elasticity)
+    return for_each(both_panels(spark, data_dir), elasticity)
 
 
 def brand_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's share answers each brand's price and loss of flavor under the pooled logit."""
-    sample = staged_sample(curated_sales(spark, data_dir), POOLED)
+    sample = named_sample(spark, data_dir, POOLED)
     fit = logit.fit_model(sample, logit.LOGIT_POOLED)
     beta = policy.attribute_utility(fit.model, fit.estimates)
     return elasticities.brand_elasticities(elasticities.unit_effects(sample), fit.estimates.get("price"), beta)
@@ -93,10 +92,10 @@ def brand_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_elasticity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of each model's square matrices of price and flavor effects between brands."""
 
-    def cells(sales: Sales, panel: str) -> DataFrame:
-        return write_effect_matrices(staged_sample(sales, panel), MODELS[panel], scratch_folder(spark, "matrices"))
+    def cells(panel: DataFrame, name: str) -> DataFrame:
+        return write_effect_matrices(staged_sample(panel), MODELS[name], scratch_folder(spark, "matrices"))
 
-    return for_both_panels(spark, data_dir, cells).drop("panel")
+    return for_each(both_panels(spark, data_dir), cells).drop("panel")
 
 
 def flavor_policy_product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,18 +119,18 @@ def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, family: Mapping[str, logit.DemandModel], panel: str) -> logit.DemandFit:
-    return logit.fit_model(staged_sample(curated_sales(spark, data_dir), panel), family[panel])
+    return logit.fit_model(named_sample(spark, data_dir, panel), family[panel])
 
 
 def _fit_all(spark: SparkSession, data_dir: str, models: Mapping[str, Sequence[logit.DemandModel]]) -> list[logit.DemandFit]:
-    sales = curated_sales(spark, data_dir)
-    runs = [lambda panel=panel: logit.fit_models(staged_sample(sales, panel), models[panel]) for panel in models]
+    panels = both_panels(spark, data_dir)
+    runs = [lambda name=name: logit.fit_models(staged_sample(panels[name]), models[name]) for name in models]
     return [fit for fits in concurrently(spark, runs) for fit in fits]
 
 
 def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    def build(sales: Sales, panel: str) -> DataFrame:
-        sample = staged_sample(sales, panel)
-        return table(policy.policy_shares(sample, policy.estimate_attribute_utility(sample, PLAIN[panel])))
+    def build(panel: DataFrame, name: str) -> DataFrame:
+        sample = staged_sample(panel)
+        return table(policy.policy_shares(sample, policy.estimate_attribute_utility(sample, PLAIN[name])))
 
-    return for_both_panels(spark, data_dir, build)
+    return for_each(both_panels(spark, data_dir), build)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import products
-from shelfspark.operators.panel import build_panel, drop_thin_markets
+from shelfspark.operators.panel import build_panel, build_panels, drop_thin_markets
 from shelfspark.operators.sales import Sales
 from shelfspark.operators.shares import logit_sample
 from shelfspark.session import stack_labelled
+from shelfspark.sources.schemas import FACT_INPUTS, MOVEMENT, UPC_CURATED
 from shelfspark.sources.storage import stage
 from shelfspark.sources.tables import Tables
 
@@ -20,23 +22,40 @@ SCHEMES = {POOLED: products.pooled(), UPC: products.PER_CODE}
 
 def curated_sales(spark: SparkSession, data_dir: str, with_stores: bool = False) -> Sales:
     """Valid lines with the curated catalog and, if asked for, the two store tables."""
-    tables = Tables(spark, data_dir)
-    stores = (tables.store_traffic, tables.store_demographics) if with_stores else ()
-    return Sales.from_raw(tables.movement, tables.upc_curated, *stores)
+    inputs = FACT_INPUTS if with_stores else (MOVEMENT, UPC_CURATED)
+    return Sales.from_raw(*Tables(spark, data_dir).read_all(*inputs))
 
 
 def named_panel(sales: Sales, name: str) -> DataFrame:
     """The per-code panel, or the pooled one without its thin markets."""
-    panel = build_panel(sales, SCHEMES[name])
-    return drop_thin_markets(panel) if name == POOLED else panel
+    return _for_estimation(build_panel(sales, SCHEMES[name]), name)
+
+
+def full_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both panels by name, from one pass over the lines, thin markets included."""
+    return dict(zip(SCHEMES, build_panels(curated_sales(spark, data_dir), list(SCHEMES.values()))))
+
+
+def both_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both panels by name, as :func:`named_panel` gives them."""
+    return {name: _for_estimation(panel, name) for name, panel in full_panels(spark, data_dir).items()}
 
 
-def staged_sample(sales: Sales, name: str) -> DataFrame:
+def staged_sample(panel: DataFrame) -> DataFrame:
     """A panel's estimation sample, computed once for the several passes that instruments need."""
-    return stage(logit_sample(named_panel(sales, name)).drop("s0"))
+    return stage(logit_sample(panel).drop("s0"))
 
 
-def for_both_panels(spark: SparkSession, data_dir: str, build: Callable[[Sales, str], DataFrame]) -> DataFrame:
-    """What ``build`` makes of each panel name, stacked under a ``panel`` column."""
-    sales = curated_sales(spark, data_dir)
-    return stack_labelled(spark, "panel", {name: lambda name=name: build(sales, name) for name in SCHEMES})
+def named_sample(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The :func:`staged_sample` of one panel."""
+    return staged_sample(named_panel(curated_sales(spark, data_dir), name))
+
+
+def for_each(panels: Mapping[str, DataFrame], build: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What ``build`` makes of each panel and its name, stacked under a ``panel`` column."""
+    builds = {name: partial(build, panel, name) for name, panel in panels.items()}
+    return stack_labelled(panels[POOLED].sparkSession, "panel", builds)
+
+
+def _for_estimation(panel: DataFrame, name: str) -> DataFrame:
+    return drop_thin_markets(panel) if name == POOLED else panel

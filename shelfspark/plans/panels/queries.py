@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.jobs import panels as jobs
 from shelfspark.jobs.refresh import refresh_panel
 from shelfspark.operators import describe
-from shelfspark.operators.panel import PANEL_KEY, build_panel, market_totals
+from shelfspark.operators.panel import PANEL_KEY, market_totals
 from shelfspark.operators.quality import reconcile_pooled_panel
-from shelfspark.plans.inputs import POOLED, SCHEMES, UPC, curated_sales, for_both_panels, named_panel
+from shelfspark.plans.inputs import POOLED, UPC, curated_sales, for_each, full_panels, named_panel
 from shelfspark.sources.storage import scratch_folder
 from shelfspark.sources.tables import Tables
 
@@ -46,7 +46,7 @@ def market_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, markets, products per market and summed shares of both panels, thin markets included."""
-    return for_both_panels(spark, data_dir, lambda sales, name: describe.panel_diagnostics(build_panel(sales, SCHEMES[name])))
+    return for_each(full_panels(spark, data_dir), lambda panel, _: describe.panel_diagnostics(panel))
 
 
 def reconcile_panel_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,14 @@ from shelfspark.operators.catalog import enrich
 from shelfspark.operators.products import pooled_products
 from shelfspark.operators.sales import STORE_WEEK
 from shelfspark.plans.inputs import curated_sales
+from shelfspark.sources.schemas import FACT_INPUTS
 from shelfspark.sources.storage import scratch_folder, stage
 from shelfspark.sources.tables import Tables
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid scanner lines joined to the curated catalog, store traffic and store demographics."""
-    tables = Tables(spark, data_dir)
-    stores = (tables.store_traffic, tables.store_demographics)
-    return jobs.write_sales_fact(tables.movement, tables.upc_curated, *stores, scratch_folder(spark, "fact"))
+    return jobs.write_sales_fact(*Tables(spark, data_dir).read_all(*FACT_INPUTS), scratch_folder(spark, "fact"))
 
 
 def build_sales_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def build_sales_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the fact after it has been written to CSV files and read back."""
-    fact = curated_sales(spark, data_dir, with_stores=True).fact()
+    fact = jobs.sales_fact(*Tables(spark, data_dir).read_all(*FACT_INPUTS))
     return jobs.hand_off_as_csv(fact, scratch_folder(spark, "handoff")).select(
         *("line_no", "upc", "store", "week", "move", "price", "qty", "profit", "sale"),
         *("brand", "size_carton_pack", "carton", "generic_hardcoded", "tar_mean", "custcount", "income"),

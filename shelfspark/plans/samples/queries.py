@@ -10,7 +10,7 @@ from shelfspark import tobacco
 from shelfspark.models.logit import with_instruments
 from shelfspark.operators import describe, instruments, shares, statistics
 from shelfspark.operators.panel import PANEL_KEY
-from shelfspark.plans.inputs import POOLED, UPC, curated_sales, for_both_panels, named_panel, staged_sample
+from shelfspark.plans.inputs import POOLED, UPC, both_panels, curated_sales, for_each, named_panel, named_sample
 
 CONTINUOUS = ("price", "share", *tobacco.YIELDS)
 
@@ -47,7 +47,7 @@ def flavor_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hausman_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices in other stores as instruments for the pooled sample, from the narrowest group that has any."""
-    rows = instruments.with_price_instruments(staged_sample(curated_sales(spark, data_dir), POOLED))
+    rows = instruments.with_price_instruments(named_sample(spark, data_dir, POOLED))
     return rows.select(*PANEL_KEY, *instruments.BRAND_PRICE_GROUPS, "z_haus")
 
 
@@ -65,7 +65,7 @@ def nest_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firm_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and rival instruments for the per-code sample, with generics told apart by manufacturer."""
-    rows = with_instruments(staged_sample(curated_sales(spark, data_dir), UPC), by_firm=True)
+    rows = with_instruments(named_sample(spark, data_dir, UPC), by_firm=True)
     return rows.select(*PANEL_KEY, "firm_id", "z_haus", *instruments.RIVAL_INSTRUMENTS[:-1], "market_others", "rival_count")
 
 
@@ -75,4 +75,4 @@ def _pooled_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _describe_samples(spark: SparkSession, data_dir: str, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
     totals = ["total_packs", "total_rev"]
-    return for_both_panels(spark, data_dir, lambda sales, name: table(shares.logit_sample(named_panel(sales, name), totals)))
+    return for_each(both_panels(spark, data_dir), lambda panel, _: table(shares.logit_sample(panel, totals)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.lookup import join_lookup
-from shelfspark.operators.ordering import with_running_total
+from shelfspark.sources.storage import small_table, stage
 
 # What can become of a delivered file.
 ACCEPTED = "accepted"
@@ -47,12 +47,9 @@ class Delivery:
 def read_folder(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Files on disk as deliveries of ``feed``, received when last modified and numbered in path order."""
     files = spark.read.format("binaryFile").load(path)
-    # Numbering the listing alone keeps the payloads out of the sort.
-    numbered = with_running_total(files.select("path"), "file_id", F.lit(1), ["path"])
-    return join_lookup(files, numbered, ["path"], "inner", spread_by=["path"]).select(
-        "file_id",
-        F.lit(feed).alias("feed"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("payload"),
-    )
+    # Spark lists empty files but gives no row for them, so numbers come from its listing.
+    listing = stage(small_table(spark, enumerate(sorted(files.inputFiles()), 1), "file_id bigint, file_name string"))
+    read = files.selectExpr("input_file_name() AS file_name", "modificationTime AS received_at", "content AS payload")
+    empty = listing.join(read.select("file_name"), "file_name", "left_anti").withColumn("payload", F.lit(b""))
+    numbered = join_lookup(read, listing, ["file_name"], "inner", spread_by=["file_name"])
+    return numbered.unionByName(empty, allowMissingColumns=True).withColumn("feed", F.lit(feed))

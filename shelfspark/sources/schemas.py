@@ -133,3 +133,6 @@ SALES_FACT = TableSchema(
     required=("line_no", "upc", "store", "week", "move", "price", "qty"),
     other_names=_PRODUCT_OTHER_NAMES,
 )
+
+# What the sales fact is built from, in the order that jobs take it.
+FACT_INPUTS = (MOVEMENT, UPC_CURATED, STORE_TRAFFIC, STORE_DEMOGRAPHICS)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.session import concurrently
 from shelfspark.sources import schemas
 from shelfspark.sources.csv_files import read_csv, with_line_numbers
 from shelfspark.sources.schemas import TableSchema
@@ -63,6 +64,10 @@ class Tables:
                 return read_table(self.spark, path, table)
         raise FileNotFoundError(f"{self.folder} holds no table {table.name} as {', '.join(FORMATS)}")
 
+    def read_all(self, *tables: TableSchema) -> list[DataFrame]:
+        """Read several tables, listing their files side by side."""
+        return concurrently(self.spark, [partial(getattr, self, table.name) for table in tables])
+
     def stream(self, table: TableSchema, files_per_batch: int | None = None) -> DataFrame:
         """Read a Parquet table as a stream of its files, with its declared schema."""
         reader = self.spark.readStream.schema(table.ddl)

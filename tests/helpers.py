@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfspark.plans.statements import sql_files, sql_steps
+from shelfspark.sources.schemas import INBOX_FILES, MOVEMENT, TableSchema
+from shelfspark.sources.storage import small_table
 
 INPUT_TABLES = (
     "movement",
@@ -51,10 +57,10 @@ def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     if isinstance(table, pd.DataFrame):
         return table
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    frame = arrow.to_pandas()
+    result = arrow.to_pandas()
     for name in arrow.column_names:
-        assert frame[name].isna().sum() == arrow[name].null_count, f"{name} holds NaN"
-    return frame
+        assert result[name].isna().sum() == arrow[name].null_count, f"{name} holds NaN"
+    return result
 
 
 def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-10) -> None:
@@ -64,9 +70,10 @@ def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-10) -> No
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     floats = [name for name in actual if "f" in (actual[name].dtype.kind, expected[name].dtype.kind)]
 
-    def in_order(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = pd.concat([frame.drop(columns=floats), frame[floats].astype(float).round(6)], axis=1).reset_index(drop=True)
-        return frame.iloc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)
+    def in_order(table: pd.DataFrame) -> pd.DataFrame:
+        table = table.reset_index(drop=True)
+        keys = pd.concat([table.drop(columns=floats), table[floats].astype(float).round(6)], axis=1)
+        return table.iloc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)
 
     actual, expected = in_order(actual), in_order(expected)
     for name in actual:
@@ -92,3 +99,39 @@ def edit_distance(a: str, b: str) -> int:
         for j, y in enumerate(b):
             row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
     return row[-1]
+
+
+def frame(spark: SparkSession, table: TableSchema, records: list[dict], **defaults) -> DataFrame:
+    """An input table from partial records; ``line_no`` counts up and other columns default to null."""
+    full = [{"line_no": no, **defaults, **record} for no, record in enumerate(records, 1)]
+    return small_table(spark, [[record.get(name) for name in table.columns] for record in full], table.ddl)
+
+
+def movement(spark: SparkSession, records: list[dict]) -> DataFrame:
+    """Scanner lines that are valid sales of one item unless a record says otherwise."""
+    sale = {"upc": "1", "store": 1, "week": 1, "move": 1.0, "price": 2.0, "qty": 1.0, "ok": 1}
+    return frame(spark, MOVEMENT, records, **sale, loaded_at=day(1))
+
+
+def inbox(spark: SparkSession, feed: str, payloads: dict[int, bytes]) -> DataFrame:
+    """Delivered files by id; a greater id is received later."""
+    files = [{"file_id": no, "received_at": day(no), "payload": payload} for no, payload in payloads.items()]
+    return frame(spark, INBOX_FILES, files, feed=feed)
+
+
+def day(number: int) -> datetime:
+    """Midnight UTC of a day in January 2021."""
+    return datetime(2021, 1, number, tzinfo=UTC)
+
+
+def apply(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, dtype: str = "string") -> list:
+    """A column function's result for each value."""
+    table = small_table(spark, [(value,) for value in values], f"value {dtype}")
+    return [row[0] for row in table.select(function(table["value"])).collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
