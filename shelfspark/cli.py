@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 import shelfspark
 from shelfspark import tobacco
 from shelfspark.jobs import catalog, ingest, panels, refresh, sales, study, upserts
+from shelfspark.operators.catalog import Laboratory
 from shelfspark.operators.layout import TABLE_PAGES
 from shelfspark.session import build_session
 from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.schemas import SALES_FACT
-from shelfspark.sources.storage import store
+from shelfspark.sources.storage import scratch_scope, store
 from shelfspark.sources.tables import Tables, read_table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -45,13 +46,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
-    args.run(Tables(build_session(), args.input), args)
+    spark = build_session()
+    with scratch_scope(spark):
+        args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
     """Run a query on a folder of tables and write its result under its name."""
     result = all_queries()[args.name](tables.spark, tables.folder)
-    (write_csv if args.csv else store)(result, f"{args.output}/{args.name}")
+    if args.csv:
+        write_csv(result, f"{args.output}/{args.name}_csv")
+    else:
+        store(result, f"{args.output}/{args.name}")
 
 
 def _study(tables: Tables, args: argparse.Namespace) -> None:
@@ -71,12 +77,14 @@ def _catalog(tables: Tables, args: argparse.Namespace) -> None:
 
 def _fact(tables: Tables, args: argparse.Namespace) -> None:
     """Build the sales fact from a folder of tables."""
-    sales.write_sales_fact(tables.movement, tables.upc_curated, tables.store_traffic, tables.store_demographics, args.output)
+    sales.write_sales_fact(
+        tables.movement, tables.upc_curated, tables.store_traffic, tables.store_demographics, args.output
+    )
 
 
 def _panel(tables: Tables, args: argparse.Namespace) -> None:
     """Build a monthly panel from a stored sales fact."""
-    fact = read_table(tables.spark, args.input, SALES_FACT)
+    fact = read_table(tables.spark, args.input, SALES_FACT, tables.csv_encoding)
     if args.kind == "pooled":
         panels.write_pooled_panel(fact, args.output, args.exclude)
     else:
@@ -84,9 +92,13 @@ def _panel(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
-    """Load a folder of delivered files of one feed."""
+    """Load a folder of delivered files of one feed; catalog files stay plain text unless an encoding is given."""
     spark = tables.spark
-    loaders = {"movement": ingest.load_movement, "traffic": ingest.load_traffic, "demographics": ingest.load_demographics}
+    loaders = {
+        "movement": ingest.load_movement,
+        "traffic": ingest.load_traffic,
+        "demographics": ingest.load_demographics,
+    }
     if args.feed in loaders:
         loaders[args.feed](spark, args.input, args.output)
     elif args.encoding:
@@ -99,8 +111,9 @@ def _merge(tables: Tables, args: argparse.Namespace) -> None:
     """Merge the inbox of a folder of tables into the stored movement and catalog, storing them first if need be."""
     upserts.store_movement(tables.movement, args.output)
     upserts.merge_movement_deliveries(tables.inbox_files, args.output)
-    upserts.store_enriched_catalog(tables.upc_catalog, tables.lab_report, args.output)
-    upserts.merge_catalog_deliveries(tables.inbox_files, tables.lab_report, args.output)
+    lab = Laboratory(tables.lab_report)
+    upserts.store_enriched_catalog(tables.upc_catalog, lab, args.output)
+    upserts.merge_catalog_deliveries(tables.inbox_files, lab, args.output)
 
 
 def _refresh(tables: Tables, args: argparse.Namespace) -> None:
@@ -117,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--input", required=True, help="path to read")
         sub.add_argument("--output", required=True, help="folder to write in")
+        sub.add_argument("--encoding", help="character set of CSV inputs other than UTF-8, such as ISO-8859-1")
         sub.set_defaults(run=run)
         return sub
 
@@ -131,10 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     command("fact", _fact)
     panel = command("panel", _panel)
     panel.add_argument("kind", choices=("upc", "pooled", "calendar"))
-    panel.add_argument("--exclude", nargs="*", default=tobacco.EXCLUDED_BRANDS, help="brands left out of the pooled panel")
-    load = command("ingest", _ingest)
-    load.add_argument("feed", choices=("movement", "catalog", "traffic", "demographics"))
-    load.add_argument("--encoding", help="read catalog files in this encoding, with missing values as null")
+    panel.add_argument(
+        "--exclude", nargs="*", default=tobacco.EXCLUDED_BRANDS, help="brands left out of the pooled panel"
+    )
+    command("ingest", _ingest).add_argument("feed", choices=("movement", "catalog", "traffic", "demographics"))
     command("merge", _merge)
     command("refresh", _refresh)
     return parser

@@ -63,7 +63,10 @@ def contains_keyword(column: str, pattern: str) -> Column:
     Most texts hold none of those words, and a substring search shows that many times faster.
     """
     words = dict.fromkeys(re.findall(r"\w+(?![?*{])", re.sub(r"\\.|\[.*?\]", " ", pattern).upper()))
-    return F.expr(" OR ".join(f"contains(upper(`{column}`), '{word}')" for word in words)) & contains_pattern(column, pattern)
+    return (
+        F.expr(" OR ".join(f"contains(upper(`{column}`), '{word}')" for word in words))
+        & contains_pattern(column, pattern)
+    )
 
 
 def equals_pattern(text: Column | str, pattern: str) -> Column:

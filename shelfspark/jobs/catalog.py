@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.models import learning
 from shelfspark.operators import layout
-from shelfspark.operators.catalog import NO_LEVEL, YIELD_COLUMNS, enrich
+from shelfspark.operators.catalog import NO_LEVEL, YIELD_COLUMNS, Laboratory, enrich
 from shelfspark.session import concurrently
 from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.storage import store
@@ -39,7 +39,7 @@ def write_enriched_catalog(
 
     ``catalog_parsed_csv`` has no yields and ``catalog_enriched_csv`` shows them with three decimals.
     """
-    enriched = store(enrich(catalog, tests, aliases), f"{output}/catalog_enriched")
+    enriched = store(enrich(catalog, Laboratory(tests, aliases)), f"{output}/catalog_enriched")
     shown = {name: F.bround(name, 3).try_cast("decimal(38, 3)") for name in tobacco.YIELDS}
     counts, *_ = concurrently(
         enriched.sparkSession,
@@ -58,7 +58,10 @@ def write_imputed_catalog(curated: DataFrame, catalog: DataFrame, output: str) -
     yields = store(learning.impute_yields(curated, catalog), f"{output}/yield_predictions")
     filled = learning.with_filled_yields(curated, yields)
     errors, _ = concurrently(
-        yields.sparkSession, [learning.held_out_errors(yields).collect, lambda: store(filled, f"{output}/catalog_imputed")]
+        yields.sparkSession, [
+            learning.held_out_errors(yields).collect,
+            lambda: store(filled, f"{output}/catalog_imputed"),
+        ]
     )
     for row in sorted(errors):
         log.info("%s: %d held-out values, root mean squared error %s against %s for the mean", *row)
@@ -70,7 +73,10 @@ def write_proposed_labels(catalog: DataFrame, curated: DataFrame, output: str) -
     classified = store(learning.classify_products(catalog, curated), f"{output}/category_predictions")
     proposed = classified.where("label IS NULL").select("upc", "predicted")
     accuracy, _ = concurrently(
-        classified.sparkSession, [learning.held_out_accuracy(classified).first, lambda: store(proposed, f"{output}/proposed_labels")]
+        classified.sparkSession, [
+            learning.held_out_accuracy(classified).first,
+            lambda: store(proposed, f"{output}/proposed_labels"),
+        ]
     )
     log.info("%d held-out codes, accuracy %s", *accuracy)
     return classified

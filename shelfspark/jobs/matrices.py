@@ -26,11 +26,16 @@ def write_effect_matrices(sample: DataFrame, models: Sequence[DemandModel], outp
     """
     spark = sample.sparkSession
     fits, square = concurrently(
-        spark, [lambda: fit_models(sample, models), lambda: stage(elasticities.full_square(elasticities.unit_effects(sample), sample))]
+        spark, [
+            lambda: fit_models(sample, models),
+            lambda: stage(elasticities.full_square(elasticities.unit_effects(sample), sample)),
+        ]
     )
 
     def scored(fit: DemandFit) -> DataFrame:
-        effects = elasticities.brand_elasticities(square, fit.estimates.get("price"), attribute_utility(fit.model, fit.estimates))
+        effects = elasticities.brand_elasticities(
+            square, fit.estimates.get("price"), attribute_utility(fit.model, fit.estimates)
+        )
         return effects.select(*elasticities.PAIR, "row_no", "column_no", *EFFECTS)
 
     cells = stack_labelled(spark, "model", {fit.model.name: partial(scored, fit) for fit in fits})

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.periods import retail_month
-from shelfspark.operators.panel import MARKET, MARKET_SIZE_MULTIPLIER, PANEL_KEY, code_months, with_market_shares, with_total_packs
+from shelfspark.operators.panel import (
+    MARKET,
+    MARKET_SIZE_MULTIPLIER,
+    PANEL_KEY,
+    code_months,
+    with_market_shares,
+    with_total_packs,
+)
 from shelfspark.operators.products import PER_CODE
 from shelfspark.operators.sales import Sales
 from shelfspark.sources.storage import stage
@@ -39,7 +46,9 @@ def add_sales(table: VersionedTable, version: int, sales: Sales) -> None:
     totals = [*PANEL_KEY, "total_packs", "total_rev", "on_sale"]
     codes = sales.product_join(PER_CODE.describe)(code_months(sales, retail_month(F.col("week"), FIRST_WEEK)))
     added = stage(with_total_packs(codes).select(totals))
-    stored = table.read(table.partitions_of(added)).selectExpr(*totals, "total_packs AS old_packs", "market_size_month AS old_size")
+    stored = table.read(table.partitions_of(added)).selectExpr(
+        *totals, "total_packs AS old_packs", "market_size_month AS old_size"
+    )
     rows = added.withColumn("has_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     sums = ["sum(total_packs) AS total_packs", "max(has_new) AS has_new", "max(old_size) AS old_size"]
     details = ["sum(total_rev) AS total_rev", "max(on_sale) AS on_sale", "max(old_packs) AS old_packs"]
@@ -58,7 +67,9 @@ def add_sales(table: VersionedTable, version: int, sales: Sales) -> None:
     table.commit(version, merged.withColumn("action", action))
 
 
-def refresh_panel(movement: DataFrame, curated: DataFrame, output: str, loaded_before: datetime | None = None) -> DataFrame:
+def refresh_panel(
+    movement: DataFrame, curated: DataFrame, output: str, loaded_before: datetime | None = None
+) -> DataFrame:
     """Bring ``panel_refreshed`` up to the lines loaded before a time, by default all of them.
 
     A version of the table is numbered by that time in microseconds, so the table itself tells

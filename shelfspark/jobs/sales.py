@@ -24,7 +24,9 @@ def sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demo
     return _sales(movement, schemas.UPC_CURATED.conform(curated), traffic, demographics).fact()
 
 
-def write_sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame, output: str) -> DataFrame:
+def write_sales_fact(
+    movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame, output: str
+) -> DataFrame:
     """Write the :func:`sales_fact` to the folder of that name."""
     return _write(sales_fact(movement, curated, traffic, demographics), f"{output}/sales_fact")
 
@@ -34,7 +36,9 @@ def write_enriched_sales_fact(
 ) -> DataFrame:
     """The fact without hand curation, on an enriched catalog and with unit prices, into ``sales_fact_enriched``."""
     sales = _sales(movement, enriched, traffic, demographics)
-    lines = select_present(with_unit_price(sales.lines), ["line_no", *schemas.SALES_LINE_COLUMNS, "unit_price", "quantity"])
+    lines = select_present(
+        with_unit_price(sales.lines), ["line_no", *schemas.SALES_LINE_COLUMNS, "unit_price", "quantity"]
+    )
     return _write(replace(sales, lines=lines).fact().drop("poverty", "zone"), f"{output}/sales_fact_enriched")
 
 
@@ -54,7 +58,7 @@ def quarantine_lines(movement: DataFrame, curated: DataFrame, output: str) -> Da
 
 def _sales(movement: DataFrame, catalog: DataFrame, traffic: DataFrame, demographics: DataFrame) -> Sales:
     return Sales.from_raw(
-        fill_cores(schemas.MOVEMENT.conform(movement), "line_no"),
+        fill_cores(schemas.MOVEMENT.conform(movement), "store", "upc"),
         catalog,
         schemas.STORE_TRAFFIC.conform(traffic),
         schemas.STORE_DEMOGRAPHICS.conform(demographics),

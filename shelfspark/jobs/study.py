@@ -14,7 +14,7 @@ from shelfspark import tobacco
 from shelfspark.jobs.sales import sales_fact
 from shelfspark.models import elasticities, logit, logit_tables, policy
 from shelfspark.operators import products
-from shelfspark.operators.catalog import enrich
+from shelfspark.operators.catalog import Laboratory, enrich
 from shelfspark.operators.columns import require_columns
 from shelfspark.operators.layout import rebuild_report
 from shelfspark.operators.panel import build_panels, drop_thin_markets
@@ -56,7 +56,9 @@ def run_study(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     concurrently(spark, [study.report, study.catalog, study.demand])
     totals = [
         study.read(name).agg(
-            F.lit(name).alias("stage"), F.count("*").alias("n_rows"), F.coalesce(F.sum(column), F.lit(0.0)).alias("control_total")
+            F.lit(name).alias("stage"), F.count("*").alias("n_rows"), F.coalesce(
+                F.sum(column), F.lit(0.0)
+            ).alias("control_total")
         )
         for name, column in CONTROL_COLUMNS.items()
     ]
@@ -99,14 +101,16 @@ class _Study:
         self.run("build_report", lambda: rebuild_report(self.tables.word_boxes))
 
     def catalog(self) -> None:
-        self.run("enrich_catalog", lambda: enrich(self.tables.upc_catalog, self.tables.lab_report))
+        self.run("enrich_catalog", lambda: enrich(self.tables.upc_catalog, Laboratory(self.tables.lab_report)))
 
     def demand(self) -> None:
         fact = self.run("build_sales_fact", lambda: sales_fact(*self.tables.read_all(*schemas.FACT_INPUTS)))
 
         if schemes := self.pending({"build_panel_upc": products.PER_CODE, "build_panel_pooled": products.pooled()}):
-            panels = dict(zip(schemes, build_panels(Sales(fact), list(schemes.values()))))
-            self.run_each(panels, lambda name: drop_thin_markets(panels[name]) if schemes[name].pools_codes else panels[name])
+            panels = dict(zip(schemes, build_panels(Sales.from_fact(fact), list(schemes.values()))))
+            self.run_each(
+                panels, lambda name: drop_thin_markets(panels[name]) if schemes[name].pools_codes else panels[name]
+            )
         per_code, pooled = logit_sample(self.read("build_panel_upc")), logit_sample(self.read("build_panel_pooled"))
 
         if models := self.pending(_MODELS):
@@ -130,5 +134,8 @@ class _Study:
             }
             return stack_labelled(self.spark, "panel", panels)
 
-        stages = [lambda: self.run("brand_elasticities", brand_effects), lambda: self.run("flavor_policy_brand_shares", brand_shares)]
+        stages = [
+            lambda: self.run("brand_elasticities", brand_effects),
+            lambda: self.run("flavor_policy_brand_shares", brand_shares),
+        ]
         concurrently(self.spark, stages)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +29,13 @@ def unit_effects(sample: DataFrame, flag: str = "flavored") -> DataFrame:
     attribute is ``S_b F_c - [b = c] F_b``. Both scale with their coefficient, so one pass
     serves every model on a sample.
     """
-    brands = sample.repartition(*MARKET).groupBy(*MARKET, "brand_key")
-    brands = brands.agg(
-        F.count("*").alias("n_rows"),
-        F.sum("share").alias("share"),
-        F.expr("sum(share * price) AS spending"),
-        F.expr(f"sum(share * {flag}) AS flagged"),
-    )
 
     def factors(stack: MarketStack) -> list[Factors]:
         share, spending, flagged = (stack.matrix([name]) for name in ("share", "spending", "flagged"))
-        return [Factors(spending / share, share / share, -spending), Factors(-flagged, share, flagged)]
+        return [Factors(spending / share, np.ones_like(share), -spending), Factors(-flagged, share, flagged)]
 
-    markets = arrange_markets(brands).where("n_products > 1 OR n_rows > 1").drop(*MARKET, "n_rows")
-    effects = mean_pair_effects(markets, "brand_key", ["price_effect", "attribute_effect"], factors)
-    return effects.withColumnsRenamed(dict(zip(("affected", "shocked"), PAIR)))
+    brands = _brands_by_market(sample, f"sum(share * {flag}) AS flagged")
+    return _between_brands(brands, ["price_effect", "attribute_effect"], factors)
 
 
 def brand_elasticities(effects: DataFrame, alpha: float | None, beta: float) -> DataFrame:
@@ -57,6 +50,26 @@ def brand_elasticities(effects: DataFrame, alpha: float | None, beta: float) ->
     return effects.withColumns(scaled).drop("price_effect", "attribute_effect")
 
 
+def nested_elasticities(sample: DataFrame, alpha: float | None, nesting: float | None) -> DataFrame:
+    """Mean price elasticities between brands under the nested logit, where a nest's brands are closer substitutes.
+
+    The plain logit's effect gains ``nesting / (1 - nesting)`` times the same effect on the share
+    within the nest. Without both coefficients, or with a nesting parameter of 1, it is null.
+    """
+
+    def factors(stack: MarketStack) -> list[Factors]:
+        share, spending, within = (stack.matrix([name]) for name in ("share", "spending", "spending_within"))
+        in_nest = stack["nest"][:, :, None] == np.unique(stack["nest"])
+        own = spending / share
+        return [Factors(own, np.ones_like(share), -spending), Factors(own, in_nest, -within * in_nest)]
+
+    brands = _brands_by_market(sample, "sum(exp(ln_s_within) * price) AS spending_within", keys=["nest"])
+    effects = _between_brands(brands, ["in_market", "in_nest"], factors)
+    alpha, nesting = (F.lit(value).cast("double") for value in (alpha, nesting))
+    elasticity = alpha * (F.col("in_market") + F.try_divide(nesting, 1 - nesting) * F.col("in_nest"))
+    return effects.select(*PAIR, "n_markets", elasticity.alias("price_elasticity"))
+
+
 def full_square(pairs: DataFrame, sample: DataFrame) -> DataFrame:
     """Lay pairs out on the square of all the sample's brands, with ``row_no`` and ``column_no``.
 
@@ -82,7 +95,23 @@ def wide_sheets(
         cells = square.where(F.col("column_no").between(first, first + columns_per_sheet - 1))
         header = sorted(cells.where("row_no = 1").select("column_no", "shocked_brand").distinct().collect())
         if header:
-            wide = cells.groupBy(*labels, "affected_brand").pivot("column_no", [no for no, _ in header]).agg(F.first(value))
+            wide = (
+                cells.groupBy(*labels, "affected_brand")
+                .pivot("column_no", [no for no, _ in header])
+                .agg(F.first(value))
+            )
             yield wide.toDF(*labels, "affected_brand", *[f"{no} {brand}" for no, brand in header])
         if len(header) < columns_per_sheet:
             return
+
+
+def _brands_by_market(sample: DataFrame, *sums: str, keys: Sequence[str] = ()) -> DataFrame:
+    totals = ["count(*) AS n_rows", "sum(share) AS share", "sum(share * price) AS spending", *sums]
+    return sample.repartition(*MARKET).groupBy(*MARKET, "brand_key", *keys).agg(*map(F.expr, totals))
+
+
+def _between_brands(
+    brands: DataFrame, effects: Sequence[str], factors: Callable[[MarketStack], list[Factors]]
+) -> DataFrame:
+    markets = arrange_markets(brands).where("n_products > 1 OR n_rows > 1").drop(*MARKET, "n_rows")
+    return mean_pair_effects(markets, "brand_key", effects, factors).toDF(*PAIR, "n_markets", *effects)

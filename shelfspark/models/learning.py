@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,9 @@ def impute_yields(curated: DataFrame, catalog: DataFrame) -> DataFrame:
     products = tidy_products(first_per_code(curated)).where("cigarettes > 0").join(descriptions, "upc", "left")
     flags = [F.when(any_set(flag), f"flag:{flag}") for flag in (*tobacco.STYLE_FLAGS, *tobacco.GENERIC_FLAGS)]
     brand = F.concat(F.lit("brand:"), clean_label(or_empty("brand")))
-    products = _featurized(products, F.concat(_words("descrip"), F.array_compact(F.array(brand, *flags))), tobacco.YIELDS)
+    products = _featurized(
+        products, F.concat(_words("descrip"), F.array_compact(F.array(brand, *flags))), tobacco.YIELDS
+    )
 
     def predict(measure: str) -> DataFrame:
         training = products.where(~F.col("held_out") & F.col(measure).isNotNull())
@@ -48,7 +50,9 @@ def impute_yields(curated: DataFrame, catalog: DataFrame) -> DataFrame:
         if low == high:
             scored = products.withColumn("prediction", F.lit(low).cast("double"))
         else:
-            ridge = LinearRegression(labelCol=measure, regParam=0.02, solver="l-bfgs", maxIter=15)
+            ridge = LinearRegression(
+                labelCol=measure, regParam=0.003, standardization=False, solver="l-bfgs", maxIter=15
+            )
             scored = ridge.fit(training).transform(products)
         predicted = "if(prediction < 0, 0D, prediction) AS predicted"
         return scored.selectExpr("upc", f"'{measure}' AS measure", "held_out", f"{measure} AS observed", predicted)
@@ -70,7 +74,9 @@ def held_out_errors(yields: DataFrame) -> DataFrame:
 def with_filled_yields(curated: DataFrame, yields: DataFrame) -> DataFrame:
     """The catalog, one row per code, with gaps filled and marked in a ``*_imputed`` column per yield."""
     gaps = yields.where("observed IS NULL").groupBy("upc")
-    gaps = gaps.agg(*[F.expr(f"max(predicted) FILTER (WHERE measure = '{name}') AS {name}_imputed") for name in tobacco.YIELDS])
+    gaps = gaps.agg(
+        *[F.expr(f"max(predicted) FILTER (WHERE measure = '{name}') AS {name}_imputed") for name in tobacco.YIELDS]
+    )
     columns = {}
     for name in tobacco.YIELDS:
         columns |= {name: F.coalesce(name, f"{name}_imputed"), f"{name}_imputed": F.isnotnull(f"{name}_imputed")}
@@ -80,8 +86,8 @@ def with_filled_yields(curated: DataFrame, yields: DataFrame) -> DataFrame:
 def classify_products(catalog: DataFrame, curated: DataFrame) -> DataFrame:
     """Each catalog code's hand-assigned ``label``, if any, and the category ``predicted`` from its text.
 
-    A multinomial logistic regression reads the words of the description, their character
-    four-grams, which survive abbreviation and typing errors, and the selling unit.
+    Naive Bayes reads the words of the description, their character four-grams, which survive
+    abbreviation and typing errors, and the selling unit. It trains by counting, in one pass.
     """
     rules = [*map(any_set, tobacco.OTHER_TOBACCO), any_set("generic_hardcoded"), ~is_blank("brand"), F.lit(True)]
     label = F.coalesce(*[F.when(applies, category) for category, applies in zip(CATEGORIES, rules)])
@@ -96,8 +102,10 @@ def classify_products(catalog: DataFrame, curated: DataFrame) -> DataFrame:
     if len(seen) < 2:
         scored = products.withColumn("prediction", F.lit(0))
     else:
-        classifier = LogisticRegression(labelCol="target", regParam=1e-4, standardization=False, maxIter=20)
-        scored = classifier.fit(training.withColumn("target", F.array_position(names, F.col("label")) - 1)).transform(products)
+        classifier = NaiveBayes(labelCol="target", smoothing=0.1)
+        scored = classifier.fit(
+            training.withColumn("target", F.array_position(names, F.col("label")) - 1)
+        ).transform(products)
     return scored.select("upc", "label", "held_out", F.get(names, F.col("prediction").cast("int")).alias("predicted"))
 
 

@@ -104,10 +104,12 @@ class Design:
     @classmethod
     def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False) -> Design:
         """Compute the rows once and summarize them."""
-        rows = checkpoint(demeaned_design(sample, columns, by_firm).drop("prod_id"))
+        rows = checkpoint(demeaned_design(sample, columns, by_firm))
         stores = rows.groupBy(CLUSTER).agg(*[F.expr(f"sum(raw_{name} * raw_{name}) AS {name}") for name in columns])
         totals = stores.selectExpr("count(*)", *[f"sum({name})" for name in columns])
-        moments, (n_stores, *squares) = concurrently(sample.sparkSession, [lambda: Moments.of(rows, columns), totals.first])
+        moments, (n_stores, *squares) = concurrently(
+            sample.sparkSession, [lambda: Moments.of(rows, columns), totals.first]
+        )
         return cls(rows, moments, dict(zip(columns, squares)), n_stores)
 
     @cached_property
@@ -134,7 +136,11 @@ class DemandFit:
     def __init__(self, model: DemandModel, design: Design):
         self.model, self.design, self.status = model, design, design.screen(model)
         self.endogenous, self.exogenous, self.instruments = (
-            [term for term in terms if self.status[term] == KEPT] for terms in (model.endogenous, model.exogenous, model.instruments)
+            [term for term in terms if self.status[term] == KEPT] for terms in (
+                model.endogenous,
+                model.exogenous,
+                model.instruments,
+            )
         )
         if dropped := [f"{term} ({status})" for term, status in self.status.items() if status != KEPT]:
             log.info("%s leaves out %s", model.name, ", ".join(dropped))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspark.models import regression
 from shelfspark.models.logit import CLUSTER, KEPT, OUTCOME, DemandFit
 from shelfspark.models.moments import inverse
+from shelfspark.operators.panel import PANEL_KEY
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import small_table
 
@@ -19,7 +21,15 @@ def screening(fit: DemandFit) -> DataFrame:
         (term, no, role, fit.status[term], fit.design.moments.std(term) if fit.status[term] == KEPT else None)
         for no, (term, role) in enumerate(fit.model.roles.items(), 1)
     ]
-    return small_table(fit.design.rows.sparkSession, rows, "term string, column_no int, role string, status string, scale double")
+    return small_table(
+        fit.design.rows.sparkSession, rows, "term string, column_no int, role string, status string, scale double"
+    )
+
+
+def estimation_matrix(fit: DemandFit) -> DataFrame:
+    """The final rows with the kept columns only, each instrument divided by its standard deviation."""
+    scaled = [(F.col(term) / fit.design.moments.std(term)).alias(term) for term in fit.instruments]
+    return fit.design.rows.select(*PANEL_KEY, OUTCOME, *fit.endogenous, *fit.exogenous, *scaled)
 
 
 def coefficients(fit: DemandFit) -> DataFrame:
@@ -46,7 +56,9 @@ def first_stage_coefficients(fits: Sequence[DemandFit]) -> DataFrame:
     def rows(fit: DemandFit) -> Iterator[tuple]:
         stages = fit.first_stages()
         for stage, covariance in zip(stages, regression.clustered_covariances(fit.design.rows, stages, CLUSTER)):
-            for term, estimate, error in zip(stage.regressors, stage.coefficients, regression.standard_errors(covariance)):
+            for term, estimate, error in zip(
+                stage.regressors, stage.coefficients, regression.standard_errors(covariance)
+            ):
                 scale = fit.design.moments.std(term) if term in fit.instruments else 1.0
                 yield stage.outcome, term, estimate * scale, error * scale
 
@@ -69,10 +81,14 @@ def first_stage_diagnostics(fits: Sequence[DemandFit]) -> DataFrame:
                 _explained(stage.residual_sum_of_squares, total),
                 _explained(stage.residual_sum_of_squares, restricted.residual_sum_of_squares if restricted else total),
                 inverse(moments.block(fit.tsls.regressors))[at, at] / fit.tsls.bread[at, at],
-                regression.wald_statistic(stage.coefficients[excluded], covariance[excluded, excluded], fit.design.n_stores),
+                regression.wald_statistic(
+                    stage.coefficients[excluded], covariance[excluded, excluded], fit.design.n_stores
+                ),
             )
 
-    return _per_model(fits, rows, "endogenous string, n_instruments int, r2 double, partial_r2 double, shea_r2 double, wald double")
+    return _per_model(
+        fits, rows, "endogenous string, n_instruments int, r2 double, partial_r2 double, shea_r2 double, wald double"
+    )
 
 
 def comparison(fits: Sequence[DemandFit]) -> DataFrame:

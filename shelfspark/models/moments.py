@@ -17,7 +17,9 @@ INTERCEPT = "intercept"
 REDUNDANCY_TOLERANCE = 1e-10
 
 
-def sum_vectors(df: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
+def sum_vectors(
+    df: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int
+) -> np.ndarray:
     """Add up the arrays of ``size`` numbers that ``vectors`` makes of each partition's batches.
 
     Partitions are combined by a shuffle, so what is collected does not grow with their number.
@@ -36,7 +38,9 @@ def sum_vectors(df: DataFrame, vectors: Callable[[Iterator[pa.RecordBatch]], Ite
 
 def linear_combination(columns: Sequence[str], weights: Sequence[float]) -> Column:
     """The sum of columns times constant weights."""
-    return F.expr(" + ".join(f"`{name}` * double('{float(weight)!r}')" for name, weight in zip(columns, weights, strict=True)))
+    return F.expr(
+        " + ".join(f"`{name}` * double('{float(weight)!r}')" for name, weight in zip(columns, weights, strict=True))
+    )
 
 
 def independent_columns(cross_products: np.ndarray, tolerance: float = REDUNDANCY_TOLERANCE) -> list[int]:

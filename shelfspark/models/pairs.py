@@ -52,7 +52,11 @@ def mean_pair_effects(
 
     schema = "affected string, shocked string, " + ", ".join(f"{name} double" for name in names[2:])
     means = [F.expr(f"sum({name}) / sum(n_markets) AS {name}") for name in effects]
-    return markets.mapInArrow(totals, schema).groupBy("affected", "shocked").agg(F.expr("bigint(sum(n_markets)) AS n_markets"), *means)
+    return (
+        markets.mapInArrow(totals, schema)
+        .groupBy("affected", "shocked")
+        .agg(F.expr("bigint(sum(n_markets)) AS n_markets"), *means)
+    )
 
 
 def _pair_totals(codes: np.ndarray, effects: Sequence[Factors]) -> Iterator[list[np.ndarray]]:
@@ -70,7 +74,10 @@ def _pair_totals(codes: np.ndarray, effects: Sequence[Factors]) -> Iterator[list
         return np.bincount(cells.ravel(), values.ravel(), len(owners) * width).reshape(-1, width)
 
     is_in_market = np.sign(by_owner(np.ones((*codes.shape, 1))))
-    terms = [(np.bincount(local.ravel(), own.ravel()), by_owner(affected), by_owner(shocked)) for own, affected, shocked in effects]
+    terms = [
+        (np.bincount(local.ravel(), own.ravel()), by_owner(affected), by_owner(shocked))
+        for own, affected, shocked in effects
+    ]
     for start in range(0, len(owners), _OWNERS_PER_BLOCK):
         block = slice(start, start + _OWNERS_PER_BLOCK)
         shared = is_in_market[block] @ is_in_market.T

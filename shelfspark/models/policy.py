@@ -54,8 +54,12 @@ def policy_shares(sample: DataFrame, beta: float, flag: str = "flavored") -> Dat
 
 def compare_brand_shares(shares: DataFrame) -> DataFrame:
     """Each brand's share under every scenario, averaged over the markets it is in, with changes and a rank."""
-    per_market = shares.groupBy(*MARKET, "brand_key").agg(*[F.sum(column).alias(name) for name, column in SCENARIOS.items()])
-    brands = per_market.groupBy("brand_key").agg(F.count("*").alias("n_markets"), *[F.avg(name).alias(name) for name in SCENARIOS])
+    per_market = shares.groupBy(*MARKET, "brand_key").agg(
+        *[F.sum(column).alias(name) for name, column in SCENARIOS.items()]
+    )
+    brands = per_market.groupBy("brand_key").agg(
+        F.count("*").alias("n_markets"), *[F.avg(name).alias(name) for name in SCENARIOS]
+    )
     changes = brands.selectExpr("*", "policy_a - baseline AS change_a", "policy_b - baseline AS change_b")
     return with_rank(changes, "share_rank", [F.bround("baseline", 12).desc(), "brand_key"])
 

@@ -78,7 +78,10 @@ def clustered_covariances(rows: DataFrame, equations: Sequence[Equation], cluste
     sums = [F.expr(f"{total} AS `{name}`") for score in scores for name, total in score.items()]
     clusters = rows.withColumns(residuals).groupBy(cluster).agg(*sums)
     meat = Moments.of(clusters, clusters.columns[1:])
-    return [equation.influence @ meat.block(list(score)) @ equation.influence.T for equation, score in zip(equations, scores)]
+    return [
+        equation.influence @ meat.block(list(score)) @ equation.influence.T
+        for equation, score in zip(equations, scores)
+    ]
 
 
 def small_sample_factor(n_rows: int, n_clusters: int, n_regressors: int) -> float:

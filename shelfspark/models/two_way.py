@@ -8,10 +8,13 @@ that alternating demeaning would (Gaure 2013).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfspark.models.moments import Moments
@@ -28,50 +31,30 @@ _ESTIMATORS = {"ols": "price", "2sls": "z_haus"}
 # Below this, the effects have absorbed all the variation that could identify the coefficient.
 _LEAST_COVARIATION = 1e-9
 
+_ROWS_PER_PARTITION = 4_000_000
+_LEAST_ROWS_PER_PARTITION = 30_000
 
-def absorb_two_way(rows: DataFrame, columns: Sequence[str], tolerance: float = 1e-10, max_steps: int = 1000) -> DataFrame:
-    """Replace ``columns`` by their residuals on market and product indicators; stage ``rows`` first.
 
-    All columns advance together, one pass over the rows per step. A step applies the system to
-    the current imbalance only, and gets the rest from recurrences (Chronopoulos and Gear 1989).
-    """
+def absorb_two_way(
+    rows: DataFrame, columns: Sequence[str], tolerance: float = 1e-9, max_steps: int = 1000
+) -> DataFrame:
+    """Replace ``columns`` by their residuals on market and product indicators; stage ``rows`` first."""
     rows = rows.select(*PANEL_KEY, *columns)
-
-    def each(*templates: str) -> list[str]:
-        return [template.format(name) for template in templates for name in columns]
-
-    def per_row(state: DataFrame, template: str) -> DataFrame:
-        values = state.selectExpr("prod_id", *each(template + " AS {0}_new"))
-        return join_lookup(rows, values, ["prod_id"], spread_by=MARKET)
-
-    # Per product and column: the effect so far, the sum of its rows' residuals (gap), the last
-    # search direction (path) and the change of the gap along that direction (pull).
-    start = demean(rows, columns).groupBy("prod_id").agg(*map(F.expr, ["count(*) AS n", *each("sum({0}) AS {0}_gap")]))
-    state = stage(start.selectExpr("*", *each("0D AS {0}_effect", "0D AS {0}_path", "0D AS {0}_pull")))
-    floor = tolerance**2 * np.array(rows.selectExpr(*each("coalesce(sum({0} * {0}), 0)")).first())
-    last_gap, last_step = np.full(len(columns), np.inf), np.ones(len(columns))
-
-    for _ in range(max_steps):
-        probe = demean(per_row(state, "{0}_gap / n"), each("{0}_new"))
-        response = probe.groupBy("prod_id").agg(*map(F.expr, each("sum({0}_new) AS {0}_response")))
-        state = stage(state.join(response, "prod_id"))
-        totals = state.selectExpr(*each("coalesce(sum({0}_gap * {0}_gap / n), 0)", "coalesce(sum({0}_response * {0}_gap / n), 0)"))
-        gap, curvature = np.reshape(totals.first(), (2, -1))
-        active = gap > floor
-        if not active.any():
-            residuals = per_row(state, "{0}_effect").selectExpr(*PANEL_KEY, *each("{0} - {0}_new AS {0}"))
-            return demean(residuals, columns)
-
-        carry = np.where(active, gap / last_gap, 0.0)
-        step = np.divide(gap, curvature - carry * gap / last_step, out=np.zeros_like(gap), where=active)
-        last_gap, last_step = np.where(active, gap, np.inf), np.where(active, step, 1.0)
-        updates = []
-        for name, kept, length in zip(columns, carry.tolist(), step.tolist()):
-            path, pull = f"({name}_gap / n + {kept}D * {name}_path)", f"({name}_response + {kept}D * {name}_pull)"
-            updates += [f"{path} AS {name}_path", f"{name}_effect + {length}D * {path} AS {name}_effect"]
-            updates += [f"{pull} AS {name}_pull", f"{name}_gap - {length}D * {pull} AS {name}_gap"]
-        state = state.selectExpr("prod_id", "n", *updates)
-    raise RuntimeError(f"market and product effects did not settle within {max_steps} steps")
+    n_rows, *squares = rows.selectExpr("count(*)", *_each(columns, "sum({0} * {0})")).first()
+    if n_rows == 0:
+        return rows
+    # The cache keeps its layout by market, which spares every step a shuffle of the rows.
+    partitions = math.ceil(n_rows / _ROWS_PER_PARTITION)
+    partitions = max(
+        partitions, min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_PARTITION)
+    )
+    cached = rows.repartition(partitions, *MARKET).sortWithinPartitions(*MARKET).persist()
+    try:
+        effects = _product_effects(cached, columns, tolerance**2 * np.array(squares), max_steps)
+    finally:
+        cached.unpersist()
+    adjusted = join_lookup(rows, effects, ["prod_id"], spread_by=MARKET)
+    return demean(adjusted.selectExpr(*PANEL_KEY, *_each(columns, "{0} - {0}_effect AS {0}")), columns)
 
 
 def fit_two_way(sample: DataFrame) -> DataFrame:
@@ -95,3 +78,47 @@ def fit_two_way(sample: DataFrame) -> DataFrame:
         [(estimator, *result, *sizes) for estimator, result in results.items()],
         "estimator string, estimate double, std_error double, n_obs bigint, n_markets bigint, n_products bigint",
     )
+
+
+def _product_effects(rows: DataFrame, columns: Sequence[str], floor: np.ndarray, max_steps: int) -> DataFrame:
+    """Each product's effect on each column, once the columns' squared imbalances are below ``floor``.
+
+    The state has, per product and column, the ``effect`` so far, the sum of the product's
+    residuals (``gap``), the last search direction (``path``) and the change of the gap along it
+    (``pull``). All columns advance together. A step applies the system to the gap only, in one
+    pass over the rows, and gets the rest from recurrences (Chronopoulos and Gear 1989).
+    """
+    each = partial(_each, columns)
+    start = demean(rows, columns).groupBy("prod_id").agg(*map(F.expr, ["count(*) AS n", *each("sum({0}) AS {0}_gap")]))
+    state = stage(start.selectExpr("*", *each("0D AS {0}_effect", "0D AS {0}_path", "0D AS {0}_pull")))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in [*state.columns[1:], *each("{0}_response")]]
+    totals = [
+        *map(F.expr, each("sum({0}_gap * {0}_gap / n) AS {0}_gap", "sum({0}_response * {0}_gap / n) AS {0}_curvature"))
+    ]
+    last_gap, last_step = np.full(len(columns), np.inf), np.ones(len(columns))
+
+    for _ in range(max_steps):
+        trial = state.selectExpr("prod_id", *each("{0}_gap / n AS {0}_response"))
+        response = demean(join_lookup(rows, trial, ["prod_id"], spread_by=MARKET), each("{0}_response"))
+        observed = Observation()
+        state = stage(state.unionByName(response, True).groupBy("prod_id").agg(*sums).observe(observed, *totals))
+        gap, curvature = np.reshape(itemgetter(*each("{0}_gap", "{0}_curvature"))(observed.get), (2, -1))
+        active = gap > floor
+        if not active.any():
+            return state.select("prod_id", *each("{0}_effect"))
+
+        carry = np.where(active, gap / last_gap, 0.0)
+        step = np.divide(gap, curvature - carry * gap / last_step, out=np.zeros_like(gap), where=active)
+        last_gap, last_step = np.where(active, gap, np.inf), np.where(active, step, 1.0)
+        updates = []
+        for name, kept, length in zip(columns, carry.tolist(), step.tolist()):
+            path, pull = f"({name}_gap / n + {kept}D * {name}_path)", f"({name}_response + {kept}D * {name}_pull)"
+            updates += [f"{path} AS {name}_path", f"{name}_effect + {length}D * {path} AS {name}_effect"]
+            updates += [f"{pull} AS {name}_pull", f"{name}_gap - {length}D * {pull} AS {name}_gap"]
+        state = state.selectExpr("prod_id", "n", *updates)
+    raise RuntimeError(f"market and product effects did not settle within {max_steps} steps")
+
+
+def _each(columns: Sequence[str], *templates: str) -> list[str]:
+    """Every template filled in with every column name."""
+    return [template.format(name) for template in templates for name in columns]

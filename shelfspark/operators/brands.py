@@ -57,7 +57,9 @@ def longest_brands(descriptions: DataFrame, lexicon: DataFrame) -> DataFrame:
         .select(text_id("descrip_norm").alias("text_id"), _pieces(padded).alias("pieces"))
         .select("text_id", "pieces", F.posexplode_outer("pieces").alias("at", "piece"))
         .where(F.col("piece") != " ")
-        .select("text_id", _opening("piece").alias("opening"), F.slice("pieces", F.col("at") + 1, longest).alias("ahead"))
+        .select(
+            "text_id", _opening("piece").alias("opening"), F.slice("pieces", F.col("at") + 1, longest).alias("ahead")
+        )
     )
     spans = (
         join_lookup(starts, openings, ["opening"], "inner", spread_by=["text_id"])

@@ -12,7 +12,7 @@ from shelfspark.functions.keywords import is_listed_brand
 from shelfspark.functions.numbers import any_set
 from shelfspark.functions.text import clean_label
 from shelfspark.operators.ordering import with_rank
-from shelfspark.operators.panel import MARKET, MIN_PRODUCTS
+from shelfspark.operators.panel import MARKET, MIN_PRODUCTS, PANEL_KEY
 from shelfspark.operators.products import CIGARETTE, GENERIC, is_labelled, pooled_products, tidy_products
 from shelfspark.operators.sales import Sales
 from shelfspark.operators.statistics import approx_quantiles, summary_stats
@@ -57,10 +57,20 @@ def top_brand_share(sales: Sales, k: int = 3) -> DataFrame:
     n_brands, n_observations = counts.selectExpr("count(brand)", "sum(n_rows)").first()
     leaders = _with_share_pct(counts).orderBy(F.desc("n_rows"), "brand").take(k)
     rows = [
-        (rank, row.brand, row.share_pct, round(sum(ahead.share_pct for ahead in leaders[:rank]), 2), n_brands, n_observations)
+        (
+            rank,
+            row.brand,
+            row.share_pct,
+            round(sum(ahead.share_pct for ahead in leaders[:rank]), 2),
+            n_brands,
+            n_observations,
+        )
         for rank, row in enumerate(leaders, 1)
     ]
-    schema = "frequency_rank int, brand string, share_pct double, cumulative_pct double, n_brands bigint, n_observations bigint"
+    schema = (
+        "frequency_rank int, brand string, share_pct double, cumulative_pct double, "
+        "n_brands bigint, n_observations bigint"
+    )
     return small_table(counts.sparkSession, rows, schema)
 
 
@@ -109,7 +119,15 @@ def panel_diagnostics(panel: DataFrame, min_products: int = MIN_PRODUCTS) -> Dat
     """One row: rows, markets, the distribution of products per market and of summed shares."""
     markets = panel.groupBy(*MARKET).agg(F.count("*").alias("products"), F.sum("prod_mkt_share").alias("share_sum"))
     markets = stage(markets)
-    spread = {"mean": "mean", "std_dev": "std", "min_value": "min", "p25": "p25", "p50": "p50", "p75": "p75", "max_value": "max"}
+    spread = {
+        "mean": "mean",
+        "std_dev": "std",
+        "min_value": "min",
+        "p25": "p25",
+        "p50": "p50",
+        "p75": "p75",
+        "max_value": "max",
+    }
     products = summary_stats(markets, ["products"]).select(F.struct(*spread)).scalar()
     totals = markets.agg(
         F.expr("coalesce(sum(products), 0) AS n_rows"),
@@ -119,20 +137,27 @@ def panel_diagnostics(panel: DataFrame, min_products: int = MIN_PRODUCTS) -> Dat
         F.max("share_sum").alias("share_sum_max"),
     )
     return totals.withColumn("products", products).selectExpr(
-        *totals.columns[:3], *[f"products.{name} AS products_{short}" for name, short in spread.items()], *totals.columns[3:]
+        *totals.columns[:3], *[
+            f"products.{name} AS products_{short}" for name, short in spread.items()
+        ], *totals.columns[3:]
     )
 
 
 def brand_sales_shares(sample: DataFrame) -> DataFrame:
-    """Each brand's rows, packs and revenue, their shares of the total, its pack price and its rank."""
+    """Each brand's rows, packs and revenue, their shares of the total, its pack price and its rank.
+
+    If the sample has ``brand``, the spelling on the brand's first row is added as ``brand_label``.
+    """
+    sums = {"n_obs": "count(*)", "sales_packs": "sum(total_packs)", "sales_rev": "sum(total_rev)"}
+    first_spelling = f"if(brand_key = '{GENERIC}', 'Generic', min_by(brand, struct({', '.join(PANEL_KEY)})))"
+    label = {"brand_label": first_spelling} if "brand" in sample.columns else {}
     brands = stage(
-        sample.groupBy("brand_key").agg(
-            F.count("*").alias("n_obs"), F.sum("total_packs").alias("sales_packs"), F.sum("total_rev").alias("sales_rev")
-        )
+        sample.groupBy("brand_key").agg(*[F.expr(f"{value} AS {name}") for name, value in (sums | label).items()])
     )
-    totals = brands.agg(F.struct(*[F.sum(name).alias(name) for name in brands.columns[1:]])).scalar()
+    totals = brands.agg(F.struct(*[F.sum(name).alias(name) for name in sums])).scalar()
     shares = brands.withColumn("total", totals).selectExpr(
         "brand_key",
+        *label,
         "n_obs",
         "n_obs / total.n_obs AS obs_share",
         "sales_packs",
@@ -141,7 +166,9 @@ def brand_sales_shares(sample: DataFrame) -> DataFrame:
         "try_divide(sales_rev, total.sales_rev) AS rev_share",
         "if(sales_packs > 0, sales_rev / sales_packs, NULL) AS avg_price_per_pack",
     )
-    return with_rank(shares, "sales_rank", [F.desc("sales_packs"), F.bround("sales_rev", 6).desc(), F.desc("n_obs"), "brand_key"])
+    return with_rank(
+        shares, "sales_rank", [F.desc("sales_packs"), F.bround("sales_rev", 6).desc(), F.desc("n_obs"), "brand_key"]
+    )
 
 
 def attribute_coverage(sample: DataFrame, flag: str = "flavored") -> DataFrame:
@@ -156,7 +183,9 @@ def attribute_coverage(sample: DataFrame, flag: str = "flavored") -> DataFrame:
         F.expr("sum(flagged) / sum(n)").alias(exposed),
         F.expr("sum(share) / sum(n) AS avg_share"),
     )
-    return with_rank(brands, "exposure_rank", [F.bround(exposed, 12).desc(), F.bround("avg_share", 12).desc(), "brand_key"])
+    return with_rank(
+        brands, "exposure_rank", [F.bround(exposed, 12).desc(), F.bround("avg_share", 12).desc(), "brand_key"]
+    )
 
 
 def attribute_variation(sample: DataFrame, flag: str = "flavored") -> DataFrame:

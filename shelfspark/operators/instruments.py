@@ -82,7 +82,9 @@ def with_nest_instruments(sample: DataFrame, characteristics: Mapping[str, str]
 def demean(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = MARKET) -> DataFrame:
     """Subtract from each column its mean over the non-null values that share ``keys``."""
     window = f"OVER (PARTITION BY {', '.join(keys)})"
-    return df.selectExpr(*[f"{name} - avg({name}) {window} AS {name}" if name in columns else f"`{name}`" for name in df.columns])
+    return df.selectExpr(
+        *[f"{name} - avg({name}) {window} AS {name}" if name in columns else f"`{name}`" for name in df.columns]
+    )
 
 
 def _with_split_sums(sample: DataFrame, group: str, sums: Mapping[str, str], inside: str, outside: str) -> DataFrame:

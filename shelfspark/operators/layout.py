@@ -150,9 +150,9 @@ def describe_varieties(rows: DataFrame, value_brands: Sequence[str] = tobacco.VA
     for measure in tobacco.MEASURES:
         yields[f"{measure}_op"], yields[f"{measure}_value"] = split_censored(F.col(measure))
     value_brand = is_listed_brand("brand_name", value_brands).cast("int")
-    return rows.withColumns({"size": parse_size("description"), **flags, **yields, "value_brand": value_brand}).select(
-        *LINE, "brand_name", "description", "size", *flags, *tobacco.MEASURES, *yields, "manufacturer_tested", "value_brand"
-    )
+    described = rows.withColumns({"size": parse_size("description"), **flags, **yields, "value_brand": value_brand})
+    marks = ("manufacturer_tested", "value_brand")
+    return described.select(*LINE, "brand_name", "description", "size", *flags, *tobacco.MEASURES, *yields, *marks)
 
 
 def rebuild_report(

@@ -77,7 +77,9 @@ def build_panel(sales: Sales, scheme: ProductScheme, multiplier: float = MARKET_
     return build_panels(sales, [scheme], multiplier)[0]
 
 
-def build_panels(sales: Sales, schemes: Sequence[ProductScheme], multiplier: float = MARKET_SIZE_MULTIPLIER) -> list[DataFrame]:
+def build_panels(
+    sales: Sales, schemes: Sequence[ProductScheme], multiplier: float = MARKET_SIZE_MULTIPLIER
+) -> list[DataFrame]:
     """:func:`build_panel` for several schemes, all from one pass over the lines and without joining a line.
 
     Months must be numbered before it is known which lines are kept, so the pass assumes that
@@ -100,7 +102,9 @@ def build_panels(sales: Sales, schemes: Sequence[ProductScheme], multiplier: flo
         cells = (_as_products if is_one_code_each else roll_up)(sales.with_stores(cells), flags)
         labels = months.labels(F.col("month_idx"), first)
         panel = with_market_shares(cells, sizes.drop("first_period"), key_source=codes).withColumns(labels)
-        return select_present(panel, [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS])
+        return select_present(
+            panel, [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS]
+        )
 
     def from_earliest() -> tuple[int, DataFrame]:
         return add_up(placed_lines(sales.lines).agg(F.min(months.period)).first()[0] or 0)
@@ -116,7 +120,9 @@ def code_months(sales: Sales, month_idx: Column, period: Column | str = "week")
     Attributes that are already on the lines, as in a stored fact, join the grouping keys.
     """
     lines = sales.with_traffic(with_line_measures(sales.lines)).withColumn("month_idx", month_idx)
-    fixed = [name for name in present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"]
+    fixed = [
+        name for name in present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"
+    ]
     sums = ["min(line_no) AS line_no", "sum(move) AS move", "sum(row_revenue) AS total_rev", "max(on_sale) AS on_sale"]
     totals = [*map(F.expr, sums), F.min(period).alias("first_period")]
     if "custcount" in lines.columns:
@@ -184,7 +190,9 @@ def drop_thin_markets(panel: DataFrame, min_products: int = MIN_PRODUCTS) -> Dat
 
 def market_totals(panel: DataFrame, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
     """Per market: products, packs, inside and outside share, and whether it sets its month's size."""
-    markets = stage(panel.groupBy(*MARKET).agg(F.count("*").alias("n_products"), F.sum("total_packs").alias("store_packs")))
+    markets = stage(
+        panel.groupBy(*MARKET).agg(F.count("*").alias("n_products"), F.sum("total_packs").alias("store_packs"))
+    )
     largest = markets.groupBy("month_idx").agg(F.max("store_packs").alias("largest"))
     size = F.col("largest") * multiplier
     inside = F.try_divide("store_packs", size)

@@ -73,7 +73,9 @@ def pooled_products(products: DataFrame, excluded_brands: Sequence[str] = tobacc
         tidy_products(products)
         .where(F.col("upc").isNotNull() & is_labelled() & ~is_listed_brand("brand", excluded_brands))
         .withColumns({"prod_type": kind, "cigarettes": any_set("cigarettes", "generic_hardcoded").cast("int")})
-        .withColumn("prod_id", F.when(is_other, F.col("prod_type")).when(is_blank("brand"), GENERIC).otherwise(F.col("upc")))
+        .withColumn(
+            "prod_id", F.when(is_other, F.col("prod_type")).when(is_blank("brand"), GENERIC).otherwise(F.col("upc"))
+        )
     )
 
 
@@ -102,4 +104,6 @@ def firm_id(brand: str, is_generic: Column, prefix_length: int) -> Column:
 
 
 def _identified(products: DataFrame) -> DataFrame:
-    return products.withColumns({"prod_key": F.expr("concat(prod_type, '|', prod_id)"), "brand_clean": clean_label("brand")})
+    return products.withColumns(
+        {"prod_key": F.expr("concat(prod_type, '|', prod_id)"), "brand_clean": clean_label("brand")}
+    )

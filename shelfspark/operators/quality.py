@@ -16,7 +16,15 @@ from shelfspark.operators.columns import null_non_finite
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.panel import MARKET
 from shelfspark.operators.products import is_labelled, tidy_products
-from shelfspark.operators.sales import STORE_WEEK, Sales, bundle_size, first_per_code, first_per_store, valid_lines, validity_rules
+from shelfspark.operators.sales import (
+    STORE_WEEK,
+    Sales,
+    bundle_size,
+    first_per_code,
+    first_per_store,
+    valid_lines,
+    validity_rules,
+)
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import small_table, stage
 
@@ -78,7 +86,9 @@ def key_profile(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def unknown_code_sales(movement: DataFrame, curated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid sales per code that ``curated`` lacks, with the raw catalog's description if it has one."""
     per_store = valid_lines(movement).groupBy("upc", "store")
-    per_store = per_store.agg(*map(F.expr, ["count(*) AS n", "sum(move) AS units", "min(week) AS low", "max(week) AS high"]))
+    per_store = per_store.agg(
+        *map(F.expr, ["count(*) AS n", "sum(move) AS units", "min(week) AS low", "max(week) AS high"])
+    )
     per_code = per_store.groupBy("upc").agg(
         F.sum("n").alias("n_rows"),
         F.count("store").alias("n_stores"),
@@ -96,7 +106,12 @@ def store_week_context(traffic: DataFrame, demographics: DataFrame) -> DataFrame
     weeks = (
         null_non_finite(traffic.dropna(subset=list(STORE_WEEK)))
         .groupBy(*STORE_WEEK)
-        .agg(*map(F.expr, ["min(line_no) AS line_no", "min_by(custcount, line_no) AS custcount", "count(*) - 1 AS n_discarded"]))
+        .agg(
+            *map(
+                F.expr,
+                ["min(line_no) AS line_no", "min_by(custcount, line_no) AS custcount", "count(*) - 1 AS n_discarded"],
+            )
+        )
     )
     stores = first_per_store(demographics).drop("line_no")
     marked = stores.withColumn("has_demographics", F.lit(True))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from shelfspark.functions.periods import parse_date
 from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
 from shelfspark.operators.lookup import first_rows, join_lookup, require_unique
-from shelfspark.sources.schemas import SALES_LINE_COLUMNS
+from shelfspark.session import concurrently
+from shelfspark.sources.schemas import DEMOGRAPHIC_MEASURES, PRODUCT_COLUMNS, SALES_LINE_COLUMNS
 from shelfspark.sources.storage import stage
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -99,8 +101,8 @@ class Sales:
     """Valid scanner lines and the lookups that describe them, not joined yet.
 
     Keeping them apart lets a job add up narrow lines first and join afterwards, and apply text
-    rules once per product instead of once per line. A stored fact, whose lines already carry
-    all attributes, is ``Sales(fact)``.
+    rules once per product instead of once per line. Any table whose lines carry their own
+    attributes can be used as ``Sales(table)``.
     """
 
     lines: DataFrame
@@ -124,6 +126,22 @@ class Sales:
             None if demographics is None else first_per_store(demographics).drop("line_no"),
         )
 
+    @classmethod
+    def from_fact(cls, fact: DataFrame) -> Sales:
+        """Take a :meth:`fact` apart again, relying on its attributes being fixed per code and per store."""
+        product, store = present(fact, PRODUCT_COLUMNS), present(fact, DEMOGRAPHIC_MEASURES)
+        lookups = {
+            "products": fact.select("upc", *product).distinct(),
+            "stores": fact.select("store", *store).distinct(),
+        }
+        return cls(fact.drop(*product, *store), **lookups).with_staged_lookups()
+
+    def with_staged_lookups(self) -> Sales:
+        """Clean the lookups once and now, for joining them to one batch of lines after another."""
+        names = [name for name in ("products", "traffic", "stores") if getattr(self, name) is not None]
+        staged = concurrently(self.lines.sparkSession, [partial(stage, getattr(self, name)) for name in names])
+        return replace(self, **dict(zip(names, staged)))
+
     def dated(self, calendar: DataFrame) -> Sales:
         """Give each line the last day of its week as ``week_end``; lines of undated weeks drop out."""
         return replace(self, lines=self._join(self.lines, week_ends(calendar), ["week"], "inner"))

@@ -36,7 +36,9 @@ def suggest_brands(unmatched: DataFrame, lexicon: DataFrame, max_edits: int = 2,
     short_names = _deletions(names.where(F.length("name") <= _SHORT_NAME), "name", max_edits)
     long_names = _segments(names.where(F.length("name") > _SHORT_NAME), "name", max_edits, 0)
     candidates = join_lookup(
-        short_heads.unionByName(long_heads), short_names.unionByName(long_names), ["signature"], "inner", spread_by=["head"]
+        short_heads.unionByName(long_heads), short_names.unionByName(long_names), [
+            "signature"
+        ], "inner", spread_by=["head"]
     )
     return (
         candidates.withColumn("distance", F.levenshtein("head", "name", max_edits))

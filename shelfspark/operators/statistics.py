@@ -36,7 +36,9 @@ def summary_stats(
     counts = _long_form(df, [*continuous, *dummies], within).groupBy(*group, "value").agg(F.count("*").alias("copies"))
     counts = with_running_total(counts, "through", F.col("copies"), ["value"], group)
     # One row per variable and label, so safe to broadcast.
-    centers = counts.groupBy(*group).agg(F.expr("sum(copies) AS n"), F.expr("sum(value * copies) / sum(copies) AS mean"))
+    centers = counts.groupBy(*group).agg(
+        F.expr("sum(copies) AS n"), F.expr("sum(value * copies) / sum(copies) AS mean")
+    )
     stats = (
         counts.join(F.broadcast(centers), group)
         .groupBy(*group, F.col("variable").isin(list(dummies)).alias("is_dummy"), "n", "mean")

@@ -9,7 +9,7 @@ from shelfspark.functions.text import normalize_text
 from shelfspark.jobs import catalog as jobs
 from shelfspark.operators import brands, catalog, spelling
 from shelfspark.operators.ordering import with_rank
-from shelfspark.sources.storage import scratch_folder, stage
+from shelfspark.sources.storage import scratch_folder
 from shelfspark.sources.tables import Tables
 
 
@@ -57,7 +57,7 @@ def enrich_catalog_from_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog has a clear brand, and at which level its yields matched."""
     tables = Tables(spark, data_dir)
-    return catalog.match_coverage(catalog.enrich(tables.upc_catalog, tables.lab_report))
+    return catalog.match_coverage(catalog.enrich(tables.upc_catalog, catalog.Laboratory(tables.lab_report)))
 
 
 def impute_missing_yields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +74,8 @@ def classify_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The catalog with brands, and the lexicon they came from."""
-    lexicon = stage(brands.brand_lexicon(tables.lab_report))
-    return brands.match_brands(tables.upc_catalog.withColumn("descrip_norm", normalize_text("descrip")), lexicon), lexicon
+    lexicon = catalog.Laboratory(tables.lab_report).lexicon
+    return (
+        brands.match_brands(tables.upc_catalog.withColumn("descrip_norm", normalize_text("descrip")), lexicon),
+        lexicon,
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.jobs import ingest, upserts
+from shelfspark.operators.catalog import Laboratory
 from shelfspark.sources.feeds import audit_files
 from shelfspark.sources.storage import scratch_folder
 from shelfspark.sources.tables import Tables
@@ -50,5 +51,6 @@ def upsert_movement_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_enriched_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched catalog after delivered rows have been enriched and merged in by code."""
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "upsert")
-    upserts.store_enriched_catalog(tables.upc_catalog, tables.lab_report, output)
-    return upserts.merge_catalog_deliveries(tables.inbox_files, tables.lab_report, output)
+    lab = Laboratory(tables.lab_report)
+    upserts.store_enriched_catalog(tables.upc_catalog, lab, output)
+    return upserts.merge_catalog_deliveries(tables.inbox_files, lab, output)

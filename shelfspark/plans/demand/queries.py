@@ -31,6 +31,11 @@ def screen_design_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return logit_tables.screening(_fit(spark, data_dir, PLAIN, POOLED))
 
 
+def logit_estimation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-rank matrix behind the pooled logit, instruments scaled, for re-estimation in other tools."""
+    return logit_tables.estimation_matrix(_fit(spark, data_dir, PLAIN, POOLED))
+
+
 def fit_logit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logit demand on the pooled panel, with price, style flags and yields as regressors."""
     return logit_tables.coefficients(_fit(spark, data_dir, PLAIN, POOLED))
@@ -89,6 +94,13 @@ def brand_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticities.brand_elasticities(elasticities.unit_effects(sample), fit.estimates.get("price"), beta)
 
 
+def nested_brand_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price elasticities between brands under the pooled nested logit, with its nesting parameter at work."""
+    sample = named_sample(spark, data_dir, POOLED)
+    estimates = logit.fit_model(sample, logit.NESTED_LOGIT_POOLED).estimates
+    return elasticities.nested_elasticities(sample, estimates.get("price"), estimates.get("ln_s_within"))
+
+
 def brand_elasticity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of each model's square matrices of price and flavor effects between brands."""
 
@@ -122,7 +134,9 @@ def _fit(spark: SparkSession, data_dir: str, family: Mapping[str, logit.DemandMo
     return logit.fit_model(named_sample(spark, data_dir, panel), family[panel])
 
 
-def _fit_all(spark: SparkSession, data_dir: str, models: Mapping[str, Sequence[logit.DemandModel]]) -> list[logit.DemandFit]:
+def _fit_all(
+    spark: SparkSession, data_dir: str, models: Mapping[str, Sequence[logit.DemandModel]]
+) -> list[logit.DemandFit]:
     panels = both_panels(spark, data_dir)
     runs = [lambda name=name: logit.fit_models(staged_sample(panels[name]), models[name]) for name in models]
     return [fit for fits in concurrently(spark, runs) for fit in fits]

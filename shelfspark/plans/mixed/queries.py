@@ -48,14 +48,19 @@ def mixed_logit_objective_profile(spark: SparkSession, data_dir: str) -> DataFra
     rows = []
     with _unless_unidentified():
         for point in MixedLogitProblem(_markets(spark, data_dir)).profile(grid):
-            rows += [(*point.spreads.values(), *estimate, point.objective, point.n_obs) for estimate in point.linear.items()]
+            rows += [
+                (*point.spreads.values(), *estimate, point.objective, point.n_obs) for estimate in point.linear.items()
+            ]
     schema = "sigma_price double, sigma_flavored double, term string, estimate double, objective double, n_obs bigint"
     return small_table(spark, rows, schema)
 
 
 def mixed_logit_optimal_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected prices and the sensitivity of mean utility to each spread, at the default spreads."""
-    schema = "market_ids string, product_ids string, expected_price double, z_sigma_price double, z_sigma_flavored double"
+    schema = (
+        "market_ids string, product_ids string, expected_price double, "
+        "z_sigma_price double, z_sigma_flavored double"
+    )
     instruments = small_table(spark, [], schema)
     with _unless_unidentified():
         problem = MixedLogitProblem(_markets(spark, data_dir))
@@ -98,7 +103,9 @@ def fit_mixed_logit_upc(spark: SparkSession, data_dir: str) -> DataFrame:
         problem = MixedLogitProblem(_markets(spark, data_dir, UPC))
         runs = [lambda: problem.fit(PRICE_SPREAD), lambda: _fit_and_refit(problem)]
         fits["price"], (fits["price_flavored"], fits["optimal"]) = concurrently(spark, runs)
-    return stack_labelled(spark, "spec", {spec: lambda steps=steps: estimates_table(spark, steps) for spec, steps in fits.items()})
+    return stack_labelled(
+        spark, "spec", {spec: lambda steps=steps: estimates_table(spark, steps) for spec, steps in fits.items()}
+    )
 
 
 def _products(spark: SparkSession, data_dir: str, panel: str) -> DataFrame:

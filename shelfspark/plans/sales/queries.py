@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.functions.codes import upc_pad
 from shelfspark.jobs import sales as jobs
 from shelfspark.operators import describe, quality
-from shelfspark.operators.catalog import enrich
+from shelfspark.operators.catalog import Laboratory, enrich
 from shelfspark.operators.products import pooled_products
 from shelfspark.operators.sales import STORE_WEEK
 from shelfspark.plans.inputs import curated_sales
@@ -24,7 +24,8 @@ def build_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sales_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact on the automatically enriched catalog, with each line's unit price."""
     tables = Tables(spark, data_dir)
-    enriched, stores = stage(enrich(tables.upc_catalog, tables.lab_report)), (tables.store_traffic, tables.store_demographics)
+    enriched = stage(enrich(tables.upc_catalog, Laboratory(tables.lab_report)))
+    stores = (tables.store_traffic, tables.store_demographics)
     return jobs.write_enriched_sales_fact(tables.movement, enriched, *stores, scratch_folder(spark, "fact"))
 
 
@@ -46,7 +47,11 @@ def sales_pack_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled tobacco lines, without the excluded brands, each with its pooled product."""
     product = ("prod_type", "prod_id", "prod_key", "brand", "brand_clean", "cigarettes")
-    return curated_sales(spark, data_dir).measured(pooled_products).select("line_no", *STORE_WEEK, *product, "pack_sales", "row_revenue")
+    return (
+        curated_sales(spark, data_dir)
+        .measured(pooled_products)
+        .select("line_no", *STORE_WEEK, *product, "pack_sales", "row_revenue")
+    )
 
 
 def movement_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

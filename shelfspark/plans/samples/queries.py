@@ -66,7 +66,9 @@ def nest_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 def firm_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and rival instruments for the per-code sample, with generics told apart by manufacturer."""
     rows = with_instruments(named_sample(spark, data_dir, UPC), by_firm=True)
-    return rows.select(*PANEL_KEY, "firm_id", "z_haus", *instruments.RIVAL_INSTRUMENTS[:-1], "market_others", "rival_count")
+    return rows.select(
+        *PANEL_KEY, "firm_id", "z_haus", *instruments.RIVAL_INSTRUMENTS[:-1], "market_others", "rival_count"
+    )
 
 
 def _pooled_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -36,11 +37,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     scheduler pools of the caller carry over.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
 def stack_labelled(spark: SparkSession, column: str, builds: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Build tables side by side and stack them, with each one's label in a first ``column``."""
     tables = concurrently(spark, builds.values())
-    return reduce(DataFrame.unionByName, [df.select(F.lit(label).alias(column), "*") for label, df in zip(builds, tables)])
+    return reduce(
+        DataFrame.unionByName, [df.select(F.lit(label).alias(column), "*") for label, df in zip(builds, tables)]
+    )

@@ -38,7 +38,9 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=line_breaks, enforceSchema=False)
     rows = reader.csv(path, schema=schema)
-    return rows.withColumns({name: missing_as_null(rows[f"`{name}`"]) for name, dtype in rows.dtypes if dtype == "string"})
+    return rows.withColumns(
+        {name: missing_as_null(rows[f"`{name}`"]) for name, dtype in rows.dtypes if dtype == "string"}
+    )
 
 
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -49,4 +51,6 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
 def with_line_numbers(rows: DataFrame) -> DataFrame:
     """Add ``line_no``, the position in the files ordered by path, to rows fresh from a file reader."""
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return with_running_total(rows.withColumn("_position", position), "line_no", F.lit(1), ["_position"]).drop("_position")
+    return with_running_total(
+        rows.withColumn("_position", position), "line_no", F.lit(1), ["_position"]
+    ).drop("_position")

@@ -45,7 +45,9 @@ class TableSchema:
         actual = df.dtypes
         if actual == declared:
             return df
-        return df.select([name if (name, dtype) in actual else coerce(df, name, dtype).alias(name) for name, dtype in declared])
+        return df.select(
+            [name if (name, dtype) in actual else coerce(df, name, dtype).alias(name) for name, dtype in declared]
+        )
 
 
 def _typed(dtype: str, *names: str) -> dict[str, str]:
@@ -60,7 +62,7 @@ SALES_LINE_COLUMNS = {
     "ok": "int",
 }
 
-_PRODUCT_COLUMNS = {
+PRODUCT_COLUMNS = {
     **_typed("string", "brand", "size_carton_pack"),
     **_typed("int", *tobacco.STYLE_FLAGS, *tobacco.GENERIC_FLAGS, "cigarettes", *tobacco.OTHER_TOBACCO),
     **_typed("double", *tobacco.YIELDS),
@@ -68,7 +70,11 @@ _PRODUCT_COLUMNS = {
     **_typed("int", "menthol", "special", "single", "pack_kw"),
     "implied_discount": "double",
 }
-_PRODUCT_OTHER_NAMES = {"value_line": "^value$", "loose_tobacco": "^loose tobacco$", "implied_discount": "^implied discount$"}
+_PRODUCT_OTHER_NAMES = {
+    "value_line": "^value$",
+    "loose_tobacco": "^loose tobacco$",
+    "implied_discount": "^implied discount$",
+}
 
 CUSTOMER_COUNT_NAME = "^(?=cust).*coun"
 
@@ -88,7 +94,7 @@ UPC_CATALOG = TableSchema(
 )
 UPC_CURATED = TableSchema(
     "upc_curated",
-    {"line_no": "bigint", "upc": "string", **_PRODUCT_COLUMNS},
+    {"line_no": "bigint", "upc": "string", **PRODUCT_COLUMNS},
     required=("line_no", "upc"),
     other_names=_PRODUCT_OTHER_NAMES,
 )
@@ -100,7 +106,12 @@ LAB_REPORT = TableSchema(
 )
 WORD_BOXES = TableSchema(
     "word_boxes",
-    {"doc_id": "string", **_typed("int", "page", "word_no"), "text": "string", **_typed("double", "x0", "x1", "top", "bottom")},
+    {
+        "doc_id": "string",
+        **_typed("int", "page", "word_no"),
+        "text": "string",
+        **_typed("double", "x0", "x1", "top", "bottom"),
+    },
     required=("doc_id", "page", "word_no", "text", "x0", "x1", "top", "bottom"),
 )
 STORE_TRAFFIC = TableSchema(
@@ -126,7 +137,7 @@ SALES_FACT = TableSchema(
         "line_no": "bigint",
         **SALES_LINE_COLUMNS,
         "quantity": "double",
-        **_PRODUCT_COLUMNS,
+        **PRODUCT_COLUMNS,
         **_typed("double", "custcount", *DEMOGRAPHIC_MEASURES),
         **_typed("string", *DATE_COLUMNS),
     },

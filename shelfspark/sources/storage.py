@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,8 @@ from pyspark.sql.types import StructType
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,7 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder in shared storage."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, and nothing else.
+
+    For work whose results are stored elsewhere by then, such as one batch of an endless stream.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -58,9 +82,8 @@ def stage(df: DataFrame) -> DataFrame:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
+    file_system, path = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -73,3 +96,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

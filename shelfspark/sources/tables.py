@@ -20,17 +20,17 @@ FORMATS = ("parquet", "csv", "dta")
 _ONE_LINE_RECORDS = (schemas.MOVEMENT, schemas.STORE_TRAFFIC)
 
 
-def read_table(spark: SparkSession, path: str, table: TableSchema) -> DataFrame:
-    """Read a file or folder in its declared shape: CSV if it is named ``.csv``, Stata if ``.dta``, else Parquet.
+def read_table(spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8") -> DataFrame:
+    """Read a file or folder in its declared shape: CSV if its name ends in ``csv``, Stata if in ``.dta``, else Parquet.
 
     Where a table needs ``line_no`` and a CSV or Stata input has none, file order supplies it.
     """
-    extension = path.rstrip("/").rpartition(".")[2].lower()
-    if extension == "dta":
+    name = path.rstrip("/").lower()
+    if name.endswith(".dta"):
         return table.conform(read_stata(spark, path, table))
-    if extension != "csv":
+    if not name.endswith("csv"):
         return table.conform(spark.read.parquet(path))
-    rows = read_csv(spark, path, line_breaks=table not in _ONE_LINE_RECORDS)
+    rows = read_csv(spark, path, encoding=encoding, line_breaks=table not in _ONE_LINE_RECORDS)
     unnumbered = "line_no" in table.required and "line_no" not in (name.strip().lower() for name in rows.columns)
     return table.conform(with_line_numbers(rows) if unnumbered else rows)
 
@@ -45,6 +45,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    csv_encoding: str = "UTF-8"
 
     movement = _table(schemas.MOVEMENT)
     upc_catalog = _table(schemas.UPC_CATALOG)
@@ -61,17 +62,18 @@ class Tables:
         for extension in FORMATS:
             path = f"{self.folder}/{table.name}.{extension}"
             if find_paths(self.spark, path):
-                return read_table(self.spark, path, table)
+                return read_table(self.spark, path, table, self.csv_encoding)
         raise FileNotFoundError(f"{self.folder} holds no table {table.name} as {', '.join(FORMATS)}")
 
     def read_all(self, *tables: TableSchema) -> list[DataFrame]:
         """Read several tables, listing their files side by side."""
         return concurrently(self.spark, [partial(getattr, self, table.name) for table in tables])
 
-    def stream(self, table: TableSchema, files_per_batch: int | None = None) -> DataFrame:
-        """Read a Parquet table as a stream of its files, with its declared schema."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: TableSchema, files_per_batch: int = 2000) -> DataFrame:
+        """Read a Parquet table as a stream of its files, with its declared schema.
+
+        A backlog is worked off in batches, so a stop costs one batch and not all of it.
+        """
+        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path only for a folder; as a glob it may be a single file too.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")

@@ -24,7 +24,8 @@ from shelfspark.jobs.refresh import add_sales, live_panel_table
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.quality import known_codes
 from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, week_ends
-from shelfspark.sources.storage import checkpoint
+from shelfspark.operators.sizing import fill_cores
+from shelfspark.sources.storage import scratch_scope, stage
 from shelfspark.sources.versioned import VersionedTable
 
 # A line is late when it is loaded more than this many days after the end of its week.
@@ -44,9 +45,12 @@ class LiveTable:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id not in table.versions():
-                apply(batch, batch_id)
+                with scratch_scope(table.spark):
+                    apply(batch, batch_id)
 
-        return cls(table, stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/_offsets"))
+        return cls(
+            table, stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/_offsets")
+        )
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored rows."""
@@ -54,20 +58,32 @@ class LiveTable:
         return self.table.read().drop("version")
 
 
-def live_sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame, output: str) -> LiveTable:
+def live_sales_fact(
+    movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame, output: str
+) -> LiveTable:
     """Append the cleaned and joined lines of a ``movement`` stream to ``sales_fact_live``."""
-    sales = Sales.from_raw(movement, curated, traffic, demographics)
-    columns = {name: dtype for part in (sales.lines, sales.products, sales.traffic, sales.stores) for name, dtype in part.dtypes}
+    sales = Sales.from_raw(movement, curated, traffic, demographics).with_staged_lookups()
+    columns = {
+        name: dtype
+        for part in (sales.lines, sales.products, sales.traffic, sales.stores)
+        for name, dtype in part.dtypes
+    }
     schema = ", ".join(f"{name} {dtype}" for name, dtype in columns.items())
     table = VersionedTable(movement.sparkSession, f"{output}/sales_fact_live", schema)
-    return LiveTable.fed_by(sales.lines, table, lambda lines, version: table.commit(version, replace(sales, lines=lines).fact()))
+
+    def apply(lines: DataFrame, version: int) -> None:
+        table.commit(version, replace(sales, lines=fill_cores(lines, "line_no")).fact())
+
+    return LiveTable.fed_by(sales.lines, table, apply)
 
 
 def live_panel(movement: DataFrame, curated: DataFrame, output: str) -> LiveTable:
     """Maintain the per-code panel ``panel_live``, with its market shares, from a ``movement`` stream."""
-    sales = Sales.from_raw(movement, curated)
+    sales = Sales.from_raw(movement, curated).with_staged_lookups()
     table = live_panel_table(movement.sparkSession, f"{output}/panel_live")
-    return LiveTable.fed_by(sales.lines, table, lambda lines, version: add_sales(table, version, replace(sales, lines=lines)))
+    return LiveTable.fed_by(
+        sales.lines, table, lambda lines, version: add_sales(table, version, replace(sales, lines=lines))
+    )
 
 
 def live_store_weeks(movement: DataFrame, traffic: DataFrame, curated: DataFrame, output: str) -> LiveTable:
@@ -76,10 +92,15 @@ def live_store_weeks(movement: DataFrame, traffic: DataFrame, curated: DataFrame
     A stream-stream join would have to buffer both feeds forever. Instead each feed updates its
     own columns of one row per store and week, so it does not matter which is ahead.
     """
-    sales = Sales.from_raw(movement, curated)
+    sales = Sales.from_raw(movement, curated).with_staged_lookups()
     counts = traffic.dropna(subset=list(STORE_WEEK))
-    counts = counts.select(*STORE_WEEK, F.col("line_no").alias("count_line_no"), finite(F.col("custcount")).alias("custcount"))
-    schema = "store bigint, week bigint, n_lines bigint, packs double, revenue double, custcount double, count_line_no bigint"
+    counts = counts.select(
+        *STORE_WEEK, F.col("line_no").alias("count_line_no"), finite(F.col("custcount")).alias("custcount")
+    )
+    schema = (
+        "store bigint, week bigint, n_lines bigint, packs double, revenue double, "
+        "custcount double, count_line_no bigint"
+    )
     table = VersionedTable(movement.sparkSession, f"{output}/store_weeks_live", schema, "pmod(week div 13, 400)")
     totals = [
         *[f"sum({name}) AS {name}" for name in ("n_lines", "packs", "revenue")],
@@ -114,10 +135,11 @@ def live_feed_quality(movement: DataFrame, curated: DataFrame, calendar: DataFra
     schema = f"load_date date, {', '.join(f'{name} bigint' for name in counted)}, max_delay_days int"
     table = VersionedTable(movement.sparkSession, f"{output}/feed_quality_live", schema, "pmod(year(load_date), 100)")
     totals = [*[f"sum({name}) AS {name}" for name in counted], "max(max_delay_days) AS max_delay_days"]
+    codes, weeks = stage(known_codes(curated)), week_ends(calendar)
 
     def apply(batch: DataFrame, version: int) -> None:
-        known = join_lookup(batch, known_codes(curated), ["padded_upc"], spread_by=["line_no"])
-        dated = join_lookup(known, week_ends(calendar), ["week"], spread_by=["line_no"], key_source=batch)
+        known = join_lookup(batch, codes, ["padded_upc"], spread_by=["line_no"])
+        dated = join_lookup(known, weeks, ["week"], spread_by=["line_no"], key_source=batch)
         marks = [f"if({condition}, 1, 0) AS {name}" for name, condition in counted.items()]
         days = dated.selectExpr("load_date", *marks, "datediff(load_date, week_end) AS max_delay_days")
         _merge_totals(table, version, days, ["load_date"], totals)
@@ -132,8 +154,10 @@ def live_feed_quality(movement: DataFrame, curated: DataFrame, calendar: DataFra
     return LiveTable.fed_by(lines, table, apply)
 
 
-def _merge_totals(table: VersionedTable, version: int, rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> None:
+def _merge_totals(
+    table: VersionedTable, version: int, rows: DataFrame, keys: Sequence[str], totals: Sequence[str]
+) -> None:
     """Fold rows into the stored totals, with aggregates that can be applied to their own results."""
-    added = checkpoint(rows.groupBy(*keys).agg(*map(F.expr, totals)))
+    added = stage(rows.groupBy(*keys).agg(*map(F.expr, totals)))
     stored = table.read(table.partitions_of(added)).drop("version")
     table.commit(version, added.unionByName(stored).groupBy(*keys).agg(*map(F.expr, totals)))

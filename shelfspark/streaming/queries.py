@@ -32,7 +32,9 @@ def stream_store_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs sold per counted customer for each store and week, from the streams of lines and of counts."""
     tables = Tables(spark, data_dir)
     streams = (tables.stream(MOVEMENT), tables.stream(STORE_TRAFFIC))
-    return feeds.packs_per_customer(feeds.live_store_weeks(*streams, tables.upc_curated, scratch_folder(spark, "stream")).drain())
+    return feeds.packs_per_customer(
+        feeds.live_store_weeks(*streams, tables.upc_curated, scratch_folder(spark, "stream")).drain()
+    )
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,12 @@ NESTS = ["same_tar", "other_tar", "same_nic", "other_nic", "same_co", "other_co"
 MODELS = {
     "logit_pooled": ("pooled", ["price"], FLAGS + YIELDS, ["z_haus", *SUMS, "rival_count"]),
     "logit_upc": ("upc", ["price"], YIELDS, ["z_haus", *SUMS, "rival_count"]),
-    "nested_logit_pooled": ("pooled", ["price", "ln_s_within"], FLAGS + YIELDS, ["z_haus", *SUMS, "rival_count", *NESTS]),
+    "nested_logit_pooled": (
+        "pooled",
+        ["price", "ln_s_within"],
+        FLAGS + YIELDS,
+        ["z_haus", *SUMS, "rival_count", *NESTS],
+    ),
     "nested_logit_upc": (
         "upc",
         ["price", "ln_s_within"],
@@ -55,7 +60,9 @@ def projection(target: np.ndarray, onto: np.ndarray) -> np.ndarray:
     return onto @ np.linalg.lstsq(onto, target)[0]
 
 
-def sandwich(y: np.ndarray, x: np.ndarray, h: np.ndarray, stores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sandwich(
+    y: np.ndarray, x: np.ndarray, h: np.ndarray, stores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Coefficients, their clustered covariance and the residuals."""
     bread = np.linalg.inv(h.T @ h)
     b = bread @ h.T @ y
@@ -101,12 +108,16 @@ class DenseFit:
         b, covariance, _ = sandwich(self.y, self.x, self.x, self.stores)
         fits = {"ols": (b, covariance * g / (g - 1) * (n - 1) / (n - k)), "2sls": (self.b, self.covariance)}
         table = pd.concat(
-            pd.DataFrame({"estimator": name, "term": self.x_names, "estimate": b, "std_error": np.sqrt(np.diag(covariance))})
+            pd.DataFrame(
+                {"estimator": name, "term": self.x_names, "estimate": b, "std_error": np.sqrt(np.diag(covariance))}
+            )
             for name, (b, covariance) in fits.items()
         ).reset_index(drop=True)
         z, margin = table.estimate / table.std_error, 1.959963985 * table.std_error
         p_value = [math.erfc(abs(value) / math.sqrt(2)) for value in z]
-        return table.assign(z=z, p_value=p_value, ci_low=table.estimate - margin, ci_high=table.estimate + margin, n_obs=n, n_stores=g)
+        return table.assign(
+            z=z, p_value=p_value, ci_low=table.estimate - margin, ci_high=table.estimate + margin, n_obs=n, n_stores=g
+        )
 
     def wald(self, b: np.ndarray, covariance: np.ndarray) -> float:
         return b @ np.linalg.solve(covariance, b) if self.n_stores > len(b) else np.nan

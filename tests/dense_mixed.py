@@ -54,7 +54,9 @@ class DenseMixedLogit:
             result[rows] = -np.linalg.solve(np.diag(p @ WEIGHTS) - (p * WEIGHTS) @ p.T, np.column_stack(by_sigma))
         return result
 
-    def concentrate(self, sigma, z: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, float, np.ndarray]:
+    def concentrate(
+        self, sigma, z: np.ndarray, weight: np.ndarray | None = None
+    ) -> tuple[np.ndarray, float, np.ndarray]:
         """Linear coefficients, objective and residuals."""
         weight = np.linalg.inv(z.T @ z / len(z)) if weight is None else weight
         delta, zx = self.delta(sigma)[self.used], z.T @ self.x
@@ -91,7 +93,9 @@ class DenseMixedLogit:
                     assert self.concentrate(moved, z, weight)[1] > objective - 1e-6
 
             free = sigma >= 0.001
-            g = z.T @ np.column_stack([-self.x, self.slope(self.delta(sigma), sigma, self.traits)[self.used][:, free]]) / len(z)
+            g = z.T @ np.column_stack(
+                [-self.x, self.slope(self.delta(sigma), sigma, self.traits)[self.used][:, free]]
+            ) / len(z)
             s = np.cov((z * xi[:, None]).T, ddof=0)
             if len(g) > g.shape[1] or objective < 1e-6:
                 influence = np.linalg.solve(g.T @ weight @ g, g.T @ weight)

@@ -82,7 +82,8 @@ def assert_same(actual, expected, rtol: float = 1e-9, atol: float = 1e-10) -> No
             same = np.isclose(got.astype(float), wanted.astype(float), rtol, atol, equal_nan=True)
         else:
             same = (got == wanted) | (got.isna() & wanted.isna())
-        assert same.all(), f"{name} differs in {(~same).sum()} rows:\n{actual[~same].head(3).T}\n{expected[~same].head(3).T}"
+        examples = (actual[~same].head(3).T, expected[~same].head(3).T)
+        assert same.all(), "{} differs in {} rows:\n{}\n{}".format(name, (~same).sum(), *examples)
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:

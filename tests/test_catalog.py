@@ -92,7 +92,8 @@ def lab(spark):
 
 def test_yields_come_whole_from_the_finest_level(spark, lab):
     products = described(spark, ["acme king box", "acme king sp", "acme king", "acme 100", "acme", "untested", "other"])
-    assert rows(catalog.enrich(products, lab), "line_no", "tnco_key_level", "tar_mean", "nic_mean") == [
+    enriched = catalog.enrich(products, catalog.Laboratory(lab))
+    assert rows(enriched, "line_no", "tnco_key_level", "tar_mean", "nic_mean") == [
         (1, "brand+size+pack", 10.0, None),
         (2, "brand+size", 5.5, 0.5),
         (3, "brand+size", 5.5, 0.5),
@@ -105,7 +106,9 @@ def test_yields_come_whole_from_the_finest_level(spark, lab):
 
 def test_the_job_writes_both_copies_and_coverage_counts_distinct_values(spark, lab, tmp_path):
     enriched = jobs.write_enriched_catalog(described(spark, ["acme 100", " acme 100", None, ""]), lab, str(tmp_path))
-    assert rows(read_csv_text(spark, f"{tmp_path}/catalog_enriched_csv"), "tar_mean", "nic_mean")[-1] == ("4.333", "1.000")
+    assert rows(
+        read_csv_text(spark, f"{tmp_path}/catalog_enriched_csv"), "tar_mean", "nic_mean"
+    )[-1] == ("4.333", "1.000")
     assert read_csv_text(spark, f"{tmp_path}/catalog_parsed_csv").columns[-1] == "pack_kw"
     assert rows(catalog.match_coverage(enriched)) == [(4, 2, 4, 2, 0.5, 0.5, 0.5, 0, 0, 2, 2)]
     assert rows(catalog.match_coverage(enriched.limit(0))) == [(0,) * 11]
@@ -127,7 +130,9 @@ def learnable(spark):
 def test_imputed_yields_are_marked_and_ignore_held_out_values(spark, learnable, tmp_path):
     texts, curated = learnable
     yields = jobs.write_imputed_catalog(curated, texts, str(tmp_path))
-    (filled,) = spark.read.parquet(f"{tmp_path}/catalog_imputed").where("tar_mean_imputed OR nic_mean_imputed").collect()
+    (filled,) = spark.read.parquet(f"{tmp_path}/catalog_imputed").where(
+        "tar_mean_imputed OR nic_mean_imputed"
+    ).collect()
     assert (filled.upc, filled.tar_mean, filled.nic_mean) == ("00000000001", pytest.approx(5, abs=0.2), None)
 
     spoiled = curated.withColumn("tar_mean", F.expr("if(line_no % 5 = 0, 99, tar_mean)"))

@@ -64,9 +64,13 @@ def catalog_records(inbox: pd.DataFrame, encoding: str) -> pd.DataFrame:
         codes += [name for name in header if re.search(r"(?i)\bupc\b", name)] + [None]
         for no, record in enumerate(records, 1):
             wanted = (codes[0], "COM_CODE", "NITEM", "DESCRIP", "DESCR", "SIZE", "CASE")
-            upc, commodity, item, descrip, descr, size, case = (dict(zip(header, record)).get(name, "") for name in wanted)
+            upc, commodity, item, descrip, descr, size, case = (
+                dict(zip(header, record)).get(name, "") for name in wanted
+            )
             result.append((file.file_id, no, upc.strip(), commodity, item, (descrip or descr).strip(), size, case))
-    return pd.DataFrame(result, columns=["file_id", "record_no", "upc", "com_code", "nitem", "descrip", "size_carton_pack", "case_size"])
+    return pd.DataFrame(
+        result, columns=["file_id", "record_no", "upc", "com_code", "nitem", "descrip", "size_carton_pack", "case_size"]
+    )
 
 
 def stata_file(payload: bytes, required: set[str]) -> tuple[str, pd.DataFrame | None]:
@@ -74,7 +78,9 @@ def stata_file(payload: bytes, required: set[str]) -> tuple[str, pd.DataFrame |
         data = pd.read_stata(io.BytesIO(payload)).rename(columns=str.lower)
     except (ValueError, struct.error):
         return "unreadable", None
-    return ("accepted", data.select_dtypes("number").astype(float)) if required <= set(data) else ("missing_column", None)
+    return (
+        ("accepted", data.select_dtypes("number").astype(float)) if required <= set(data) else ("missing_column", None)
+    )
 
 
 def stata_records(inbox: pd.DataFrame, feed: str, required: set[str]) -> pd.DataFrame:
@@ -102,7 +108,9 @@ def test_catalog_files_as_latin1(spark, data_dir, inbox):
 
 def test_traffic_files(spark, data_dir, inbox):
     expected = stata_records(inbox, "traffic", {"store", "week"})
-    assert_same(queries.ingest_traffic_stata(spark, data_dir), expected[["file_id", "record_no", "store", "week", "custcount"]])
+    assert_same(
+        queries.ingest_traffic_stata(spark, data_dir), expected[["file_id", "record_no", "store", "week", "custcount"]]
+    )
 
 
 def test_demographics_files(spark, data_dir, inbox):
@@ -115,7 +123,9 @@ def test_audit(spark, data_dir, inbox):
     expected, first = [], {}
     for file in inbox.itertuples():
         if file.feed in ("movement", "catalog"):
-            status, records = movement_status(file.payload) if file.feed == "movement" else "accepted", split(file.payload)[1]
+            status, records = (
+                movement_status(file.payload) if file.feed == "movement" else "accepted", split(file.payload)[1]
+            )
         else:
             status, records = stata_file(file.payload, {"store", "week"} if file.feed == "traffic" else {"store"})
         status = status if file.payload else "empty"
@@ -128,7 +138,9 @@ def test_audit(spark, data_dir, inbox):
 def test_movement_upsert(spark, data_dir, sql, inbox):
     key = ["upc", "store", "week"]
     changes = movement_records(inbox).dropna(subset=key).rename(columns={"file_id": "source_id"})
-    changes = changes[changes.upc.str.contains("[0-9]")].assign(upc=lambda rows: rows.upc.map(padded), source="delivery")
+    changes = changes[changes.upc.str.contains("[0-9]")].assign(
+        upc=lambda rows: rows.upc.map(padded), source="delivery"
+    )
     winners = changes[changes.source_id == changes.groupby(key).source_id.transform("last")]
     standing = sql["padded_movement"].rename(columns={"line_no": "source_id"}).assign(source="movement", record_no=0)
     standing = standing.merge(winners[key].drop_duplicates(), how="left", indicator=True).query("_merge == 'left_only'")
@@ -139,10 +151,14 @@ def test_movement_upsert(spark, data_dir, sql, inbox):
 def test_catalog_upsert(spark, data_dir, sql, inbox):
     standing = sql["enriched_products"]
     changes = catalog_records(inbox[::-1], "utf-8")
-    changes = changes[changes.upc.str.contains("[0-9]")].assign(upc=lambda rows: rows.upc.map(padded)).drop_duplicates("upc")
+    changes = changes[changes.upc.str.contains("[0-9]")].assign(
+        upc=lambda rows: rows.upc.map(padded)
+    ).drop_duplicates("upc")
 
     delivered = SqlResults(data_dir)
-    delivered.connection.register("changes", pa.Table.from_pandas(changes.assign(line_no=range(len(changes))), preserve_index=False))
+    delivered.connection.register(
+        "changes", pa.Table.from_pandas(changes.assign(line_no=range(len(changes))), preserve_index=False)
+    )
     delivered.connection.execute("CREATE OR REPLACE VIEW upc_catalog AS SELECT * FROM changes")
     enriched = delivered["enrich_catalog"]
     enriched["action"] = np.where(enriched.upc.isin(standing.upc), "updated", "inserted")

@@ -1,6 +1,7 @@
 """The linear demand queries against dense NumPy on the whole test tables."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from shelfspark.jobs.matrices import write_effect_matrices
 from shelfspark.jobs.study import CONTROL_COLUMNS
+from shelfspark.models.elasticities import PAIR
 from shelfspark.models.logit import LOGIT_POOLED
 from shelfspark.plans.demand import queries
 from shelfspark.sources.storage import stage
@@ -35,7 +37,9 @@ def brand_shares(product_shares) -> pd.DataFrame:
     brands = markets.groupby(["panel", "brand_key"])
     table = pd.concat([brands.size().rename("n_markets"), brands.mean()], axis=1).reset_index()
     rank = table.baseline.round(12).groupby(table.panel).rank(method="first", ascending=False).astype(int)
-    return table.assign(change_a=table.policy_a - table.baseline, change_b=table.policy_b - table.baseline, share_rank=rank)
+    return table.assign(
+        change_a=table.policy_a - table.baseline, change_b=table.policy_b - table.baseline, share_rank=rank
+    )
 
 
 def like(result, records) -> pd.DataFrame:
@@ -58,6 +62,13 @@ def test_screening(spark, data_dir, fits):
     assert [term for term, status in fit.status.items() if status == "redundant"] == ["own_tar", "own_nic", "own_co"]
 
 
+def test_estimation_matrix(spark, data_dir, fits):
+    fit = fits["logit_pooled"]
+    instruments = fit.data[fit.instruments] / fit.data[fit.instruments].std()
+    expected = pd.concat([fit.raw[[*MARKET, "prod_id"]], fit.data[["log_s", *fit.x_names]], instruments], axis=1)
+    assert_same(queries.logit_estimation_matrix(spark, data_dir), expected)
+
+
 def test_first_stage_coefficients(spark, data_dir, fits):
     expected = []
     for fit in map(fits.get, FOUR_MODELS):
@@ -100,9 +111,17 @@ def test_model_comparison(spark, data_dir, fits):
 def test_nested_own_elasticity(spark, data_dir, fits):
     expected = []
     for fit in (fits["nested_logit_pooled"], fits["nested_logit_upc"]):
-        alpha, sigma, p, s = fit.estimates["price"], fit.estimates["ln_s_within"], fit.raw.price.mean(), fit.raw.share.mean()
+        alpha, sigma, p, s = (
+            fit.estimates["price"],
+            fit.estimates["ln_s_within"],
+            fit.raw.price.mean(),
+            fit.raw.share.mean(),
+        )
         w = (fit.raw.share / fit.raw.groupby([*MARKET, "nest"]).share.transform("sum")).mean()
-        quick, textbook = -alpha * p * (1 - sigma * (1 - w) - s), alpha * p * (1 - sigma * w - (1 - sigma) * s) / (1 - sigma)
+        quick, textbook = (
+            -alpha * p * (1 - sigma * (1 - w) - s),
+            alpha * p * (1 - sigma * w - (1 - sigma) * s) / (1 - sigma),
+        )
         expected.append((fit.panel, alpha, sigma, p, s, w, quick, textbook))
     result = queries.nested_own_elasticity(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-7)
@@ -128,6 +147,28 @@ def test_brand_elasticities(spark, data_dir, fits):
     assert_same(queries.brand_elasticities(spark, data_dir), fits["logit_pooled"].brand_effects(), rtol=1e-8)
 
 
+def test_nested_elasticities_equal_finite_differences_of_the_nested_shares(spark, data_dir, fits):
+    fit, step, effects = fits["nested_logit_pooled"], 1e-5, []
+    alpha, sigma = fit.estimates["price"], fit.estimates["ln_s_within"]
+    for _, market in fit.sample.groupby(MARKET):
+        owners, nests = pd.get_dummies(market.brand_key), pd.get_dummies(market.nest).to_numpy(float)
+        owns, delta = owners.to_numpy(float), (market.log_s - sigma * market.ln_s_within).to_numpy()[:, None]
+        # Products dropped from the sample as incomplete stay on the shelf, in these nests or in another.
+        nest_odds = (market.share / np.exp(market.ln_s_within) / market.s0).groupby(market.nest).first().to_numpy()
+        dropped = nest_odds[:, None] ** (1 / (1 - sigma)) - nests.T @ np.exp(delta / (1 - sigma))
+        elsewhere, log_shares = 1 / market.s0.iloc[0] - nest_odds.sum(), []
+        for change in (step, -step):
+            appeal = np.exp((delta + alpha * change * market[["price"]].to_numpy() * owns) / (1 - sigma))
+            inclusive = nests.T @ appeal + dropped
+            predicted = appeal / (nests @ inclusive**sigma) / (elsewhere + (inclusive ** (1 - sigma)).sum(axis=0))
+            log_shares.append(np.log(owns.T @ predicted))
+        slopes = (log_shares[0] - log_shares[1]).ravel() / (2 * step)
+        effects += [(*pair, slope) for pair, slope in zip(itertools.product(owners, owners), slopes)]
+    pairs = pd.DataFrame(effects, columns=[*PAIR, "effect"]).groupby(list(PAIR))
+    expected = pairs.effect.agg(n_markets="size", price_elasticity="mean").reset_index()
+    assert_same(queries.nested_brand_elasticities(spark, data_dir), expected, rtol=1e-6, atol=1e-9)
+
+
 def test_elasticity_matrices_are_full_squares(spark, data_dir, fits):
     squares = []
     for fit in map(fits.get, FOUR_MODELS):

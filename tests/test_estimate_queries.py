@@ -30,7 +30,9 @@ def test_weekly_price_spread(spark, data_dir, sql):
     brand = lines.brand_clean.fillna("").replace("", "generic").rename("brand")
     prices = (lines.row_revenue / lines.pack_sales).groupby([brand, lines.week])
     result = to_pandas(sales.approx_weekly_price_spread(spark, data_dir))
-    assert_same(result.drop(columns=["p10", "p50", "p90"]), prices.agg(n="size", min_price="min", max_price="max").reset_index())
+    assert_same(
+        result.drop(columns=["p10", "p50", "p90"]), prices.agg(n="size", min_price="min", max_price="max").reset_index()
+    )
     for row in result.itertuples():
         values = prices.get_group((row.brand, row.week)).to_numpy()
         for quantile, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
@@ -38,9 +40,14 @@ def test_weekly_price_spread(spark, data_dir, sql):
 
 
 def test_brand_reach(spark, data_dir, sql):
-    lines = sql["measured_lines"].query("brand_clean != ''").assign(store_week=lambda rows: list(zip(rows.store, rows.week)))
+    lines = sql["measured_lines"].query("brand_clean != ''").assign(
+        store_week=lambda rows: list(zip(rows.store, rows.week))
+    )
     exact = lines.groupby("brand_clean").agg(
-        n_lines=("upc", "size"), n_stores=("store", "nunique"), n_store_weeks=("store_week", "nunique"), n_upcs=("upc", "nunique")
+        n_lines=("upc", "size"), n_stores=("store", "nunique"), n_store_weeks=(
+            "store_week",
+            "nunique",
+        ), n_upcs=("upc", "nunique")
     )
     result = to_pandas(sales.approx_brand_reach(spark, data_dir)).set_index("brand_clean").sort_index()
     assert result.n_lines.equals(exact.n_lines)
@@ -80,7 +87,9 @@ def test_categories_beat_the_commonest_label_on_held_out_products(spark, data_di
     rules = [curated[flag] > 0 for flag in ("cigar", "snuff", "loose_tobacco", "generic_hardcoded")]
     rules.append(curated.brand.fillna("").str.strip() != "")
     curated["label"] = np.select(rules, ["cigar", "snuff", "loose_tobacco", "generic", "branded"], "other")
-    assert_same(result[["upc", "label"]], sql["enriched_products"][["upc"]].merge(curated[["upc", "label"]], how="left"))
+    assert_same(
+        result[["upc", "label"]], sql["enriched_products"][["upc"]].merge(curated[["upc", "label"]], how="left")
+    )
 
     training, tested = (result[result.label.notna() & (result.held_out == side)] for side in (False, True))
     assert result.predicted.isin(training.label).all()

@@ -23,10 +23,23 @@ CASES = {
     text.normalize_text: {"Acme & Sons 100's": "ACME & SONS 100 S", " größe--é_½ ": "GRÖSSE É_½", None: ""},
     text.clean_label: {f" Acme \t{NO_BREAK}GOLD ": "acme gold", "  ": "", None: None},
     text.missing_as_null: {"": None, "NA": None, "na": "na", " ": " "},
-    codes.upc_pad: {"123": "00000000123", "12-34": "00000000012", "7.0": "00000000007", "1234567890123": "1234567890123"},
+    codes.upc_pad: {
+        "123": "00000000123",
+        "12-34": "00000000012",
+        "7.0": "00000000007",
+        "1234567890123": "1234567890123",
+    },
     codes.upc_digits: {"12-34": "1234", "VOID": "", None: None},
     codes.has_digit: {"UPC 1": True, "\N{ARABIC-INDIC DIGIT THREE}": False, None: False},
-    numbers.parse_decimal: {".5": 0.5, "-3.": -3.0, "1e3": 1000.0, "10F": None, "inf": None, "1e999": None, "1\n": None},
+    numbers.parse_decimal: {
+        ".5": 0.5,
+        "-3.": -3.0,
+        "1e3": 1000.0,
+        "10F": None,
+        "inf": None,
+        "1e999": None,
+        "1\n": None,
+    },
     numbers.parse_number: {"1,234.5": 1234.5, " 12, ": 12.0, "NA": None, "NaN": None, "": None, None: None},
     numbers.parse_whole: {"3.0": 3, "+7": 7, "1e2": 100, "2.5": None, "9007199254740993": 2**53 + 1, str(2**63): None},
     numbers.coerce_binary: {"2": 1, "0.5": 1, " yes ": 1, "t": 1, "-1": 0, "B": 0, "NaN": 0, "": 0, None: 0},
@@ -83,7 +96,9 @@ def test_utc_date_ignores_the_session_time_zone(spark, settings):
 
 
 def test_size_and_pack_take_the_first_rule_that_applies(spark):
-    assert apply(spark, lambda _: keywords.parse_size("value"), ["KING 100S", "1000 KINGS", "120"]) == ["100", "King", "Reg"]
+    assert apply(
+        spark, lambda _: keywords.parse_size("value"), ["KING 100S", "1000 KINGS", "120"]
+    ) == ["100", "King", "Reg"]
     assert apply(spark, lambda _: keywords.parse_pack("value"), ["SP BOX", "SOFTPACK", "BOXED"]) == ["HP", "SP", "UNK"]
 
 

@@ -16,7 +16,9 @@ CELLS = "doc_id string, page int, line_key bigint, brand string, description str
 
 def printed(spark, pages: dict[int, dict[float, dict[float, str]]]):
     """Word boxes from pages of lines by top edge, each a mapping from left edge to text."""
-    words = [(page, top, x, word) for page, lines in pages.items() for top, line in lines.items() for x, word in line.items()]
+    words = [
+        (page, top, x, word) for page, lines in pages.items() for top, line in lines.items() for x, word in line.items()
+    ]
     boxes = [("doc", page, -no, word, x, x + 20, top, top + 10) for no, (page, top, x, word) in enumerate(words)]
     return small_table(spark, boxes, WORD_BOXES.ddl)
 
@@ -63,7 +65,14 @@ def test_slipped_lines_are_salvaged_from_their_last_three_numbers(spark):
 
 
 def test_brands_take_back_words_up_to_a_stop_word(spark):
-    texts = [("Best", "Buy* 100 F"), ("A &", "& B (king) F"), ("Acme", "100s F"), ("", "Acme Gold"), ("", ""), ("BRAND", "Name")]
+    texts = [
+        ("Best", "Buy* 100 F"),
+        ("A &", "& B (king) F"),
+        ("Acme", "100s F"),
+        ("", "Acme Gold"),
+        ("", ""),
+        ("BRAND", "Name"),
+    ]
     repaired = layout.repair_brands(lines(spark, *[(*pair, "1", "2", "3") for pair in texts]))
     assert rows(repaired, "line_key", "brand_name", "description", "manufacturer_tested") == [
         (0, "Best Buy", "100 F", 1),
@@ -77,7 +86,9 @@ def test_the_job_takes_its_parameters_and_replaces_its_output(spark, tmp_path, c
     caplog.set_level("INFO", "shelfspark")
     words = printed(spark, {2: {60: HEADER, 80: VARIETY}, 10: {60: HEADER, 80: VARIETY, 95: VARIETY}})
     report = write_report(words, str(tmp_path))
-    assert rows(report, "size", "hp", "tar_op", "tar_value", "co_value", "value_brand") == [("100", 1, "<", 0.5, None, 1)] * 2
+    assert rows(
+        report, "size", "hp", "tar_op", "tar_value", "co_value", "value_brand"
+    ) == [("100", 1, "<", 0.5, None, 1)] * 2
 
     write_report(words, str(tmp_path), pages=(1, 5), value_brands=[])
     assert rows(read_csv_text(spark, f"{tmp_path}/report_csv"), "page", "co", "value_brand") == [("2", "NA", "0")]

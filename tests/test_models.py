@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.models import choice, elasticities, logit, logit_tables, mixed_logit, pairs, policy
 from shelfspark.models.gmm import MixedLogitProblem, UnidentifiedModelError
 from shelfspark.models.two_way import absorb_two_way
-from shelfspark.operators import instruments, shares
+from shelfspark.operators import describe, instruments, shares
 from shelfspark.operators.columns import MissingColumnError
 from shelfspark.sources.storage import small_table, stage
 from tests.dense_mixed import NODES, WEIGHTS
@@ -47,11 +47,34 @@ def test_elasticities_in_one_market_skip_a_market_of_one_product(spark, market):
     )
 
 
+def test_brand_table_shows_the_first_spelling(market):
+    spelled = market.selectExpr(
+        "*", "concat(upper(brand_key), prod_id) AS brand", "10D AS total_packs", "10 * price AS total_rev"
+    )
+    table = describe.brand_sales_shares(spelled.replace("b", "generic", "brand_key"))
+    assert rows(table, "sales_rank", "brand_label", "avg_price_per_pack") == [(1, "A1", 2.5), (2, "Generic", 1.0)]
+
+
 def test_price_instruments_fall_back_to_wider_groups_and_never_use_the_own_store(spark):
-    prices = [(1, 1, "p", "a", 2), (2, 1, "p", "a", 3), (3, 1, "p", "a", 7), (1, 2, "p", "a", 20), (1, 1, "q", "a", 50), (1, 1, "r", "b", 1)]
+    prices = [
+        (1, 1, "p", "a", 2),
+        (2, 1, "p", "a", 3),
+        (3, 1, "p", "a", 7),
+        (1, 2, "p", "a", 20),
+        (1, 1, "q", "a", 50),
+        (1, 1, "r", "b", 1),
+    ]
     sample = small_table(spark, [(*key, 0.1, float(price), 0) for *key, price in prices], SAMPLE)
-    assert rows(instruments.with_price_instruments(sample), "price", "z_product_month", "z_product", "z_haus") == approx_rows(
-        [(1, None, None, None), (2, 5, 5, 5), (3, 4.5, 29 / 3, 4.5), (7, 2.5, 25 / 3, 2.5), (20, None, 5, 5), (50, None, None, 5)]
+    priced = instruments.with_price_instruments(sample)
+    assert rows(priced, "price", "z_product_month", "z_product", "z_haus") == approx_rows(
+        [
+            (1, None, None, None),
+            (2, 5, 5, 5),
+            (3, 4.5, 29 / 3, 4.5),
+            (7, 2.5, 25 / 3, 2.5),
+            (20, None, 5, 5),
+            (50, None, None, 5),
+        ]
     )
 
 
@@ -59,7 +82,9 @@ def test_price_instruments_fall_back_to_wider_groups_and_never_use_the_own_store
 def planted() -> pd.DataFrame:
     """A logit sample with a price coefficient of -2, in which prices rise with unobserved quality."""
     draw = np.random.default_rng(3)
-    data = pd.MultiIndex.from_product([range(30), range(8), range(12)], names=["store", "month_idx", "code"]).to_frame(index=False)
+    data = pd.MultiIndex.from_product(
+        [range(30), range(8), range(12)], names=["store", "month_idx", "code"]
+    ).to_frame(index=False)
     data = data[draw.random(len(data)) < 0.7].reset_index(drop=True)
     quality = draw.normal(0, 0.3, len(data))
     data["price"] = draw.uniform(2, 3, (8, 12))[data.month_idx, data.code] + quality / 2
@@ -111,7 +136,10 @@ def test_a_wide_matrix_is_cut_into_sheets(spark, market):
 
 def test_two_way_residuals_equal_a_regression_on_indicators(spark):
     # A chain of markets linked by one product each, a separate pair of markets and a lone row.
-    cells = [(m, p) for m in range(5) for p in (m, m + 1, 0 if m % 2 else 50)] + [(8, 20), (8, 21), (9, 20), (9, 21), (12, 30)]
+    cells = (
+        [(m, p) for m in range(5) for p in (m, m + 1, 0 if m % 2 else 50)]
+        + [(8, 20), (8, 21), (9, 20), (9, 21), (12, 30)]
+    )
     data = pd.DataFrame({"store": [m for m, _ in cells], "month_idx": 1, "prod_id": [str(p) for _, p in cells]})
     data["y"], data["flat"] = np.random.default_rng(4).normal(size=len(data)), 3.0
     indicators = pd.get_dummies(data[["store", "prod_id"]].astype(str)).to_numpy(float)
@@ -121,7 +149,9 @@ def test_two_way_residuals_equal_a_regression_on_indicators(spark):
 
 def test_mixed_utilities_in_one_market():
     observed, prices = np.array([[0.2, 0.1, 0.1]]), np.array([[[2.0], [3.0], [1.0]]])
-    assert choice.match_shares(observed, prices, [0.5])[0][0] == pytest.approx([-1.182938, -2.216945, -1.733104], abs=1e-6)
+    assert choice.match_shares(observed, prices, [0.5])[0][0] == pytest.approx(
+        [-1.182938, -2.216945, -1.733104], abs=1e-6
+    )
     assert choice.match_shares(observed, prices, [0.0])[0] == pytest.approx(np.log(observed / 0.6))
 
 
@@ -156,7 +186,11 @@ def test_sensitivities_equal_finite_differences(sigma):
 def mixed_markets(spark):
     """Markets generated by a mixed logit with a price coefficient of -1.5 and spreads of 0.4 and 1.2."""
     draw, shape = np.random.default_rng(7), (1500, 4)
-    cost, flavored, quality = draw.uniform(1, 4, shape), draw.integers(0, 2, shape).astype(float), draw.normal(0, 0.02, shape)
+    cost, flavored, quality = (
+        draw.uniform(1, 4, shape),
+        draw.integers(0, 2, shape).astype(float),
+        draw.normal(0, 0.02, shape),
+    )
     prices = cost + quality
     tastes = np.stack([0.4 * prices, 1.2 * flavored], axis=-1) @ NODES.T
     appeal = np.exp((2 - 1.5 * prices + 0.3 * flavored + quality)[:, :, None] + tastes)
@@ -177,7 +211,9 @@ def mixed_markets(spark):
 
 
 def test_gmm_recovers_planted_parameters(mixed_markets):
-    problem = MixedLogitProblem(mixed_markets, ["premium", "flavored"], ["z_haus", "cost_squared", "rival_appeal", "similar_appeal"])
+    problem = MixedLogitProblem(
+        mixed_markets, ["premium", "flavored"], ["z_haus", "cost_squared", "rival_appeal", "similar_appeal"]
+    )
     first = problem.fit()[-1]
     refit = problem.with_optimal_instruments(first).fit()[-1]
     for step in (first, refit):
@@ -201,9 +237,14 @@ def test_unmatched_markets_are_reported_and_leave_the_others_alone(mixed_markets
 
 
 def test_the_product_table_resolves_names_fills_gaps_and_needs_market_keys(spark):
-    products = [(1, 1, "0012345678", None, 0.2, None), (1, 1, "2", " Acme ", 0.3, 2.0), (2, 1, "2", "Acme", 0.9995, 4.0)]
+    products = [
+        (1, 1, "0012345678", None, 0.2, None),
+        (1, 1, "2", " Acme ", 0.3, 2.0),
+        (2, 1, "2", "Acme", 0.9995, 4.0),
+    ]
     panel = small_table(spark, products, "store int, month int, upc string, brand string, shares double, price double")
-    assert rows(mixed_logit.product_table(panel), "market_ids", "firm_ids", "prices", "tar_mean", "z_haus", "rival_count") == [
+    table = mixed_logit.product_table(panel)
+    assert rows(table, "market_ids", "firm_ids", "prices", "tar_mean", "z_haus", "rival_count") == [
         ("1_1", "123456", 0.0, 0.0, None, 1),
         ("1_1", "acme", 2.0, 0.0, None, 1),
     ]

@@ -21,14 +21,25 @@ ONE, TWO = "00000000001", "00000000002"
 
 def curated(spark, *records: dict):
     """A catalog of codes 1, 2, ..., by default a single branded one."""
-    return frame(spark, UPC_CURATED, [{"upc": str(no), **record} for no, record in enumerate(records or [{"brand": "Acme"}], 1)])
+    return frame(
+        spark, UPC_CURATED, [{"upc": str(no), **record} for no, record in enumerate(records or [{"brand": "Acme"}], 1)]
+    )
 
 
 def test_the_fact_takes_first_lookup_rows_and_keeps_null_keys(spark):
     fact = sales_jobs.sales_fact(
-        movement(spark, [{"upc": "UPC 01", "qty": 0.0, "profit": math.nan}, {"store": None}, {"upc": "9"}, {"move": math.nan}]),
+        movement(
+            spark,
+            [{"upc": "UPC 01", "qty": 0.0, "profit": math.nan}, {"store": None}, {"upc": "9"}, {"move": math.nan}],
+        ),
         curated(spark, {"brand": "First"}, {"upc": "1.0", "brand": "Second"}),
-        frame(spark, STORE_TRAFFIC, [{"custcount": math.inf}, {"custcount": 5.0}, {"store": None, "custcount": 6.0}], store=1, week=1),
+        frame(
+            spark,
+            STORE_TRAFFIC,
+            [{"custcount": math.inf}, {"custcount": 5.0}, {"store": None, "custcount": 6.0}],
+            store=1,
+            week=1,
+        ),
         frame(spark, STORE_DEMOGRAPHICS, [{"store": 1, "income": 10.0}, {"store": None, "income": 11.0}]),
     )
     assert rows(fact, "line_no", "upc", "qty", "profit", "brand", "custcount", "income") == [
@@ -38,10 +49,16 @@ def test_the_fact_takes_first_lookup_rows_and_keeps_null_keys(spark):
 
 
 def test_the_fact_tolerates_drifting_names_and_absent_optional_columns(spark):
-    lines = small_table(spark, [(1, 1, "3.0", 1, "2", 5.0, "x")], "a int, b int, c string, d int, e string, f double, g string")
+    lines = small_table(
+        spark, [(1, 1, "3.0", 1, "2", 5.0, "x")], "a int, b int, c string, d int, e string, f double, g string"
+    )
     lines = lines.toDF("line_no", " UPC", "Store ", "WEEK", "Move", "PRICE", "note")
     traffic = small_table(spark, [(1, 3, 1, 70)], "line_no int, store int, week int, CUSTCOUN int")
-    lookups = (curated(spark).select("line_no", "upc"), traffic, frame(spark, STORE_DEMOGRAPHICS, []).select("line_no", "store"))
+    lookups = (
+        curated(spark).select("line_no", "upc"),
+        traffic,
+        frame(spark, STORE_DEMOGRAPHICS, []).select("line_no", "store"),
+    )
     (row,) = sales_jobs.sales_fact(lines, *lookups).collect()
     assert row.asDict() == dict(line_no=1, upc=ONE, store=3, week=1, move=2, price=5, qty=1, quantity=2, custcount=70)
     with pytest.raises(MissingColumnError, match="price"):
@@ -55,14 +72,27 @@ def test_the_fact_fails_on_a_lookup_that_still_repeats_a_key(spark):
 
 def test_cartons_and_bundles(spark):
     sizes = [{"carton": 1}, {"size_carton_pack": "10  ct"}, {"size_carton_pack": "110CT", "carton": 2}, {}]
-    lines = [{"upc": str(no), "price": 30.0, "move": 4.0, "qty": 2.0} for no in range(1, 5)] + [{"qty": -1.0}, {"qty": None}]
+    lines = (
+        [{"upc": str(no), "price": 30.0, "move": 4.0, "qty": 2.0} for no in range(1, 5)]
+        + [{"qty": -1.0}, {"qty": None}]
+    )
     sales = Sales.from_raw(movement(spark, lines), curated(spark, *sizes))
-    assert rows(sales.measured(), "line_no", "pack_sales", "row_revenue") == [(1, 40, 60), (2, 40, 60), (3, 4, 60), (4, 4, 60)]
+    assert rows(
+        sales.measured(), "line_no", "pack_sales", "row_revenue"
+    ) == [(1, 40, 60), (2, 40, 60), (3, 4, 60), (4, 4, 60)]
     assert rows(with_unit_price(sales.lines), "unit_price") == [(2.0,)] * 2 + [(15.0,)] * 4
 
 
 def test_each_rejected_line_is_quarantined_with_its_first_reason(spark, tmp_path):
-    lines = [{"ok": None, "move": 0.0}, {"move": math.inf}, {"price": 0.0}, {"upc": None}, {"week": None}, {"qty": -1.0}, {"qty": 0.0}]
+    lines = [
+        {"ok": None, "move": 0.0},
+        {"move": math.inf},
+        {"price": 0.0},
+        {"upc": None},
+        {"week": None},
+        {"qty": -1.0},
+        {"qty": 0.0},
+    ]
     counts = sales_jobs.quarantine_lines(movement(spark, lines), curated(spark), str(tmp_path))
     assert rows(counts) == [(outcome, 1, 1 / 7) for outcome in sorted(quality.OUTCOMES)]
     quarantined = spark.read.parquet(f"{tmp_path}/movement_quarantine")
@@ -86,7 +116,9 @@ def test_the_two_schemes_label_products_differently(spark):
 
 
 def test_a_pooled_product_takes_each_attribute_from_its_first_line_that_has_it(spark):
-    catalog = curated(spark, {"cigar": 1, "nic_mean": 1.0}, {"cigar": 1, "carton": 1, "flavored": 2, "tar_mean": 7.0, "nic_mean": 2.0})
+    catalog = curated(
+        spark, {"cigar": 1, "nic_mean": 1.0}, {"cigar": 1, "carton": 1, "flavored": 2, "tar_mean": 7.0, "nic_mean": 2.0}
+    )
     lines = [{"move": 4.0}, {"upc": "2", "move": 4.0, "week": 2}, {"move": 6.0, "week": 3}]
     traffic = frame(spark, STORE_TRAFFIC, [{"week": 3, "custcount": 30.0}, {"week": 2, "custcount": 20.0}], store=1)
     built = panel.build_panel(Sales.from_raw(movement(spark, lines), catalog, traffic), products.pooled())
@@ -119,10 +151,15 @@ def test_absent_flags_are_zero_and_absent_attributes_are_skipped(spark, tmp_path
 
 @pytest.mark.parametrize("name", schemas.DATE_COLUMNS)
 def test_calendar_months_leave_gaps_and_drop_bad_dates(spark, tmp_path, name):
-    texts, dates = ["2020-12-30 00:00:00", " 3/1/2021", "2020-02-30", None], [date(2020, 12, 30), date(2021, 3, 1), None]
+    texts, dates = (
+        ["2020-12-30 00:00:00", " 3/1/2021", "2020-02-30", None],
+        [date(2020, 12, 30), date(2021, 3, 1), None],
+    )
     fact = bare_fact(spark, dates, "date") if name == "date" else bare_fact(spark, texts)
     built = panel_jobs.write_calendar_panel(fact.withColumnRenamed("sold", name.upper()), str(tmp_path))
-    assert rows(built, "month_idx", "cal_year", "cal_month", "month_label") == [(1, 2020, 12, "2020-12"), (4, 2021, 3, "2021-03")]
+    assert rows(
+        built, "month_idx", "cal_year", "cal_month", "month_label"
+    ) == [(1, 2020, 12, "2020-12"), (4, 2021, 3, "2021-03")]
 
 
 def test_the_calendar_panel_needs_a_date(spark, tmp_path):

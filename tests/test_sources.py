@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfspark.jobs import ingest
+from shelfspark.session import concurrently
 from shelfspark.sources import csv_files, feeds, schemas, storage
 from shelfspark.sources.storage import small_table
 from shelfspark.sources.tables import Tables, read_table
@@ -21,8 +22,25 @@ def stata(**variables) -> bytes:
 
 
 def test_csv_keeps_text_and_numbers_and_a_rewrite_replaces_it(spark, tmp_path):
-    texts = ["007", ' a, "b" ', "two\nlines", "cr\r\nlf", "lone\rreturn", "back\\slash\\", '\\"', "#é\t", '"', '""', " ", "", "NA", None]
-    table = small_table(spark, [(text, 2**62 + no, 0.1 + no / 3) for no, text in enumerate(texts)], "t string, n bigint, x double")
+    texts = [
+        "007",
+        ' a, "b" ',
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rreturn",
+        "back\\slash\\",
+        '\\"',
+        "#é\t",
+        '"',
+        '""',
+        " ",
+        "",
+        "NA",
+        None,
+    ]
+    table = small_table(
+        spark, [(text, 2**62 + no, 0.1 + no / 3) for no, text in enumerate(texts)], "t string, n bigint, x double"
+    )
     for _ in range(2):
         csv_files.write_csv(table, str(tmp_path))
     expected = [(n, None if text in ("", "NA") else text, x) for text, n, x in table.collect()]
@@ -37,7 +55,9 @@ def test_csv_encodings(spark, tmp_path):
 
 def test_a_csv_table_is_numbered_in_file_order_across_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2k"})
-    (tmp_path / "movement.csv").write_text(" UPC,Store,week,move,price\n" + "".join(f"007,1,{n},x,2\n" for n in range(1, 901)))
+    (tmp_path / "movement.csv").write_text(
+        " UPC,Store,week,move,price\n" + "".join(f"007,1,{n},x,2\n" for n in range(1, 901))
+    )
     lines = Tables(spark, str(tmp_path)).movement
     assert rows(lines) == [(n, "007", 1, n, None, 2.0) for n in range(1, 901)]
 
@@ -45,7 +65,9 @@ def test_a_csv_table_is_numbered_in_file_order_across_splits(spark, tmp_path, se
 def test_a_stata_table_is_read_in_its_declared_shape_or_not_at_all(spark, tmp_path):
     path = tmp_path / "store_traffic.dta"
     path.write_bytes(stata(STORE=[2.0, 1.5], WEEK=[5, 6], CUSTCOUN=[10.0, np.nan]))
-    assert rows(Tables(spark, str(tmp_path)).store_traffic.orderBy("line_no").drop("line_no")) == [(None, 6, None), (2, 5, 10.0)]
+    assert rows(
+        Tables(spark, str(tmp_path)).store_traffic.orderBy("line_no").drop("line_no")
+    ) == [(None, 6, None), (2, 5, 10.0)]
     path.write_bytes(path.read_bytes()[:-3])
     with pytest.raises(ValueError, match="unreadable"):
         read_table(spark, str(path), schemas.STORE_TRAFFIC)
@@ -55,7 +77,8 @@ def test_a_stata_table_is_read_in_its_declared_shape_or_not_at_all(spark, tmp_pa
 
 def test_movement_files_from_a_folder(spark, tmp_path):
     files = [
-        b'\n Week ,UPC,"store",note,move,price,qty\r\n3.0, 007 ,1,"a,\n""b""","1,250",2\r\n\r\n1,2,3,4,5,6,7,8\n2.5,NA,1e2,,10F,inf,\n',
+        b'\n Week ,UPC,"store",note,move,price,qty\r\n3.0, 007 ,1,"a,\n""b""","1,250",2\r\n\r\n'
+        b'1,2,3,4,5,6,7,8\n2.5,NA,1e2,,10F,inf,\n',
         b"",
         b"upc,store,week,move,price,Store\n1,1,1,1,1,1",
         b"upc,store,week,move\n1,1,1,1",
@@ -82,7 +105,8 @@ def test_catalog_headers_drift_and_bad_bytes_are_replaced(spark, caplog):
         3: b'BARCODE,DESCRIP\n1,5" pipe',
     }
     delivered = inbox(spark, "catalog", files)
-    assert rows(ingest.load_catalog_text(spark, delivered), "file_id", "record_no", "upc", "descrip", "size_carton_pack") == [
+    loaded = ingest.load_catalog_text(spark, delivered)
+    assert rows(loaded, "file_id", "record_no", "upc", "descrip", "size_carton_pack") == [
         (1, 1, "02", 'a "b"\nc', " 1 CT"),
         (1, 2, "4", "", "NA"),
         (1, 3, "", "", ""),
@@ -91,7 +115,9 @@ def test_catalog_headers_drift_and_bad_bytes_are_replaced(spark, caplog):
     ]
     assert "1 catalog files have no product code column, such as file 3" in caplog.text
     legacy = inbox(spark, "catalog", {1: b"UPC,DESCR,SIZE\n,Caf\xe9 \xc3\xa9,NA"})
-    assert rows(ingest.load_catalog_encoded(spark, legacy), "upc", "descrip", "size_carton_pack") == [(None, "Café Ã©", None)]
+    assert rows(
+        ingest.load_catalog_encoded(spark, legacy), "upc", "descrip", "size_carton_pack"
+    ) == [(None, "Café Ã©", None)]
 
 
 def test_very_long_fields_and_files_are_read_whole(spark):
@@ -103,10 +129,18 @@ def test_very_long_fields_and_files_are_read_whole(spark):
 
 
 def test_each_store_keeps_its_first_whole_observation(spark, tmp_path):
-    files = {2: stata(store=[1, 2], income=[9.0, 8.0]), 1: stata(STORE=[1.5, 1.0, 1.0], EDUC=[0.1, np.nan, 0.3]), 3: stata(town=["x"])}
+    files = {
+        2: stata(store=[1, 2], income=[9.0, 8.0]),
+        1: stata(STORE=[1.5, 1.0, 1.0], EDUC=[0.1, np.nan, 0.3]),
+        3: stata(town=["x"]),
+    }
     stores = ingest.load_demographics(spark, inbox(spark, "demographics", files), str(tmp_path))
-    assert rows(stores, "store", "file_id", "record_no", "income", "educ") == [(1, 1, 2, None, None), (2, 2, 2, 8.0, None)]
-    assert rows(spark.read.parquet(f"{tmp_path}/demographics_rejects")) == [(1, 1, "no_store"), (3, None, "missing_column")]
+    assert rows(
+        stores, "store", "file_id", "record_no", "income", "educ"
+    ) == [(1, 1, 2, None, None), (2, 2, 2, 8.0, None)]
+    assert rows(
+        spark.read.parquet(f"{tmp_path}/demographics_rejects")
+    ) == [(1, 1, "no_store"), (3, None, "missing_column")]
 
 
 def test_audit_statuses_and_resends(spark):
@@ -139,3 +173,11 @@ def test_a_cluster_must_name_its_shared_checkpoint_folder():
     assert "shelfspark-" in storage.checkpoint_root(session("local[2]", None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.checkpoint_root(session("yarn", None))
+
+
+def test_a_scratch_scope_removes_its_own_folders_only(spark):
+    before = storage.stage(spark.range(3))
+    with storage.scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: storage.stage(spark.range(3)).inputFiles()[0]])
+        assert storage.find_paths(spark, inside)
+    assert not storage.find_paths(spark, inside) and before.count() == 3
