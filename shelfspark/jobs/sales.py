@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfspark.operators import quality
 from shelfspark.operators.columns import select_present
-from shelfspark.operators.sales import Sales, with_unit_price
-from shelfspark.operators.sizing import fill_cores
+from shelfspark.operators.sales import Sales, spread_lines, with_unit_price
 from shelfspark.session import concurrently
 from shelfspark.sources import schemas
 from shelfspark.sources.csv_files import read_csv, write_csv
@@ -58,7 +57,7 @@ def quarantine_lines(movement: DataFrame, curated: DataFrame, output: str) -> Da
 
 def _sales(movement: DataFrame, catalog: DataFrame, traffic: DataFrame, demographics: DataFrame) -> Sales:
     return Sales.from_raw(
-        fill_cores(schemas.MOVEMENT.conform(movement), "store", "upc"),
+        spread_lines(schemas.MOVEMENT.conform(movement)),
         catalog,
         schemas.STORE_TRAFFIC.conform(traffic),
         schemas.STORE_DEMOGRAPHICS.conform(demographics),

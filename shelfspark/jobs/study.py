@@ -8,7 +8,6 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark import tobacco
 from shelfspark.jobs.sales import sales_fact
@@ -55,10 +54,8 @@ def run_study(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     study.check_inputs()
     concurrently(spark, [study.report, study.catalog, study.demand])
     totals = [
-        study.read(name).agg(
-            F.lit(name).alias("stage"), F.count("*").alias("n_rows"), F.coalesce(
-                F.sum(column), F.lit(0.0)
-            ).alias("control_total")
+        study.read(name).selectExpr(
+            f"'{name}' AS stage", "count(*) AS n_rows", f"coalesce(sum({column}), 0) AS control_total"
         )
         for name, column in CONTROL_COLUMNS.items()
     ]

@@ -51,9 +51,7 @@ def longest_brands(descriptions: DataFrame, lexicon: DataFrame) -> DataFrame:
     longest = openings.agg(F.max("reach")).scalar()
     padded = F.concat(F.lit(" "), "descrip_norm", F.lit(" "))
     starts = (
-        fill_cores(descriptions, "descrip_norm")
-        .select("descrip_norm")
-        .distinct()
+        fill_cores(descriptions.select("descrip_norm").distinct(), "descrip_norm")
         .select(text_id("descrip_norm").alias("text_id"), _pieces(padded).alias("pieces"))
         .select("text_id", "pieces", F.posexplode_outer("pieces").alias("at", "piece"))
         .where(F.col("piece") != " ")

@@ -16,6 +16,7 @@ from shelfspark.functions.periods import parse_date
 from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
 from shelfspark.operators.lookup import first_rows, join_lookup, require_unique
+from shelfspark.operators.sizing import fill_cores
 from shelfspark.session import concurrently
 from shelfspark.sources.schemas import DEMOGRAPHIC_MEASURES, PRODUCT_COLUMNS, SALES_LINE_COLUMNS
 from shelfspark.sources.storage import stage
@@ -52,6 +53,11 @@ def valid_lines(movement: DataFrame) -> DataFrame:
     return select_present(lines, ["line_no", *SALES_LINE_COLUMNS, "quantity"])
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """:func:`fill_cores` in runs of consecutive lines, which keeps written files compressible."""
+    return fill_cores(lines, F.expr("line_no div 4096"))
+
+
 def with_unit_price(lines: DataFrame) -> DataFrame:
     """Add the price of one item; without a usable bundle size that is the price itself."""
     return lines.withColumn("unit_price", F.expr("if(qty > 0, price / qty, price)"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Less compressed input than this is not worth a task of its own.
 _BYTES_PER_TASK = 192 * 1024
@@ -25,7 +25,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def fill_cores(df: DataFrame, *keys: str) -> DataFrame:
+def fill_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread an input that is too small to give each core a split, ahead of costly work per row.
 
     A larger input is returned as it is: its scan is parallel already and a shuffle would be waste.

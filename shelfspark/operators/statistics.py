@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import is_finite
-from shelfspark.operators.columns import present
+from shelfspark.operators.columns import present, select_present
 from shelfspark.operators.ordering import with_running_total
+from shelfspark.sources.storage import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -33,7 +34,10 @@ def summary_stats(
         labels: names to show instead of the column names.
     """
     group = [*within, "variable"]
-    counts = _long_form(df, [*continuous, *dummies], within).groupBy(*group, "value").agg(F.count("*").alias("copies"))
+    # Values become shuffle keys, so a retried task must see them again to the last bit.
+    fixed = checkpoint(select_present(df, [*within, *continuous, *dummies]))
+    values = _long_form(fixed, [*continuous, *dummies], within)
+    counts = values.groupBy(*group, "value").agg(F.count("*").alias("copies"))
     counts = with_running_total(counts, "through", F.col("copies"), ["value"], group)
     # One row per variable and label, so safe to broadcast.
     centers = counts.groupBy(*group).agg(

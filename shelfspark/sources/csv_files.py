@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.functions.text import missing_as_null
 from shelfspark.operators.ordering import with_running_total
-from shelfspark.sources.storage import MARK_SUCCESS
+from shelfspark.sources.storage import replacing
 
 # RFC 4180. By default Spark escapes quotes with a backslash and trims what it writes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,8 +19,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 files, nulls as empty fields, replacing earlier output."""
-    writer = df.write.mode("overwrite").options(**_DIALECT, **MARK_SUCCESS, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path)
+    replacing(df, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(

@@ -14,13 +14,15 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Spark writes this file last, so it tells a finished output from a half-written one.
 SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+_OUTPUT_PREFIXES = ("part-", "part=", ".part-", "_", "._")
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -69,9 +71,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``.
+
+    Raises:
+        FileExistsError: if anything but a Spark output is there, so a mistyped path destroys nothing.
+    """
+    file_system, location = _locate(df.sparkSession, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else []:
+        if not entry.getPath().getName().startswith(_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{entry.getPath()} is not part of an earlier output, so {path} is left alone")
+    return df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return it as read from there."""
-    df.write.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,8 +23,7 @@ from shelfspark.functions.periods import utc_date
 from shelfspark.jobs.refresh import add_sales, live_panel_table
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.quality import known_codes
-from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, week_ends
-from shelfspark.operators.sizing import fill_cores
+from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, spread_lines, week_ends
 from shelfspark.sources.storage import scratch_scope, stage
 from shelfspark.sources.versioned import VersionedTable
 
@@ -72,7 +71,7 @@ def live_sales_fact(
     table = VersionedTable(movement.sparkSession, f"{output}/sales_fact_live", schema)
 
     def apply(lines: DataFrame, version: int) -> None:
-        table.commit(version, replace(sales, lines=fill_cores(lines, "line_no")).fact())
+        table.commit(version, replace(sales, lines=spread_lines(lines)).fact())
 
     return LiveTable.fed_by(sales.lines, table, apply)
 

@@ -181,3 +181,12 @@ def test_a_scratch_scope_removes_its_own_folders_only(spark):
         (inside,) = concurrently(spark, [lambda: storage.stage(spark.range(3)).inputFiles()[0]])
         assert storage.find_paths(spark, inside)
     assert not storage.find_paths(spark, inside) and before.count() == 3
+
+
+def test_a_path_that_holds_anything_but_earlier_output_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            storage.store(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
