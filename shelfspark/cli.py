@@ -15,6 +15,7 @@ import shelfspark
 from shelfspark import tobacco
 from shelfspark.jobs import catalog, ingest, panels, refresh, sales, study, upserts
 from shelfspark.operators.catalog import Laboratory
+from shelfspark.operators.columns import MissingColumnError
 from shelfspark.operators.layout import TABLE_PAGES
 from shelfspark.session import build_session
 from shelfspark.sources.csv_files import write_csv
@@ -46,9 +47,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
-    spark = build_session()
-    with scratch_scope(spark):
-        args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
+    spark = build_session(settings=dict(args.conf))
+    try:
+        with scratch_scope(spark):
+            args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
+    except (FileNotFoundError, FileExistsError, MissingColumnError) as error:
+        raise SystemExit(f"shelfspark: error: {error}") from error
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
@@ -121,6 +125,13 @@ def _refresh(tables: Tables, args: argparse.Namespace) -> None:
     refresh.refresh_panel(tables.movement, tables.upc_curated, args.output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfspark", description=shelfspark.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -131,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--input", required=True, help="path to read")
         sub.add_argument("--output", required=True, help="folder to write in")
         sub.add_argument("--encoding", help="character set of CSV inputs other than UTF-8, such as ISO-8859-1")
+        sub.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         sub.set_defaults(run=run)
         return sub
 

@@ -20,8 +20,8 @@ EFFECTS = ("price_elasticity_pct", "flavored_semi_delta")
 def write_effect_matrices(sample: DataFrame, models: Sequence[DemandModel], output: str) -> DataFrame:
     """Fit models on a staged sample and return the cells of their square matrices of price and flavor effects.
 
-    The matrices are also written wide to ``effect_matrices/sheet_N``, with a row per model, effect
-    and affected brand and a column per shocked brand. Nested models are scored with the plain
+    Each matrix is also written wide, with a row per affected and a column per shocked brand, to
+    ``effect_matrices/sheet_N/model=.../effect=...``. Nested models are scored with the plain
     logit's formulas, leaving their nesting parameter aside.
     """
     spark = sample.sparkSession
@@ -41,5 +41,5 @@ def write_effect_matrices(sample: DataFrame, models: Sequence[DemandModel], outp
     cells = stack_labelled(spark, "model", {fit.model.name: partial(scored, fit) for fit in fits})
     values = cells.unpivot(["model", *elasticities.PAIR, "row_no", "column_no"], list(EFFECTS), "effect", "value")
     for no, sheet in enumerate(elasticities.wide_sheets(values, "value", ["model", "effect"]), 1):
-        write_csv(sheet, f"{output}/effect_matrices/sheet_{no}")
+        write_csv(sheet, f"{output}/effect_matrices/sheet_{no}", partition_by=["model", "effect"])
     return cells

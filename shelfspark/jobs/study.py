@@ -63,6 +63,8 @@ def run_study(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
 
 
 class _Study:
+    """The stages of one run; ``report``, ``catalog`` and ``demand`` do not depend on each other."""
+
     def __init__(self, tables: Tables, output: str):
         self.spark, self.tables, self.output = tables.spark, tables, output
         self.stored: dict[str, DataFrame] = {}
@@ -73,7 +75,10 @@ class _Study:
         require_columns(self.tables.upc_curated, ["brand", *tobacco.YIELDS], "upc_curated")
 
     def is_done(self, name: str) -> bool:
-        return is_finished(self.spark, f"{self.output}/{name}")
+        finished = is_finished(self.spark, f"{self.output}/{name}")
+        if finished:
+            log.info("%s is already finished", name)
+        return finished
 
     def read(self, name: str) -> DataFrame:
         if name not in self.stored:
@@ -81,9 +86,8 @@ class _Study:
         return self.stored[name]
 
     def run(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self.is_done(name):
-            log.info("%s is already finished", name)
-        else:
+        """A stage's stored output, built first unless it is finished."""
+        if not self.is_done(name):
             self.stored[name] = store(build(), f"{self.output}/{name}")
             log.info("%s is stored", name)
         return self.read(name)
@@ -101,6 +105,7 @@ class _Study:
         self.run("enrich_catalog", lambda: enrich(self.tables.upc_catalog, Laboratory(self.tables.lab_report)))
 
     def demand(self) -> None:
+        """Fact, panels and fits; stages that are pending together share their passes over the data."""
         fact = self.run("build_sales_fact", lambda: sales_fact(*self.tables.read_all(*schemas.FACT_INPUTS)))
 
         if schemes := self.pending({"build_panel_upc": products.PER_CODE, "build_panel_pooled": products.pooled()}):
@@ -117,6 +122,7 @@ class _Study:
         self.score(pooled, per_code)
 
     def score(self, pooled: DataFrame, per_code: DataFrame) -> None:
+        """Elasticities and policy results for the two samples, at the stored estimates."""
         estimates = dict(self.read("fit_logit_pooled").where("estimator = '2sls'").select("term", "estimate").collect())
         alpha, beta = estimates.get("price"), policy.attribute_utility(logit.LOGIT_POOLED, estimates)
 

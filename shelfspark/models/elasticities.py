@@ -100,7 +100,8 @@ def wide_sheets(
                 .pivot("column_no", [no for no, _ in header])
                 .agg(F.first(value))
             )
-            yield wide.toDF(*labels, "affected_brand", *[f"{no} {brand}" for no, brand in header])
+            names = [*labels, "affected_brand"]
+            yield wide.sortWithinPartitions(names).toDF(*names, *[f"{no} {brand}" for no, brand in header])
         if len(header) < columns_per_sheet:
             return
 

@@ -103,9 +103,8 @@ def classify_products(catalog: DataFrame, curated: DataFrame) -> DataFrame:
         scored = products.withColumn("prediction", F.lit(0))
     else:
         classifier = NaiveBayes(labelCol="target", smoothing=0.1)
-        scored = classifier.fit(
-            training.withColumn("target", F.array_position(names, F.col("label")) - 1)
-        ).transform(products)
+        numbered = training.withColumn("target", F.array_position(names, F.col("label")) - 1)
+        scored = classifier.fit(numbered).transform(products)
     return scored.select("upc", "label", "held_out", F.get(names, F.col("prediction").cast("int")).alias("predicted"))
 
 

@@ -23,7 +23,7 @@ from shelfspark.operators.instruments import demean, with_price_instruments
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.panel import MARKET, PANEL_KEY
 from shelfspark.session import concurrently
-from shelfspark.sources.storage import checkpoint, small_table, stage
+from shelfspark.sources.storage import checkpoint, scratch_scope, small_table, stage
 
 # What each estimator uses as the instrument for price.
 _ESTIMATORS = {"ols": "price", "2sls": "z_haus"}
@@ -31,7 +31,7 @@ _ESTIMATORS = {"ols": "price", "2sls": "z_haus"}
 # Below this, the effects have absorbed all the variation that could identify the coefficient.
 _LEAST_COVARIATION = 1e-9
 
-_ROWS_PER_PARTITION = 4_000_000
+_MOST_ROWS_PER_PARTITION = 4_000_000
 _LEAST_ROWS_PER_PARTITION = 30_000
 
 
@@ -43,14 +43,13 @@ def absorb_two_way(
     n_rows, *squares = rows.selectExpr("count(*)", *_each(columns, "sum({0} * {0})")).first()
     if n_rows == 0:
         return rows
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_PARTITION)
+    partitions = max(math.ceil(n_rows / _MOST_ROWS_PER_PARTITION), busy_cores)
     # The cache keeps its layout by market, which spares every step a shuffle of the rows.
-    partitions = math.ceil(n_rows / _ROWS_PER_PARTITION)
-    partitions = max(
-        partitions, min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_PARTITION)
-    )
     cached = rows.repartition(partitions, *MARKET).sortWithinPartitions(*MARKET).persist()
     try:
-        effects = _product_effects(cached, columns, tolerance**2 * np.array(squares), max_steps)
+        with scratch_scope(rows.sparkSession):
+            effects = checkpoint(_product_effects(cached, columns, tolerance**2 * np.array(squares), max_steps))
     finally:
         cached.unpersist()
     adjusted = join_lookup(rows, effects, ["prod_id"], spread_by=MARKET)
@@ -92,16 +91,14 @@ def _product_effects(rows: DataFrame, columns: Sequence[str], floor: np.ndarray,
     start = demean(rows, columns).groupBy("prod_id").agg(*map(F.expr, ["count(*) AS n", *each("sum({0}) AS {0}_gap")]))
     state = stage(start.selectExpr("*", *each("0D AS {0}_effect", "0D AS {0}_path", "0D AS {0}_pull")))
     sums = [F.expr(f"sum({name}) AS {name}") for name in [*state.columns[1:], *each("{0}_response")]]
-    totals = [
-        *map(F.expr, each("sum({0}_gap * {0}_gap / n) AS {0}_gap", "sum({0}_response * {0}_gap / n) AS {0}_curvature"))
-    ]
+    totals = each("sum({0}_gap * {0}_gap / n) AS {0}_gap", "sum({0}_response * {0}_gap / n) AS {0}_curvature")
     last_gap, last_step = np.full(len(columns), np.inf), np.ones(len(columns))
 
     for _ in range(max_steps):
         trial = state.selectExpr("prod_id", *each("{0}_gap / n AS {0}_response"))
         response = demean(join_lookup(rows, trial, ["prod_id"], spread_by=MARKET), each("{0}_response"))
-        observed = Observation()
-        state = stage(state.unionByName(response, True).groupBy("prod_id").agg(*sums).observe(observed, *totals))
+        state = state.unionByName(response, allowMissingColumns=True).groupBy("prod_id").agg(*sums)
+        state = stage(state.observe(observed := Observation(), *map(F.expr, totals)))
         gap, curvature = np.reshape(itemgetter(*each("{0}_gap", "{0}_curvature"))(observed.get), (2, -1))
         active = gap > floor
         if not active.any():

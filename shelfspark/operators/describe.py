@@ -137,9 +137,12 @@ def panel_diagnostics(panel: DataFrame, min_products: int = MIN_PRODUCTS) -> Dat
         F.max("share_sum").alias("share_sum_max"),
     )
     return totals.withColumn("products", products).selectExpr(
-        *totals.columns[:3], *[
-            f"products.{name} AS products_{short}" for name, short in spread.items()
-        ], *totals.columns[3:]
+        "n_rows",
+        "n_markets",
+        "n_thin_markets",
+        *[f"products.{name} AS products_{short}" for name, short in spread.items()],
+        "share_sum_mean",
+        "share_sum_max",
     )
 
 

@@ -35,11 +35,10 @@ def suggest_brands(unmatched: DataFrame, lexicon: DataFrame, max_edits: int = 2,
     long_heads = _segments(heads.where(F.length("head") > _SHORT_NAME - max_edits), "head", max_edits, max_edits)
     short_names = _deletions(names.where(F.length("name") <= _SHORT_NAME), "name", max_edits)
     long_names = _segments(names.where(F.length("name") > _SHORT_NAME), "name", max_edits, 0)
-    candidates = join_lookup(
-        short_heads.unionByName(long_heads), short_names.unionByName(long_names), [
-            "signature"
-        ], "inner", spread_by=["head"]
-    )
+    # Size estimates overlook that signatures multiply the rows, so neither side may be broadcast on one.
+    signed_heads = short_heads.unionByName(long_heads).hint("merge")
+    signed_names = stage(short_names.unionByName(long_names))
+    candidates = join_lookup(signed_heads, signed_names, ["signature"], "inner", spread_by=["head"])
     return (
         candidates.withColumn("distance", F.levenshtein("head", "name", max_edits))
         .where(F.col("distance") >= 0)

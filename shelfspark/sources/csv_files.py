@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,9 +19,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of UTF-8 files, nulls as empty fields, replacing earlier output."""
-    replacing(df, path).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    replacing(df, path, partition_by).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -50,6 +52,5 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
 def with_line_numbers(rows: DataFrame) -> DataFrame:
     """Add ``line_no``, the position in the files ordered by path, to rows fresh from a file reader."""
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return with_running_total(
-        rows.withColumn("_position", position), "line_no", F.lit(1), ["_position"]
-    ).drop("_position")
+    placed = rows.withColumn("_position", position)
+    return with_running_total(placed, "line_no", F.lit(1), ["_position"]).drop("_position")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspark import tobacco
 from shelfspark.operators.columns import coerce, find_column, normalize_names, present, require_columns
@@ -21,12 +22,14 @@ class TableSchema:
     Attributes:
         required: columns without which no job can use the table; the others may be absent.
         other_names: for some columns, a pattern that finds them when they are named differently.
+        fallbacks: for some text columns, another one to read on the rows where they are empty.
     """
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...]
     other_names: Mapping[str, str] = field(default_factory=dict)
+    fallbacks: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -41,6 +44,9 @@ class TableSchema:
             if found not in (name, None):
                 df = df.withColumnRenamed(found, name)
         require_columns(df, self.required, self.name)
+        for name, other in self.fallbacks.items():
+            if other in df.columns:
+                df = df.withColumn(name, F.coalesce(F.nullif(name, F.lit("")), other))
         declared = [(name, self.columns[name]) for name in present(df, self.columns)]
         actual = df.dtypes
         if actual == declared:
@@ -91,6 +97,7 @@ UPC_CATALOG = TableSchema(
     {"line_no": "bigint", **_typed("string", "upc", "com_code", "nitem", "descrip", "size_carton_pack", "case_size")},
     required=("line_no", "upc", "descrip"),
     other_names={"upc": r"\bupc", "descrip": "^descr$", "size_carton_pack": "^size$", "case_size": "^case$"},
+    fallbacks={"descrip": "descr"},
 )
 UPC_CURATED = TableSchema(
     "upc_curated",

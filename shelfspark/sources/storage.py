@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 SUCCESS_MARKER = "_SUCCESS"
 
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
-_OUTPUT_PREFIXES = ("part-", "part=", ".part-", "_", "._")
+_OUTPUT_PREFIXES = ("part-", ".part-", "_", "._")
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -71,17 +71,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+def replacing(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``.
 
     Raises:
         FileExistsError: if anything but a Spark output is there, so a mistyped path destroys nothing.
     """
+    expected = (*_OUTPUT_PREFIXES, *(f"{column}=" for column in partition_by))
     file_system, location = _locate(df.sparkSession, path)
     for entry in file_system.listStatus(location) if file_system.exists(location) else []:
-        if not entry.getPath().getName().startswith(_OUTPUT_PREFIXES):
+        if not entry.getPath().getName().startswith(expected):
             raise FileExistsError(f"{entry.getPath()} is not part of an earlier output, so {path} is left alone")
-    return df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from shelfspark.cli import all_queries
 from shelfspark.session import build_session
-from tests.helpers import SqlResults
+from tests.helpers import SqlResults, to_pandas
 
 
 def pytest_addoption(parser):
@@ -21,6 +25,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -38,6 +44,24 @@ def sql(data_dir) -> SqlResults:
     return SqlResults(data_dir)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, data_dir) -> dict[str, Future]:
+    """The queries that the selected tests look at, run a few at a time because none fills the cores."""
+
+    def run(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    names = [item.callspec.params["query"] for item in request.session.items if "result" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.fixture
+def result(query, query_runs) -> pd.DataFrame:
+    """The rows of the query named by the test's ``runs`` mark."""
+    return to_pandas(query_runs[query].result())
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

@@ -93,9 +93,8 @@ class DenseMixedLogit:
                     assert self.concentrate(moved, z, weight)[1] > objective - 1e-6
 
             free = sigma >= 0.001
-            g = z.T @ np.column_stack(
-                [-self.x, self.slope(self.delta(sigma), sigma, self.traits)[self.used][:, free]]
-            ) / len(z)
+            slope = self.slope(self.delta(sigma), sigma, self.traits)[self.used]
+            g = z.T @ np.column_stack([-self.x, slope[:, free]]) / len(z)
             s = np.cov((z * xi[:, None]).T, ddof=0)
             if len(g) > g.shape[1] or objective < 1e-6:
                 influence = np.linalg.solve(g.T @ weight @ g, g.T @ weight)

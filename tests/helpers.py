@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfspark.plans.statements import sql_files, sql_steps
@@ -52,6 +53,11 @@ class SqlResults:
         return self.arrow(name).to_pandas()
 
 
+def runs(*names: str) -> pytest.MarkDecorator:
+    """Run a test once for each named query, whose rows it gets as the ``result`` fixture."""
+    return pytest.mark.parametrize("query", names)
+
+
 def to_pandas(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
     """Any table as a pandas frame. NaN stands for null there, so a true NaN in a result fails here."""
     if isinstance(table, pd.DataFrame):

@@ -106,9 +106,7 @@ def test_yields_come_whole_from_the_finest_level(spark, lab):
 
 def test_the_job_writes_both_copies_and_coverage_counts_distinct_values(spark, lab, tmp_path):
     enriched = jobs.write_enriched_catalog(described(spark, ["acme 100", " acme 100", None, ""]), lab, str(tmp_path))
-    assert rows(
-        read_csv_text(spark, f"{tmp_path}/catalog_enriched_csv"), "tar_mean", "nic_mean"
-    )[-1] == ("4.333", "1.000")
+    assert ("4.333", "1.000") in rows(read_csv_text(spark, f"{tmp_path}/catalog_enriched_csv"), "tar_mean", "nic_mean")
     assert read_csv_text(spark, f"{tmp_path}/catalog_parsed_csv").columns[-1] == "pack_kw"
     assert rows(catalog.match_coverage(enriched)) == [(4, 2, 4, 2, 0.5, 0.5, 0.5, 0, 0, 2, 2)]
     assert rows(catalog.match_coverage(enriched.limit(0))) == [(0,) * 11]
@@ -130,9 +128,8 @@ def learnable(spark):
 def test_imputed_yields_are_marked_and_ignore_held_out_values(spark, learnable, tmp_path):
     texts, curated = learnable
     yields = jobs.write_imputed_catalog(curated, texts, str(tmp_path))
-    (filled,) = spark.read.parquet(f"{tmp_path}/catalog_imputed").where(
-        "tar_mean_imputed OR nic_mean_imputed"
-    ).collect()
+    imputed = spark.read.parquet(f"{tmp_path}/catalog_imputed")
+    (filled,) = imputed.where("tar_mean_imputed OR nic_mean_imputed").collect()
     assert (filled.upc, filled.tar_mean, filled.nic_mean) == ("00000000001", pytest.approx(5, abs=0.2), None)
 
     spoiled = curated.withColumn("tar_mean", F.expr("if(line_no % 5 = 0, 99, tar_mean)"))

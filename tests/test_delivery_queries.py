@@ -10,8 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from shelfspark.plans.deliveries import queries
-from tests.helpers import SqlResults, assert_same
+from tests.helpers import SqlResults, assert_same, runs
 
 LINE_COLUMNS = ["upc", "store", "week", "move", "price", "qty", "profit", "sale", "ok"]
 MEASURES = ["income", "educ", "hsizeavg", "age9", "age60", "ethnic", "nocar", "poverty", "zone"]
@@ -93,33 +92,39 @@ def stata_records(inbox: pd.DataFrame, feed: str, required: set[str]) -> pd.Data
     return result.assign(**{key: result[key].where(result[key] % 1 == 0) for key in required})
 
 
-def test_movement_files(spark, data_dir, inbox):
-    assert_same(queries.ingest_movement_csv(spark, data_dir), movement_records(inbox))
+@runs("ingest_movement_csv")
+def test_movement_files(result, inbox):
+    assert_same(result, movement_records(inbox))
 
 
-def test_catalog_files_as_text(spark, data_dir, inbox):
-    assert_same(queries.ingest_catalog_text(spark, data_dir), catalog_records(inbox, "utf-8"))
+@runs("ingest_catalog_text")
+def test_catalog_files_as_text(result, inbox):
+    assert_same(result, catalog_records(inbox, "utf-8"))
 
 
-def test_catalog_files_as_latin1(spark, data_dir, inbox):
+@runs("ingest_catalog_latin1")
+def test_catalog_files_as_latin1(result, inbox):
     expected = catalog_records(inbox, "latin-1")
-    assert_same(queries.ingest_catalog_latin1(spark, data_dir), expected.mask(expected.isin(["", "NA"])))
+    assert_same(result, expected.mask(expected.isin(["", "NA"])))
 
 
-def test_traffic_files(spark, data_dir, inbox):
+@runs("ingest_traffic_stata")
+def test_traffic_files(result, inbox):
     expected = stata_records(inbox, "traffic", {"store", "week"})
     assert_same(
-        queries.ingest_traffic_stata(spark, data_dir), expected[["file_id", "record_no", "store", "week", "custcount"]]
+        result, expected[["file_id", "record_no", "store", "week", "custcount"]]
     )
 
 
-def test_demographics_files(spark, data_dir, inbox):
+@runs("ingest_demographics_stata")
+def test_demographics_files(result, inbox):
     expected = stata_records(inbox, "demographics", {"store"}).dropna(subset="store").drop_duplicates("store")
     columns = ["store", "file_id", "record_no", *MEASURES]
-    assert_same(queries.ingest_demographics_stata(spark, data_dir), expected.reindex(columns=columns))
+    assert_same(result, expected.reindex(columns=columns))
 
 
-def test_audit(spark, data_dir, inbox):
+@runs("audit_inbox_files")
+def test_audit(result, inbox):
     expected, first = [], {}
     for file in inbox.itertuples():
         if file.feed in ("movement", "catalog"):
@@ -131,11 +136,11 @@ def test_audit(spark, data_dir, inbox):
         status = status if file.payload else "empty"
         original = first.setdefault((file.feed, file.payload), file.file_id)
         expected.append((file.file_id, file.feed, status, len(records) if status == "accepted" else None, original))
-    result = queries.audit_inbox_files(spark, data_dir)
     assert_same(result, pd.DataFrame(expected, columns=result.columns))
 
 
-def test_movement_upsert(spark, data_dir, sql, inbox):
+@runs("upsert_movement_deliveries")
+def test_movement_upsert(result, sql, inbox):
     key = ["upc", "store", "week"]
     changes = movement_records(inbox).dropna(subset=key).rename(columns={"file_id": "source_id"})
     changes = changes[changes.upc.str.contains("[0-9]")].assign(
@@ -145,15 +150,15 @@ def test_movement_upsert(spark, data_dir, sql, inbox):
     standing = sql["padded_movement"].rename(columns={"line_no": "source_id"}).assign(source="movement", record_no=0)
     standing = standing.merge(winners[key].drop_duplicates(), how="left", indicator=True).query("_merge == 'left_only'")
     expected = pd.concat([standing, winners])[["source", "source_id", "record_no", *LINE_COLUMNS]]
-    assert_same(queries.upsert_movement_deliveries(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_catalog_upsert(spark, data_dir, sql, inbox):
+@runs("upsert_enriched_catalog")
+def test_catalog_upsert(data_dir, result, sql, inbox):
     standing = sql["enriched_products"]
     changes = catalog_records(inbox[::-1], "utf-8")
-    changes = changes[changes.upc.str.contains("[0-9]")].assign(
-        upc=lambda rows: rows.upc.map(padded)
-    ).drop_duplicates("upc")
+    changes = changes[changes.upc.str.contains("[0-9]")]
+    changes = changes.assign(upc=changes.upc.map(padded)).drop_duplicates("upc")
 
     delivered = SqlResults(data_dir)
     delivered.connection.register(
@@ -163,5 +168,4 @@ def test_catalog_upsert(spark, data_dir, sql, inbox):
     enriched = delivered["enrich_catalog"]
     enriched["action"] = np.where(enriched.upc.isin(standing.upc), "updated", "inserted")
 
-    result = queries.upsert_enriched_catalog(spark, data_dir)
     assert_same(result, pd.concat([enriched, standing.assign(action="kept")]).drop_duplicates("upc")[result.columns])

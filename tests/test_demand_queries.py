@@ -12,10 +12,9 @@ from shelfspark.jobs.matrices import write_effect_matrices
 from shelfspark.jobs.study import CONTROL_COLUMNS
 from shelfspark.models.elasticities import PAIR
 from shelfspark.models.logit import LOGIT_POOLED
-from shelfspark.plans.demand import queries
 from shelfspark.sources.storage import stage
 from tests.dense_logit import MARKET, MODELS, DenseFit, policy_shares, projection, sandwich
-from tests.helpers import assert_same
+from tests.helpers import assert_same, runs
 
 FOUR_MODELS = [name for name in MODELS if name != "logit_pooled_hausman"]
 SCENARIOS = {"share": "baseline", "share_renormalized": "renormalized", "share_a": "policy_a", "share_b": "policy_b"}
@@ -46,13 +45,14 @@ def like(result, records) -> pd.DataFrame:
     return pd.DataFrame(records, columns=result.columns)
 
 
-@pytest.mark.parametrize("model", FOUR_MODELS)
-def test_coefficients(spark, data_dir, fits, model):
-    assert_same(getattr(queries, f"fit_{model}")(spark, data_dir), fits[model].coefficients(), rtol=1e-7)
+@runs(*(f"fit_{model}" for model in FOUR_MODELS))
+def test_coefficients(query, result, fits):
+    assert_same(result, fits[query.removeprefix("fit_")].coefficients(), rtol=1e-7)
 
 
-def test_screening(spark, data_dir, fits):
-    fit, result = fits["logit_pooled"], queries.screen_design_columns(spark, data_dir)
+@runs("screen_design_columns")
+def test_screening(result, fits):
+    fit, result = fits["logit_pooled"], result
     roles = ["endogenous"] + ["exogenous"] * 10 + ["instrument"] * 8
     expected = [
         (term, no, role, status, fit.data[term].std() if status == "kept" else None)
@@ -62,25 +62,27 @@ def test_screening(spark, data_dir, fits):
     assert [term for term, status in fit.status.items() if status == "redundant"] == ["own_tar", "own_nic", "own_co"]
 
 
-def test_estimation_matrix(spark, data_dir, fits):
+@runs("logit_estimation_matrix")
+def test_estimation_matrix(result, fits):
     fit = fits["logit_pooled"]
     instruments = fit.data[fit.instruments] / fit.data[fit.instruments].std()
     expected = pd.concat([fit.raw[[*MARKET, "prod_id"]], fit.data[["log_s", *fit.x_names]], instruments], axis=1)
-    assert_same(queries.logit_estimation_matrix(spark, data_dir), expected)
+    assert_same(result, expected)
 
 
-def test_first_stage_coefficients(spark, data_dir, fits):
+@runs("first_stage_coefficients")
+def test_first_stage_coefficients(result, fits):
     expected = []
     for fit in map(fits.get, FOUR_MODELS):
         z = fit.z / [fit.data[term].std() if term in fit.instruments else 1.0 for term in fit.z_names]
         for target in fit.endogenous:
             b, covariance, _ = sandwich(fit.data[target].to_numpy(), z, z, fit.stores)
             expected += [(fit.name, target, *row) for row in zip(fit.z_names, b, np.sqrt(np.diag(covariance)))]
-    result = queries.first_stage_coefficients(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-7)
 
 
-def test_first_stage_diagnostics(spark, data_dir, fits):
+@runs("first_stage_diagnostics")
+def test_first_stage_diagnostics(result, fits):
     expected = []
     for fit in map(fits.get, FOUR_MODELS):
         k = len(fit.exogenous)
@@ -91,11 +93,11 @@ def test_first_stage_diagnostics(spark, data_dir, fits):
             shea = np.linalg.inv(fit.x.T @ fit.x)[at, at] / np.linalg.inv(fit.h.T @ fit.h)[at, at]
             r2 = (1 - u @ u / (y @ y), 1 - u @ u / (rest @ rest), shea)
             expected.append((fit.name, target, len(fit.instruments), *r2, fit.wald(b[k:], covariance[k:, k:])))
-    result = queries.first_stage_diagnostics(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-7)
 
 
-def test_model_comparison(spark, data_dir, fits):
+@runs("compare_demand_models")
+def test_model_comparison(result, fits):
     expected = [
         (
             *(fit.name, len(fit.y), fit.raw.groupby(MARKET).ngroups, fit.n_stores, len(fit.b), len(fit.instruments)),
@@ -104,11 +106,11 @@ def test_model_comparison(spark, data_dir, fits):
         )
         for fit in fits.values()
     ]
-    result = queries.compare_demand_models(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-7)
 
 
-def test_nested_own_elasticity(spark, data_dir, fits):
+@runs("nested_own_elasticity")
+def test_nested_own_elasticity(result, fits):
     expected = []
     for fit in (fits["nested_logit_pooled"], fits["nested_logit_upc"]):
         alpha, sigma, p, s = (
@@ -123,11 +125,11 @@ def test_nested_own_elasticity(spark, data_dir, fits):
             alpha * p * (1 - sigma * w - (1 - sigma) * s) / (1 - sigma),
         )
         expected.append((fit.panel, alpha, sigma, p, s, w, quick, textbook))
-    result = queries.nested_own_elasticity(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-7)
 
 
-def test_two_way_effects_equal_alternating_demeaning(spark, data_dir, fits):
+@runs("fit_logit_two_way_effects")
+def test_two_way_effects_equal_alternating_demeaning(result, fits):
     raw = fits["logit_pooled"].raw
     groups = (raw.groupby(MARKET).ngroup().to_numpy(), raw.groupby("prod_id").ngroup().to_numpy())
     y, x, w = columns = [raw[name].to_numpy(copy=True) for name in ("log_s", "price", "z_haus")]
@@ -139,15 +141,16 @@ def test_two_way_effects_equal_alternating_demeaning(spark, data_dir, fits):
         b = h @ y / (h @ x)
         error = np.linalg.norm(pd.Series(h * (y - b * x)).groupby(raw.store.to_numpy()).sum()) / abs(h @ x)
         expected.append((estimator, b, error, len(raw), *(group.max() + 1 for group in groups)))
-    result = queries.fit_logit_two_way_effects(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-8)
 
 
-def test_brand_elasticities(spark, data_dir, fits):
-    assert_same(queries.brand_elasticities(spark, data_dir), fits["logit_pooled"].brand_effects(), rtol=1e-8)
+@runs("brand_elasticities")
+def test_brand_elasticities(result, fits):
+    assert_same(result, fits["logit_pooled"].brand_effects(), rtol=1e-8)
 
 
-def test_nested_elasticities_equal_finite_differences_of_the_nested_shares(spark, data_dir, fits):
+@runs("nested_brand_elasticities")
+def test_nested_elasticities_equal_finite_differences_of_the_nested_shares(result, fits):
     fit, step, effects = fits["nested_logit_pooled"], 1e-5, []
     alpha, sigma = fit.estimates["price"], fit.estimates["ln_s_within"]
     for _, market in fit.sample.groupby(MARKET):
@@ -166,51 +169,57 @@ def test_nested_elasticities_equal_finite_differences_of_the_nested_shares(spark
         effects += [(*pair, slope) for pair, slope in zip(itertools.product(owners, owners), slopes)]
     pairs = pd.DataFrame(effects, columns=[*PAIR, "effect"]).groupby(list(PAIR))
     expected = pairs.effect.agg(n_markets="size", price_elasticity="mean").reset_index()
-    assert_same(queries.nested_brand_elasticities(spark, data_dir), expected, rtol=1e-6, atol=1e-9)
+    assert_same(result, expected, rtol=1e-6, atol=1e-9)
 
 
-def test_elasticity_matrices_are_full_squares(spark, data_dir, fits):
+@runs("brand_elasticity_matrix")
+def test_elasticity_matrices_are_full_squares(result, fits):
     squares = []
     for fit in map(fits.get, FOUR_MODELS):
         axis = list(enumerate(sorted(set(fit.sample.brand_key)), 1))
         cells = [(fit.name, b, c, row, column) for row, b in axis for column, c in axis]
         cells = pd.DataFrame(cells, columns=["model", "affected_brand", "shocked_brand", "row_no", "column_no"])
         squares.append(cells.merge(fit.brand_effects().drop(columns=["n_markets", "price_elasticity"]), how="left"))
-    assert_same(queries.brand_elasticity_matrix(spark, data_dir), pd.concat(squares), rtol=1e-7)
+    assert_same(result, pd.concat(squares), rtol=1e-7)
 
 
 def test_matrices_are_delivered_wide(spark, fits, tmp_path):
     fit = fits["logit_pooled"]
     write_effect_matrices(stage(spark.createDataFrame(fit.sample)), [LOGIT_POOLED], str(tmp_path))
-    files = Path(tmp_path, "effect_matrices", "sheet_1").glob("*.csv")
+    files = Path(
+        tmp_path, "effect_matrices", "sheet_1", "model=logit_pooled", "effect=price_elasticity_pct"
+    ).glob("*.csv")
     lines = [line for file in files for line in csv.DictReader(file.read_text(encoding="utf-8").splitlines())]
-    wide = {line["affected_brand"]: line for line in lines if line["effect"] == "price_elasticity_pct"}
+    wide = {line["affected_brand"]: line for line in lines}
     headers = {brand: f"{no} {brand}" for no, brand in enumerate(sorted(set(fit.sample.brand_key)), 1)}
-    assert list(lines[0])[3:] == list(headers.values()) and wide.keys() == headers.keys()
+    assert list(lines[0]) == ["affected_brand", *headers.values()] and wide.keys() == headers.keys()
     for pair in fit.brand_effects().itertuples():
         assert float(wide[pair.affected_brand][headers[pair.shocked_brand]]) == pytest.approx(pair.price_elasticity_pct)
 
 
-def test_policy_product_shares(spark, data_dir, product_shares):
-    assert_same(queries.flavor_policy_product_shares(spark, data_dir), product_shares, atol=1e-13)
+@runs("flavor_policy_product_shares")
+def test_policy_product_shares(result, product_shares):
+    assert_same(result, product_shares, atol=1e-13)
 
 
-def test_policy_brand_shares(spark, data_dir, brand_shares):
-    assert_same(queries.flavor_policy_brand_shares(spark, data_dir), brand_shares, atol=1e-13)
+@runs("flavor_policy_brand_shares")
+def test_policy_brand_shares(result, brand_shares):
+    assert_same(result, brand_shares, atol=1e-13)
 
 
-def test_policy_outside_share(spark, data_dir, product_shares):
+@runs("flavor_policy_outside_share")
+def test_policy_outside_share(result, product_shares):
     markets = (1 - product_shares.groupby(["panel", *MARKET])[list(SCENARIOS)].sum()).rename(columns=SCENARIOS)
     expected = [
         (panel, scenario, len(rows), outside, outside - rows.baseline.mean())
         for panel, rows in markets.groupby("panel")
         for scenario, outside in rows.mean().items()
     ]
-    result = queries.flavor_policy_outside_share(spark, data_dir)
     assert_same(result, like(result, expected), atol=1e-12)
 
 
-def test_study_totals(spark, data_dir, sql, fits, brand_shares):
+@runs("run_demand_study")
+def test_study_totals(result, sql, fits, brand_shares):
     estimated = {
         "fit_logit_pooled": fits["logit_pooled"].coefficients(),
         "fit_nested_logit_pooled": fits["nested_logit_pooled"].coefficients(),
@@ -219,5 +228,4 @@ def test_study_totals(spark, data_dir, sql, fits, brand_shares):
     }
     tables = {name: estimated[name] if name in estimated else sql[name] for name in CONTROL_COLUMNS}
     expected = [(name, len(table), table[CONTROL_COLUMNS[name]].sum()) for name, table in tables.items()]
-    result = queries.run_demand_study(spark, data_dir)
     assert_same(result, like(result, expected), rtol=1e-8)

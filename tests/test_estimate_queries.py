@@ -4,10 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfspark.plans.catalog import queries as catalog
-from shelfspark.plans.sales import queries as sales
-from shelfspark.plans.samples import queries as samples
-from tests.helpers import assert_same, edit_distance, to_pandas
+from tests.helpers import assert_same, edit_distance, runs
 
 
 def assert_rank_error(values: np.ndarray, result: float, quantile: float, error: float) -> None:
@@ -16,8 +13,9 @@ def assert_rank_error(values: np.ndarray, result: float, quantile: float, error:
     assert (values <= result + 1e-12).sum() >= (quantile - error) * len(values) - 1
 
 
-def test_approximate_quartiles(spark, data_dir, sql):
-    result, sample = to_pandas(samples.approx_summary_statistics(spark, data_dir)), sql["logit_sample"]
+@runs("approx_summary_statistics")
+def test_approximate_quartiles(result, sql):
+    sample = sql["logit_sample"]
     exact = ["panel", "variable", "n", "mean", "std_dev", "min_value", "max_value"]
     assert_same(result[exact], sql["summary_statistics"].query("not is_dummy")[exact])
     for row in result.itertuples():
@@ -25,11 +23,11 @@ def test_approximate_quartiles(spark, data_dir, sql):
             assert_rank_error(sample.loc[sample.panel == row.panel, row.variable].to_numpy(), value, quantile, 0.001)
 
 
-def test_weekly_price_spread(spark, data_dir, sql):
+@runs("approx_weekly_price_spread")
+def test_weekly_price_spread(result, sql):
     lines = sql["pooled_sales_lines"].query("prod_type == 'cigarette'")
     brand = lines.brand_clean.fillna("").replace("", "generic").rename("brand")
     prices = (lines.row_revenue / lines.pack_sales).groupby([brand, lines.week])
-    result = to_pandas(sales.approx_weekly_price_spread(spark, data_dir))
     assert_same(
         result.drop(columns=["p10", "p50", "p90"]), prices.agg(n="size", min_price="min", max_price="max").reset_index()
     )
@@ -39,22 +37,24 @@ def test_weekly_price_spread(spark, data_dir, sql):
             assert_rank_error(values, value, quantile, 0.01)
 
 
-def test_brand_reach(spark, data_dir, sql):
+@runs("approx_brand_reach")
+def test_brand_reach(result, sql):
     lines = sql["measured_lines"].query("brand_clean != ''").assign(
         store_week=lambda rows: list(zip(rows.store, rows.week))
     )
     exact = lines.groupby("brand_clean").agg(
-        n_lines=("upc", "size"), n_stores=("store", "nunique"), n_store_weeks=(
-            "store_week",
-            "nunique",
-        ), n_upcs=("upc", "nunique")
+        n_lines=("upc", "size"),
+        n_stores=("store", "nunique"),
+        n_store_weeks=("store_week", "nunique"),
+        n_upcs=("upc", "nunique"),
     )
-    result = to_pandas(sales.approx_brand_reach(spark, data_dir)).set_index("brand_clean").sort_index()
+    result = result.set_index("brand_clean").sort_index()
     assert result.n_lines.equals(exact.n_lines)
     np.testing.assert_allclose(result, exact, rtol=0.03)
 
 
-def test_suggestions_equal_comparing_every_head_with_every_brand(spark, data_dir, sql):
+@runs("suggest_catalog_brands")
+def test_suggestions_equal_comparing_every_head_with_every_brand(result, sql):
     unmatched = sql["match_catalog_brands"].query("brand.isna()").merge(sql["parse_catalog_descriptions"])
     names = [(row.brand_norm.replace(" ", ""), row.priority, row.brand) for row in sql["brand_lexicon"].itertuples()]
     expected = []
@@ -63,12 +63,11 @@ def test_suggestions_equal_comparing_every_head_with_every_brand(spark, data_dir
         distance, _, brand = min(near, default=(3, 0, ""))
         if len(head) >= 5 and distance <= 2:
             expected.append((head, brand, distance, count))
-    result = catalog.suggest_catalog_brands(spark, data_dir)
     assert_same(result, pd.DataFrame(expected, columns=result.columns))
 
 
-def test_imputed_yields_beat_the_mean_on_held_out_products(spark, data_dir, sql):
-    result = to_pandas(catalog.impute_missing_yields(spark, data_dir))
+@runs("impute_missing_yields")
+def test_imputed_yields_beat_the_mean_on_held_out_products(result, sql):
     products = sql["padded_curated"].sort_values("line_no").drop_duplicates("upc").query("cigarettes > 0")
     products = products.assign(held_out=products.line_no % 5 == 0)
     expected = products.melt(["upc", "held_out"], ["tar_mean", "nic_mean", "co_mean"], "measure", "observed")
@@ -81,8 +80,8 @@ def test_imputed_yields_beat_the_mean_on_held_out_products(spark, data_dir, sql)
         assert np.linalg.norm(tested.observed - tested.predicted) < 0.7 * np.linalg.norm(tested.observed - mean)
 
 
-def test_categories_beat_the_commonest_label_on_held_out_products(spark, data_dir, sql):
-    result = to_pandas(catalog.classify_catalog_products(spark, data_dir))
+@runs("classify_catalog_products")
+def test_categories_beat_the_commonest_label_on_held_out_products(result, sql):
     curated = sql["padded_curated"].sort_values("line_no").drop_duplicates("upc")
     rules = [curated[flag] > 0 for flag in ("cigar", "snuff", "loose_tobacco", "generic_hardcoded")]
     rules.append(curated.brand.fillna("").str.strip() != "")

@@ -96,9 +96,8 @@ def test_utc_date_ignores_the_session_time_zone(spark, settings):
 
 
 def test_size_and_pack_take_the_first_rule_that_applies(spark):
-    assert apply(
-        spark, lambda _: keywords.parse_size("value"), ["KING 100S", "1000 KINGS", "120"]
-    ) == ["100", "King", "Reg"]
+    expected = ["100", "King", "Reg"]
+    assert apply(spark, lambda _: keywords.parse_size("value"), ["KING 100S", "1000 KINGS", "120"]) == expected
     assert apply(spark, lambda _: keywords.parse_pack("value"), ["SP BOX", "SOFTPACK", "BOXED"]) == ["HP", "SP", "UNK"]
 
 

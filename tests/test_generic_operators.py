@@ -36,9 +36,8 @@ def test_exact_candidates_beat_other_cases_and_patterns():
 def test_coercion_gives_the_default_for_junk_and_absent_columns(spark):
     table = small_table(spark, [(" 3.0 ", 4172.0), ("10F", math.nan)], "text string, number double")
     wanted = [("text", "int", None), ("text", "double", 0), ("number", "string", None), ("absent", "int", 0)]
-    assert rows(
-        table.select([columns.coerce(table, *how) for how in wanted])
-    ) == [(None, 0.0, None, 0), (3, 3.0, "4172", 0)]
+    expected = [(None, 0.0, None, 0), (3, 3.0, "4172", 0)]
+    assert rows(table.select([columns.coerce(table, *how) for how in wanted])) == expected
 
 
 def test_complete_cases_need_finite_values(spark):

@@ -86,9 +86,8 @@ def test_the_job_takes_its_parameters_and_replaces_its_output(spark, tmp_path, c
     caplog.set_level("INFO", "shelfspark")
     words = printed(spark, {2: {60: HEADER, 80: VARIETY}, 10: {60: HEADER, 80: VARIETY, 95: VARIETY}})
     report = write_report(words, str(tmp_path))
-    assert rows(
-        report, "size", "hp", "tar_op", "tar_value", "co_value", "value_brand"
-    ) == [("100", 1, "<", 0.5, None, 1)] * 2
+    expected = [("100", 1, "<", 0.5, None, 1)] * 2
+    assert rows(report, "size", "hp", "tar_op", "tar_value", "co_value", "value_brand") == expected
 
     write_report(words, str(tmp_path), pages=(1, 5), value_brands=[])
     assert rows(read_csv_text(spark, f"{tmp_path}/report_csv"), "page", "co", "value_brand") == [("2", "NA", "0")]

@@ -82,9 +82,7 @@ def test_price_instruments_fall_back_to_wider_groups_and_never_use_the_own_store
 def planted() -> pd.DataFrame:
     """A logit sample with a price coefficient of -2, in which prices rise with unobserved quality."""
     draw = np.random.default_rng(3)
-    data = pd.MultiIndex.from_product(
-        [range(30), range(8), range(12)], names=["store", "month_idx", "code"]
-    ).to_frame(index=False)
+    data = pd.DataFrame(list(np.ndindex(30, 8, 12)), columns=["store", "month_idx", "code"])
     data = data[draw.random(len(data)) < 0.7].reset_index(drop=True)
     quality = draw.normal(0, 0.3, len(data))
     data["price"] = draw.uniform(2, 3, (8, 12))[data.month_idx, data.code] + quality / 2

@@ -88,3 +88,31 @@ def test_commands_chain_from_raw_tables_through_csv_to_a_panel(spark, small_dir,
     columns = ["store", "month_idx", "prod_id", "avg_pack_price", "prod_mkt_share", "flavored", "tar_mean", "custcount"]
     expected = SqlResults(small_dir).arrow("build_panel_pooled").select(columns)
     assert_same(spark.read.parquet(f"{tmp_path}/panel_pooled").select(columns), expected)
+
+
+def test_the_fact_is_built_from_csv_and_stata_inputs_alike(spark, small_dir, tmp_path):
+    sql = SqlResults(small_dir)
+    for name in ("movement", "upc_curated", "store_traffic", "store_demographics"):
+        table = sql[name].sort_values("line_no").drop(columns=["line_no", "loaded_at"], errors="ignore")
+        if name.startswith("store"):
+            table.to_stata(tmp_path / f"{name}.dta", write_index=False)
+        else:
+            table.rename(columns=str.upper).to_csv(tmp_path / f"{name}.csv", index=False, encoding="latin-1")
+    cli.main(["fact", "--input", str(tmp_path), "--output", str(tmp_path), "--encoding", "ISO-8859-1"])
+    expected = sql["build_sales_fact"].drop(columns="line_no")
+    assert_same(spark.read.parquet(f"{tmp_path}/sales_fact").drop("line_no"), expected.mask(expected == ""))
+
+
+@pytest.mark.parametrize("feed", ["catalog", "traffic"])
+def test_a_folder_of_delivered_files_is_loaded(spark, small_dir, tmp_path, feed):
+    (tmp_path / "in").mkdir()
+    for file in SqlResults(small_dir)["inbox_files"].query("feed == @feed").itertuples():
+        (tmp_path / "in" / f"{file.file_id} é.dat").write_bytes(file.payload)
+    cli.main(["ingest", feed, "--input", f"{tmp_path}/in", "--output", str(tmp_path)])
+    expected = QUERIES["ingest_catalog_text" if feed == "catalog" else "ingest_traffic_stata"](spark, small_dir)
+    assert_same(spark.read.parquet(f"{tmp_path}/{feed}_delivered").drop("file_id"), expected.drop("file_id"))
+
+
+def test_a_missing_table_ends_a_command_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no table word_boxes"):
+        cli.main(["report", "--input", str(tmp_path), "--output", str(tmp_path)])

@@ -77,9 +77,8 @@ def test_cartons_and_bundles(spark):
         + [{"qty": -1.0}, {"qty": None}]
     )
     sales = Sales.from_raw(movement(spark, lines), curated(spark, *sizes))
-    assert rows(
-        sales.measured(), "line_no", "pack_sales", "row_revenue"
-    ) == [(1, 40, 60), (2, 40, 60), (3, 4, 60), (4, 4, 60)]
+    expected = [(1, 40, 60), (2, 40, 60), (3, 4, 60), (4, 4, 60)]
+    assert rows(sales.measured(), "line_no", "pack_sales", "row_revenue") == expected
     assert rows(with_unit_price(sales.lines), "unit_price") == [(2.0,)] * 2 + [(15.0,)] * 4
 
 
@@ -157,9 +156,8 @@ def test_calendar_months_leave_gaps_and_drop_bad_dates(spark, tmp_path, name):
     )
     fact = bare_fact(spark, dates, "date") if name == "date" else bare_fact(spark, texts)
     built = panel_jobs.write_calendar_panel(fact.withColumnRenamed("sold", name.upper()), str(tmp_path))
-    assert rows(
-        built, "month_idx", "cal_year", "cal_month", "month_label"
-    ) == [(1, 2020, 12, "2020-12"), (4, 2021, 3, "2021-03")]
+    expected = [(1, 2020, 12, "2020-12"), (4, 2021, 3, "2021-03")]
+    assert rows(built, "month_idx", "cal_year", "cal_month", "month_label") == expected
 
 
 def test_the_calendar_panel_needs_a_date(spark, tmp_path):

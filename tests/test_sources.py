@@ -62,12 +62,16 @@ def test_a_csv_table_is_numbered_in_file_order_across_splits(spark, tmp_path, se
     assert rows(lines) == [(n, "007", 1, n, None, 2.0) for n in range(1, 901)]
 
 
+def test_a_raw_catalog_finds_its_columns_under_other_names(spark, tmp_path):
+    (tmp_path / "upc_catalog.csv").write_text("UPC_CODE,DESCRIP,DESCR,SIZE\n007,first,second,1 CT\n8,,second,\n")
+    assert rows(Tables(spark, str(tmp_path)).upc_catalog) == [(1, "007", "first", "1 CT"), (2, "8", "second", None)]
+
+
 def test_a_stata_table_is_read_in_its_declared_shape_or_not_at_all(spark, tmp_path):
     path = tmp_path / "store_traffic.dta"
     path.write_bytes(stata(STORE=[2.0, 1.5], WEEK=[5, 6], CUSTCOUN=[10.0, np.nan]))
-    assert rows(
-        Tables(spark, str(tmp_path)).store_traffic.orderBy("line_no").drop("line_no")
-    ) == [(None, 6, None), (2, 5, 10.0)]
+    expected = [(None, 6, None), (2, 5, 10.0)]
+    assert rows(Tables(spark, str(tmp_path)).store_traffic.orderBy("line_no").drop("line_no")) == expected
     path.write_bytes(path.read_bytes()[:-3])
     with pytest.raises(ValueError, match="unreadable"):
         read_table(spark, str(path), schemas.STORE_TRAFFIC)
@@ -115,9 +119,8 @@ def test_catalog_headers_drift_and_bad_bytes_are_replaced(spark, caplog):
     ]
     assert "1 catalog files have no product code column, such as file 3" in caplog.text
     legacy = inbox(spark, "catalog", {1: b"UPC,DESCR,SIZE\n,Caf\xe9 \xc3\xa9,NA"})
-    assert rows(
-        ingest.load_catalog_encoded(spark, legacy), "upc", "descrip", "size_carton_pack"
-    ) == [(None, "Café Ã©", None)]
+    expected = [(None, "Café Ã©", None)]
+    assert rows(ingest.load_catalog_encoded(spark, legacy), "upc", "descrip", "size_carton_pack") == expected
 
 
 def test_very_long_fields_and_files_are_read_whole(spark):
@@ -135,12 +138,10 @@ def test_each_store_keeps_its_first_whole_observation(spark, tmp_path):
         3: stata(town=["x"]),
     }
     stores = ingest.load_demographics(spark, inbox(spark, "demographics", files), str(tmp_path))
-    assert rows(
-        stores, "store", "file_id", "record_no", "income", "educ"
-    ) == [(1, 1, 2, None, None), (2, 2, 2, 8.0, None)]
-    assert rows(
-        spark.read.parquet(f"{tmp_path}/demographics_rejects")
-    ) == [(1, 1, "no_store"), (3, None, "missing_column")]
+    expected = [(1, 1, 2, None, None), (2, 2, 2, 8.0, None)]
+    assert rows(stores, "store", "file_id", "record_no", "income", "educ") == expected
+    expected = [(1, 1, "no_store"), (3, None, "missing_column")]
+    assert rows(spark.read.parquet(f"{tmp_path}/demographics_rejects")) == expected
 
 
 def test_audit_statuses_and_resends(spark):

@@ -1,18 +1,15 @@
 """Every query that has a SQL statement returns what that statement does."""
 
-import pytest
-
 from shelfspark.cli import all_queries
 from shelfspark.plans.statements import sql_files, sql_statement
-from tests.helpers import SqlResults, assert_same
+from tests.helpers import SqlResults, assert_same, runs
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name in sql_files()])
-def test_query_equals_its_sql(spark, data_dir, sql, name):
-    actual, expected = all_queries()[name](spark, data_dir).toArrow(), sql.arrow(name)
-    assert actual.num_rows > 0
-    assert actual.schema.types == expected.schema.types
-    assert_same(actual, expected)
+@runs(*(name for name in all_queries() if name in sql_files()))
+def test_query_equals_its_sql(query, result, query_runs, sql):
+    assert len(result) > 0
+    assert query_runs[query].result().schema.types == sql.arrow(query).schema.types
+    assert_same(result, sql.arrow(query))
 
 
 def test_a_statement_brings_along_the_files_it_builds_on(data_dir, sql):
