@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import strip
 
-# Any text but one decimal number. Spark's cast would also accept 10F, inf and hexadecimal floats.
-_NOT_DECIMAL = r"(?s)\A(?![+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z).*"
+# One decimal number. Spark's cast would also accept 10F, inf and hexadecimal floats.
+_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_NOT_DECIMAL = rf"(?s)\A(?!{_DECIMAL}).*"
 
 # Spellings of a set flag.
 _YES = ("Y", "YES", "T", "TRUE")
@@ -48,7 +49,9 @@ def fraction(part: Column | str, whole: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read trimmed text that is exactly one finite decimal number."""
-    return finite(F.regexp_replace(text, _NOT_DECIMAL, "NaN").try_cast("double"))
+    number = F.regexp_replace(text, _NOT_DECIMAL, "NaN").try_cast("double")
+    # The remainder turns an overflow into NaN and, unlike a comparison, parses the text only once.
+    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
 
 
 def parse_number(text: Column) -> Column:
@@ -64,7 +67,8 @@ def whole(number: Column, dtype: str = "bigint") -> Column:
 def parse_whole(text: Column, dtype: str = "bigint") -> Column:
     """Read a whole number such as ``3`` or ``3.0``, keeping digits that a double would lose."""
     digits = F.regexp_extract(text, r"\A([+-]?[0-9]+)(\.0*)?\z", 1)
-    return F.coalesce(digits.try_cast(dtype), whole(parse_decimal(text), dtype))
+    number = F.when(digits != "", digits.try_cast(dtype)).otherwise(whole(text.cast("double"), dtype))
+    return F.when(text.rlike(_DECIMAL), number)
 
 
 def split_censored(text: Column) -> tuple[Column, Column]:

@@ -81,3 +81,12 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which every one of the numeric ``columns`` is finite."""
     return df.where(" AND ".join(f"abs(`{name}`) < double('inf')" for name in columns) or "true")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator that the optimizer cannot look behind.
+
+    Later filters then do not compute costly columns a second time, and the generated code is
+    cut here into methods that are short enough for the JVM to compile.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -16,7 +16,7 @@ from shelfspark import tobacco
 from shelfspark.functions.keywords import is_listed_brand, keyword_flags, parse_size
 from shelfspark.functions.numbers import split_censored
 from shelfspark.functions.text import contains_pattern, equals_pattern, strip, tokens
-from shelfspark.operators.columns import complete_cases
+from shelfspark.operators.columns import complete_cases, computed_once
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.sizing import fill_cores
 
@@ -140,7 +140,7 @@ def repair_brands(
             F.col("brand").contains("*").cast("int").alias("manufacturer_tested"),
         )
     )
-    return _filter_computed(repaired, ~equals_pattern("brand_name", r"brand\s*name"))
+    return computed_once(repaired).where(~equals_pattern("brand_name", r"brand\s*name"))
 
 
 def describe_varieties(rows: DataFrame, value_brands: Sequence[str] = tobacco.VALUE_BRANDS) -> DataFrame:
@@ -150,7 +150,8 @@ def describe_varieties(rows: DataFrame, value_brands: Sequence[str] = tobacco.VA
     for measure in tobacco.MEASURES:
         yields[f"{measure}_op"], yields[f"{measure}_value"] = split_censored(F.col(measure))
     value_brand = is_listed_brand("brand_name", value_brands).cast("int")
-    described = rows.withColumns({"size": parse_size("description"), **flags, **yields, "value_brand": value_brand})
+    valued = computed_once(rows.withColumns({**yields, "value_brand": value_brand}))
+    described = valued.withColumns({"size": parse_size("description"), **flags})
     marks = ("manufacturer_tested", "value_brand")
     return described.select(*LINE, "brand_name", "description", "size", *flags, *tobacco.MEASURES, *yields, *marks)
 
@@ -170,8 +171,3 @@ def _left_to_right(selected: Column) -> Column:
     """Aggregate: the selected words in reading order, joined by spaces."""
     words = F.sort_array(F.collect_list(F.when(selected, F.struct("x0", "word_no", "text"))))
     return F.array_join(words["text"], " ")
-
-
-def _filter_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """``where`` for costly columns: a plain filter is pushed down and computes them a second time."""
-    return df.select(F.inline(F.when(condition, F.array(F.struct(*df.columns)))))

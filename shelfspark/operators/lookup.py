@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.sizing import broadcast_limit, estimated_bytes
+from shelfspark.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 from shelfspark.sources.storage import small_table, stage
 
 # The sample only decides how to spread the work; every row is joined whatever it finds.
@@ -78,7 +78,7 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     There are at most four such keys per shuffle partition, however large the data.
     """
-    slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 4 * shuffle_partitions(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_KEY_SAMPLE_FRACTION, seed=1)
     counts = hashes.rollup("key_hash").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(slots + 1).collect())

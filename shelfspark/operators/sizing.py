@@ -25,6 +25,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any coalescing."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fill_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread an input that is too small to give each core a split, ahead of costly work per row.
 

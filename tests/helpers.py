@@ -137,8 +137,8 @@ def apply(spark: SparkSession, function: Callable[[Column], Column], values: Ite
     return [row[0] for row in table.select(function(table["value"])).collect()]
 
 
-def physical_plan(df: DataFrame) -> str:
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()

@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfspark import cli
+from shelfspark.operators.layout import rebuild_report
+from shelfspark.sources.feeds import read_movement
+from shelfspark.sources.tables import Tables
 from tests.helpers import INPUT_TABLES, SqlResults, assert_same, physical_plan
 
 QUERIES = cli.all_queries()
@@ -39,6 +42,13 @@ def test_validity_rules_and_column_pruning_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<upc:string,move:double,price:double,ok:int>" in plan
 
 
+def test_text_parsing_compiles_to_methods_that_the_jvm_will_optimize(spark, small_dir, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    tables = Tables(spark, small_dir)
+    for df in (rebuild_report(tables.word_boxes), read_movement(tables.inbox_files).records):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(df, "codegen")))) < 8000
+
+
 def test_all_market_windows_share_one_shuffle(spark, small_dir):
     plan = physical_plan(QUERIES["rival_instruments"](spark, small_dir))
     assert len(re.findall(r"hashpartitioning\(", plan)) == 1
