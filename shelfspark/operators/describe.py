@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,16 +57,10 @@ def top_brand_share(sales: Sales, k: int = 3) -> DataFrame:
     counts = _lines_per_brand(sales)
     n_brands, n_observations = counts.selectExpr("count(brand)", "sum(n_rows)").first()
     leaders = _with_share_pct(counts).orderBy(F.desc("n_rows"), "brand").take(k)
+    running = itertools.accumulate(leader.share_pct for leader in leaders)
     rows = [
-        (
-            rank,
-            row.brand,
-            row.share_pct,
-            round(sum(ahead.share_pct for ahead in leaders[:rank]), 2),
-            n_brands,
-            n_observations,
-        )
-        for rank, row in enumerate(leaders, 1)
+        (rank, leader.brand, leader.share_pct, round(total, 2), n_brands, n_observations)
+        for rank, (leader, total) in enumerate(zip(leaders, running), 1)
     ]
     schema = (
         "frequency_rank int, brand string, share_pct double, cumulative_pct double, "

@@ -85,44 +85,56 @@ def build_panels(
     Months must be numbered before it is known which lines are kept, so the pass assumes that
     the earliest period has a kept sale. In the rare case that it has none, the pass is repeated.
     """
-    spark, months = sales.lines.sparkSession, Months.of(sales.lines)
+    spark = sales.lines.sparkSession
+    prepare_joins = [partial(sales.product_join, scheme.describe, reused=True) for scheme in schemes]
+    monthly, *joins = concurrently(spark, [partial(_MonthlySales.add_up, sales), *prepare_joins])
+    return concurrently(spark, [partial(monthly.panel, *pair, multiplier) for pair in zip(schemes, joins)])
 
-    def add_up(first: int) -> tuple[int, DataFrame]:
-        return first, checkpoint(code_months(sales, months.index(months.period, first), months.period))
 
-    def finish(scheme: ProductScheme, with_products: Transform, first: int, codes: DataFrame) -> DataFrame:
-        cells = with_total_packs(with_products(codes))
-        sizes = stage(month_sizes(cells, multiplier))
-        opening = sizes.orderBy("month_idx").first()
-        if opening and opening.first_period != first:
-            return finish(scheme, with_products, *add_up(opening.first_period))
-
-        flags = present(cells, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
-        is_one_code_each = sales.products is not None and not scheme.pools_codes
-        cells = (_as_products if is_one_code_each else roll_up)(sales.with_stores(cells), flags)
-        labels = months.labels(F.col("month_idx"), first)
-        panel = with_market_shares(cells, sizes.drop("first_period"), key_source=codes).withColumns(labels)
-        return select_present(
-            panel, [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS]
-        )
+@dataclass(frozen=True)
+class _MonthlySales:
+    """The computed :func:`code_months` of some sales, with months counted from ``first_period``."""
 
-    def from_earliest() -> tuple[int, DataFrame]:
-        return add_up(placed_lines(sales.lines).agg(F.min(months.period)).first()[0] or 0)
+    sales: Sales
+    months: Months
+    first_period: int
+    codes: DataFrame
 
-    joins = [partial(sales.product_join, scheme.describe, reused=True) for scheme in schemes]
-    totals, *joins = concurrently(spark, [from_earliest, *joins])
-    return concurrently(spark, [partial(finish, scheme, join, *totals) for scheme, join in zip(schemes, joins)])
+    @classmethod
+    def add_up(cls, sales: Sales, first_period: int | None = None) -> _MonthlySales:
+        months = Months.of(sales.lines)
+        if first_period is None:
+            first_period = placed_lines(sales.lines).agg(F.min(months.period)).first()[0] or 0
+        codes = code_months(sales, months.index(months.period, first_period), months.period)
+        return cls(sales, months, first_period, checkpoint(codes))
+
+    def panel(self, scheme: ProductScheme, with_products: Transform, multiplier: float) -> DataFrame:
+        codes = with_total_packs(with_products(self.codes))
+        sizes = stage(month_sizes(codes, multiplier))
+        opening = sizes.orderBy("month_idx").first()
+        if opening and opening.first_period != self.first_period:
+            return self.add_up(self.sales, opening.first_period).panel(scheme, with_products, multiplier)
+
+        flags = present(codes, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
+        if scheme.pools_codes or self.sales.products is None:
+            cells = roll_up(codes, flags)
+        else:
+            cells = _as_products(codes, flags)
+        shares = with_market_shares(self.sales.with_stores(cells), sizes.drop("first_period"), key_source=self.codes)
+        labels = self.months.labels(F.col("month_idx"), self.first_period)
+        columns = [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS]
+        return select_present(shares.withColumns(labels), columns)
 
 
 def code_months(sales: Sales, month_idx: Column, period: Column | str = "week") -> DataFrame:
     """Lines added up per store, month and code, in a hash aggregate that combines before the shuffle.
 
-    Attributes that are already on the lines, as in a stored fact, join the grouping keys.
+    Attributes that are already on the lines, as in a stored fact, join the grouping keys. The
+    customer count changes weekly, so its first value is kept together with that value's line.
     """
     lines = sales.with_traffic(with_line_measures(sales.lines)).withColumn("month_idx", month_idx)
-    fixed = [
-        name for name in present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"
-    ]
+    attributes = present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS)
+    fixed = [name for name in attributes if name != "custcount"]
     sums = ["min(line_no) AS line_no", "sum(move) AS move", "sum(row_revenue) AS total_rev", "max(on_sale) AS on_sale"]
     totals = [*map(F.expr, sums), F.min(period).alias("first_period")]
     if "custcount" in lines.columns:
@@ -150,6 +162,7 @@ def roll_up(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
         codes.repartition(*MARKET)
         .groupBy(*PANEL_KEY, "prod_type", "prod_key")
         .agg(
+            F.expr("min(line_no) AS line_no"),
             F.expr("sum(total_packs) AS total_packs"),
             F.expr("sum(total_rev) AS total_rev"),
             weighted_mean("packs_per_item", "total_packs").alias("packs_per_item_wavg"),

@@ -43,7 +43,7 @@ def mixed_logit_flavor_ban(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_logit_objective_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The GMM objective and linear coefficients over a grid of spreads, to choose starts and judge identification."""
+    """The GMM objective and linear coefficients over a grid of spreads, to choose starts and check identification."""
     grid = [dict(zip(PRICE_AND_FLAVOR_SPREADS, pair)) for pair in itertools.product(PROFILE_SPREADS, repeat=2)]
     rows = []
     with _unless_unidentified():

@@ -20,7 +20,7 @@ from shelfspark.sources.storage import stage
 _OBSERVATIONS_PER_BATCH = 100_000
 
 # What pandas raises for damaged files, depending on where the damage is.
-_DAMAGE = (ValueError, LookupError, TypeError, OSError, OverflowError, MemoryError, StopIteration, struct.error)
+_DAMAGE = (ValueError, LookupError, TypeError, OSError, OverflowError, AttributeError, StopIteration, struct.error)
 
 
 def decode_stata(files: DataFrame, table: TableSchema) -> Delivery:
@@ -51,6 +51,8 @@ def decode_stata(files: DataFrame, table: TableSchema) -> Delivery:
 
 def read_stata(spark: SparkSession, path: str, table: TableSchema) -> DataFrame:
     """Read a Stata file or a folder of them as one table with ``line_no``; fail on a rejected file."""
+    if "string" in table.columns.values():
+        raise ValueError(f"{table.name} has text columns, but only numbers are read from Stata files")
     delivery = decode_stata(read_folder(spark, path, table.name), table)
     rejected = delivery.rejected_files.first()
     if rejected:
@@ -75,7 +77,7 @@ def _observations(
         return MISSING_COLUMN, nothing
     values = np.full((len(data), len(variables)), np.nan)
     for at, variable in enumerate(variables):
-        if found := find_column(names, [variable], other_names.get(variable)):
+        if found := find_column(names, pattern=other_names.get(variable)) or find_column(names, [variable]):
             values[:, at] = pd.to_numeric(data.iloc[:, names.index(found)], errors="coerce")
     return ACCEPTED, values
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.jobs import panels as panel_jobs
 from shelfspark.jobs import sales as sales_jobs
-from shelfspark.operators import panel, products, quality
+from shelfspark.operators import describe, panel, products, quality
 from shelfspark.operators.columns import MissingColumnError
 from shelfspark.operators.sales import Sales, with_unit_price
 from shelfspark.sources import schemas
@@ -182,3 +182,14 @@ def test_panels_of_a_stored_fact_equal_those_of_the_raw_tables(spark, sql, tmp_p
     fact = spark.createDataFrame(sql.arrow("build_sales_fact")).repartition(5)
     assert_same(panel_jobs.write_upc_panel(fact, str(tmp_path)), sql.arrow("build_panel_upc"))
     assert_same(panel_jobs.write_pooled_panel(fact, str(tmp_path)), sql.arrow("build_panel_pooled"))
+
+
+def test_sketched_reach_is_close_and_unmoved_by_repeated_lines(spark):
+    lines = spark.range(50_000).selectExpr(
+        "id AS line_no", "'1' AS upc", "id AS store", "1L AS week", "1D AS move", "2D AS price"
+    )
+    once, again = (
+        describe.brand_reach(Sales.from_raw(df, curated(spark))).first()
+        for df in (lines.coalesce(1), lines.union(lines.where("store < 20000")))
+    )
+    assert once[2:] == again[2:] == pytest.approx((50_000, 50_000, 1), rel=0.02)

@@ -131,6 +131,11 @@ def test_very_long_fields_and_files_are_read_whole(spark):
     assert records.where("upc = '1'").count() == 100_000
 
 
+def test_the_first_variable_that_looks_like_a_customer_count_is_taken(spark):
+    files = {1: stata(store=[1], week=[1], custcoup=[7], CUST_COUN=[8], custcount=[9]), 2: stata(store=[1], week=[1])}
+    assert rows(feeds.read_traffic(inbox(spark, "traffic", files)).records, "custcount") == [(None,), (8.0,)]
+
+
 def test_each_store_keeps_its_first_whole_observation(spark, tmp_path):
     files = {
         2: stata(store=[1, 2], income=[9.0, 8.0]),
