@@ -14,6 +14,7 @@ from shelfspark.models.pairs import Factors, mean_pair_effects
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.ordering import with_rank
 from shelfspark.operators.panel import MARKET
+from shelfspark.operators.sizing import shuffle_partitions
 
 PAIR = ("affected_brand", "shocked_brand")
 
@@ -78,6 +79,7 @@ def full_square(pairs: DataFrame, sample: DataFrame) -> DataFrame:
     """
     axis = with_rank(sample.select("brand_key").distinct(), "no", ["brand_key"])
     rows = axis.selectExpr("brand_key AS affected_brand", "no AS row_no")
+    rows = rows.repartition(shuffle_partitions(sample.sparkSession), "row_no")
     columns = axis.selectExpr("brand_key AS shocked_brand", "no AS column_no")
     cells = rows.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(axis.count()))))
     named = join_lookup(cells, columns, ["column_no"], "inner", spread_by=["row_no"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -122,6 +123,22 @@ class DenseFit:
     def wald(self, b: np.ndarray, covariance: np.ndarray) -> float:
         return b @ np.linalg.solve(covariance, b) if self.n_stores > len(b) else np.nan
 
+    def first_stage_coefficients(self) -> Iterator[tuple]:
+        z = self.z / [self.data[term].std() if term in self.instruments else 1.0 for term in self.z_names]
+        for target in self.endogenous:
+            b, covariance, _ = sandwich(self.data[target].to_numpy(), z, z, self.stores)
+            yield from ((self.name, target, *row) for row in zip(self.z_names, b, np.sqrt(np.diag(covariance))))
+
+    def first_stage_diagnostics(self) -> Iterator[tuple]:
+        k = len(self.exogenous)
+        for at, target in enumerate(self.endogenous):
+            y = self.data[target].to_numpy()
+            b, covariance, u = sandwich(y, self.z, self.z, self.stores)
+            rest = y - projection(y, self.z[:, :k])
+            shea = np.linalg.inv(self.x.T @ self.x)[at, at] / np.linalg.inv(self.h.T @ self.h)[at, at]
+            r2 = (1 - u @ u / (y @ y), 1 - u @ u / (rest @ rest), shea)
+            yield self.name, target, len(self.instruments), *r2, self.wald(b[k:], covariance[k:, k:])
+
     def brand_effects(self) -> pd.DataFrame:
         rows = self.sample[self.sample.groupby(MARKET).share.transform("size") > 1]
         rows = rows.assign(S=rows.share, R=rows.share * rows.price, F=rows.share * rows.flavored)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 
@@ -72,6 +74,34 @@ class DenseMixedLogit:
         ids = expected[["market_ids", "product_ids"]]
         return ids.assign(expected_price=expected.prices, z_sigma_price=slope[:, 0], z_sigma_flavored=slope[:, 1])
 
+    def firm_elasticities(self, alpha: float, sigma) -> pd.DataFrame:
+        price_taste = alpha + sigma[0] * NODES[:, 0]
+        chances, owners, effects = self.probabilities(self.delta(sigma), sigma), self.products.firm_ids.to_numpy(), []
+        for rows in self.slices:
+            p, firms = chances[rows], sorted(set(owners[rows]))
+            by_price = (np.diag(p @ (WEIGHTS * price_taste)) - (p * WEIGHTS * price_taste) @ p.T) * self.traits[rows, 0]
+            owns = np.array([owners[rows] == firm for firm in firms], dtype=float)
+            elasticity = owns @ by_price @ owns.T / (owns @ self.shares[rows])[:, None]
+            effects += [(*pair, value) for pair, value in zip(itertools.product(firms, firms), elasticity.ravel())]
+        pair = ["affected_firm", "shocked_firm"]
+        pairs = pd.DataFrame(effects, columns=[*pair, "effect"]).groupby(pair)
+        return pairs.effect.agg(n_markets="size", price_elasticity="mean").reset_index()
+
+    def flavor_ban(self, sigma) -> pd.DataFrame:
+        flavored = self.products.flavored.to_numpy() == 1
+        after = self.probabilities(np.where(flavored, -np.inf, self.delta(sigma)), sigma) @ WEIGHTS
+        products = self.products.assign(banned=self.shares * flavored, after=after)
+        sums = products.groupby("market_ids")[["banned", "shares", "after"]].sum()
+        expected = pd.DataFrame(
+            {
+                "flavored_share": sums.banned,
+                "outside_before": 1 - sums.shares,
+                "outside_after": 1 - sums.after,
+                "quit_fraction": (sums.shares - sums.after) / sums.banned.where(sums.banned > 0),
+            }
+        )
+        return expected.reset_index()
+
     def optimal_z(self, step: pd.DataFrame) -> np.ndarray:
         estimates = step.set_index("term").estimate
         added = self.optimal_instruments(estimates[X].to_numpy(), np.maximum(estimates[SPREADS].to_numpy(), 0.01))

@@ -13,7 +13,7 @@ from shelfspark.jobs.study import CONTROL_COLUMNS
 from shelfspark.models.elasticities import PAIR
 from shelfspark.models.logit import LOGIT_POOLED
 from shelfspark.sources.storage import stage
-from tests.dense_logit import MARKET, MODELS, DenseFit, policy_shares, projection, sandwich
+from tests.dense_logit import MARKET, MODELS, DenseFit, policy_shares
 from tests.helpers import assert_same, runs
 
 FOUR_MODELS = [name for name in MODELS if name != "logit_pooled_hausman"]
@@ -72,27 +72,13 @@ def test_estimation_matrix(result, fits):
 
 @runs("first_stage_coefficients")
 def test_first_stage_coefficients(result, fits):
-    expected = []
-    for fit in map(fits.get, FOUR_MODELS):
-        z = fit.z / [fit.data[term].std() if term in fit.instruments else 1.0 for term in fit.z_names]
-        for target in fit.endogenous:
-            b, covariance, _ = sandwich(fit.data[target].to_numpy(), z, z, fit.stores)
-            expected += [(fit.name, target, *row) for row in zip(fit.z_names, b, np.sqrt(np.diag(covariance)))]
+    expected = [row for model in FOUR_MODELS for row in fits[model].first_stage_coefficients()]
     assert_same(result, like(result, expected), rtol=1e-7)
 
 
 @runs("first_stage_diagnostics")
 def test_first_stage_diagnostics(result, fits):
-    expected = []
-    for fit in map(fits.get, FOUR_MODELS):
-        k = len(fit.exogenous)
-        for at, target in enumerate(fit.endogenous):
-            y = fit.data[target].to_numpy()
-            b, covariance, u = sandwich(y, fit.z, fit.z, fit.stores)
-            rest = y - projection(y, fit.z[:, :k])
-            shea = np.linalg.inv(fit.x.T @ fit.x)[at, at] / np.linalg.inv(fit.h.T @ fit.h)[at, at]
-            r2 = (1 - u @ u / (y @ y), 1 - u @ u / (rest @ rest), shea)
-            expected.append((fit.name, target, len(fit.instruments), *r2, fit.wald(b[k:], covariance[k:, k:])))
+    expected = [row for model in FOUR_MODELS for row in fits[model].first_stage_diagnostics()]
     assert_same(result, like(result, expected), rtol=1e-7)
 
 

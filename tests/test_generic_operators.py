@@ -121,3 +121,10 @@ def test_summary_skips_variables_without_values_and_shows_labels(spark):
     assert rows(summary, "variable", "is_dummy", "n", "std_dev", "p50") == [("On sale", True, 1, None, 1.0)]
     with pytest.raises(ValueError, match="no variables"):
         statistics.summary_stats(table, [])
+
+
+def test_approximate_quantiles_skip_odd_values_and_keep_their_rank_error(spark):
+    table = spark.range(60_000).selectExpr("CASE WHEN id < 50000 THEN id WHEN id < 55000 THEN double('nan') END AS x")
+    (row,) = statistics.approx_summary_stats(table, ["x"]).collect()
+    assert (row.n, row.max_value) == (50_000, 49_999)
+    assert (row.p25, row.p50, row.p75) == pytest.approx((12_500, 25_000, 37_500), abs=51)

@@ -193,3 +193,9 @@ def test_sketched_reach_is_close_and_unmoved_by_repeated_lines(spark):
         for df in (lines.coalesce(1), lines.union(lines.where("store < 20000")))
     )
     assert once[2:] == again[2:] == pytest.approx((50_000, 50_000, 1), rel=0.02)
+
+
+def test_price_spread_counts_repeats_and_calls_blank_brands_generic(spark):
+    catalog = curated(spark, {"brand": " ", "generic_hardcoded": 1, "carton": 1}, {"brand": "Acme", "cigar": 1})
+    lines = movement(spark, [{"price": 10.0}, {"price": 10.0}, {"price": 40.0}, {"price": math.nan}, {"upc": "2"}])
+    assert rows(describe.weekly_price_spread(Sales.from_raw(lines, catalog))) == [("generic", 1, 3, 1, 1, 1, 4, 4)]
