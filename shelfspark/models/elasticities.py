@@ -14,13 +14,14 @@ from shelfspark.models.pairs import Factors, mean_pair_effects
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.ordering import with_rank
 from shelfspark.operators.panel import MARKET
-from shelfspark.operators.sizing import shuffle_partitions
 
 PAIR = ("affected_brand", "shocked_brand")
 
 # A spreadsheet or a Spark row gets unwieldy beyond this; larger matrices are cut into sheets.
 COLUMNS_PER_SHEET = 1000
 
+_CELLS_PER_TASK = 2_000_000
+
 
 def unit_effects(sample: DataFrame, flag: str = "flavored") -> DataFrame:
     """Mean effects between brands for coefficients of 1, over the markets with at least two rows.
@@ -78,10 +79,11 @@ def full_square(pairs: DataFrame, sample: DataFrame) -> DataFrame:
     so the work is that of the output.
     """
     axis = with_rank(sample.select("brand_key").distinct(), "no", ["brand_key"])
+    size = axis.count()
     rows = axis.selectExpr("brand_key AS affected_brand", "no AS row_no")
-    rows = rows.repartition(shuffle_partitions(sample.sparkSession), "row_no")
+    rows = rows.repartition(size**2 // _CELLS_PER_TASK + 1, "row_no")
     columns = axis.selectExpr("brand_key AS shocked_brand", "no AS column_no")
-    cells = rows.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(axis.count()))))
+    cells = rows.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(size))))
     named = join_lookup(cells, columns, ["column_no"], "inner", spread_by=["row_no"])
     return named.select(*PAIR, "row_no", "column_no").join(pairs, list(PAIR), "left")
 

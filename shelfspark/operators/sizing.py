@@ -30,6 +30,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """A number of tasks for costly work on a frame: one per core, and more as the frame grows."""
+    spark = df.sparkSession
+    by_size = min(estimated_bytes(df) // _SMALLEST_SPLIT, shuffle_partitions(spark))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def fill_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread an input that is too small to give each core a split, ahead of costly work per row.
 
