@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType
 
 from shelfspark.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 from shelfspark.sources.storage import small_table, stage
@@ -14,6 +15,9 @@ from shelfspark.sources.storage import small_table, stage
 # The sample only decides how to spread the work; every row is joined whatever it finds.
 _KEY_SAMPLE_FRACTION = 0.02
 
+# A key that is sampled fewer times than this says nothing about skew, however small the sample.
+_MIN_SAMPLED = 5
+
 
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("line_no",)) -> DataFrame:
     """Keep the first whole row per key, nulls included; ``order`` must be unique and never null.
@@ -40,6 +44,41 @@ def require_unique(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFra
     return counted.where(F.assert_true(F.col("_copies") == 1, message).isNull()).drop("_copies")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table together with the way to join it, as chosen by :func:`plan_lookups`.
+
+    Attributes:
+        is_small: whether the table was found to fit the broadcast threshold.
+        key_hash: a hash that agrees on both sides of the join wherever the keys are equal.
+        salts: for the hash of each hot key, the number of pieces its rows are split into.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+    key_hash: Column | None = None
+    salts: Mapping[int, int] = field(default_factory=dict)
+
+    def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Join ``rows`` to the table, as an inner, left, semi or anti join. This starts no job."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        if not self.salts:
+            return rows.join(self.table, list(self.keys), how)
+
+        hot = F.broadcast(small_table(rows.sparkSession, self.salts.items(), "_key_hash bigint, _pieces int"))
+        pieces = F.coalesce("_pieces", F.lit(1))
+
+        def salted(df: DataFrame, salt: Column) -> DataFrame:
+            marked = df.withColumn("_key_hash", self.key_hash).join(hot, "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+
+        scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,58 +88,66 @@ def join_lookup(
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a lookup, as an inner, left, semi or anti join.
-
-    The lookup is broadcast only if it fits ``spark.sql.autoBroadcastJoinThreshold``. Estimates
-    for aggregates are far too high, so one that seems too large is written out and measured.
-    If it really is, both sides are shuffled and the keys that would overload a task are salted.
+    """Join ``rows`` to a lookup as :func:`plan_lookups` decides, as an inner, left, semi or anti join.
 
     Args:
         spread_by: columns of ``rows`` that vary within a key; their hash is the salt, which
             makes a retried task send each row to the same place.
-        key_source: a cheaper frame with the key frequencies of ``rows``, to find hot keys in.
+        key_source: a cheaper frame with the key types and frequencies of ``rows``, to find hot keys in.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    size = estimated_bytes(lookup)
-    if 0 <= limit < size:
-        lookup = stage(lookup)
-        size = estimated_bytes(lookup)
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = hot_key_salts(rows if key_source is None else key_source, keys)
-    if not salts:
-        return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how, spread_by, salts)
+    (planned,) = plan_lookups(rows if key_source is None else key_source, [(lookup, keys)])
+    return planned.join(rows, how, spread_by)
 
 
-def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would fill a quarter of a shuffle partition to a number of pieces.
+def plan_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Lookup]:
+    """Decide how to join ``rows`` to each of several tables, given with their keys.
 
-    There are at most four such keys per shuffle partition, however large the data.
+    A table is broadcast only if it fits ``spark.sql.autoBroadcastJoinThreshold``. Estimates
+    for aggregates are far too high, so one that seems too large is written out and measured.
+    If it really is, both sides are shuffled and the keys that would overload a task are salted.
+    One sample of ``rows`` serves all the large tables.
     """
-    slots = 4 * shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_KEY_SAMPLE_FRACTION, seed=1)
-    counts = hashes.rollup("key_hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(slots + 1).collect())
-    total = heaviest.pop(None, 0)
-    return {key: math.ceil(count * slots / total) for key, count in heaviest.items() if count * slots > total}
+    planned = [_measure(rows, table, keys) for table, keys in lookups]
+    salts = iter(hot_key_salts(rows, [lookup.key_hash for lookup in planned if not lookup.is_small]))
+    return [lookup if lookup.is_small else replace(lookup, salts=next(salts)) for lookup in planned]
 
 
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    salts: Mapping[int, int],
-) -> DataFrame:
-    hot = F.broadcast(small_table(rows.sparkSession, salts.items(), "_key_hash bigint, _pieces int"))
-    pieces = F.coalesce("_pieces", F.lit(1))
+def hot_key_salts(rows: DataFrame, key_hashes: Sequence[Column]) -> list[dict[int, int]]:
+    """For each hash column, the values that would fill a quarter of a shuffle partition, with a number of pieces.
+
+    Only those values leave the executors: at most four per column and shuffle partition.
+    """
+    if not key_hashes:
+        return []
+    slots = 4 * shuffle_partitions(rows.sparkSession) * len(key_hashes)
+    sampled = rows.sample(_KEY_SAMPLE_FRACTION, seed=1)
+    hashes = sampled.select(F.posexplode(F.array(*key_hashes)).alias("column_no", "key_hash"))
+    counts = hashes.groupBy("column_no", "key_hash").count()
+    pieces = F.ceil(F.try_divide(F.col("count") * slots, counts.agg(F.sum("count")).scalar()))
+    hot = counts.where(F.col("count") >= _MIN_SAMPLED).withColumn("pieces", pieces).where("pieces > 1").collect()
+    return [{row.key_hash: row.pieces for row in hot if row.column_no == i} for i in range(len(key_hashes))]
+
+
+def _measure(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
+    limit, size = broadcast_limit(table.sparkSession), estimated_bytes(table)
+    if 0 <= limit < size:
+        table = stage(table)
+        size = estimated_bytes(table)
+    if size <= limit:
+        return Lookup(table, keys, is_small=True)
+    return Lookup(table, keys, is_small=False, key_hash=_key_hash(rows, table, keys))
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, so each key is hashed in a type common to both sides."""
 
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+    def common_type(key: str) -> DataType:
+        ours, theirs = rows.select(key), table.select(key)
+        types = {side.schema[0].dataType for side in (ours, theirs)}
+        if len(types) == 1:
+            return types.pop()
+        if any(isinstance(kind, NumericType) for kind in types):
+            return DoubleType()
+        return ours.union(theirs).schema[0].dataType
 
-    scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return F.xxhash64(*[F.col(key).try_cast(common_type(key)) for key in keys])

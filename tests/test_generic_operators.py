@@ -71,6 +71,28 @@ def test_a_salted_join_equals_a_plain_one(skewed, settings, how):
     assert_same(lookup.join_lookup(facts, values, ["key"], how, spread_by=["id"]), facts.join(values, "key", how))
 
 
+@pytest.mark.parametrize(
+    ("how", "ours", "theirs"),
+    [
+        ("inner", "int", "bigint"),
+        ("left", "bigint", "decimal(9, 1)"),
+        ("left_semi", "string", "int"),
+        ("left_anti", "double", "smallint"),
+    ],
+)
+def test_keys_of_different_types_match_on_both_sides_of_the_threshold(skewed, settings, how, ours, theirs):
+    facts, values = (df.withColumn("key", F.col("key").cast(kind)) for df, kind in zip(skewed, (ours, theirs)))
+    broadcast = lookup.join_lookup(facts, values, ["key"], how, spread_by=["id"]).toArrow()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert_same(lookup.join_lookup(facts, values, ["key"], how, spread_by=["id"]), broadcast)
+
+
+def test_one_sample_finds_the_hot_keys_of_several_columns_and_nothing_else(skewed):
+    by_key, by_id = lookup.hot_key_salts(skewed[0], [F.expr("nvl(key, -1)"), F.col("id")])
+    assert by_key.keys() == {0, -1} and by_key[0] > by_key[-1] and by_id == {}
+    assert lookup.hot_key_salts(skewed[0].limit(0), [F.col("id")]) == [{}]
+
+
 def test_a_hot_key_is_spread_over_all_tasks(skewed, settings):
     settings(NO_BROADCASTS | NO_COALESCING | {"spark.sql.shuffle.partitions": "16"})
     joined = lookup.join_lookup(*skewed, ["key"], spread_by=["id"])
