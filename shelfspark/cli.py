@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import shelfspark
-from shelfspark import tobacco
+from shelfspark import plans, streaming, tobacco
 from shelfspark.jobs import catalog, ingest, panels, refresh, sales, study, upserts
 from shelfspark.operators.catalog import Laboratory
 from shelfspark.operators.columns import MissingColumnError
@@ -27,8 +27,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module of the package, by name."""
-    names = [found.name for found in pkgutil.walk_packages(shelfspark.__path__, "shelfspark.")]
+    """The public functions of every ``queries`` module among the plans and streams, by name."""
+    walks = [pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming)]
+    names = [found.name for walk in walks for found in walk]
     modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
     return {
         name: function
