@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once. Working arrays take up to forty times as much.
-PIECE_BYTES = 2 * 1024**2
+PIECE_BYTES = 1024**2
 
 # Any odd number has an inverse modulo 2**64; this one is 2**64 divided by the golden ratio.
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -90,9 +90,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of the SplitMix64 generator."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def rabin_karp(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -151,11 +151,6 @@ def _split(texts: pa.Array) -> Words:
     return Words.split(texts, NON_ALPHANUMERIC, lower=True)
 
 
-def _word_lists(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    values = words.values.take(arrays.ranges(starts, lengths)).dictionary_decode().view(pa.string())
-    return arrays.list_array(values, arrays.offsets_of(lengths))
-
-
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The distinct windows: their ``words``, the hashes of their ``shingles`` and their ``item_ids``."""
 
@@ -171,7 +166,7 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             yield pa.record_batch(
                 {
                     "item_id": piece["item_id"].take(items),
-                    "words": _word_lists(words, windows.starts, windows.lengths),
+                    "words": words.lists(windows.starts, windows.lengths),
                     "shingles": arrays.list_array(hashes, arrays.offsets_of(counts)),
                 }
             )
@@ -222,6 +217,6 @@ def _candidates(wanted: _ShingleFilter, window: int, batches: Iterator[pa.Record
                     "shingle": hashes[part],
                     "position": starts - origins,
                     "context_start": low - origins,
-                    "context": _word_lists(words, low, high - low),
+                    "context": words.lists(low, high - low),
                 }
             )

@@ -62,7 +62,7 @@ class LanguageModel:
 
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                for rows in slices(pc.binary_length(batch).to_numpy(), 2 * PIECE_BYTES):
+                for rows in slices(pc.binary_length(batch).to_numpy(), 4 * PIECE_BYTES):
                     yield self.predict(batch[rows])
 
         return F.arrow_udf(predict, _PREDICTION)(F.make_valid_utf8(text_or_empty()))

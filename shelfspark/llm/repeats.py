@@ -40,7 +40,7 @@ def repeated_places(
     passes: int,
     records_per_bucket: int = RECORDS_PER_BUCKET,
 ) -> DataFrame:
-    """The document key and the ``places`` of the occurrences whose fingerprint also occurs earlier.
+    """The document key and the ``places`` of the occurrences whose fingerprint an earlier document has.
 
     Each piece of input passes on only its earliest occurrence of a fingerprint and marks the others
     on the spot, so a passage that a third of the corpus shares overloads no bucket.
@@ -48,7 +48,7 @@ def repeated_places(
     Args:
         docs: keyed texts.
         bytes_per_occurrence: typical bytes of text for one occurrence; only sizes the buckets.
-        with_earliest: also report the earliest occurrence of a fingerprint that repeats.
+        with_earliest: report every occurrence of a fingerprint that repeats, also within one document.
         passes: the buckets are split over so many scans, which divides the peak shuffle space.
     """
     spark = docs.sparkSession
@@ -132,12 +132,14 @@ def _compare(records: np.ndarray, with_earliest: bool) -> tuple[np.ndarray, np.n
     ranked = np.lexsort(columns[::-1])
     # The rows of a repeated document give equal records, which count as one occurrence.
     distinct = shared[ranked[run_starts(*[column[ranked] for column in columns])]]
-    leads = run_starts(records["fingerprint"][distinct])
+    fingerprints, *keys = (records[name][distinct] for name in ("fingerprint", *DOC_KEY))
+    leads, opens_document = run_starts(fingerprints), run_starts(fingerprints, *keys)
+    in_first_document = leads[opens_document][np.cumsum(opens_document) - 1]
 
     is_earliest, is_marked = np.ones(len(records), bool), np.zeros(len(records), bool)
     is_earliest[shared] = False
     is_earliest[distinct[leads]] = True
-    is_marked[distinct] = ~(leads & np.roll(leads, -1)) if with_earliest else ~leads
+    is_marked[distinct] = ~(leads & np.roll(leads, -1)) if with_earliest else ~in_first_document
     return is_earliest, is_marked
 
 

@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, passes
     keyed = keyed_texts(docs)
     late = repeated_places(
         keyed,
-        partial(_distinct_windows, window),
+        partial(_hash_windows, window),
         bytes_per_occurrence=_BYTES_PER_WORD,
         with_earliest=False,
         passes=passes,
@@ -58,22 +58,21 @@ def _first_in_text(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
 
 
-def _distinct_windows(window: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
+def _hash_windows(window: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
     words = Words.split(texts)
     windows = words.windows(window)
-    hashes, rows = words.hashes(windows), owners(windows.offsets)
-    firsts = np.flatnonzero(_first_in_text(hashes, rows) == np.arange(len(rows)))
-    rows = rows[firsts]
-    return rows, firsts - windows.offsets[rows], hashes[firsts], words.hashes(windows, seed=1)[firsts]
+    rows = owners(windows.offsets)
+    return rows, windows.starts - words.offsets[rows], words.hashes(windows), words.hashes(windows, seed=1)
 
 
 def _remove(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = Words.split(piece["text"])
-        windows = words.windows(window)
+        windows = words.windows(window, of_texts=piece["places"].is_valid().to_numpy(zero_copy_only=False))
         places, rows = list_view(piece["places"])
         is_late = np.zeros(len(windows.starts), bool)
         is_late[windows.offsets[rows] + places] = True
+        # Of a window that a text repeats, only the first occurrence is sure to have been marked.
         is_late = is_late[_first_in_text(words.hashes(windows), owners(windows.offsets))]
         removed = Intervals.covering(windows.starts[is_late], window, words.offsets)
 

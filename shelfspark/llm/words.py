@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from shelfspark.llm.arrays import binary_array, byte_view, offsets_of, rabin_karp, ranges
+from shelfspark.llm.arrays import binary_array, byte_view, list_array, mix, offsets_of, rabin_karp, ranges
 
 # The two sets of bytes that can separate words: ASCII white space, and all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_BLOCK = 8
+_FIRST_BYTES = np.array([256**count - 1 for count in range(_BLOCK + 1)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -30,14 +33,15 @@ class Words:
     """The words of a batch of texts.
 
     Attributes:
-        values: the words, dictionary-encoded.
+        data: the bytes of the batch, followed by one block of zeros.
+        positions, sizes: the first byte and the number of bytes of each word.
         offsets: where the words of each text begin.
-        positions: the first byte of each word among the bytes of the batch.
     """
 
-    values: pa.DictionaryArray
-    offsets: np.ndarray
+    data: np.ndarray
     positions: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def split(cls, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
@@ -49,24 +53,40 @@ class Words:
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[bounds] = False
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        values = binary_array(data[inside], offsets_of(ends - starts)).dictionary_encode()
-        return cls(values, np.searchsorted(starts, bounds), starts)
+        return cls(np.pad(data, (0, _BLOCK)), starts, ends - starts, np.searchsorted(starts, bounds))
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def windows(self, length: int, keep_short: bool = False) -> Windows:
+    def windows(self, length: int, keep_short: bool = False, of_texts: np.ndarray | bool = True) -> Windows:
         """Every run of ``length`` words within a text; with ``keep_short`` a text of fewer is one run."""
-        counts = self.counts
+        counts = self.counts * of_texts
         per_text = np.maximum(counts - length + 1, (counts > 0) & keep_short)
         lengths = np.repeat(np.minimum(counts, length), per_text)
         return Windows(ranges(self.offsets[:-1], per_text), lengths, offsets_of(per_text))
 
     def hashes(self, windows: Windows, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each window's words. Different seeds give independent hashes."""
-        distinct = self.values.dictionary.to_numpy(zero_copy_only=False)
-        digest = xxhash.xxh3_64_intdigest
-        by_word = np.array([digest(word, seed) for word in distinct], np.uint64)
-        return rabin_karp(by_word[self.values.indices.to_numpy()], windows.starts, windows.lengths)
+        blocks, places, offsets = self._blocks
+        sums = np.zeros(len(blocks) + 1, np.uint64)
+        np.cumsum(mix(blocks ^ mix(places + np.uint64(seed << 32))), out=sums[1:])
+        return rabin_karp(np.diff(sums[offsets]), windows.starts, windows.lengths)
+
+    def lists(self, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """The given runs of words as lists of strings."""
+        chosen = ranges(starts, lengths)
+        sizes = self.sizes[chosen]
+        spelled = binary_array(self.data[ranges(self.positions[chosen], sizes)], offsets_of(sizes))
+        return list_array(spelled.view(pa.string()), offsets_of(lengths))
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words cut into 64-bit blocks, each block's distance from the end of its word, and the words' offsets."""
+        counts = (self.sizes + _BLOCK - 1) // _BLOCK
+        offsets = offsets_of(counts)
+        starts = np.arange(0, offsets[-1] * _BLOCK, _BLOCK) + np.repeat(self.positions - offsets[:-1] * _BLOCK, counts)
+        left = np.repeat(self.positions + self.sizes, counts) - starts
+        at_every_byte = np.ndarray(len(self.data) - _BLOCK, "<u8", self.data, strides=(1,))
+        return at_every_byte[starts] & _FIRST_BYTES.take(left, mode="clip"), left.view(np.uint64), offsets
