@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NumericType
 
-from shelfspark.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
+from shelfspark.operators.sizing import broadcast_limit, estimated_bytes, is_stored, shuffle_partitions
 from shelfspark.sources.storage import small_table, stage
 
 # The sample only decides how to spread the work; every row is joined whatever it finds.
@@ -50,33 +50,43 @@ class Lookup:
 
     Attributes:
         is_small: whether the table was found to fit the broadcast threshold.
-        key_hash: a hash that agrees on both sides of the join wherever the keys are equal.
+        key_hash: an SQL expression that agrees on both sides of the join wherever the keys are equal.
         salts: for the hash of each hot key, the number of pieces its rows are split into.
     """
 
     table: DataFrame
     keys: Sequence[str]
     is_small: bool
-    key_hash: Column | None = None
+    key_hash: str | None = None
     salts: Mapping[int, int] = field(default_factory=dict)
 
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to the table, as an inner, left, semi or anti join. This starts no job."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        if not self.salts:
-            return rows.join(self.table, list(self.keys), how)
+        return self.join_salted(self.salt(rows, spread_by), how)
 
-        hot = F.broadcast(small_table(rows.sparkSession, self.salts.items(), "_key_hash bigint, _pieces int"))
-        pieces = F.coalesce("_pieces", F.lit(1))
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns by which both sides of a large join are shuffled."""
+        return [*self.keys, "_salt"] if self.salts else list(self.keys)
 
-        def salted(df: DataFrame, salt: Column) -> DataFrame:
-            marked = df.withColumn("_key_hash", self.key_hash).join(hot, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+    def salt(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The first half of :meth:`join`. Kept partitioned by :attr:`salted_keys`, its result can be joined often."""
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), self._pieces())) if self.salts else rows
 
-        scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+    def join_salted(self, rows: DataFrame, how: str) -> DataFrame:
+        """The second half of :meth:`join`."""
+        table = F.broadcast(self.table) if self.is_small else self.table
+        if self.salts:
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        return rows.join(table, self.salted_keys, how).drop("_salt")
+
+    def _pieces(self) -> Column:
+        """The pieces of a row's key. Rounded up to powers of two, they take a few set lookups and no join."""
+        by_pieces: dict[int, list[str]] = {}
+        for key_hash, pieces in self.salts.items():
+            by_pieces.setdefault(1 << (pieces - 1).bit_length(), []).append(f"{key_hash}L")
+        cases = [f"WHEN {self.key_hash} IN ({', '.join(hashes)}) THEN {n}L" for n, hashes in sorted(by_pieces.items())]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
 def join_lookup(
@@ -99,6 +109,23 @@ def join_lookup(
     return planned.join(rows, how, spread_by)
 
 
+def join_counted(
+    rows: DataFrame, counted: DataFrame, key: str, how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """:func:`join_lookup` for a stored table whose ``n_rows`` says how many of ``rows`` have each key.
+
+    The hot keys are read off those counts, so ``rows`` need not be sampled.
+    """
+    lookup = _measure(rows, counted, [key])
+    if not lookup.is_small:
+        slots = 4 * shuffle_partitions(rows.sparkSession)
+        pieces = F.ceil(F.col("n_rows") * slots / counted.agg(F.sum("n_rows")).scalar()).alias("pieces")
+        frequent = counted.where(F.col("n_rows") >= _MIN_SAMPLED / _KEY_SAMPLE_FRACTION)
+        hot = frequent.select(F.expr(lookup.key_hash), pieces).where("pieces > 1")
+        lookup = replace(lookup, salts=dict(hot.collect()))
+    return lookup.join(rows, how, spread_by)
+
+
 def plan_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Lookup]:
     """Decide how to join ``rows`` to each of several tables, given with their keys.
 
@@ -112,16 +139,16 @@ def plan_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[st
     return [lookup if lookup.is_small else replace(lookup, salts=next(salts)) for lookup in planned]
 
 
-def hot_key_salts(rows: DataFrame, key_hashes: Sequence[Column]) -> list[dict[int, int]]:
-    """For each hash column, the values that would fill a quarter of a shuffle partition, with a number of pieces.
+def hot_key_salts(rows: DataFrame, key_hashes: Sequence[str]) -> list[dict[int, int]]:
+    """For each hash expression, the values that would fill a quarter of a shuffle partition, and their pieces.
 
-    Only those values leave the executors: at most four per column and shuffle partition.
+    Only those values leave the executors: at most four per expression and shuffle partition.
     """
     if not key_hashes:
         return []
     slots = 4 * shuffle_partitions(rows.sparkSession) * len(key_hashes)
     sampled = rows.sample(_KEY_SAMPLE_FRACTION, seed=1)
-    hashes = sampled.select(F.posexplode(F.array(*key_hashes)).alias("column_no", "key_hash"))
+    hashes = sampled.select(F.posexplode(F.array(*map(F.expr, key_hashes))).alias("column_no", "key_hash"))
     counts = hashes.groupBy("column_no", "key_hash").count()
     pieces = F.ceil(F.try_divide(F.col("count") * slots, counts.agg(F.sum("count")).scalar()))
     hot = counts.where(F.col("count") >= _MIN_SAMPLED).withColumn("pieces", pieces).where("pieces > 1").collect()
@@ -130,7 +157,7 @@ def hot_key_salts(rows: DataFrame, key_hashes: Sequence[Column]) -> list[dict[in
 
 def _measure(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
     limit, size = broadcast_limit(table.sparkSession), estimated_bytes(table)
-    if 0 <= limit < size:
+    if 0 <= limit < size and not is_stored(table):
         table = stage(table)
         size = estimated_bytes(table)
     if size <= limit:
@@ -138,7 +165,7 @@ def _measure(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
     return Lookup(table, keys, is_small=False, key_hash=_key_hash(rows, table, keys))
 
 
-def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
     """Equal values of different types hash differently, so each key is hashed in a type common to both sides."""
 
     def common_type(key: str) -> DataType:
@@ -150,4 +177,5 @@ def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
             return DoubleType()
         return ours.union(theirs).schema[0].dataType
 
-    return F.xxhash64(*[F.col(key).try_cast(common_type(key)) for key in keys])
+    casts = [f"try_cast(`{key}` AS {common_type(key).simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(casts)})"

@@ -88,9 +88,9 @@ def test_keys_of_different_types_match_on_both_sides_of_the_threshold(skewed, se
 
 
 def test_one_sample_finds_the_hot_keys_of_several_columns_and_nothing_else(skewed):
-    by_key, by_id = lookup.hot_key_salts(skewed[0], [F.expr("nvl(key, -1)"), F.col("id")])
+    by_key, by_id = lookup.hot_key_salts(skewed[0], ["nvl(key, -1)", "id"])
     assert by_key.keys() == {0, -1} and by_key[0] > by_key[-1] and by_id == {}
-    assert lookup.hot_key_salts(skewed[0].limit(0), [F.col("id")]) == [{}]
+    assert lookup.hot_key_salts(skewed[0].limit(0), ["id"]) == [{}]
 
 
 def test_a_hot_key_is_spread_over_all_tasks(skewed, settings):
@@ -100,6 +100,14 @@ def test_a_hot_key_is_spread_over_all_tasks(skewed, settings):
     assert max(sizes) < 2 * 90_000 / 16
 
 
+def test_known_counts_spread_a_hot_key_without_a_sample(skewed, settings):
+    settings(NO_BROADCASTS | NO_COALESCING | {"spark.sql.shuffle.partitions": "16"})
+    facts = skewed[0].dropna()
+    joined = lookup.join_counted(facts, facts.groupBy("key").agg(F.count("*").alias("n_rows")), "key", spread_by=["id"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == facts.count() and max(sizes) < 2 * sum(sizes) / 16
+
+
 def test_only_a_lookup_that_is_measured_to_fit_is_broadcast(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     facts = spark.range(100_000).selectExpr("id", "id AS key")
