@@ -3,11 +3,11 @@
 Documents with equal shingle sets become one node. Nodes that agree in a band of their sketches share
 a bucket, and no bucket is ever expanded into pairs:
 
-1. Each member is verified against the bucket's first node. That settles buckets of two and joins a
-   group of near copies of any size with one link per member.
-2. Where a larger bucket still spans several components, its members go through an exact prefix
-   filter. Those that only share boilerplate drop out there. The others are verified in tiles that
-   return just the links which join components.
+1. Each member is verified against the bucket's least node, its pivot. That settles buckets of two
+   and joins a group of near copies of any size with one link per member.
+2. The members of larger buckets go through an exact prefix filter for links between the components
+   found so far. Those that only share boilerplate drop out there. The others are verified in tiles
+   that return just the links which join components.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from shelfspark.llm.components import connected_components, local_components
 from shelfspark.llm.corpus import DOC_KEY, keyed_rows, keyed_texts, settle, settle_result
 from shelfspark.llm.sketches import shingle_sets, similarity_sketches
 from shelfspark.llm.tiles import in_tiles
-from shelfspark.operators.lookup import join_lookup
+from shelfspark.operators.lookup import join_counted
 
 # Only the low bytes of a coordinate are kept. Chance agreement adds candidates and loses none.
 _COORDINATE = np.dtype(np.uint16)
@@ -96,26 +96,27 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id long, id_key long, text_key long, n_shingles long, set_id binary, sketch binary"
     sketched = settle(keyed_texts(docs).mapInArrow(partial(_sketch, similarity), schema))
     leaders = settle_result(sketched, partial(_set_leaders, docs, similarity))
-    rows = join_lookup(sketched.drop("sketch"), leaders, ["set_id"], spread_by=["id_key"])
+    rows = join_counted(sketched.drop("sketch"), leaders, "set_id", "left", spread_by=["id_key"])
     return rows.withColumn("leader", F.coalesce("leader", F.struct(*DOC_KEY, "doc_id")))
 
 
 def _set_leaders(docs: DataFrame, similarity: Similarity, sketched: DataFrame) -> DataFrame:
-    """The ``leader`` of every ``set_id`` that has shingles."""
-    first = F.min(F.struct(*DOC_KEY, "doc_id", "sketch")).alias("first")
-    sets = sketched.where("n_shingles > 0").groupBy("set_id").agg(first).select("set_id", "first.*")
-    # Nodes are numbered in document order, so the least node of a component is its first document.
-    nodes = settle(sets.orderBy(DOC_KEY).withColumn("node", F.monotonically_increasing_id()))
+    """The ``leader`` and ``n_rows`` of every ``set_id`` that has several rows or a link."""
+    sets = sketched.where("n_shingles > 0").groupBy("set_id")
+    sets = sets.agg(F.min(F.struct(*DOC_KEY, "doc_id", "sketch")).alias("first"), F.count("*").alias("n_rows"))
+    nodes = settle(sets.select(F.monotonically_increasing_id().alias("node"), "set_id", "n_rows", "first.*"))
 
-    members = settle(_bucket_members(nodes, similarity))
-    shingles = settle(_full_sets(docs, nodes.join(members, "node", "left_semi"), similarity))
-    stars = connected_components(_pivot_links(members, shingles, similarity))
-    undecided = settle(shingles.join(_undecided_nodes(members, stars), "node"))
-    components = connected_components(stars.union(_remaining_links(undecided, similarity)))
+    candidates = settle(_with_full_sets(_candidates(nodes, similarity), docs, similarity))
+    stars = connected_components(_pivot_links(candidates, similarity))
+    undecided = _with_components(candidates.where("is_crowded").select("node", "n_shingles", "shingles"), stars)
+    components = connected_components(stars.union(_remaining_links(settle(undecided), similarity)))
 
-    leaders = nodes.select(F.col("node").alias("component"), F.struct(*DOC_KEY, "doc_id").alias("leader"))
-    labelled = settle(_with_components(nodes.select("node", "set_id"), components))
-    return join_lookup(labelled, leaders, ["component"], spread_by=["node"]).select("set_id", "leader")
+    linked = nodes.drop("sketch").join(components, "node", "left").where("n_rows > 1 OR component IS NOT NULL")
+    linked = settle(linked.withColumns({"component": F.coalesce("component", "node"), "copies": F.col("n_rows")}))
+    first = F.min(F.struct(*DOC_KEY, "doc_id")).alias("leader")
+    leaders = settle(linked.groupBy("component").agg(first, F.count("*").alias("n_rows")))
+    led = join_counted(linked.drop("n_rows"), leaders, "component", spread_by=["node"])
+    return led.selectExpr("set_id", "leader", "copies AS n_rows")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,56 +134,57 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with their number and the first as ``pivot``."""
+def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with its document key, once for the ``bucket`` of each band."""
     width = similarity.band_size * _COORDINATE.itemsize
-    bands = nodes.select("node", "sketch", F.explode(F.lit(list(range(similarity.bands)))).alias("band"))
-    placed = bands.selectExpr("node", f"xxhash64(band, substring(sketch, band * {width} + 1, {width})) AS bucket")
-    buckets = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-    return join_lookup(placed, settle(buckets.where("n_members > 1")), ["bucket"], "inner", spread_by=["node"])
+    bands = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
+    return bands.selectExpr("node", *DOC_KEY, f"xxhash64(band, substring(sketch, band * {width} + 1, {width})) bucket")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of the given nodes, made again from their texts: those are smaller, and few are needed."""
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share a bucket.
+
+    Each has the ``pivots`` of its buckets, the size of the largest that it is the pivot of as ``n_rows``,
+    and ``is_crowded`` if one of them has more than two members.
+    """
+    placed = _buckets(nodes, similarity)
+    buckets = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_rows"))
+    members = join_counted(placed, settle(buckets.where("n_rows > 1")), "bucket", spread_by=["node"])
+    return members.groupBy(DOC_KEY).agg(
+        F.min("node").alias("node"),
+        F.expr("collect_set(nullif(pivot, node)) AS pivots"),
+        F.expr("max(if(pivot = node, n_rows, 0)) AS n_rows"),
+        F.expr("max(n_rows) > 2 AS is_crowded"),
+    )
+
+
+def _with_full_sets(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``shingles`` of some nodes, made again from their texts: those are smaller, and few are needed."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches):
             values, offsets = shingle_sets(piece["text"], similarity.shingle_words)
-            lists = arrays.list_array(values.view(np.int64), offsets)
-            yield pa.record_batch({"node": piece["node"], "n_shingles": np.diff(offsets), "shingles": lists})
+            shingles = arrays.list_array(values.view(np.int64), offsets)
+            yield piece.drop_columns("text").append_column("shingles", shingles)
 
-    wanted = keyed_texts(docs).dropDuplicates(DOC_KEY).join(nodes.select(*DOC_KEY, "node"), DOC_KEY)
-    return wanted.select("node", "text").mapInArrow(shingle, "node long, n_shingles long, shingles array<long>")
+    wanted = keyed_texts(docs).drop("doc_id").dropDuplicates(DOC_KEY).join(nodes, DOC_KEY).drop(*DOC_KEY)
+    schema = wanted.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
+    return wanted.mapInArrow(shingle, schema).withColumn("n_shingles", F.size("shingles").cast("long"))
 
 
-def _pivot_links(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a node and one of its pivots that really are similar."""
-    pairs = members.where("node != pivot").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
-    pivot = F.explode("pivots").alias("pivot")
-    both = join_lookup(
-        shingles.join(pairs, "node").select(*shingles.columns, pivot),
-        shingles.toDF("pivot", "pivot_size", "pivot_shingles"),
-        ["pivot"],
-        "inner",
-        spread_by=["node"],
-        key_source=members,
-    )
-    shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    return both.where(similarity.holds(shared, F.col("n_shingles") + F.col("pivot_size"))).select("node", "pivot")
+    pairs = candidates.select("node", "shingles", F.explode("pivots").alias("pivot"))
+    pivots = candidates.selectExpr("node AS pivot", "if(n_rows > 0, shingles, NULL) AS theirs", "n_rows")
+    shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    is_link = similarity.holds(shared, F.expr("bigint(size(shingles)) + size(theirs)"))
+    return join_counted(pairs, pivots, "pivot", spread_by=["node"]).where(is_link).select("node", "pivot")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _undecided_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes, with their ``component``, of the buckets that may still hold a link between components."""
-    labelled = settle(_with_components(members.where("n_members > 2").select("bucket", "node"), components))
-    mixed = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
-    inside = join_lookup(labelled, mixed, ["bucket"], "left_semi", spread_by=["node"])
-    return inside.select("node", "component").distinct()
-
-
 def _prefix_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect any two similar nodes of different components, by way of a shingle in both prefixes.
 
@@ -192,13 +194,13 @@ def _prefix_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     held = nodes.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     usage = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
+        F.count("*").alias("n_rows"),
         (-1 - F.min("node")).alias("stand_in"),
         F.expr("min(component) < max(component) AS is_shared"),
     )
-    shared = join_lookup(held, settle(usage.where("is_shared")), ["shingle"], "inner", spread_by=["node"])
+    shared = join_counted(held, settle(usage.where("is_shared")), "shingle", spread_by=["node"])
     by_rarity = shared.groupBy("node", "n_shingles").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "stand_in"))).alias("shared")
+        F.sort_array(F.collect_list(F.struct("n_rows", "stand_in"))).alias("shared")
     )
     length = F.expr(f"int(size(shared) - (n_shingles * {similarity.percent} + 99) div 100 + 1)")
     prefix = F.slice(F.col("shared.stand_in"), 1, F.greatest(length, F.lit(0)))
@@ -214,8 +216,8 @@ def _remaining_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     groups = connected_components(_prefix_edges(nodes, similarity)).where("node >= 0")
     grouped = settle(nodes.join(groups.withColumnRenamed("component", "group"), "node"))
     sizes = grouped.groupBy("group", "component").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    sides = join_lookup(grouped, largest, ["group"], spread_by=["node"]).selectExpr(
+    largest = sizes.groupBy("group").agg(F.expr("max_by(component, count) largest"), F.sum("count").alias("n_rows"))
+    sides = join_counted(grouped, settle(largest), "group", spread_by=["node"]).selectExpr(
         "group",
         "node AS member",
         "component",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfspark.operators.lookup import join_lookup
+from shelfspark.llm.corpus import settle
+from shelfspark.operators.lookup import join_counted
 
 
 def in_tiles(rows: DataFrame, weight: Column, capacity: int) -> GroupedData:
@@ -20,8 +21,10 @@ def in_tiles(rows: DataFrame, weight: Column, capacity: int) -> GroupedData:
     def parts(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, weight)) / capacity)
 
-    sizes = rows.groupBy("group").agg(parts(is_probe).alias("probe_parts"), parts(~is_probe).alias("target_parts"))
-    sized = join_lookup(rows, sizes.dropna(), ["group"], "inner", spread_by=["member"])
+    sizes = rows.groupBy("group").agg(
+        parts(is_probe).alias("probe_parts"), parts(~is_probe).alias("target_parts"), F.count("*").alias("n_rows")
+    )
+    sized = join_counted(rows, settle(sizes.dropna()), "group", spread_by=["member"])
     placed = sized.selectExpr(
         *rows.columns,
         "pmod(xxhash64(member), if(is_probe, probe_parts, target_parts)) AS own",

@@ -8,6 +8,7 @@ import pytest
 
 from shelfspark.llm import near_dedup, queries
 from shelfspark.llm.components import connected_components
+from shelfspark.llm.corpus import DOC_KEY
 from shelfspark.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from shelfspark.llm.sketches import similarity_sketches
 from shelfspark.sources.storage import small_table
@@ -86,10 +87,7 @@ def test_classes_equal_those_of_all_pairs_in_small_tiles_and_without_broadcasts(
 
 
 def test_no_link_is_lost_when_everything_shares_one_bucket(spark, tangled, monkeypatch):
-    def one_bucket(nodes, similarity):
-        return nodes.selectExpr("node", "0L AS bucket", "0L AS pivot", f"{nodes.count()}L AS n_members")
-
-    monkeypatch.setattr(near_dedup, "_bucket_members", one_bucket)
+    monkeypatch.setattr(near_dedup, "_buckets", lambda nodes, _: nodes.selectExpr("node", *DOC_KEY, "0L AS bucket"))
     assert_rows(find_near_duplicates(corpus(spark, tangled)), classes_by_all_pairs(tangled))
 
 
