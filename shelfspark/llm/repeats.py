@@ -66,7 +66,8 @@ def repeated_places(
         marks = buckets.mapInArrow(partial(_gather, with_earliest), "id_key long, text_key long, places array<long>")
         return settle(_per_document(marks))
 
-    return _per_document(reduce(DataFrame.union, map(one_pass, range(passes))))
+    marks = reduce(DataFrame.union, map(one_pass, range(passes)))
+    return marks if passes == 1 else _per_document(marks)
 
 
 def _per_document(marks: DataFrame) -> DataFrame:

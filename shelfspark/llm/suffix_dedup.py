@@ -2,8 +2,9 @@
 
 1. Texts are parsed and the phrases of the corpus are counted. A repeated string holds a whole
    phrase, so a suffix whose next phrase occurs only once is new and needs no sorting.
-2. What is left is highly repetitive. Its suffixes are dealt to tasks by how their parse suffix
-   begins, and each task orders its share through the suffix arrays of dictionary and parse.
+2. What is left is highly repetitive. Of equal stretches of the parse only the earliest goes on. Its
+   suffixes are dealt to tasks by how their parse suffix begins, and each task orders its share
+   through the suffix arrays of dictionary and parse.
 3. In each run of equal neighbours, all but the earliest suffix start a repeat.
 
 Hashes only decide what is sorted and where; every removal rests on comparing bytes.
@@ -32,6 +33,9 @@ MAX_GROUP = 50_000
 # A place is the start of a body times this, plus the length of the body.
 _PLACE_SCALE = 64
 
+# A stretch begins at a phrase whose trigger hashes lower than so many on either side.
+_STRETCH_RADIUS = 4
+
 _CONTEXTS_PER_SORT = 10_000
 _POSITION = [*DOC_KEY, "start"]
 _POSITION_SCHEMA = "id_key long, text_key long, start long"
@@ -73,7 +77,11 @@ def _judge_suffixes(parsing: Parsing, max_group: int, passes: int, docs: DataFra
     bodies = repeated_places(docs, phrases, bytes_per_occurrence=mean_body, with_earliest=True, passes=passes)
     opening = F.expr(f"substring(context, body, {parsing.depth - parsing.max_body + 1})")
     contexts = settle(
-        docs.join(bodies, DOC_KEY)
+        docs.join(bodies.withColumn("places", F.sort_array("places")), DOC_KEY)
+        .mapInArrow(partial(_cut_stretches, parsing), f"{_POSITION_SCHEMA}, bodies binary, text binary")
+        .groupBy("text", "bodies")
+        .agg(F.min(F.struct(*_POSITION)).alias("first"))
+        .select("first.*", "bodies", "text")
         .mapInArrow(partial(_cut_contexts, parsing), f"{_POSITION_SCHEMA}, body int, context binary")
         .withColumn("opening", F.xxhash64(opening))
     )
@@ -108,16 +116,48 @@ def _bodies(piece: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return rows, starts + bounds[rows], lengths
 
 
-def _cut_contexts(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The earliest occurrence in each piece of every context."""
+def _cut_stretches(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of consecutive bodies: their lengths, and their text with all that their suffixes reach into.
+
+    Runs are cut by their content, so the copies of a passage give the same ones wherever they stand.
+    """
     for piece in arrays.pieces(batches):
         data, bounds = arrays.byte_view(piece["text"])
         rows, starts, bodies = _bodies(piece, bounds)
-        positions = piece.select(DOC_KEY).take(rows).append_column("start", pa.array(starts - bounds[rows]))
-        positions, contexts = _earliest(positions, Contexts.cut(parsing, data, starts, bodies, bounds[rows + 1]))
-        offsets = arrays.offsets_of(contexts.bodies + contexts.tails)
-        text = arrays.binary_array(contexts.matrix[contexts.filled()], offsets)
-        yield positions.append_column("body", pa.array(contexts.bodies, pa.int32())).append_column("context", text)
+        triggers = starts + bodies
+        hashes = arrays.rabin_karp(data, triggers, parsing.width)
+        others = [np.roll(hashes, shift) for shift in range(-_STRETCH_RADIUS, _STRETCH_RADIUS + 1) if shift]
+        opens = (hashes < np.min(others, axis=0)) | (starts != np.roll(triggers, 1))
+        rows, starts = rows[opens], starts[opens]
+        sizes = np.minimum(triggers[np.roll(opens, -1)] + parsing.depth - 1, bounds[rows + 1]) - starts
+        yield pa.record_batch(
+            {
+                **{key: piece[key].take(rows) for key in DOC_KEY},
+                "start": starts - bounds[rows],
+                "bodies": arrays.binary_array(bodies.astype(np.uint8), np.append(np.flatnonzero(opens), len(opens))),
+                "text": arrays.binary_array(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)),
+            }
+        )
+
+
+def _cut_contexts(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each body of each stretch, whose ``context`` is that body and what its suffixes reach into."""
+    for piece in arrays.pieces(batches):
+        data, bounds = arrays.byte_view(piece["text"])
+        bodies, offsets = arrays.byte_view(piece["bodies"])
+        rows, passed = arrays.owners(offsets), arrays.offsets_of(bodies)
+        within = passed[:-1] - passed[offsets[rows]]
+        sizes = np.minimum(bodies.astype(np.int64) + parsing.depth - 1, np.diff(bounds)[rows] - within)
+        for part in arrays.slices(sizes, arrays.PIECE_BYTES):
+            text = data[arrays.ranges(bounds[rows[part]] + within[part], sizes[part])]
+            yield pa.record_batch(
+                {
+                    **{key: piece[key].take(rows[part]) for key in DOC_KEY},
+                    "start": piece["start"].to_numpy()[rows[part]] + within[part],
+                    "body": bodies[part].astype(np.int32),
+                    "context": arrays.binary_array(text, arrays.offsets_of(sizes[part])),
+                }
+            )
 
 
 def _earliest(positions: pa.RecordBatch, contexts: Contexts) -> tuple[pa.RecordBatch, Contexts]:
