@@ -1,8 +1,9 @@
 """Finding the fingerprints that repeat in a corpus when there is one for every few bytes of it.
 
 A Spark row for each would be several times larger than the text. Occurrences therefore travel as
-fixed-size records, packed into one binary value per bucket and piece of input. The number of
-buckets grows with the corpus, so that a task can always sort one in memory.
+fixed-size records, packed into one binary value per bucket and piece of input: first to the bucket
+of their fingerprint and then, if it repeats, to the bucket of their document. The number of buckets
+grows with the corpus, so that a task can always sort one in memory.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ Occurrences = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.
 RECORDS_PER_BUCKET = 1_000_000
 
 _RECORD = np.dtype([("fingerprint", "<u8"), ("place", "<i8"), ("id_key", "<i8"), ("text_key", "<i8")])
+_BLOCKS = "bucket long, is_marked boolean, records binary"
 
 
 def repeated_places(
@@ -40,7 +42,7 @@ def repeated_places(
     passes: int,
     records_per_bucket: int = RECORDS_PER_BUCKET,
 ) -> DataFrame:
-    """The document key and the ``places`` of the occurrences whose fingerprint an earlier document has.
+    """The document key and the sorted ``places`` of the occurrences whose fingerprint an earlier document has.
 
     Each piece of input passes on only its earliest occurrence of a fingerprint and marks the others
     on the spot, so a passage that a third of the corpus shares overloads no bucket.
@@ -58,20 +60,19 @@ def repeated_places(
     tasks = min(per_pass, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     per_pass = math.ceil(per_pass / tasks) * tasks
 
+    def exchange(blocks: DataFrame) -> DataFrame:
+        return blocks.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
+
     def one_pass(number: int) -> DataFrame:
         wanted = range(number * per_pass, (number + 1) * per_pass)
-        scatter = partial(_scatter, occurrences, with_earliest, per_pass * passes, wanted)
-        blocks = docs.mapInArrow(scatter, "bucket long, is_marked boolean, records binary")
-        buckets = blocks.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
-        marks = buckets.mapInArrow(partial(_gather, with_earliest), "id_key long, text_key long, places array<long>")
-        return settle(_per_document(marks))
-
-    marks = reduce(DataFrame.union, map(one_pass, range(passes)))
-    return marks if passes == 1 else _per_document(marks)
-
+        blocks = docs.mapInArrow(partial(_scatter, occurrences, with_earliest, per_pass * passes, wanted), _BLOCKS)
+        marks = exchange(blocks).mapInArrow(partial(_mark, with_earliest, per_pass), _BLOCKS)
+        return settle(exchange(marks).mapInArrow(_list_places, "id_key long, text_key long, places array<long>"))
 
-def _per_document(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(DOC_KEY).agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
+    listed = reduce(DataFrame.union, map(one_pass, range(passes)))
+    if passes == 1:
+        return listed
+    return listed.groupBy(DOC_KEY).agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
 
 
 def _scatter(
@@ -88,9 +89,13 @@ def _scatter(
 
         is_earliest, is_marked = _compare(records, with_earliest)
         yield _blocks(records[is_earliest], buckets[chosen[is_earliest]], is_marked=False)
-        marked = records[is_marked]
-        marked["fingerprint"] = 0  # No longer needed, and zeros compress.
-        yield _blocks(marked, wanted.start + (marked["id_key"] ^ marked["text_key"]) % len(wanted), is_marked=True)
+        yield _to_documents(records[is_marked], len(wanted))
+
+
+def _to_documents(marked: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Blocks that bring the marks of a document together."""
+    marked["fingerprint"] = 0  # No longer needed, and zeros compress.
+    return _blocks(marked, (marked["id_key"] ^ marked["text_key"]) % n_buckets, is_marked=True)
 
 
 def _blocks(records: np.ndarray, buckets: np.ndarray, is_marked: bool) -> pa.RecordBatch:
@@ -102,7 +107,7 @@ def _blocks(records: np.ndarray, buckets: np.ndarray, is_marked: bool) -> pa.Rec
     return pa.record_batch(columns)
 
 
-def _gather(with_earliest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(with_earliest: bool, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold each bucket batch by batch, holding only the earliest record of each fingerprint seen so far."""
     for _, parts in groupby(_by_bucket(batches), key=itemgetter(0)):
         earliest = np.empty(0, _RECORD)
@@ -110,7 +115,7 @@ def _gather(with_earliest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[
             records = np.concatenate([earliest, undecided])
             is_earliest, is_marked = _compare(records, with_earliest)
             earliest = records[is_earliest]
-            yield _marks(np.concatenate([marked, records[is_marked]]))
+            yield _to_documents(np.concatenate([marked, records[is_marked]]), n_buckets)
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -144,8 +149,14 @@ def _compare(records: np.ndarray, with_earliest: bool) -> tuple[np.ndarray, np.n
     return is_earliest, is_marked
 
 
-def _marks(records: np.ndarray) -> pa.RecordBatch:
-    records = records.take(np.lexsort([records[key] for key in DOC_KEY]))
-    firsts = np.flatnonzero(run_starts(*[records[key] for key in DOC_KEY]))
-    places = list_array(pa.array(records["place"]), np.append(firsts, len(records)))
-    return pa.record_batch({key: records[key][firsts] for key in DOC_KEY} | {"places": places})
+def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of each bucket. Repeated rows bring the same marks again, and are folded away."""
+    for _, parts in groupby(_by_bucket(batches), key=itemgetter(0)):
+        marks = np.empty(0, _RECORD)
+        for _, marked, _ in parts:
+            marks = np.concatenate([marks, marked])
+            marks = marks.take(np.lexsort([marks[name] for name in ("place", *DOC_KEY)]))
+            marks = marks[run_starts(*[marks[name] for name in ("place", *DOC_KEY)])]
+        firsts = np.flatnonzero(run_starts(*[marks[key] for key in DOC_KEY]))
+        places = list_array(pa.array(marks["place"]), np.append(firsts, len(marks)))
+        yield pa.record_batch({key: marks[key][firsts] for key in DOC_KEY} | {"places": places})
