@@ -109,7 +109,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what :func:`find_secrets` finds in ``text``, with one placeholder for findings that overlap or touch.
 
-    Every row stays, with all its columns. A text without findings is unchanged, and a null one stays null.
+    Every row stays, with all its columns, and one without findings or text is unchanged. Where a text
+    changes, a column ``n_chars`` gets its new length.
     """
     earlier = Window.partitionBy(DOC_KEY).orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
     reported = _reported(keyed_texts(docs), parts, max_gap).withColumn("reached", F.max("byte_end").over(earlier))
@@ -124,9 +125,13 @@ def redact_secrets(
 
     # Cutting bytes that are bound once keeps the work linear in the text, however many findings it has.
     redacted = F.transform(F.array(F.col("row.text").cast("binary")), redact)[0]
-    text = F.when(F.col("gaps").isNull(), F.col("row.text")).otherwise(redacted)
     rows = keyed_rows(docs).join(settle(gaps), DOC_KEY, "left")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rows = rows.select("row", F.when(F.col("gaps").isNotNull(), redacted).alias("redacted"))
+    row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
+    if "n_chars" in docs.columns:
+        length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _reported(docs: DataFrame, parts: Sequence[Part], max_gap: int) -> DataFrame:
