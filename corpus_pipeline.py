@@ -8,7 +8,6 @@ repeated rows and empty tables are treated as :mod:`shelfspark.llm` describes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.llm import bpe
 from shelfspark.llm.corpus import settle_result
@@ -39,8 +38,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a placeholder and set ``n_chars`` to the new length. Every row stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials with a placeholder. Every row stays, and those without any are unchanged."""
+    return redact_secrets(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
