@@ -81,3 +81,8 @@ def coerce_binary(value: Column) -> Column:
     """1 for a number above 0 or a spelling of yes, else 0, also for null and other letters."""
     text = strip(value.cast("string"))
     return F.when(F.upper(text).isin(*_YES) | (parse_decimal(text) > 0), 1).otherwise(0)
+
+
+def parse_flag(text: Column) -> Column:
+    """Read a flag: a whole number stays as it is, blank text is null, and the rest is as in :func:`coerce_binary`."""
+    return F.coalesce(parse_whole(strip(text), "int"), F.when(strip(text) != "", coerce_binary(text)))

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def load_movement(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
     """Load weekly sales files into ``movement_delivered``, and what is unusable into ``movement_rejects``."""
-    return _load(feeds.read_movement(_inbox(spark, source, "movement")), f"{output}/movement")
+    return _load(feeds.read_movement(_inbox(spark, source, "movement"), staged=True), f"{output}/movement")
 
 
 def load_traffic(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import tobacco
+from shelfspark.functions.numbers import parse_flag
 from shelfspark.operators.columns import coerce, find_column, normalize_names, present, require_columns
 
 NEIGHBORHOOD = ("income", "educ", "hsizeavg", "age9", "age60", "ethnic", "nocar")
@@ -51,9 +52,12 @@ class TableSchema:
         actual = df.dtypes
         if actual == declared:
             return df
-        return df.select(
-            [name if (name, dtype) in actual else coerce(df, name, dtype).alias(name) for name, dtype in declared]
-        )
+
+        def convert(name: str, dtype: str) -> Column:
+            is_text_flag = name in _FLAGS and (name, "string") in actual
+            return (parse_flag(F.col(name)) if is_text_flag else coerce(df, name, dtype)).alias(name)
+
+        return df.select([name if (name, dtype) in actual else convert(name, dtype) for name, dtype in declared])
 
 
 def _typed(dtype: str, *names: str) -> dict[str, str]:
@@ -76,6 +80,7 @@ PRODUCT_COLUMNS = {
     **_typed("int", "menthol", "special", "single", "pack_kw"),
     "implied_discount": "double",
 }
+_FLAGS = {name for name, dtype in PRODUCT_COLUMNS.items() if dtype == "int"}
 _PRODUCT_OTHER_NAMES = {
     "value_line": "^value$",
     "loose_tobacco": "^loose tobacco$",

@@ -28,8 +28,13 @@ def read_table(spark: SparkSession, path: str, table: TableSchema, encoding: str
     name = path.rstrip("/").lower()
     if name.endswith(".dta"):
         return table.conform(read_stata(spark, path, table))
-    if not name.endswith("csv"):
-        return table.conform(spark.read.parquet(path))
+    if name.endswith("csv"):
+        return read_csv_table(spark, path, table, encoding)
+    return table.conform(spark.read.parquet(path))
+
+
+def read_csv_table(spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8") -> DataFrame:
+    """:func:`read_table` for CSV files under any name."""
     rows = read_csv(spark, path, encoding=encoding, line_breaks=table not in _ONE_LINE_RECORDS)
     unnumbered = "line_no" in table.required and "line_no" not in (name.strip().lower() for name in rows.columns)
     return table.conform(with_line_numbers(rows) if unnumbered else rows)
@@ -69,11 +74,16 @@ class Tables:
         """Read several tables, listing their files side by side."""
         return concurrently(self.spark, [partial(getattr, self, table.name) for table in tables])
 
-    def stream(self, table: TableSchema, files_per_batch: int = 2000) -> DataFrame:
-        """Read a Parquet table as a stream of its files, with its declared schema.
+    def stream(self, table: TableSchema, files_per_batch: int = 2000, file_schema: str | None = None) -> DataFrame:
+        """Read a Parquet table as a stream of its files, in the shape that :meth:`read` gives it.
 
         A backlog is worked off in batches, so a stop costs one batch and not all of it.
+
+        Args:
+            file_schema: the columns that the files have; by default those of the files already there.
+                Declaring any others would fill them with nulls, which means something else than their absence.
         """
-        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path only for a folder; as a glob it may be a single file too.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        path = f"{self.folder}/{{{table.name}.parquet}}"
+        reader = self.spark.readStream.schema(file_schema or self.spark.read.parquet(path).schema)
+        return table.conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))

@@ -102,6 +102,18 @@ def test_movement_files_from_a_folder(spark, tmp_path):
     ]
 
 
+def test_a_byte_order_mark_hides_no_column(spark, tmp_path):
+    files = {1: "\ufeffupc,store,week,move,price\n7,1,1,1,1", 2: '\ufeff"ok",upc,store,week,move,price\n0,8,1,1,1,1'}
+    delivered = inbox(spark, "movement", {no: text.encode() for no, text in files.items()})
+    assert rows(ingest.load_movement(spark, delivered, str(tmp_path)), "upc", "ok") == [("7", 1), ("8", 0)]
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark):
+    delivered = inbox(spark, "catalog", {1: b"UPC,DESCRIP\r\n1,ACME\rKING\r\n\r\n2," + b"x\r" * 20_000 + b"y\n"})
+    expected = [(1, "1", "ACME\rKING"), (2, "2", "x\r" * 20_000 + "y")]
+    assert rows(ingest.load_catalog_text(spark, delivered), "record_no", "upc", "descrip") == expected
+
+
 def test_catalog_headers_drift_and_bad_bytes_are_replaced(spark, caplog):
     files = {
         1: b'Item upc,UPC12,DESCRIP,DESCR,SIZE\n1, 02 ,,"a ""b""\nc ", 1 CT,surplus\n3,4, ,fallback,NA\n5',
