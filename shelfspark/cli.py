@@ -22,6 +22,7 @@ from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.schemas import SALES_FACT
 from shelfspark.sources.storage import scratch_scope, store
 from shelfspark.sources.tables import Tables, read_table
+from shelfspark.sources.versioned import Layout
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -114,16 +115,16 @@ def _ingest(tables: Tables, args: argparse.Namespace) -> None:
 
 def _merge(tables: Tables, args: argparse.Namespace) -> None:
     """Merge the inbox of a folder of tables into the stored movement and catalog, storing them first if need be."""
-    upserts.store_movement(tables.movement, args.output)
+    upserts.store_movement(tables.movement, args.output, Layout(args.buckets))
     upserts.merge_movement_deliveries(tables.inbox_files, args.output)
     lab = Laboratory(tables.lab_report)
-    upserts.store_enriched_catalog(tables.upc_catalog, lab, args.output)
+    upserts.store_enriched_catalog(tables.upc_catalog, lab, args.output, Layout(args.buckets))
     upserts.merge_catalog_deliveries(tables.inbox_files, lab, args.output)
 
 
 def _refresh(tables: Tables, args: argparse.Namespace) -> None:
-    """Add the lines loaded since the last run, from a folder of tables, to the stored panel."""
-    refresh.refresh_panel(tables.movement, tables.upc_curated, args.output)
+    """Add the lines that have arrived since the last run, from a folder of tables, to the stored panel."""
+    refresh.refresh_panel(tables.movement, tables.upc_curated, args.output, layout=Layout(args.buckets))
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -162,6 +163,6 @@ def _parser() -> argparse.ArgumentParser:
         "--exclude", nargs="*", default=tobacco.EXCLUDED_BRANDS, help="brands left out of the pooled panel"
     )
     command("ingest", _ingest).add_argument("feed", choices=("movement", "catalog", "traffic", "demographics"))
-    command("merge", _merge)
-    command("refresh", _refresh)
+    for keeper in (command("merge", _merge), command("refresh", _refresh)):
+        keeper.add_argument("--buckets", type=int, default=Layout.buckets, help="pieces per period of a new table")
     return parser

@@ -5,94 +5,130 @@ Months count from week 1 here, so that a late line never renumbers them.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.periods import retail_month
-from shelfspark.operators.panel import (
-    MARKET,
-    MARKET_SIZE_MULTIPLIER,
-    PANEL_KEY,
-    code_months,
-    with_market_shares,
-    with_total_packs,
-)
+from shelfspark.operators import panel
+from shelfspark.operators.panel import MARKET, MARKET_SIZE_MULTIPLIER, PANEL_KEY
 from shelfspark.operators.products import PER_CODE
 from shelfspark.operators.sales import Sales
-from shelfspark.sources.storage import stage
-from shelfspark.sources.versioned import VersionedTable
+from shelfspark.sources.storage import small_table, stage
+from shelfspark.sources.versioned import Layout, VersionedTable
 
 FIRST_WEEK = 1
 
+_SUMS = ("n_lines", "total_packs", "total_rev")
+_SIZES = "month_idx bigint, market_size_month double, old_size double"
+_LINE_COUNTS = "part bigint, n_lines bigint"
 
-def live_panel_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored panel, partitioned by month: a sale changes shares in its month and in no other."""
-    schema = (
-        "store bigint, month_idx bigint, prod_id string, action string, old_packs double, total_packs double, "
-        "total_rev double, avg_pack_price double, on_sale int, market_size_month double, prod_mkt_share double"
-    )
-    return VersionedTable(spark, path, schema, "pmod(month_idx, 1300)")
 
+@dataclass(frozen=True)
+class LivePanel:
+    """Totals stored by month and store bucket, and the months' market sizes in a summary beside them.
 
-def add_sales(table: VersionedTable, version: int, sales: Sales) -> None:
-    """Add sales to the stored totals and restate the sizes and shares of their months, once per ``version``.
-
-    ``old_packs`` and ``action`` record what this did to each row of those months.
+    Shares are worked out on reading. A sale that changes a market size thus rewrites its own bucket
+    and not every store of the month.
     """
-    if version in table.versions():
-        return
-    totals = [*PANEL_KEY, "total_packs", "total_rev", "on_sale"]
-    codes = sales.product_join(PER_CODE.describe)(code_months(sales, retail_month(F.col("week"), FIRST_WEEK)))
-    added = stage(with_total_packs(codes).select(totals))
-    stored = table.read(table.partitions_of(added)).selectExpr(
-        *totals, "total_packs AS old_packs", "market_size_month AS old_size"
-    )
-    rows = added.withColumn("has_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    sums = ["sum(total_packs) AS total_packs", "max(has_new) AS has_new", "max(old_size) AS old_size"]
-    details = ["sum(total_rev) AS total_rev", "max(on_sale) AS on_sale", "max(old_packs) AS old_packs"]
-
-    # Totals only grow, so only a store with new sales can change a size. Not adding up the others
-    # again keeps an unchanged size the same to the last bit.
-    size = F.greatest(F.max("old_size"), MARKET_SIZE_MULTIPLIER * F.expr("max(total_packs) FILTER (WHERE has_new)"))
-    sizes = rows.groupBy(*MARKET).agg(*map(F.expr, sums)).groupBy("month_idx").agg(size.alias("market_size_month"))
-    merged = with_market_shares(rows.groupBy(*PANEL_KEY).agg(*map(F.expr, sums + details)), sizes, key_source=rows)
-    action = (
-        F.when(F.col("old_packs").isNull(), "inserted")
-        .when(F.col("has_new"), "updated")
-        .when(F.col("old_size") != F.col("market_size_month"), "reshared")
-        .otherwise("kept")
-    )
-    table.commit(version, merged.withColumn("action", action))
+
+    totals: VersionedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, layout: Layout = Layout()) -> LivePanel:
+        """The panel in a folder, which need not exist yet."""
+        schema = (
+            "store bigint, month_idx bigint, prod_id string, n_lines bigint, total_packs double, total_rev double, "
+            "on_sale int, old_packs double, has_new boolean"
+        )
+        return cls(VersionedTable(spark, path, schema, "pmod(month_idx, 1300)", "store", layout))
+
+    def merge(self, version: int, sales: Sales, is_complete: bool = False) -> None:
+        """Commit sales as a new version of the partitions they fall into.
+
+        They are added to the stored totals, unless they are all the lines of those partitions (``is_complete``).
+        """
+        sums = panel.add_up(_monthly_lines(sales.lines).withColumn("n_lines", F.lit(1)), ["month_idx"], ["n_lines"])
+        values = F.struct(*_SUMS, "on_sale")
+        codes = panel.with_total_packs(sales.product_join(PER_CODE.describe)(sums))
+        new = stage(codes.select(*PANEL_KEY, values.alias("new")))
+        old = self.totals.read(self.totals.partitions_of(new)).select(*PANEL_KEY, values.alias("old"))
+
+        has_new = "nvl(new.n_lines, 0) > nvl(old.n_lines, 0)" if is_complete else "new IS NOT NULL"
+        total = "new.{0}" if is_complete else "new.{0} + nvl(old.{0}, 0)"
+        merged = new.join(old, list(PANEL_KEY), "full").selectExpr(
+            *PANEL_KEY,
+            *[f"if({has_new}, {total.format(name)}, old.{name}) AS {name}" for name in _SUMS],
+            "greatest(new.on_sale, old.on_sale) AS on_sale",
+            "old.total_packs AS old_packs",
+            f"{has_new} AS has_new",
+        )
+        self.totals.write_summary(version, "sizes", self._sizes_with(merged))
+        self.totals.commit(version, merged)
+
+    def read(self) -> DataFrame:
+        """The panel with its shares. ``action`` and ``old_packs`` say what the latest update did to each row."""
+        versions = self.totals.versions()
+        latest = max(versions, default=None)
+        rows = panel.with_market_shares(self.totals.read(), self.totals.read_summary(latest, "sizes", _SIZES))
+        is_update = F.lit(len(versions) > 1)
+        has_new = is_update & (F.col("version") == latest) & F.col("has_new")
+        action = (
+            F.when(has_new & F.col("old_packs").isNull(), "inserted")
+            .when(has_new, "updated")
+            .when(is_update & (F.col("old_size") != F.col("market_size_month")), "reshared")
+            .otherwise("kept")
+        )
+        return rows.select(
+            *PANEL_KEY,
+            action.alias("action"),
+            F.when(has_new, F.col("old_packs")).otherwise(F.col("total_packs")).alias("old_packs"),
+            *("total_packs", "total_rev", "avg_pack_price", "on_sale", "market_size_month", "prod_mkt_share"),
+        )
+
+    def _sizes_with(self, merged: DataFrame) -> DataFrame:
+        # Totals only grow, so only a store with new sales can change a size. Not adding up the others
+        # again keeps an unchanged size the same to the last bit.
+        markets = merged.groupBy(*MARKET).agg(F.expr("if(bool_or(has_new), sum(total_packs), NULL) AS packs"))
+        before = self.totals.read_summary(max(self.totals.versions(), default=None), "sizes", _SIZES)
+        months = markets.unionByName(before, allowMissingColumns=True).groupBy("month_idx")
+        size = F.greatest(F.max("market_size_month"), MARKET_SIZE_MULTIPLIER * F.max("packs"))
+        return months.agg(size.alias("market_size_month"), F.max("market_size_month").alias("old_size"))
 
 
 def refresh_panel(
-    movement: DataFrame, curated: DataFrame, output: str, loaded_before: datetime | None = None
+    movement: DataFrame,
+    curated: DataFrame,
+    output: str,
+    loaded_before: datetime | None = None,
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Bring ``panel_refreshed`` up to the lines loaded before a time, by default all of them.
+    """Bring ``panel_refreshed`` up to the lines of a growing table, or to those loaded before a time.
 
-    A version of the table is numbered by that time in microseconds, so the table itself tells
-    which lines it holds and a repeated or resumed refresh counts none twice. Only the months
-    with newer lines are read and rewritten.
+    The panel remembers how many lines each of its partitions was built from, and only those that have
+    more by now are rebuilt. A line therefore counts once whatever its ``loaded_at`` says, and however
+    often the refresh is repeated or resumed.
 
     Returns:
-        The whole panel, with ``action`` and ``old_packs`` describing the latest refresh.
+        The whole panel, with ``action`` and ``old_packs`` describing the latest refresh that found new lines.
     """
-    table = live_panel_table(movement.sparkSession, f"{output}/panel_refreshed")
-    if loaded_before is None:
-        until = (movement.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0) + 1
-    else:
-        until = (loaded_before - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
-
-    versions = table.versions()
-    if not versions or until > versions[-1]:
-        lines = movement.where(F.col("loaded_at") < F.timestamp_micros(F.lit(until)))
-        if versions:
-            lines = lines.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(versions[-1])))
-        add_sales(table, until, Sales.from_raw(lines, curated))
-        versions.append(until)
-
-    restated = f"version = {versions[-1]} AND version != {versions[0]}"
-    changes = {"action": f"if({restated}, action, 'kept')", "old_packs": f"if({restated}, old_packs, total_packs)"}
-    return table.read().withColumns({name: F.expr(value) for name, value in changes.items()}).drop("version")
+    live = LivePanel.at(movement.sparkSession, f"{output}/panel_refreshed", layout)
+    table, latest = live.totals, max(live.totals.versions(), default=None)
+    sales = Sales.from_raw(movement.where(F.col("loaded_at") < loaded_before) if loaded_before else movement, curated)
+    lines = _monthly_lines(sales.lines)
+
+    built_from = dict(table.read_summary(latest, "line_counts", _LINE_COUNTS).collect())
+    counts = lines.groupBy(table.partition).count().collect()
+    grown = {part: count for part, count in counts if count > built_from.get(part, 0)}
+    if grown or latest is None:
+        version = 0 if latest is None else latest + 1
+        built_from = small_table(table.spark, (built_from | grown).items(), _LINE_COUNTS)
+        table.write_summary(version, "line_counts", built_from)
+        live.merge(version, replace(sales, lines=lines.where(table.partition.isin(*grown))), is_complete=True)
+    return live.read()
+
+
+def _monthly_lines(lines: DataFrame) -> DataFrame:
+    return panel.summable_lines(lines).withColumn("month_idx", retail_month(F.col("week"), FIRST_WEEK))

@@ -109,7 +109,8 @@ class _Study:
         fact = self.run("build_sales_fact", lambda: sales_fact(*self.tables.read_all(*schemas.FACT_INPUTS)))
 
         if schemes := self.pending({"build_panel_upc": products.PER_CODE, "build_panel_pooled": products.pooled()}):
-            panels = dict(zip(schemes, build_panels(Sales.from_fact(fact), list(schemes.values()))))
+            sales = Sales.from_fact(fact, self.tables.upc_curated, self.tables.store_demographics)
+            panels = dict(zip(schemes, build_panels(sales, list(schemes.values()))))
             self.run_each(
                 panels, lambda name: drop_thin_markets(panels[name]) if schemes[name].pools_codes else panels[name]
             )

@@ -7,8 +7,8 @@ a best seller or a busy store had. That bound is what makes windows over a marke
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from shelfspark.functions.text import strip
 from shelfspark.operators.columns import find_column, present, select_present
 from shelfspark.operators.lookup import first_non_null, join_lookup
 from shelfspark.operators.products import PRODUCT_FLAGS, ProductScheme
-from shelfspark.operators.sales import Sales, Transform, placed_lines, with_line_measures
+from shelfspark.operators.sales import Sales, with_line_measures
 from shelfspark.session import concurrently
 from shelfspark.sources.schemas import DATE_COLUMNS, NEIGHBORHOOD
 from shelfspark.sources.storage import checkpoint, stage
@@ -64,7 +64,7 @@ class Months:
         if name is None:
             return cls(F.col("week"), periods.retail_month, lambda month, _: periods.retail_month_labels(month))
         is_text = dict(lines.dtypes)[name] == "string"
-        date = periods.parse_date(F.substring_index(strip(name), " ", 1)) if is_text else F.col(name)
+        date = periods.parse_date(F.regexp_extract(strip(name), "^[^ T]*", 0)) if is_text else F.col(name)
         return cls(
             periods.calendar_month(date),
             lambda period, first: period - first + 1,
@@ -72,82 +72,101 @@ class Months:
         )
 
 
-def build_panel(sales: Sales, scheme: ProductScheme, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
-    """One row per store, month and product; months count from the first one with a kept sale."""
-    return build_panels(sales, [scheme], multiplier)[0]
+def build_panel(
+    sales: Sales,
+    scheme: ProductScheme,
+    multiplier: float = MARKET_SIZE_MULTIPLIER,
+    extra_sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per store, month and product; months count from the first one with a kept sale.
+
+    Args:
+        extra_sums: further values of a line to add up, by the names they get. They may use ``row_revenue``.
+    """
+    return build_panels(sales, [scheme], multiplier, extra_sums)[0]
 
 
 def build_panels(
-    sales: Sales, schemes: Sequence[ProductScheme], multiplier: float = MARKET_SIZE_MULTIPLIER
+    sales: Sales,
+    schemes: Sequence[ProductScheme],
+    multiplier: float = MARKET_SIZE_MULTIPLIER,
+    extra_sums: Mapping[str, Column] | None = None,
 ) -> list[DataFrame]:
-    """:func:`build_panel` for several schemes, all from one pass over the lines and without joining a line.
+    """:func:`build_panel` for several schemes, all from one scan of the lines and without joining a line.
 
-    Months must be numbered before it is known which lines are kept, so the pass assumes that
-    the earliest period has a kept sale. In the rare case that it has none, the pass is repeated.
+    Months cannot be numbered until it is known which lines a scheme keeps. The scan therefore adds
+    up weeks; the first month, the hot keys and the customer counts all come from those sums.
     """
-    spark = sales.lines.sparkSession
-    prepare_joins = [partial(sales.product_join, scheme.describe, reused=True) for scheme in schemes]
-    monthly, *joins = concurrently(spark, [partial(_MonthlySales.add_up, sales), *prepare_joins])
-    return concurrently(spark, [partial(monthly.panel, *pair, multiplier) for pair in zip(schemes, joins)])
+    spark, months, sums = sales.lines.sparkSession, Months.of(sales.lines), dict(extra_sums or {})
+    lines = summable_lines(sales.lines).withColumns({**sums, "period": months.period}).where("period IS NOT NULL")
+
+    def describe(scheme: ProductScheme) -> DataFrame | None:
+        return None if sales.products is None else stage(scheme.describe(sales.products))
+
+    scan = partial(stage, add_up(lines, ["week", "period"], sums))
+    weeks, *products = concurrently(spark, [scan, *[partial(describe, scheme) for scheme in schemes]])
+    weekly = [_WeeklySales(replace(sales, lines=weeks, products=described), months, [*sums]) for described in products]
+    return concurrently(spark, [partial(own.panel, scheme, multiplier) for own, scheme in zip(weekly, schemes)])
 
 
 @dataclass(frozen=True)
-class _MonthlySales:
-    """The computed :func:`code_months` of some sales, with months counted from ``first_period``."""
+class _WeeklySales:
+    """Sales whose lines are stored sums per store, week and code, and whose products are described already."""
 
     sales: Sales
     months: Months
-    first_period: int
-    codes: DataFrame
+    extra_sums: Sequence[str]
 
-    @classmethod
-    def add_up(cls, sales: Sales, first_period: int | None = None) -> _MonthlySales:
-        months = Months.of(sales.lines)
-        if first_period is None:
-            first_period = placed_lines(sales.lines).agg(F.min(months.period)).first()[0] or 0
-        codes = code_months(sales, months.index(months.period, first_period), months.period)
-        return cls(sales, months, first_period, checkpoint(codes))
-
-    def panel(self, scheme: ProductScheme, with_products: Transform, multiplier: float) -> DataFrame:
-        codes = with_total_packs(with_products(self.codes))
-        sizes = stage(month_sizes(codes, multiplier))
-        opening = sizes.orderBy("month_idx").first()
-        if opening and opening.first_period != self.first_period:
-            return self.add_up(self.sales, opening.first_period).panel(scheme, with_products, multiplier)
+    def panel(self, scheme: ProductScheme, multiplier: float) -> DataFrame:
+        sales = self.sales
+
+        def with_products(rows: DataFrame) -> DataFrame:
+            return scheme.describe(rows) if sales.products is None else sales.with_products(rows)
+
+        by_code = sales.lines.groupBy("upc", *_fixed_attributes(sales.lines))
+        openings = by_code.agg(*[F.min(name).alias(name) for name in ("period", "line_no")])
+        first_period = with_products(openings).agg(F.min("period")).first()[0] or 0
+        month_idx = self.months.index(F.col("period"), first_period)
+        weeks = sales.with_traffic(sales.lines).withColumn("month_idx", month_idx)
+        monthly = checkpoint(add_up(weeks, ["month_idx"], self.extra_sums))
+        codes = with_total_packs(with_products(monthly))
 
         flags = present(codes, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
-        if scheme.pools_codes or self.sales.products is None:
-            cells = roll_up(codes, flags)
+        if scheme.pools_codes or sales.products is None:
+            cells = roll_up(codes, flags, self.extra_sums)
         else:
             cells = _as_products(codes, flags)
-        shares = with_market_shares(self.sales.with_stores(cells), sizes.drop("first_period"), key_source=self.codes)
-        labels = self.months.labels(F.col("month_idx"), self.first_period)
+        shares = with_market_shares(sales.with_stores(cells), stage(month_sizes(codes, multiplier)), key_source=monthly)
+        labels = self.months.labels(F.col("month_idx"), first_period)
         columns = [*PANEL_KEY, "prod_type", "prod_key", *labels, *_MEASURES, *flags, *_NUMBERS, *_TEXTS]
-        return select_present(shares.withColumns(labels), columns)
+        return select_present(shares.withColumns(labels), [*columns, *self.extra_sums])
+
+
+def summable_lines(lines: DataFrame) -> DataFrame:
+    """The lines that can be placed, with the columns that :func:`add_up` takes."""
+    return with_line_measures(lines).withColumn("total_rev", F.col("row_revenue"))
 
 
-def code_months(sales: Sales, month_idx: Column, period: Column | str = "week") -> DataFrame:
-    """Lines added up per store, month and code, in a hash aggregate that combines before the shuffle.
+def add_up(rows: DataFrame, times: Sequence[str], extra_sums: Iterable[str] = ()) -> DataFrame:
+    """Lines or their sums, added up per store, code and ``times`` in an aggregate that combines before the shuffle.
 
     Attributes that are already on the lines, as in a stored fact, join the grouping keys. The
     customer count changes weekly, so its first value is kept together with that value's line.
     """
-    lines = sales.with_traffic(with_line_measures(sales.lines)).withColumn("month_idx", month_idx)
-    attributes = present(lines, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS)
-    fixed = [name for name in attributes if name != "custcount"]
-    sums = ["min(line_no) AS line_no", "sum(move) AS move", "sum(row_revenue) AS total_rev", "max(on_sale) AS on_sale"]
-    totals = [*map(F.expr, sums), F.min(period).alias("first_period")]
-    if "custcount" in lines.columns:
-        totals += [first_non_null("custcount"), F.expr("min(nvl2(custcount, line_no, NULL)) AS custcount_line_no")]
-    return lines.where("month_idx IS NOT NULL").groupBy(*MARKET, "upc", *fixed).agg(*totals)
+    sums = [f"sum({name}) AS {name}" for name in ("move", "total_rev", *extra_sums)]
+    totals = [*map(F.expr, ["min(line_no) AS line_no", "max(on_sale) AS on_sale", *sums])]
+    if "custcount" in rows.columns:
+        order = find_column(rows.columns, ["custcount_line_no", "line_no"])
+        totals += [first_non_null("custcount", order), F.expr(f"min(nvl2(custcount, {order}, NULL)) custcount_line_no")]
+    return rows.groupBy("store", *times, "upc", *_fixed_attributes(rows)).agg(*totals)
 
 
 def with_total_packs(codes: DataFrame) -> DataFrame:
-    """Turn the items of :func:`code_months`, once their products are attached, into packs."""
+    """Turn the items of :func:`add_up`, once their products are attached, into packs."""
     return codes.withColumn("total_packs", F.expr("move * packs_per_item"))
 
 
-def roll_up(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
+def roll_up(codes: DataFrame, flags: Sequence[str], extra_sums: Sequence[str] = ()) -> DataFrame:
     """Merge the rows that make up one product in a market.
 
     A flag is 1 if any line has it. Every other attribute separately takes its first non-null
@@ -163,8 +182,7 @@ def roll_up(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
         .groupBy(*PANEL_KEY, "prod_type", "prod_key")
         .agg(
             F.expr("min(line_no) AS line_no"),
-            F.expr("sum(total_packs) AS total_packs"),
-            F.expr("sum(total_rev) AS total_rev"),
+            *[F.sum(name).alias(name) for name in ("total_packs", "total_rev", *extra_sums)],
             weighted_mean("packs_per_item", "total_packs").alias("packs_per_item_wavg"),
             *[F.expr(f"max(if({flag} > 0, 1, 0)) AS {flag}") for flag in flags],
             *attributes,
@@ -178,10 +196,9 @@ def weighted_mean(value: str, weight: str) -> Column:
 
 
 def month_sizes(cells: DataFrame, multiplier: float = MARKET_SIZE_MULTIPLIER) -> DataFrame:
-    """Each month's market size, which follows its largest store, and the first period with a sale in it."""
-    opening = F.expr("min(first_period) AS first_period")
-    stores = cells.groupBy(*MARKET).agg(F.expr("sum(total_packs) AS store_packs"), opening)
-    return stores.groupBy("month_idx").agg((F.max("store_packs") * multiplier).alias("market_size_month"), opening)
+    """Each month's market size, which follows its largest store."""
+    stores = cells.groupBy(*MARKET).agg(F.expr("sum(total_packs) AS store_packs"))
+    return stores.groupBy("month_idx").agg((F.max("store_packs") * multiplier).alias("market_size_month"))
 
 
 def with_market_shares(cells: DataFrame, sizes: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
@@ -222,3 +239,7 @@ def _as_products(codes: DataFrame, flags: Sequence[str]) -> DataFrame:
     """What :func:`roll_up` comes to when each product is a single row already."""
     binary = {flag: F.expr(f"if({flag} > 0, 1, 0)") for flag in flags}
     return codes.withColumns(binary | {"packs_per_item_wavg": F.col("packs_per_item")})
+
+
+def _fixed_attributes(rows: DataFrame) -> list[str]:
+    return [name for name in present(rows, PRODUCT_FLAGS + _OPTIONAL_FLAGS + _NUMBERS + _TEXTS) if name != "custcount"]

@@ -13,7 +13,7 @@ from shelfspark import tobacco
 from shelfspark.functions.codes import manufacturer_prefix
 from shelfspark.functions.keywords import is_listed_brand
 from shelfspark.functions.numbers import any_set
-from shelfspark.functions.text import clean_label, is_blank, strip
+from shelfspark.functions.text import clean_label, contains_pattern, is_blank, or_empty, strip
 from shelfspark.operators.sales import Transform, with_packs_per_item
 
 CIGARETTE = "cigarette"
@@ -45,6 +45,16 @@ def tidy_products(products: DataFrame) -> DataFrame:
     return with_packs_per_item(products.withColumns({"brand": brand, **absent}))
 
 
+def with_guessed_categories(enriched: DataFrame) -> DataFrame:
+    """Give an enriched catalog the two category flags that a curator would set.
+
+    A code is a generic if its description says so. It is a cigarette unless it has no brand, is no
+    generic and is described as other tobacco or an accessory.
+    """
+    is_other = contains_pattern(or_empty("descrip"), tobacco.NOT_CIGARETTES) & is_blank("brand") & ~any_set("generic")
+    return enriched.withColumns({"cigarettes": (~is_other).cast("int"), "generic_hardcoded": F.col("generic")})
+
+
 def is_labelled() -> Column:
     """Whether a product has a brand, is a confirmed generic or is tobacco other than cigarettes."""
     return ~is_blank("brand") | any_set("generic_hardcoded", *tobacco.OTHER_TOBACCO)

@@ -15,10 +15,10 @@ from shelfspark.functions.numbers import coerce_binary, finite, is_positive
 from shelfspark.functions.periods import parse_date
 from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
-from shelfspark.operators.lookup import first_rows, join_lookup, require_unique
+from shelfspark.operators.lookup import Lookup, first_rows, join_lookup, plan_lookups, require_unique
 from shelfspark.operators.sizing import fill_cores
 from shelfspark.session import concurrently
-from shelfspark.sources.schemas import DEMOGRAPHIC_MEASURES, PRODUCT_COLUMNS, SALES_LINE_COLUMNS
+from shelfspark.sources.schemas import SALES_LINE_COLUMNS
 from shelfspark.sources.storage import stage
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -133,14 +133,11 @@ class Sales:
         )
 
     @classmethod
-    def from_fact(cls, fact: DataFrame) -> Sales:
-        """Take a :meth:`fact` apart again, relying on its attributes being fixed per code and per store."""
-        product, store = present(fact, PRODUCT_COLUMNS), present(fact, DEMOGRAPHIC_MEASURES)
-        lookups = {
-            "products": fact.select("upc", *product).distinct(),
-            "stores": fact.select("store", *store).distinct(),
-        }
-        return cls(fact.drop(*product, *store), **lookups).with_staged_lookups()
+    def from_fact(cls, fact: DataFrame, catalog: DataFrame, demographics: DataFrame) -> Sales:
+        """Take a :meth:`fact` apart again, given the tables it was built from; only its narrow columns are read."""
+        products, stores = first_per_code(catalog).drop("line_no"), first_per_store(demographics).drop("line_no")
+        attributes = {*products.columns, *stores.columns} - {"upc", "store"}
+        return cls(fact.drop(*attributes), products, stores=stores)
 
     def with_staged_lookups(self) -> Sales:
         """Clean the lookups once and now, for joining them to one batch of lines after another."""
@@ -153,34 +150,37 @@ class Sales:
         return replace(self, lines=self._join(self.lines, week_ends(calendar), ["week"], "inner"))
 
     def fact(self) -> DataFrame:
-        """One row per line of a known product, with every attribute; fails if a lookup repeats a key."""
-        fact = self.lines
-        for name, lookup, keys, how in (
-            ("the product catalog", self.products, ["upc"], "inner"),
-            ("store traffic", self.traffic, STORE_WEEK, "left"),
-            ("store demographics", self.stores, ["store"], "left"),
-        ):
-            if lookup is not None:
-                fact = self._join(fact, require_unique(lookup, keys, name), keys, how)
-        return fact.select(list(dict.fromkeys([*self.lines.columns, *fact.columns])))
+        """One row per line of a known product, with every attribute; fails if a lookup repeats a key.
+
+        The wide catalog is joined last, so that only narrow lines are shuffled.
+        """
+        sides = {
+            "store traffic": (self.traffic, STORE_WEEK),
+            "store demographics": (self.stores, ["store"]),
+            "the product catalog": (self.products, ["upc"]),
+        }
+        given = {name: (require_unique(df, keys, name), keys) for name, (df, keys) in sides.items() if df is not None}
+        traffic, stores, products = map(dict(zip(given, plan_lookups(self.lines, list(given.values())))).get, sides)
+        fact = _with_store_context(self.lines, traffic, stores)
+        fact = products.join(fact, "inner", ["line_no"]) if products else fact
+        tables = [self.lines, *[lookup.table for lookup in (products, traffic, stores) if lookup]]
+        return fact.select(list(dict.fromkeys(name for table in tables for name in table.columns)))
 
     def measured(self, describe: Transform = with_packs_per_item) -> DataFrame:
         """Lines in packs and revenue, with their products as ``describe`` selects and labels them."""
         lines = self.product_join(describe)(with_line_measures(self.lines))
         return lines.withColumn("pack_sales", F.expr("move * packs_per_item"))
 
-    def product_join(self, describe: Transform, reused: bool = False) -> Transform:
-        """A function that attaches products, after the row-wise rules ``describe``, to lines or sums of lines.
+    def product_join(self, describe: Transform) -> Transform:
+        """A function that attaches products, after the row-wise rules ``describe``, to lines or sums of lines."""
+        return describe if self.products is None else replace(self, products=describe(self.products)).with_products
 
-        If it will be ``reused``, the described products are computed once and now.
-        """
-        if self.products is None:
-            return describe
-        products = stage(describe(self.products)) if reused else describe(self.products)
-        return lambda rows: self._join(rows, products, ["upc"], "inner")
+    def with_products(self, rows: DataFrame) -> DataFrame:
+        """Attach products to lines or sums of lines, dropping those of unknown codes."""
+        return self._join(rows, self.products, ["upc"], "inner")
 
     def with_traffic(self, rows: DataFrame) -> DataFrame:
-        """Attach customer counts to lines."""
+        """Attach customer counts to lines or weekly sums of lines."""
         return rows if self.traffic is None else self._join(rows, self.traffic, STORE_WEEK, "left")
 
     def with_stores(self, rows: DataFrame) -> DataFrame:
@@ -189,3 +189,20 @@ class Sales:
 
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         return join_lookup(rows, lookup, keys, how, spread_by=["line_no"], key_source=self.lines)
+
+
+def _with_store_context(lines: DataFrame, traffic: Lookup | None, stores: Lookup | None) -> DataFrame:
+    """Join both store tables with at most one shuffle of the lines.
+
+    If neither can be broadcast, each store's weeks travel as one map beside its demographics.
+    """
+    if not traffic or not stores or traffic.is_small or stores.is_small:
+        for lookup in filter(None, (traffic, stores)):
+            lines = lookup.join(lines, "left", ["line_no"])
+        return lines
+    counts = [name for name in traffic.table.columns if name not in STORE_WEEK]
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct("week", *counts))))
+    weeks = traffic.table.dropna(subset=list(STORE_WEEK)).groupBy("store").agg(by_week.alias("_weeks"))
+    joined = replace(stores, table=stores.table.join(weeks, "store", "full")).join(lines, "left", ["line_no"])
+    own_week = F.try_element_at("_weeks", F.col("week").try_cast(traffic.table.schema["week"].dataType))
+    return joined.withColumns({name: own_week[name] for name in counts}).drop("_weeks")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,17 @@ def summary_stats(
         within: a few non-null label columns to summarize separately.
         labels: names to show instead of the column names.
     """
+    _require_any(df, [*continuous, *dummies])
     group = [*within, "variable"]
     # Values become shuffle keys, so a retried task must see them again to the last bit.
     fixed = checkpoint(select_present(df, [*within, *continuous, *dummies]))
-    values = _long_form(fixed, [*continuous, *dummies], within)
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("copies"))
+    # Dummies come in few combinations, so they are counted together and only those counts are unpivoted.
+    sources = [
+        (fixed.withColumn("count", F.lit(1)), continuous),
+        (fixed.groupBy(*within, *present(df, dummies)).count(), dummies),
+    ]
+    values = [_long_form(rows, names, [*within, "count"]) for rows, names in sources if present(df, names)]
+    counts = reduce(DataFrame.unionByName, values).groupBy(*group, "value").agg(F.sum("count").alias("copies"))
     counts = with_running_total(counts, "through", F.col("copies"), ["value"], group)
     # One row per variable and label, so safe to broadcast.
     centers = counts.groupBy(*group).agg(
@@ -89,11 +96,15 @@ def quantile_name(quantile: float) -> str:
     return f"p{100 * quantile:g}".replace(".", "_")
 
 
+def _require_any(df: DataFrame, variables: Sequence[str]) -> list[str]:
+    if not present(df, variables):
+        raise ValueError("there are no variables to summarize")
+    return present(df, variables)
+
+
 def _long_form(df: DataFrame, variables: Sequence[str], within: Sequence[str]) -> DataFrame:
     """One row per finite value of the variables that exist."""
-    variables = present(df, variables)
-    if not variables:
-        raise ValueError("there are no variables to summarize")
+    variables = _require_any(df, variables)
     numbers = df.selectExpr(*within, *[f"try_cast(`{name}` AS double) AS `{name}`" for name in variables])
     return numbers.unpivot(list(within), variables, "variable", "value").where(is_finite(F.col("value")))
 

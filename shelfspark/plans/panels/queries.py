@@ -13,9 +13,8 @@ from shelfspark.operators import describe
 from shelfspark.operators.catalog import PARSED_COLUMNS, Laboratory, enrich
 from shelfspark.operators.panel import PANEL_KEY, market_totals
 from shelfspark.operators.quality import reconcile_pooled_panel
-from shelfspark.operators.sales import Sales
 from shelfspark.plans.inputs import POOLED, UPC, curated_sales, for_each, full_panels, named_panel
-from shelfspark.sources.storage import scratch_folder, stage
+from shelfspark.sources.storage import scratch_folder
 from shelfspark.sources.tables import Tables
 
 # The stored panel of refresh_panel_late_rows holds the lines loaded before this time.
@@ -43,10 +42,9 @@ def build_panel_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_panel_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-code panel without hand curation: codes whose description names a brand, with parsed attributes."""
+    """The per-code panel without hand curation: all codes not described as something other than cigarettes."""
     tables = Tables(spark, data_dir)
-    enriched = stage(enrich(tables.upc_catalog, Laboratory(tables.lab_report)))
-    return named_panel(Sales.from_raw(tables.movement, enriched), UPC).select(
+    return jobs.uncurated_panel(tables.movement, enrich(tables.upc_catalog, Laboratory(tables.lab_report))).select(
         *(*PANEL_KEY, "total_packs", "total_rev", "avg_pack_price", "market_size_month", "prod_mkt_share"),
         *("brand", *PARSED_COLUMNS, *tobacco.YIELDS),
     )

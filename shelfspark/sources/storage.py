@@ -61,8 +61,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, with any that are missing above it."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

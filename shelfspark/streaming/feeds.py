@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.functions.codes import upc_pad
-from shelfspark.functions.numbers import finite
 from shelfspark.functions.periods import utc_date
-from shelfspark.jobs.refresh import add_sales, live_panel_table
+from shelfspark.jobs.refresh import LivePanel
+from shelfspark.operators.columns import coerce
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.quality import known_codes
 from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, spread_lines, week_ends
 from shelfspark.sources.storage import scratch_scope, stage
-from shelfspark.sources.versioned import VersionedTable
+from shelfspark.sources.versioned import Layout, VersionedTable
 
 # A line is late when it is loaded more than this many days after the end of its week.
 LATE_AFTER_DAYS = 7
@@ -33,28 +33,28 @@ LATE_AFTER_DAYS = 7
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the stream that maintains it."""
+    """A stored table, the stream that maintains it, and a function that reads its current rows."""
 
     table: VersionedTable
     writer: DataStreamWriter
+    read: Callable[[], DataFrame]
 
     @classmethod
     def fed_by(cls, stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None]) -> LiveTable:
         """Call ``apply`` for every micro-batch that the table does not hold yet."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id not in table.versions():
+            if not table.has(batch_id):
                 with scratch_scope(table.spark):
                     apply(batch, batch_id)
 
-        return cls(
-            table, stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/_offsets")
-        )
+        writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/_offsets")
+        return cls(table, writer, lambda: table.read().drop("version"))
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored rows."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
-        return self.table.read().drop("version")
+        return self.read()
 
 
 def live_sales_fact(
@@ -76,16 +76,20 @@ def live_sales_fact(
     return LiveTable.fed_by(sales.lines, table, apply)
 
 
-def live_panel(movement: DataFrame, curated: DataFrame, output: str) -> LiveTable:
+def live_panel(movement: DataFrame, curated: DataFrame, output: str, layout: Layout = Layout()) -> LiveTable:
     """Maintain the per-code panel ``panel_live``, with its market shares, from a ``movement`` stream."""
     sales = Sales.from_raw(movement, curated).with_staged_lookups()
-    table = live_panel_table(movement.sparkSession, f"{output}/panel_live")
-    return LiveTable.fed_by(
-        sales.lines, table, lambda lines, version: add_sales(table, version, replace(sales, lines=lines))
-    )
+    panel = LivePanel.at(movement.sparkSession, f"{output}/panel_live", layout)
+
+    def apply(lines: DataFrame, version: int) -> None:
+        panel.merge(version, replace(sales, lines=lines))
 
+    return replace(LiveTable.fed_by(sales.lines, panel.totals, apply), read=panel.read)
 
-def live_store_weeks(movement: DataFrame, traffic: DataFrame, curated: DataFrame, output: str) -> LiveTable:
+
+def live_store_weeks(
+    movement: DataFrame, traffic: DataFrame, curated: DataFrame, output: str, layout: Layout = Layout()
+) -> LiveTable:
     """Maintain ``store_weeks_live`` from two streams; read it with :func:`packs_per_customer`.
 
     A stream-stream join would have to buffer both feeds forever. Instead each feed updates its
@@ -94,13 +98,14 @@ def live_store_weeks(movement: DataFrame, traffic: DataFrame, curated: DataFrame
     sales = Sales.from_raw(movement, curated).with_staged_lookups()
     counts = traffic.dropna(subset=list(STORE_WEEK))
     counts = counts.select(
-        *STORE_WEEK, F.col("line_no").alias("count_line_no"), finite(F.col("custcount")).alias("custcount")
+        *STORE_WEEK, F.col("line_no").alias("count_line_no"), coerce(counts, "custcount", "double").alias("custcount")
     )
     schema = (
         "store bigint, week bigint, n_lines bigint, packs double, revenue double, "
         "custcount double, count_line_no bigint"
     )
-    table = VersionedTable(movement.sparkSession, f"{output}/store_weeks_live", schema, "pmod(week div 13, 400)")
+    quarter = "pmod(week div 13, 400)"
+    table = VersionedTable(movement.sparkSession, f"{output}/store_weeks_live", schema, quarter, "store", layout)
     totals = [
         *[f"sum({name}) AS {name}" for name in ("n_lines", "packs", "revenue")],
         "min_by(custcount, count_line_no) AS custcount",
@@ -147,7 +152,7 @@ def live_feed_quality(movement: DataFrame, curated: DataFrame, calendar: DataFra
         "line_no",
         "week",
         upc_pad("upc").alias("padded_upc"),
-        utc_date("loaded_at").alias("load_date"),
+        utc_date(coerce(movement, "loaded_at", "timestamp")).alias("load_date"),
         is_valid_sale(movement).eqNullSafe(True).alias("is_valid"),
     )
     return LiveTable.fed_by(lines, table, apply)

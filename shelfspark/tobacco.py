@@ -73,6 +73,9 @@ CATALOG_FLAG_PATTERNS = {
 # A flag stays 0 when the more specific flag named here is set.
 SUPERSEDED_BY = {"lt": "ultra_lt", "slim": "supslim"}
 
+# Words for other tobacco and for accessories in catalog descriptions.
+NOT_CIGARETTES = r"\b(CIGARS?|CGR|CIGARILLOS?|SNUFF|SNF|CHEW|PIPE|ROLLING|POUCH|PAPERS|LIGHTERS?|MATCHES|CUTTER)\b"
+
 # Selling units that hold a carton.
 CARTON_SIZE = r"\b10\s*CT\b|\b10\s*PK\b|\bCARTON\b"
 PACKS_PER_CARTON = 10.0
@@ -85,3 +88,6 @@ YIELDS = ("tar_mean", "nic_mean", "co_mean")
 STYLE_FLAGS = ("dlx", "supslim", "slim", "value_line", "premium", "flavored", "carton")
 GENERIC_FLAGS = ("generic", "generic_automated", "generic_hardcoded")
 OTHER_TOBACCO = ("cigar", "snuff", "loose_tobacco")
+
+# Flags that are both kept by hand and parsed from descriptions.
+SHARED_FLAGS = ("dlx", "supslim", "slim", "generic", "carton")

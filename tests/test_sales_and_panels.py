@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfspark.jobs import panels as panel_jobs
 from shelfspark.jobs import sales as sales_jobs
 from shelfspark.operators import describe, panel, products, quality
+from shelfspark.operators.catalog import Laboratory, enrich
 from shelfspark.operators.columns import MissingColumnError
 from shelfspark.operators.sales import Sales, with_unit_price
 from shelfspark.sources import schemas
@@ -160,6 +161,42 @@ def test_calendar_months_leave_gaps_and_drop_bad_dates(spark, tmp_path, name):
     assert rows(built, "month_idx", "cal_year", "cal_month", "month_label") == expected
 
 
+def test_an_export_may_have_marks_yes_no_flags_and_timestamps(spark, settings, tmp_path):
+    settings({"spark.sql.session.timeZone": "America/Chicago"})
+    header = "upc,line_no,store,week,move,price,qty,brand,flavored,carton,date\n"
+    files = [
+        f"\ufeff{header}1,1,1,1,1,2,1,Acme,Y,no,2021-03-01T00:00:00.000Z",
+        f"{header}2,2,1,1,1,2,1,Acme, true ,2,2021-03-31T23:59:59-08:00",
+        f'\ufeff"upc"{header[3:]}3,3,1,1,1,2,1,Acme,N,YES,2021-05-01 00:00:00',
+    ]
+    (tmp_path / "export").mkdir()
+    for no, text in enumerate(files):
+        (tmp_path / "export" / f"{no}.csv").write_text(text, "utf-8")
+    built = panel_jobs.write_exported_panel(spark, f"{tmp_path}/export", str(tmp_path))
+    expected = [("1", "2021-03", 1, 1.0), ("2", "2021-03", 1, 1.0), ("3", "2021-05", 0, 10.0)]
+    assert rows(built, "prod_id", "month_label", "flavored", "total_packs") == expected
+
+
+def test_the_uncurated_panel_keeps_generic_and_unmatched_cigarettes(spark, caplog):
+    descriptions = ["ACME KING", "GENERIC 100", "UNHEARD OF LTS", None, "ACME PIPE BLEND", "Zed cigars", "LIGHTER"]
+    raw = frame(spark, schemas.UPC_CATALOG, [{"upc": str(no), "descrip": text} for no, text in enumerate(descriptions)])
+    enriched = enrich(raw, Laboratory(frame(spark, schemas.LAB_REPORT, [{"brand_name": "Acme"}])))
+    with caplog.at_level("INFO", "shelfspark"):
+        built = panel_jobs.uncurated_panel(movement(spark, [{"upc": str(no)} for no in range(7)]), enriched)
+    assert [brand for _, brand in rows(built, "prod_id", "brand")] == ["Acme", "Generic", None, None, "Acme"]
+    assert "2 of 7 codes are left out" in caplog.text
+
+
+def test_a_panel_that_fails_its_check_replaces_nothing(spark, tmp_path, monkeypatch):
+    def fail(_):
+        raise ValueError("made to fail")
+
+    monkeypatch.setattr(panel_jobs, "check_markets", fail)
+    with pytest.raises(ValueError, match="made to fail"):
+        panel_jobs.write_upc_panel(bare_fact(spark, [None]), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_calendar_panel_needs_a_date(spark, tmp_path):
     with pytest.raises(MissingColumnError, match="date"):
         panel_jobs.write_calendar_panel(bare_fact(spark, [None]), str(tmp_path))
