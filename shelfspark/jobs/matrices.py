@@ -17,12 +17,14 @@ from shelfspark.sources.storage import stage
 EFFECTS = ("price_elasticity_pct", "flavored_semi_delta")
 
 
-def write_effect_matrices(sample: DataFrame, models: Sequence[DemandModel], output: str) -> DataFrame:
+def write_effect_matrices(
+    sample: DataFrame, models: Sequence[DemandModel], output: str, columns_per_sheet: int | None = None
+) -> DataFrame:
     """Fit models on a staged sample and return the cells of their square matrices of price and flavor effects.
 
     Each matrix is also written wide, with a row per affected and a column per shocked brand, to
-    ``effect_matrices/sheet_N/model=.../effect=...``. Nested models are scored with the plain
-    logit's formulas, leaving their nesting parameter aside.
+    ``effect_matrices/sheet_1/model=.../effect=...``; there are further sheets only if ``columns_per_sheet``
+    is given. Nested models are scored with the plain logit's formulas, leaving their nesting parameter aside.
     """
     spark = sample.sparkSession
     fits, square = concurrently(
@@ -40,6 +42,6 @@ def write_effect_matrices(sample: DataFrame, models: Sequence[DemandModel], outp
 
     cells = stack_labelled(spark, "model", {fit.model.name: partial(scored, fit) for fit in fits})
     values = cells.unpivot(["model", *elasticities.PAIR, "row_no", "column_no"], list(EFFECTS), "effect", "value")
-    for no, sheet in enumerate(elasticities.wide_sheets(values, "value", ["model", "effect"]), 1):
+    for no, sheet in enumerate(elasticities.wide_sheets(values, "value", ["model", "effect"], columns_per_sheet), 1):
         write_csv(sheet, f"{output}/effect_matrices/sheet_{no}", partition_by=["model", "effect"])
     return cells

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfspark.models.markets import MarketStack, arrange_markets
@@ -14,12 +13,10 @@ from shelfspark.models.pairs import Factors, mean_pair_effects
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.ordering import with_rank
 from shelfspark.operators.panel import MARKET
+from shelfspark.sources.storage import stage
 
 PAIR = ("affected_brand", "shocked_brand")
 
-# A spreadsheet or a Spark row gets unwieldy beyond this; larger matrices are cut into sheets.
-COLUMNS_PER_SHEET = 1000
-
 _CELLS_PER_TASK = 2_000_000
 
 
@@ -89,25 +86,23 @@ def full_square(pairs: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def wide_sheets(
-    square: DataFrame, value: str, labels: Sequence[str] = (), columns_per_sheet: int = COLUMNS_PER_SHEET
-) -> Iterator[DataFrame]:
+    square: DataFrame, value: str, labels: Sequence[str] = (), columns_per_sheet: int | None = None
+) -> list[DataFrame]:
     """One value of a :func:`full_square` with a row per label and affected brand, and a column per shocked brand.
 
-    Brand columns are headed like ``3 acme``, so that no brand can collide with another column.
+    That is a single table, unless ``columns_per_sheet`` asks for narrower ones. Brand columns are headed
+    like ``3 acme``, so that no brand can collide with another column.
     """
-    for first in itertools.count(1, columns_per_sheet):
-        cells = square.where(F.col("column_no").between(first, first + columns_per_sheet - 1))
-        header = sorted(cells.where("row_no = 1").select("column_no", "shocked_brand").distinct().collect())
-        if header:
-            wide = (
-                cells.groupBy(*labels, "affected_brand")
-                .pivot("column_no", [no for no, _ in header])
-                .agg(F.first(value))
-            )
-            names = [*labels, "affected_brand"]
-            yield wide.sortWithinPartitions(names).toDF(*names, *[f"{no} {brand}" for no, brand in header])
-        if len(header) < columns_per_sheet:
-            return
+    header = sorted(square.where("row_no = 1").select("column_no", "shocked_brand").distinct().collect())
+    names, width = [*labels, "affected_brand"], columns_per_sheet or max(len(header), 1)
+    rows = square.groupBy(names).agg(F.sort_array(F.collect_list(F.struct("column_no", value)))[value].alias("cells"))
+    rows = stage(rows).sortWithinPartitions(names)
+
+    def sheet(columns: list[Row]) -> DataFrame:
+        wide = rows.selectExpr(*names, *[f"cells[{no - 1}]" for no, _ in columns])
+        return wide.toDF(*names, *[f"{no} {brand}" for no, brand in columns])
+
+    return [sheet(header[first : first + width]) for first in range(0, len(header), width)]
 
 
 def _brands_by_market(sample: DataFrame, *sums: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,11 +5,12 @@ Every fifth line is held out of training, and the reported errors are measured o
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,27 @@ from shelfspark.operators.sales import first_per_code
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 CATEGORIES = (*tobacco.OTHER_TOBACCO, "generic", "branded", "other")
 
 HOLD_OUT_EVERY = 5
 
 # Terms are hashed into this many features, which bounds a model's size for any vocabulary.
-_N_FEATURES = 2**14
+N_FEATURES = 2**22
+
+# Training stops when the loss changes by less than this part of itself, or with a warning at the limit.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 2000
 
 
-def impute_yields(curated: DataFrame, catalog: DataFrame) -> DataFrame:
+def impute_yields(
+    curated: DataFrame,
+    catalog: DataFrame,
+    n_features: int = N_FEATURES,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """One row per cigarette and yield with the ``observed``, ``predicted`` and ``filled`` value.
 
     Each yield gets a ridge regression on the brand, the flags and the words of the description,
@@ -40,9 +53,8 @@ def impute_yields(curated: DataFrame, catalog: DataFrame) -> DataFrame:
     products = tidy_products(first_per_code(curated)).where("cigarettes > 0").join(descriptions, "upc", "left")
     flags = [F.when(any_set(flag), f"flag:{flag}") for flag in (*tobacco.STYLE_FLAGS, *tobacco.GENERIC_FLAGS)]
     brand = F.concat(F.lit("brand:"), clean_label(or_empty("brand")))
-    products = _featurized(
-        products, F.concat(_words("descrip"), F.array_compact(F.array(brand, *flags))), tobacco.YIELDS
-    )
+    terms = F.concat(_words("descrip"), F.array_compact(F.array(brand, *flags)))
+    products = _featurized(products, terms, tobacco.YIELDS, n_features)
 
     def predict(measure: str) -> DataFrame:
         training = products.where(~F.col("held_out") & F.col(measure).isNotNull())
@@ -50,10 +62,11 @@ def impute_yields(curated: DataFrame, catalog: DataFrame) -> DataFrame:
         if low == high:
             scored = products.withColumn("prediction", F.lit(low).cast("double"))
         else:
-            ridge = LinearRegression(
-                labelCol=measure, regParam=0.003, standardization=False, solver="l-bfgs", maxIter=15
-            )
-            scored = ridge.fit(training).transform(products)
+            ridge = LinearRegression(labelCol=measure, regParam=0.003, standardization=False, solver="l-bfgs")
+            model = ridge.setTol(tolerance).setMaxIter(max_iterations).fit(training)
+            if model.summary.totalIterations >= max_iterations:
+                log.warning("the model of %s has not converged after %d iterations", measure, max_iterations)
+            scored = model.transform(products)
         predicted = "if(prediction < 0, 0D, prediction) AS predicted"
         return scored.selectExpr("upc", f"'{measure}' AS measure", "held_out", f"{measure} AS observed", predicted)
 
@@ -83,7 +96,7 @@ def with_filled_yields(curated: DataFrame, yields: DataFrame) -> DataFrame:
     return first_per_code(curated).join(gaps, "upc", "left").withColumns(columns)
 
 
-def classify_products(catalog: DataFrame, curated: DataFrame) -> DataFrame:
+def classify_products(catalog: DataFrame, curated: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Each catalog code's hand-assigned ``label``, if any, and the category ``predicted`` from its text.
 
     Naive Bayes reads the words of the description, their character four-grams, which survive
@@ -94,7 +107,7 @@ def classify_products(catalog: DataFrame, curated: DataFrame) -> DataFrame:
     labels = tidy_products(first_per_code(curated)).select("upc", label.alias("label"))
     unit = F.array(F.concat(F.lit("unit:"), normalize_text("size_carton_pack")))
     terms = F.concat(_words("descrip"), _four_grams("descrip"), unit)
-    products = _featurized(first_per_code(catalog).join(labels, "upc", "left"), terms, ["label"])
+    products = _featurized(first_per_code(catalog).join(labels, "upc", "left"), terms, ["label"], n_features)
 
     training = products.where("label IS NOT NULL AND NOT held_out")
     seen = sorted(row.label for row in training.select("label").distinct().collect())
@@ -122,9 +135,13 @@ def _four_grams(text: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(" "), F.lower(normalize_text(text)), F.lit(" ")), F.lit("(?=(....))"), 1)
 
 
-def _featurized(products: DataFrame, terms: Column, targets: Sequence[str]) -> DataFrame:
-    """Hashed ``features`` of the terms, computed once and in a fixed order so that reruns agree."""
+def _featurized(products: DataFrame, terms: Column, targets: Sequence[str], n_features: int) -> DataFrame:
+    """Hashed ``features`` of the terms, computed once and in a fixed order so that reruns agree.
+
+    Only the hash values that occur get a coefficient, so a large ``n_features`` costs nothing until it is needed.
+    """
     held_out = (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out")
-    rows = products.select("upc", held_out, *targets, terms.alias("terms"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    return checkpoint(hashing.transform(rows).drop("terms").sortWithinPartitions("upc"))
+    slots = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), n_features).cast("string"))
+    rows = checkpoint(products.select("upc", held_out, *targets, slots.alias("slots")).sortWithinPartitions("upc"))
+    encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=n_features, binary=True).fit(rows)
+    return encoder.transform(rows).drop("slots")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from shelfspark.models.moments import Moments
 from shelfspark.models.regression import clustered_covariances, solve, standard_errors
 from shelfspark.operators.instruments import demean, with_price_instruments
-from shelfspark.operators.lookup import join_lookup
+from shelfspark.operators.lookup import Lookup, plan_lookups
 from shelfspark.operators.panel import MARKET, PANEL_KEY
+from shelfspark.operators.sizing import shuffle_partitions
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import checkpoint, scratch_scope, small_table, stage
 
@@ -45,14 +47,21 @@ def absorb_two_way(
         return rows
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_PARTITION)
     partitions = max(math.ceil(n_rows / _MOST_ROWS_PER_PARTITION), busy_cores)
-    # The cache keeps its layout by market, which spares every step a shuffle of the rows.
-    cached = rows.repartition(partitions, *MARKET).sortWithinPartitions(*MARKET).persist()
-    try:
-        with scratch_scope(rows.sparkSession):
-            effects = checkpoint(_product_effects(cached, columns, tolerance**2 * np.array(squares), max_steps))
-    finally:
-        cached.unpersist()
-    adjusted = join_lookup(rows, effects, ["prod_id"], spread_by=MARKET)
+    with scratch_scope(rows.sparkSession):
+        gaps = map(F.expr, ["count(*) AS n", *_each(columns, "sum({0}) AS {0}_gap")])
+        # Every step joins a table of this size on the same keys, so one plan serves them all.
+        (products,) = plan_lookups(rows, [(stage(demean(rows, columns).groupBy("prod_id").agg(*gaps)), ["prod_id"])])
+        # The cache keeps its layout. That spares every step the shuffle for the join or, if the join
+        # needs none, the one for the market means.
+        layout = MARKET if products.is_small else products.salted_keys
+        partitions = partitions if products.is_small else max(partitions, shuffle_partitions(rows.sparkSession))
+        cached = products.salt(rows, MARKET).repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
+        try:
+            floor = tolerance**2 * np.array(squares)
+            effects = checkpoint(_product_effects(cached, products, columns, floor, max_steps))
+        finally:
+            cached.unpersist()
+    adjusted = replace(products, table=effects).join(rows, "left", MARKET)
     return demean(adjusted.selectExpr(*PANEL_KEY, *_each(columns, "{0} - {0}_effect AS {0}")), columns)
 
 
@@ -79,7 +88,9 @@ def fit_two_way(sample: DataFrame) -> DataFrame:
     )
 
 
-def _product_effects(rows: DataFrame, columns: Sequence[str], floor: np.ndarray, max_steps: int) -> DataFrame:
+def _product_effects(
+    rows: DataFrame, products: Lookup, columns: Sequence[str], floor: np.ndarray, max_steps: int
+) -> DataFrame:
     """Each product's effect on each column, once the columns' squared imbalances are below ``floor``.
 
     The state has, per product and column, the ``effect`` so far, the sum of the product's
@@ -88,15 +99,14 @@ def _product_effects(rows: DataFrame, columns: Sequence[str], floor: np.ndarray,
     pass over the rows, and gets the rest from recurrences (Chronopoulos and Gear 1989).
     """
     each = partial(_each, columns)
-    start = demean(rows, columns).groupBy("prod_id").agg(*map(F.expr, ["count(*) AS n", *each("sum({0}) AS {0}_gap")]))
-    state = stage(start.selectExpr("*", *each("0D AS {0}_effect", "0D AS {0}_path", "0D AS {0}_pull")))
+    state = products.table.selectExpr("*", *each("0D AS {0}_effect", "0D AS {0}_path", "0D AS {0}_pull"))
     sums = [F.expr(f"sum({name}) AS {name}") for name in [*state.columns[1:], *each("{0}_response")]]
     totals = each("sum({0}_gap * {0}_gap / n) AS {0}_gap", "sum({0}_response * {0}_gap / n) AS {0}_curvature")
     last_gap, last_step = np.full(len(columns), np.inf), np.ones(len(columns))
 
     for _ in range(max_steps):
         trial = state.selectExpr("prod_id", *each("{0}_gap / n AS {0}_response"))
-        response = demean(join_lookup(rows, trial, ["prod_id"], spread_by=MARKET), each("{0}_response"))
+        response = demean(replace(products, table=trial).join_salted(rows, "left"), each("{0}_response"))
         state = state.unionByName(response, allowMissingColumns=True).groupBy("prod_id").agg(*sums)
         state = stage(state.observe(observed := Observation(), *map(F.expr, totals)))
         gap, curvature = np.reshape(itemgetter(*each("{0}_gap", "{0}_curvature"))(observed.get), (2, -1))

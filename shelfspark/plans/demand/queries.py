@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfspark.jobs.matrices import write_effect_matrices
 from shelfspark.jobs.study import run_study
-from shelfspark.models import elasticities, logit, logit_tables, policy
+from shelfspark.models import elasticities, logit, logit_tables, policy, supply
 from shelfspark.models.two_way import fit_two_way
-from shelfspark.operators.panel import PANEL_KEY
-from shelfspark.plans.inputs import POOLED, UPC, both_panels, for_each, named_sample, staged_sample
+from shelfspark.operators.panel import PANEL_KEY, build_panel, drop_thin_markets
+from shelfspark.operators.shares import logit_sample
+from shelfspark.plans.inputs import (
+    POOLED,
+    SCHEMES,
+    UPC,
+    both_panels,
+    curated_sales,
+    for_each,
+    named_sample,
+    staged_sample,
+)
 from shelfspark.session import concurrently
-from shelfspark.sources.storage import scratch_folder
+from shelfspark.sources.storage import scratch_folder, stage
 
 PLAIN = {POOLED: logit.LOGIT_POOLED, UPC: logit.LOGIT_UPC}
 NESTED = {POOLED: logit.NESTED_LOGIT_POOLED, UPC: logit.NESTED_LOGIT_UPC}
@@ -125,6 +135,24 @@ def flavor_policy_outside_share(spark: SparkSession, data_dir: str) -> DataFrame
     return _policy_table(spark, data_dir, policy.compare_outside_share)
 
 
+def implied_marginal_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's markup and cost as the pooled logit implies them, beside the margin on its scanner lines."""
+    costs, _ = _costs(spark, data_dir, supply.margin_sums())
+    implied = ("markup", "marginal_cost", "implied_margin")
+    return costs.select(*PANEL_KEY, "brand_key", "price", *implied, supply.recorded_margin().alias("recorded_margin"))
+
+
+def flavor_policy_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's price and share once brands have reset their prices under each flavor policy."""
+    equilibria, _ = _equilibria(spark, data_dir)
+    return equilibria.select("policy", *PANEL_KEY, "brand_key", "flavored", "price", "new_price", "new_share")
+
+
+def flavor_policy_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each flavor policy does to every store's packs, revenue, profit and consumer surplus."""
+    return supply.store_welfare(*_equilibria(spark, data_dir))
+
+
 def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study from raw tables to policy results, with a row count and control total per stage."""
     return run_study(spark, data_dir, scratch_folder(spark, "study"))
@@ -148,3 +176,17 @@ def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame
         return table(policy.policy_shares(sample, policy.estimate_attribute_utility(sample, PLAIN[name])))
 
     return for_each(both_panels(spark, data_dir), build)
+
+
+def _costs(spark: SparkSession, data_dir: str, extra_sums: Mapping[str, Column]) -> tuple[DataFrame, logit.DemandFit]:
+    panel = drop_thin_markets(build_panel(curated_sales(spark, data_dir), SCHEMES[POOLED], extra_sums=extra_sums))
+    sample = stage(logit_sample(panel, ["market_size_month", *extra_sums]))
+    fit = logit.fit_model(sample, logit.LOGIT_POOLED)
+    needed = sample.select(*PANEL_KEY, "brand_key", "flavored", "price", "log_s", "market_size_month", *extra_sums)
+    return supply.with_marginal_costs(needed, fit.estimates.get("price")), fit
+
+
+def _equilibria(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+    costs, fit = _costs(spark, data_dir, {})
+    alpha, beta = fit.estimates.get("price"), policy.attribute_utility(fit.model, fit.estimates)
+    return supply.policy_equilibria(costs, alpha, beta), alpha

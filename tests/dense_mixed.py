@@ -126,9 +126,13 @@ class DenseMixedLogit:
             slope = self.slope(self.delta(sigma), sigma, self.traits)[self.used]
             g = z.T @ np.column_stack([-self.x, slope[:, free]]) / len(z)
             s = np.cov((z * xi[:, None]).T, ddof=0)
-            if len(g) > g.shape[1] or objective < 1e-6:
-                influence = np.linalg.solve(g.T @ weight @ g, g.T @ weight)
+            curvature = g.T @ weight @ g
+            scale = np.sqrt(np.diag(curvature))
+            if np.linalg.eigvalsh(curvature / np.outer(scale, scale)).min() < 1e-10:
+                assert step.std_error.isna().all()
+            else:
+                influence = np.linalg.solve(curvature, g.T @ weight)
                 errors = np.sqrt(np.diag(influence @ s @ influence.T) / len(z))
                 np.testing.assert_allclose(step.std_error[[*X, *np.array(SPREADS)[free]]], errors, rtol=1e-5)
-            assert step.std_error.notna().sum() == g.shape[1]
+                assert step.std_error.notna().sum() == g.shape[1]
             weight = np.linalg.inv(s)

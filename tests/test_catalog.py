@@ -136,6 +136,14 @@ def test_imputed_yields_are_marked_and_ignore_held_out_values(spark, learnable,
     assert_same(learning.impute_yields(spoiled, texts).drop("observed", "filled"), yields.drop("observed", "filled"))
 
 
+def test_training_runs_to_its_tolerance_and_warns_at_its_limit(learnable, caplog):
+    texts, curated = learnable
+    learning.impute_yields(curated, texts)
+    assert "not converged" not in caplog.text
+    learning.impute_yields(curated, texts, max_iterations=1)
+    assert "tar_mean has not converged after 1 iterations" in caplog.text
+
+
 def test_uncurated_codes_get_a_label_whatever_the_case_and_the_held_out_labels(spark, learnable, tmp_path):
     texts, curated = learnable
     classified = jobs.write_proposed_labels(texts, curated, str(tmp_path))

@@ -204,6 +204,63 @@ def test_policy_outside_share(result, product_shares):
     assert_same(result, like(result, expected), atol=1e-12)
 
 
+@pytest.fixture(scope="module")
+def costs(sql, fits, product_shares) -> pd.DataFrame:
+    alpha, key = fits["logit_pooled"].estimates["price"], [*MARKET, "prod_id"]
+    rows = product_shares.query("panel == 'pooled'").merge(fits["logit_pooled"].sample[[*key, "price", "log_s"]])
+    markup = -1 / (alpha * (1 - rows.groupby([*MARKET, "brand_key"]).share_renormalized.transform("sum")))
+    rows = rows.assign(markup=markup, marginal_cost=rows.price - markup, implied_margin=markup / rows.price)
+    return rows.merge(sql["build_panel_pooled"][[*key, "market_size_month"]])
+
+
+@pytest.fixture(scope="module")
+def equilibria(costs, fits) -> pd.DataFrame:
+    """Prices found by moving every markup halfway to its first-order condition until none moves."""
+    alpha, beta = (fits["logit_pooled"].estimates[term] for term in ("price", "flavored"))
+    market, owner = (costs.groupby(keys).ngroup().to_numpy() for keys in (MARKET, [*MARKET, "brand_key"]))
+    appeals = {"policy_a": np.exp(-beta * costs.flavored), "policy_b": 1 - costs.flavored}
+    tables = []
+    for policy, appeal in appeals.items():
+        price = costs.price
+        for _ in range(300):
+            weight = appeal * np.exp(costs.log_s + alpha * (price - costs.price))
+            share = weight / (1 + np.bincount(market, weight)[market])
+            price = (price + costs.marginal_cost - 1 / (alpha * (1 - np.bincount(owner, share)[owner]))) / 2
+        fixed = costs[policy.replace("policy", "share")]
+        tables.append(costs.assign(policy=policy, new_price=price.where(appeal > 0), new_share=share, fixed=fixed))
+    return pd.concat(tables)
+
+
+@runs("implied_marginal_costs")
+def test_marginal_costs(result, costs, sql):
+    lines = sql["pooled_lines"]
+    lines = lines.assign(month_idx=(lines.week - lines.week.min()) // 4 + 1, money=lines.row_revenue * lines.profit)
+    sums = lines.dropna(subset="profit").groupby([*MARKET, "prod_id"])[["money", "row_revenue"]].sum()
+    recorded = (sums.money / sums.row_revenue / 100).rename("recorded_margin").reset_index()
+    assert_same(result, costs.merge(recorded, how="left")[result.columns], rtol=1e-7, atol=1e-9)
+
+
+@runs("flavor_policy_equilibrium")
+def test_policy_equilibrium(result, equilibria):
+    assert_same(result, equilibria[result.columns], rtol=1e-7, atol=1e-12)
+
+
+@runs("flavor_policy_welfare")
+def test_policy_welfare(result, equilibria, fits):
+    def levels(share: str, price: str) -> pd.DataFrame:
+        rows = equilibria.assign(packs=equilibria[share], revenue=equilibria[share] * equilibria[price])
+        markets = rows.assign(profit=rows.revenue - rows.packs * rows.marginal_cost).groupby(["policy", *MARKET])
+        sums = markets[["packs", "revenue", "profit"]].sum()
+        surplus = np.log(1 - sums.packs) / fits["logit_pooled"].estimates["price"]
+        return sums.assign(surplus=surplus).mul(markets.market_size_month.max(), axis=0)
+
+    scenarios = {"fixed": levels("fixed", "price"), "equilibrium": levels("new_share", "new_price")}
+    changes = {name: after - levels("share_renormalized", "price") for name, after in scenarios.items()}
+    markets = pd.concat(changes, names=["pricing"]).add_suffix("_change").assign(n_markets=1)
+    expected = markets.groupby(["policy", "pricing", "store"]).sum().reset_index()
+    assert_same(result, expected[result.columns], rtol=1e-6, atol=1e-5)
+
+
 @runs("run_demand_study")
 def test_study_totals(result, sql, fits, brand_shares):
     estimated = {

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.models import choice, elasticities, logit, logit_tables, mixed_logit, pairs, policy
+from shelfspark.models import choice, elasticities, logit, logit_tables, mixed_logit, pairs, policy, supply
 from shelfspark.models.gmm import MixedLogitProblem, UnidentifiedModelError
 from shelfspark.models.two_way import absorb_two_way
-from shelfspark.operators import describe, instruments, shares
+from shelfspark.operators import describe, instruments, lookup, shares
 from shelfspark.operators.columns import MissingColumnError
 from shelfspark.sources.storage import small_table, stage
 from tests.dense_mixed import NODES, WEIGHTS
@@ -132,7 +132,28 @@ def test_a_wide_matrix_is_cut_into_sheets(spark, market):
     assert [sheet.columns for sheet in sheets] == [["affected_brand", "1 a"], ["affected_brand", "2 b"]]
 
 
-def test_two_way_residuals_equal_a_regression_on_indicators(spark):
+def test_a_matrix_of_over_a_thousand_brands_is_one_table(spark):
+    square = spark.range(1001**2).selectExpr(
+        "int(id div 1001 + 1) AS row_no",
+        "int(id % 1001 + 1) AS column_no",
+        "string(row_no) AS affected_brand",
+        "string(column_no) AS shocked_brand",
+        "if(row_no = column_no, NULL, id) AS value",
+    )
+    (wide,) = elasticities.wide_sheets(square, "value")
+    assert wide.count() == 1001 and wide.columns[-1] == "1001 1001"
+    assert wide.where("affected_brand = '2'").first() == ("2", 1001, None, *range(1003, 2002))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "100b"])
+def test_two_way_residuals_equal_a_regression_on_indicators(spark, settings, monkeypatch, threshold):
+    def one_hot_product(rows, key_hashes):
+        samples.extend(key_hashes)
+        return [{rows.where("prod_id = '0'").selectExpr(key_hash).first()[0]: 3} for key_hash in key_hashes]
+
+    samples = []
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(lookup, "hot_key_salts", one_hot_product)
     # A chain of markets linked by one product each, a separate pair of markets and a lone row.
     cells = (
         [(m, p) for m in range(5) for p in (m, m + 1, 0 if m % 2 else 50)]
@@ -143,6 +164,34 @@ def test_two_way_residuals_equal_a_regression_on_indicators(spark):
     indicators = pd.get_dummies(data[["store", "prod_id"]].astype(str)).to_numpy(float)
     expected = data.assign(y=data.y - indicators @ np.linalg.lstsq(indicators, data.y)[0], flat=0.0)
     assert_same(absorb_two_way(stage(spark.createDataFrame(data)), ["y", "flat"]), expected, atol=1e-8)
+    assert len(samples) == (threshold == "100b")
+
+
+def test_costs_need_a_negative_price_coefficient(market, caplog):
+    costs = supply.with_marginal_costs(market, alpha=-2.0)
+    assert rows(costs, "prod_id", "markup") == approx_rows([("1", 1 / 1.4), ("2", 1 / 1.4), ("3", 1 / 1.8)])
+    costless = supply.with_marginal_costs(market, alpha=0.5)
+    assert "is 0.5 and not negative" in caplog.text and supply.policy_equilibria(costless, 0.5, 1.0).isEmpty()
+
+
+def test_no_owner_gains_by_leaving_its_equilibrium_markup():
+    own = np.exp(np.random.default_rng(8).uniform(-30, 30, (200, 5)))
+    markups = 1 + supply.owner_odds(own, own)
+
+    def profits(markups: np.ndarray) -> np.ndarray:
+        appeal = own * np.exp(-markups)
+        return markups * appeal / (1 + appeal.sum(axis=1, keepdims=True))
+
+    for owner, move in enumerate(0.01 * np.eye(5)):
+        best = profits(markups)[:, owner]
+        assert (profits(markups + move)[:, owner] < best).all() and (profits(markups - move)[:, owner] < best).all()
+
+
+def test_unsolved_markets_are_reported_and_give_no_welfare(market, caplog):
+    costs = supply.with_marginal_costs(market.withColumn("market_size_month", F.lit(10.0)), alpha=-2.0)
+    welfare = supply.store_welfare(supply.policy_equilibria(costs, -2.0, 0.5, max_steps=1), -2.0)
+    assert "could not be found in 2 cases" in caplog.text
+    assert set(rows(welfare.selectExpr("pricing", "packs_change IS NULL"))) == {("equilibrium", True), ("fixed", False)}
 
 
 def test_mixed_utilities_in_one_market():
@@ -221,6 +270,19 @@ def test_gmm_recovers_planted_parameters(mixed_markets):
     assert refit.objective < 1e-8 and refit.std_errors["sigma_price"] < first.std_errors["sigma_price"]
 
 
+def test_a_search_that_is_cut_short_warns(mixed_markets, caplog):
+    problem = MixedLogitProblem(mixed_markets, ["flavored"], ["z_haus", "cost_squared", "rival_appeal"])
+    assert not problem.fit({"prices": 3.0}, max_passes=1)[0].converged
+    assert "its limit of 1 passes" in caplog.text
+
+
+def test_parameters_that_cannot_be_told_apart_have_no_standard_errors(mixed_markets, caplog):
+    twins = mixed_markets.withColumn("twin", F.col("flavored"))
+    problem = MixedLogitProblem(twins, ["flavored"], ["z_haus", "cost_squared", "rival_appeal", "similar_appeal"])
+    assert [step.std_errors for step in problem.fit({"flavored": 0.5, "twin": 0.5}, max_passes=0)] == [{}, {}]
+    assert "step 2 has no standard errors" in caplog.text
+
+
 def test_a_model_with_too_few_instruments_is_rejected(mixed_markets):
     with pytest.raises(UnidentifiedModelError, match="too few"):
         MixedLogitProblem(mixed_markets, ["flavored"], ["z_haus", "cost_squared"]).fit()
@@ -231,7 +293,8 @@ def test_a_model_with_too_few_instruments_is_rejected(mixed_markets):
 def test_unmatched_markets_are_reported_and_leave_the_others_alone(mixed_markets, caplog):
     impossible = mixed_markets.withColumn("shares", F.expr("if(market_ids = '7', 0.3, shares)"))
     assert rows(mixed_logit.unmatched_markets(mixed_logit.invert_shares(impossible))) == [("7",)]
-    assert "could not be matched in 1 markets, such as 7" in caplog.text
+    assert rows(mixed_logit.ban_products(impossible).where("outside_after IS NULL"), "market_ids") == [("7",)]
+    assert caplog.text.count("could not be matched in 1 markets, such as 7") == 2
 
 
 def test_the_product_table_resolves_names_fills_gaps_and_needs_market_keys(spark):
