@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.functions.codes import upc_pad
 from shelfspark.functions.keywords import is_listed_brand
+from shelfspark.functions.numbers import any_set
 from shelfspark.functions.periods import retail_month
+from shelfspark.functions.text import clean_label
 from shelfspark.operators.columns import null_non_finite
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.panel import MARKET
@@ -24,6 +26,7 @@ from shelfspark.operators.sales import (
     first_per_store,
     valid_lines,
     validity_rules,
+    with_line_measures,
 )
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import small_table, stage
@@ -101,6 +104,28 @@ def unknown_code_sales(movement: DataFrame, curated: DataFrame, catalog: DataFra
     return per_code.join(known, "upc", "left_anti").join(described, "upc", "left").fillna({"in_catalog": False})
 
 
+def curation_conflicts(
+    enriched: DataFrame, curated_sales: Sales, flags: Sequence[str] = tobacco.SHARED_FLAGS
+) -> DataFrame:
+    """One row per code and ``attribute`` on which the enriched and the curated catalog disagree.
+
+    Brands are compared without regard to case and spacing, and flags by whether they are set. Each row has
+    the lines and revenue of its code, so that curators can begin where most is at stake.
+    """
+
+    def values(catalog: DataFrame, name: str) -> DataFrame:
+        spelled = [F.nullif(clean_label("brand"), F.lit("")), *[any_set(f).cast("int").cast("string") for f in flags]]
+        return catalog.select("upc", F.array(*spelled).alias(name))
+
+    automatic = values(first_per_code(enriched), "automatic_value")
+    both = automatic.join(values(tidy_products(curated_sales.products), "curated_value"), "upc")
+    attributes = F.arrays_zip(F.lit(["brand", *flags]).alias("attribute"), "automatic_value", "curated_value")
+    conflicts = both.select("upc", F.inline(attributes)).where("NOT automatic_value <=> curated_value")
+    by_code = with_line_measures(curated_sales.lines).groupBy("upc")
+    sold = by_code.agg(F.count("*").alias("n_lines"), F.sum("row_revenue").alias("revenue"))
+    return conflicts.join(sold, "upc", "left").fillna(0, ["n_lines", "revenue"])
+
+
 def store_week_context(traffic: DataFrame, demographics: DataFrame) -> DataFrame:
     """The traffic and demographic values that lines of each store and week are joined to."""
     weeks = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import normalize_text
 from shelfspark.jobs import catalog as jobs
-from shelfspark.operators import brands, catalog, spelling
+from shelfspark.operators import brands, catalog, quality, spelling
 from shelfspark.operators.ordering import with_rank
+from shelfspark.plans.inputs import curated_sales
 from shelfspark.sources.storage import scratch_folder
 from shelfspark.sources.tables import Tables
 
@@ -60,6 +61,13 @@ def catalog_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.match_coverage(catalog.enrich(tables.upc_catalog, catalog.Laboratory(tables.lab_report)))
 
 
+def audit_catalog_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list for curators: where enrichment and the curated catalog disagree, with the sales at stake."""
+    tables = Tables(spark, data_dir)
+    enriched = catalog.enrich(tables.upc_catalog, catalog.Laboratory(tables.lab_report))
+    return quality.curation_conflicts(enriched, curated_sales(spark, data_dir))
+
+
 def impute_missing_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed, predicted and filled yields of every cigarette, so that gaps need not cost a product."""
     tables = Tables(spark, data_dir)
