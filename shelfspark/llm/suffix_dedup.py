@@ -141,23 +141,25 @@ def _cut_stretches(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _cut_contexts(parsing: Parsing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each body of each stretch, whose ``context`` is that body and what its suffixes reach into."""
+    """The bodies of the stretches, each with what its suffixes reach into as its ``context``.
+
+    Periodic text has the same context over and over; only the earliest in each batch is passed on.
+    """
     for piece in arrays.pieces(batches):
         data, bounds = arrays.byte_view(piece["text"])
         bodies, offsets = arrays.byte_view(piece["bodies"])
-        rows, passed = arrays.owners(offsets), arrays.offsets_of(bodies)
-        within = passed[:-1] - passed[offsets[rows]]
-        sizes = np.minimum(bodies.astype(np.int64) + parsing.depth - 1, np.diff(bounds)[rows] - within)
-        for part in arrays.slices(sizes, arrays.PIECE_BYTES):
-            text = data[arrays.ranges(bounds[rows[part]] + within[part], sizes[part])]
-            yield pa.record_batch(
-                {
-                    **{key: piece[key].take(rows[part]) for key in DOC_KEY},
-                    "start": piece["start"].to_numpy()[rows[part]] + within[part],
-                    "body": bodies[part].astype(np.int32),
-                    "context": arrays.binary_array(text, arrays.offsets_of(sizes[part])),
-                }
+        owners, passed = arrays.owners(offsets), arrays.offsets_of(bodies)
+        for part in arrays.slices(np.ones_like(owners), _CONTEXTS_PER_SORT):
+            rows = owners[part]
+            within = passed[part] - passed[offsets[rows]]
+            starts = pa.array(piece["start"].to_numpy()[rows] + within)
+            positions, contexts = _earliest(
+                piece.select(DOC_KEY).take(rows).append_column("start", starts),
+                Contexts.cut(parsing, data, bounds[rows] + within, bodies[part].astype(np.int32), bounds[rows + 1]),
             )
+            sizes = contexts.bodies + contexts.tails
+            text = arrays.binary_array(contexts.matrix[contexts.filled()], arrays.offsets_of(sizes))
+            yield positions.append_column("body", pa.array(contexts.bodies)).append_column("context", text)
 
 
 def _earliest(positions: pa.RecordBatch, contexts: Contexts) -> tuple[pa.RecordBatch, Contexts]:
