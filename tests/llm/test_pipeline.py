@@ -19,7 +19,7 @@ def folder(spark, tmp_path):
 
 
 def documents_table(spark, records):
-    columns = {"lang": F.expr("if(doc_id = 4, NULL, 'xx')"), "source": F.lit(None).cast("string")}
+    columns = {"lang": F.expr("if(doc_id IN (4, 43), NULL, 'xx')"), "source": F.lit(None).cast("string")}
     return corpus(spark, records).withColumns(columns | {"n_chars": F.length("text").cast("long")})
 
 
