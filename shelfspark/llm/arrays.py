@@ -43,7 +43,7 @@ def byte_view(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`byte_view`; ``offsets`` count bytes, whatever the type of ``data``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.reshape(-1).view(np.uint8))]
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data.reshape(-1).view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

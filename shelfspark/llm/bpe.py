@@ -114,6 +114,7 @@ def encode(
 
     Null and empty texts have no tokens. Each row is encoded by its text alone, whether its id is null
     or repeated, and other columns are ignored. Equal overlapping pairs are merged from the left.
+    Nothing is truncated, and an empty table gives an empty result.
 
     Args:
         with_decoded: add the ``decoded`` column of :func:`decode`, made in the same pass.

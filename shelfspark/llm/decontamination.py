@@ -64,6 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. Each row is
     judged by its text alone, whether its id is null or repeated. An item id is listed once however often
     it occurs; an item without one hits words but is not listed. Other columns are ignored.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Args:
         benchmark: ``item_id`` and ``text``.

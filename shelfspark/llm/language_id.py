@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text or one without a letter gets ``und`` and zeros, as does every text if the model has
     learned no language. Ties go to the first language in alphabetical order. Ids may be null or
-    repeated, and other columns are ignored.
+    repeated, and other columns are ignored. An empty table gives an empty result.
 
     Returns:
         For each row ``doc_id``, ``lang_pred`` and two numbers from 0 to 1. ``score`` is how well the language

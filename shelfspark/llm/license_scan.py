@@ -31,6 +31,7 @@ def find_licenses(
 
     Null and empty texts, like all without a known sentence, have no licences and the category ``none``.
     Each row is judged by its text alone, whether its id is null or repeated, and other columns are ignored.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Returns:
         For each row ``doc_id``; the known ``sentences`` in text order; the distinct ``licenses`` in text

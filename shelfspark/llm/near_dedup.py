@@ -66,6 +66,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A null text or one without words has an empty set and is linked with nothing. Repeated rows get the
     same result. A null id comes last, so it names only a class that has no other id. Different texts
     under one id are judged separately, and other columns are ignored.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Returns:
         For each row ``doc_id``, ``n_shingles``, the least id of its class as ``component_id``, and

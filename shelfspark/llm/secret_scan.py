@@ -91,7 +91,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int =
     It does not count if it only repeats a strong part of its role that it overlaps.
 
     Null and empty texts have no findings. Each row is judged by its text alone, whether its id is null
-    or repeated, and other columns are ignored.
+    or repeated, and other columns are ignored. Findings with one start go in the order of ``parts``.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Returns:
         For each row ``doc_id`` and its ``findings`` in text order. Each has a ``kind``, ``start`` and ``end``

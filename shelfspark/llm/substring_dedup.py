@@ -30,6 +30,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, passes
 
     Null, empty and shorter texts lose nothing, and a repeated row is not earlier than itself.
     A null id comes last, the texts of one id go by their hash, and other columns are ignored.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Args:
         passes: scans over which the hashes are counted; more of them need less shuffle space.

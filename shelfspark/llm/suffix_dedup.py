@@ -51,6 +51,7 @@ def remove_repeated_bytes(
 
     Null, empty and shorter texts lose nothing, and a repeated row is not earlier than itself.
     A null id comes last, the texts of one id go by their hash, and other columns are ignored.
+    Long texts are read whole, and an empty table gives an empty result.
 
     Args:
         max_group: the most phrase occurrences with one continuation that a task sorts together. A larger

@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, limit: int = TOKEN_LIMI
     """Count each whole text as the tokenizer's own library does, without begin or end tokens. Nothing is shuffled.
 
     Null and empty texts count 0. Each row is counted by its text alone, whether its id is null or
-    repeated, and other columns are ignored.
+    repeated, and other columns are ignored. Nothing is truncated, and an empty table gives an empty result.
 
     Returns:
         For each row ``doc_id``, ``n_bytes`` of UTF-8, ``n_tokens`` and whether those are ``over_limit``.
