@@ -27,9 +27,9 @@ ODD_TEXTS = [
     "one",
     "  two  words ",
     "\x00\x00 nul\x00bytes",
-    "ÀÉÎ àéî ΟΔΟΣ İstanbul ﬁ é ́",
-    "no break   em　 wide ▁ mark▁ x",
-    "😀 emoji 👩‍👩‍👧 漢字かな",
+    "ÀÉÎ àéî ΟΔΟΣ İstanbul ﬁ e\u0301 \u0301",
+    "no\u00a0break \u2003 em\u3000 wide ▁ mark▁ x",
+    "😀 emoji 👩\u200d👩\u200d👧 漢字かな",
     "it's 1,234.5 -- $%& <s> </s> <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
     "line\r\nbreak;\r\n\n\n  indented \n",
 ]
@@ -86,13 +86,15 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
         return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
 
     got, wanted = Counter(map(frozen, df.collect())), Counter(map(frozen, expected))
-    assert not got - wanted and not wanted - got, f"{str([*got - wanted])[:1500]} instead of {str([*wanted - got])[:1500]}"
+    surplus, missing = list(got - wanted), list(wanted - got)
+    assert not surplus and not missing, f"{surplus!s:.1500} instead of {missing!s:.1500}"
 
 
 def runs_of(marked: Iterable[int]) -> list[tuple[int, int]]:
     """The maximal intervals of some whole numbers."""
     marked = set(marked)
-    return list(zip(sorted(n for n in marked if n - 1 not in marked), sorted(n + 1 for n in marked if n + 1 not in marked)))
+    starts, ends = [n for n in marked if n - 1 not in marked], [n + 1 for n in marked if n + 1 not in marked]
+    return list(zip(sorted(starts), sorted(ends)))
 
 
 def sha256(value: str | bytes) -> str:

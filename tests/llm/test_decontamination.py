@@ -54,9 +54,11 @@ def test_hits_equal_those_of_looking_up_every_window(spark, settings, overlap):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     words = QUESTION.split()
     texts = [" ".join(words[start : start + size]) for start in (0, 5, 27) for size in (12, 13, 14)]
-    texts += [f"{prose(247 + extra, 20)} {TEMPLATE}" for extra in (0, 1)] + [f"{TEMPLATE} {prose(n, n)}" for n in range(40)]
+    texts += [f"{prose(247 + extra, 20)} {TEMPLATE}" for extra in (0, 1)]
+    texts += [f"{TEMPLATE} {prose(n, n)}" for n in range(40)]
     texts += [QUESTION.replace(" ", "_\n").title(), edited(QUESTION, 2, 1), " ".join(reversed(words)), "short but"]
-    texts += ["SHORT-but-whole!", "la " * 12, "la " * 3000, prose(15, 3), f"x {prose(7, 8)}", f"{prose(20_000, 4)} {QUESTION}"]
+    texts += ["SHORT-but-whole!", "la " * 12, "la " * 3000, prose(15, 3), f"x {prose(7, 8)}"]
+    texts += [f"{prose(20_000, 4)} {QUESTION}"]
     records = [*enumerate(texts), *[(50, QUESTION)] * 2, (None, QUESTION), *odd_records()]
     assert_rows(find_contamination(corpus(spark, records), benchmark(spark, ITEMS), overlap), by_lookup(records, ITEMS))
 

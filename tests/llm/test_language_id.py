@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
 from shelfspark.llm.cross_parsing import Lanes, count_phrases, suffix_automaton
@@ -87,7 +86,8 @@ def test_empty_tables(spark, model):
 
 
 def test_held_out_accuracy_on_the_whole_table(spark, data_dir, documents):
-    predicted = queries.predicted_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    labelled_docs = queries.read_table(spark, data_dir, "documents")
+    predicted = queries.predicted_languages(spark, data_dir).join(labelled_docs, "doc_id")
     rows = predicted.select("held_out", "lang", "lang_pred", "text").collect()
     right = [row.lang == row.lang_pred for row in rows if row.held_out and row.lang and row.text]
     assert len(rows) == len(documents) and 0.15 < len(right) / len(rows) < 0.25

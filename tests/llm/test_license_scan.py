@@ -74,8 +74,12 @@ def test_the_whole_table(spark, data_dir, documents):
         "apache license version 2 0": "Apache-2.0",
         "all rights reserved": "All-Rights-Reserved",
     }
-    plain = [(doc_id, " ".join(re.findall(r"\w+", (text or "").lower()))) for doc_id, text in documents]
-    expected = [(doc_id, next((name for words, name in wordings.items() if words in text), "")) for doc_id, text in plain]
+
+    def stated(text):
+        plain = " ".join(re.findall(r"\w+", (text or "").lower()))
+        return next((name for words, name in wordings.items() if words in plain), "")
+
+    expected = [(doc_id, stated(text)) for doc_id, text in documents]
     found = queries.license_findings(spark, data_dir)
     assert_rows(found.select("doc_id", "licenses"), expected)
     assert not re.search("Python|Arrow|Pandas|Join", physical_plan(found))

@@ -52,7 +52,8 @@ def tangled():
     chain = prose(100, 4)
     for seed in range(400, 440):
         texts.append(chain := edited(chain, 2, seed))
-    texts += [long, edited(long, 300, 5), base.upper(), base.replace(" ", "\n\t"), "a b c", "A  B c", "a b", "a b c d e"]
+    texts += [long, edited(long, 300, 5), base.upper(), base.replace(" ", "\n\t")]
+    texts += ["a b c", "A  B c", "a b", "a b c d e"]
     exact = prose(16, 6).split()
     texts += [" ".join(exact), " ".join(exact[:13]), " ".join(exact[4:])]
     random.Random(0).shuffle(texts)
@@ -93,7 +94,7 @@ def test_no_link_is_lost_when_everything_shares_one_bucket(spark, tangled, monke
 
 def test_exactly_one_whole_row_of_each_class_stays(spark):
     text = prose(80, 1)
-    docs = corpus(spark, [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (8, None), (9, "")])
+    docs = corpus(spark, [(7, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (8, None), (9, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "row"), [(3, "extra"), (8, "extra"), (9, "extra")])

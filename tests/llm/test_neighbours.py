@@ -51,7 +51,7 @@ def test_earlier_probes_find_more_neighbours():
 def test_recall_with_clusters_uneven_lengths_and_a_hot_vector(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = np.random.default_rng(1)
-    matrix = (rng.normal(size=(30, 24))[rng.integers(30, size=1500)] + rng.normal(0, 0.3, (1500, 24)))
+    matrix = rng.normal(size=(30, 24))[rng.integers(30, size=1500)] + rng.normal(0, 0.3, (1500, 24))
     matrix *= rng.uniform(0.5, 2, (1500, 1))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
@@ -64,7 +64,8 @@ def test_recall_with_clusters_uneven_lengths_and_a_hot_vector(spark, settings):
 
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    records = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [-3.0, 0.0]), (4, [1.0, 1.0]), (2, [3.0]), (2, [9.0]), (None, [5.0, 5.0])]
+    records = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [-3.0, 0.0]), (4, [1.0, 1.0]), (2, [3.0])]
+    records += [(2, [9.0]), (None, [5.0, 5.0])]
     table = embeddings(spark, [*records, *[(20 * (n + 1), vector) for n, vector in enumerate(unusable)]])
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20)
     assert_rows(found, [(0, 1, 2, 3.0), (0, 2, 4, 3.0), (0, 3, 5, -3.0)])

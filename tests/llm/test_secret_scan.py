@@ -21,17 +21,20 @@ STRONG = (
 
 def strong_findings(records):
     for doc_id, text in records:
-        found = [
-            [(match.start(), order, f"{kind}:{match.start()}:{match.end()}") for match in matches if len(match[group]) >= least]
+        found = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(STRONG)
-            for matches in [re.finditer(pattern, text or "")]
-        ]
-        yield doc_id, *map(len, found), sha256(",".join(span for *_, span in sorted(sum(found, []))))
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        )
+        counts = [sum(order == wanted for _, order, _ in found) for wanted in range(len(STRONG))]
+        yield doc_id, *counts, sha256(",".join(span for *_, span in found))
 
 
 def test_strong_findings_in_random_long_and_odd_texts(spark, tmp_path):
     rng = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", '"', "abc", "AKIA", "ABCD1234", DIGITS[:12], "😀é", "\n"]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", '"']
+    bits += ["abc", "AKIA", "ABCD1234", DIGITS[:12], "😀é", "\n"]
     texts = ["".join(rng.choices(bits, k=120)) for _ in range(300)]
     texts += ["secret:token: abcdefgh", DIGITS[:23], DIGITS[:24], ACCESS_ID[:-1], "token==abcde", "f" * 200_000]
     texts += [f"é token={DIGITS} " * 5000, f"{prose(50_000, 1)} {ACCESS_ID}"]

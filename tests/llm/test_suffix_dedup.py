@@ -13,6 +13,8 @@ from shelfspark.llm.prefix_free import Contexts, Parsing
 from shelfspark.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import assert_rows, corpus, edited, in_corpus_order, odd_records, prose, runs_of, sha256
 
+BLOCKS = st.sampled_from([b"\0", b"a", b"ab", b"\0" * 9, b"abcabcab", b"\xff"])
+
 
 def by_dictionary(records, length=100):
     seen, results = set(), {}
@@ -42,7 +44,7 @@ def repetitive():
 
 
 @examples(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\0" * 9, b"abcabcab", b"\xff"]), min_size=30), st.integers(10, 30))
+@given(st.lists(BLOCKS, min_size=30), st.integers(10, 30))
 def test_dictionary_and_parse_combine_into_the_order_of_the_text_suffixes(blocks, depth):
     text, parsing = b"".join(blocks), Parsing(depth)
     data = np.frombuffer(text, np.uint8)
