@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import shelfspark
 from shelfspark import plans, streaming, tobacco
 from shelfspark.jobs import catalog, ingest, panels, refresh, sales, study, upserts
+from shelfspark.jobs.tables import write_descriptive_tables
 from shelfspark.operators.catalog import Laboratory
 from shelfspark.operators.columns import MissingColumnError
 from shelfspark.operators.layout import TABLE_PAGES
@@ -97,6 +98,11 @@ def _panel(tables: Tables, args: argparse.Namespace) -> None:
         (panels.write_upc_panel if args.kind == "upc" else panels.write_calendar_panel)(fact, args.output)
 
 
+def _describe(tables: Tables, args: argparse.Namespace) -> None:
+    """Write labelled summary statistics and brand shares of a panel stored as Parquet."""
+    write_descriptive_tables(tables.spark.read.parquet(args.input), args.output)
+
+
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
     """Load a folder of delivered files of one feed; catalog files stay plain text unless an encoding is given."""
     spark = tables.spark
@@ -162,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument(
         "--exclude", nargs="*", default=tobacco.EXCLUDED_BRANDS, help="brands left out of the pooled panel"
     )
+    command("describe", _describe)
     command("ingest", _ingest).add_argument("feed", choices=("movement", "catalog", "traffic", "demographics"))
     for keeper in (command("merge", _merge), command("refresh", _refresh)):
         keeper.add_argument("--buckets", type=int, default=Layout.buckets, help="pieces per period of a new table")

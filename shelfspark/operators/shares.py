@@ -13,6 +13,7 @@ from shelfspark.operators.columns import complete_cases, present, select_present
 from shelfspark.operators.panel import MARKET, PANEL_KEY
 from shelfspark.operators.products import brand_key, nest
 
+SAMPLE_NUMBERS = ("price", "share", *tobacco.YIELDS)
 SAMPLE_FLAGS = (*tobacco.STYLE_FLAGS, "generic_hardcoded")
 SAMPLE_COLUMNS = (
     *PANEL_KEY,

@@ -6,14 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark import tobacco
 from shelfspark.models.logit import with_instruments
 from shelfspark.operators import describe, instruments, shares, statistics
 from shelfspark.operators.panel import PANEL_KEY
 from shelfspark.plans.inputs import POOLED, UPC, both_panels, curated_sales, for_each, named_panel, named_sample
 
-CONTINUOUS = ("price", "share", *tobacco.YIELDS)
-
 
 def logit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both panels' complete rows with outside shares, mean utilities, brand keys and nests."""
@@ -22,12 +19,13 @@ def logit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means, deviations and exact quartiles of prices, shares, yields and flags in both samples."""
-    return statistics.summary_stats(logit_sample(spark, data_dir), CONTINUOUS, shares.SAMPLE_FLAGS, within=["panel"])
+    sample = logit_sample(spark, data_dir)
+    return statistics.summary_stats(sample, shares.SAMPLE_NUMBERS, shares.SAMPLE_FLAGS, within=["panel"])
 
 
 def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of prices, shares and yields in one pass, with approximate quartiles."""
-    return statistics.approx_summary_stats(logit_sample(spark, data_dir), CONTINUOUS, within=["panel"])
+    return statistics.approx_summary_stats(logit_sample(spark, data_dir), shares.SAMPLE_NUMBERS, within=["panel"])
 
 
 def brand_sales_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,20 @@ OTHER_TOBACCO = ("cigar", "snuff", "loose_tobacco")
 
 # Flags that are both kept by hand and parsed from descriptions.
 SHARED_FLAGS = ("dlx", "supslim", "slim", "generic", "carton")
+
+# How the variables of an estimation sample are headed in tables for readers.
+LABELS = {
+    "price": "Price per pack",
+    "share": "Market share",
+    "tar_mean": "Tar, mg",
+    "nic_mean": "Nicotine, mg",
+    "co_mean": "Carbon monoxide, mg",
+    "dlx": "Deluxe",
+    "supslim": "Super slim",
+    "slim": "Slim",
+    "value_line": "Value line",
+    "premium": "Premium",
+    "flavored": "Flavored",
+    "carton": "Sold by the carton",
+    "generic_hardcoded": "Confirmed generic",
+}

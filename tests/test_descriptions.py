@@ -68,9 +68,10 @@ def test_store_week_context_keeps_first_rows(spark, traffic):
 
 
 def test_sales_of_unknown_codes(spark):
-    lines = [{}, {"upc": "9", "week": 5, "move": 2.0}, {"upc": "09", "store": None}, {"upc": "9", "ok": 0}, {"upc": "8"}]
-    curated, raw = frame(spark, UPC_CURATED, [{"upc": "1"}]), frame(spark, UPC_CATALOG, [{"upc": "9", "descrip": "new"}])
-    unknown = quality.unknown_code_sales(movement(spark, lines), curated, raw)
+    nines = [{"upc": "9", "week": 5, "move": 2.0}, {"upc": "09", "store": None}, {"upc": "9", "ok": 0}]
+    curated = frame(spark, UPC_CURATED, [{"upc": "1"}])
+    raw = frame(spark, UPC_CATALOG, [{"upc": "9", "descrip": "new"}])
+    unknown = quality.unknown_code_sales(movement(spark, [{}, *nines, {"upc": "8"}]), curated, raw)
     assert rows(unknown, "n_rows", "n_stores", "units", "first_week", "last_week", "descrip") == [
         (1, 1, 1.0, 1, 1, None),
         (2, 1, 3.0, 1, 5, "new"),

@@ -9,9 +9,11 @@ import pytest
 
 from shelfspark import cli
 from shelfspark.operators.layout import rebuild_report
+from shelfspark.sources.csv_files import read_csv
 from shelfspark.sources.feeds import read_movement
 from shelfspark.sources.tables import Tables
-from tests.helpers import INPUT_TABLES, SqlResults, assert_same, physical_plan
+from shelfspark.tobacco import LABELS
+from tests.helpers import INPUT_TABLES, SqlResults, assert_same, physical_plan, rows
 
 QUERIES = cli.all_queries()
 
@@ -99,6 +101,10 @@ def test_commands_chain_from_raw_tables_through_csv_to_a_panel(spark, small_dir,
     expected = SqlResults(small_dir).arrow("build_panel_pooled").select(columns)
     assert_same(spark.read.parquet(f"{tmp_path}/panel_pooled").select(columns), expected)
 
+    cli.main(["describe", "--input", f"{tmp_path}/panel_pooled", "--output", str(tmp_path)])
+    assert {label for (label,) in rows(read_csv(spark, f"{tmp_path}/summary_csv"), "variable")} == {*LABELS.values()}
+    assert ("generic", "Generic") in rows(read_csv(spark, f"{tmp_path}/brands_csv"), "brand_key", "brand_label")
+
 
 def test_the_fact_is_built_from_csv_and_stata_inputs_alike(spark, small_dir, tmp_path):
     sql = SqlResults(small_dir)
