@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -40,8 +41,8 @@ class IndexShape:
     Attributes:
         tables, projections: the hash tables, and the projections that make a bucket of one.
         probes: the buckets that a query visits in each table.
-        recall: the share of true neighbours to be found. The slot width is the least that reaches it
-            for a sample of the queries, measured against an exhaustive search of all vectors.
+        recall: the share of true neighbours to be found. The slot width is narrowed as long as it is
+            reached for a sample of the queries, measured against an exhaustive search of all vectors.
         sample_queries: the size of that sample. Only it and its neighbours are collected.
         tile_rows: about the most vectors, and the most queries, that a task holds at once.
     """
@@ -163,13 +164,15 @@ def _fit_index(stored: DataFrame, queries: DataFrame, k: int, shape: IndexShape)
     askers = np.searchsorted(asked["member"].to_numpy(), pairs["query_id"].to_numpy())
     query_points = index.query_points(asked["vector"].combine_chunks())
     neighbour_points = index.stored_points(pairs["vector"].combine_chunks())
-    for width in _WIDTHS:
-        tables = replace(tables, width=width)
-        visited = tables.probes(query_points)[askers] == tables.buckets(neighbour_points)[:, :, None]
-        if (recall := visited.any(axis=(1, 2)).mean()) >= shape.recall:
-            break
-    log.info("slot width %.3g finds %.3f of the neighbours of %d sample queries", width, recall, len(asked))
-    return replace(index, tables=tables)
+
+    def recall(width: float) -> float:
+        trial = replace(tables, width=width)
+        visited = trial.probes(query_points)[askers] == trial.buckets(neighbour_points)[:, :, None]
+        return visited.any(axis=(1, 2)).mean()
+
+    width = _WIDTHS[bisect_left(_WIDTHS, shape.recall, hi=len(_WIDTHS) - 1, key=recall)]
+    log.info("slot width %.3g finds %.3f of the neighbours of %d sample queries", width, recall(width), len(asked))
+    return replace(index, tables=replace(tables, width=width))
 
 
 def _exhaustive(stored: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
@@ -190,27 +193,27 @@ def _best(sides: DataFrame, k: int, tile_rows: int) -> DataFrame:
 
 def _score_tile(k: int, tile: pa.Table) -> pa.Table:
     """The best ``k`` vectors in the buckets that each query of a tile visits."""
-    is_probe, ids = tile["is_probe"].to_numpy(), tile["member"].to_numpy()
-    vectors = _matrix(tile["vector"].combine_chunks())
-    buckets, rows = arrays.list_view(tile["buckets"].combine_chunks())
-    postings = np.flatnonzero(~is_probe[rows])
-    postings = postings[np.argsort(buckets[postings])]
-    stored_buckets, stored_rows = buckets[postings], rows[postings]
-    bounds = np.searchsorted(rows, np.arange(len(ids) + 1))
-
-    answers = [(ids[:0], ids[:0], np.zeros(0))]
-    for query in np.flatnonzero(is_probe):
-        probes = buckets[bounds[query] : bounds[query + 1]]
-        starts = stored_buckets.searchsorted(probes)
-        candidates = stored_rows[arrays.ranges(starts, stored_buckets.searchsorted(probes, "right") - starts)]
-        candidates = candidates[ids[candidates] != ids[query]]
-        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", vectors[candidates], vectors[query])
-        if len(scores) > k:
-            contenders = ~(scores < np.partition(scores, -k)[-k])
-            candidates, scores = candidates[contenders], scores[contenders]
+    is_probe = tile["is_probe"].to_numpy()
+    queries, stored = tile.filter(is_probe), tile.filter(~is_probe)
+    buckets, _ = arrays.list_view(stored["buckets"].combine_chunks())
+    order = np.argsort(buckets)
+    buckets, ids = buckets[order], stored["member"].to_numpy()[order]
+    vectors = _matrix(stored["vector"].take(order).combine_chunks())
+    rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors).max()
+
+    answers = []
+    asked = _matrix(queries["vector"].combine_chunks(), vectors.shape[1])
+    for query_id, query, probes in zip(queries["member"].to_numpy(), asked, queries["buckets"].to_numpy()):
+        starts = buckets.searchsorted(probes)
+        candidates = arrays.ranges(starts, buckets.searchsorted(probes, "right") - starts)
+        candidates = candidates[ids[candidates] != query_id]
+        if len(candidates) > k:
+            scores = vectors.take(candidates, axis=0) @ query
+            candidates = candidates[~(scores < np.partition(scores, -k)[-k] - rounding * np.abs(query).sum())]
+        # Unlike the matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+        scores = np.cumsum(vectors[candidates] * query, axis=1)[:, -1]
         best = np.lexsort([ids[candidates], -scores])[:k]
-        answers.append((np.full(len(best), ids[query]), ids[candidates[best]], scores[best]))
+        answers.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
 
 
