@@ -29,8 +29,11 @@ def key_columns() -> list[Column]:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``text`` that is never null, spread over the cores if the input is a single small file."""
-    return fill_cores(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")))
+    """``doc_id`` and a ``text`` that is never null, spread over the cores if the input is too small to fill them."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    spread = fill_cores(rows)
+    # A retried task must cut the same batches as before, as it does when it reads a file.
+    return rows if spread is rows else spread.sortWithinPartitions("doc_id", "text")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def repeated_places(
     on the spot, so a passage that a third of the corpus shares overloads no bucket.
 
     Args:
-        docs: keyed texts.
+        docs: keyed texts of a stored table, so that every scan and retry sees the same batches.
         bytes_per_occurrence: typical bytes of text for one occurrence; only sizes the buckets.
         with_earliest: report every occurrence of a fingerprint that repeats, also within one document.
         passes: the buckets are split over so many scans, which divides the peak shuffle space.
