@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NumericType
 
 from shelfspark.operators.sizing import broadcast_limit, estimated_bytes, is_stored, shuffle_partitions
+from shelfspark.session import concurrently
 from shelfspark.sources.storage import stage
 
 # The sample only decides how to spread the work; every row is joined whatever it finds.
@@ -134,7 +136,7 @@ def plan_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[st
     If it really is, both sides are shuffled and the keys that would overload a task are salted.
     One sample of ``rows`` serves all the large tables.
     """
-    planned = [_measure(rows, table, keys) for table, keys in lookups]
+    planned = concurrently(rows.sparkSession, [partial(_measure, rows, table, keys) for table, keys in lookups])
     salts = iter(hot_key_salts(rows, [lookup.key_hash for lookup in planned if not lookup.is_small]))
     return [lookup if lookup.is_small else replace(lookup, salts=next(salts)) for lookup in planned]
 

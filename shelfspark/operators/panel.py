@@ -24,7 +24,7 @@ from shelfspark.operators.products import PRODUCT_FLAGS, ProductScheme
 from shelfspark.operators.sales import Sales, with_line_measures
 from shelfspark.session import concurrently
 from shelfspark.sources.schemas import DATE_COLUMNS, NEIGHBORHOOD
-from shelfspark.sources.storage import checkpoint, stage
+from shelfspark.sources.storage import checkpoint, stage, stage_all
 
 MARKET = ("store", "month_idx")
 PANEL_KEY = (*MARKET, "prod_id")
@@ -99,40 +99,45 @@ def build_panels(
     """
     spark, months, sums = sales.lines.sparkSession, Months.of(sales.lines), dict(extra_sums or {})
     lines = summable_lines(sales.lines).withColumns({**sums, "period": months.period}).where("period IS NOT NULL")
-
-    def describe(scheme: ProductScheme) -> DataFrame | None:
-        return None if sales.products is None else stage(scheme.describe(sales.products))
-
-    scan = partial(stage, add_up(lines, ["week", "period"], sums))
-    weeks, *products = concurrently(spark, [scan, *[partial(describe, scheme) for scheme in schemes]])
-    weekly = [_WeeklySales(replace(sales, lines=weeks, products=described), months, [*sums]) for described in products]
-    return concurrently(spark, [partial(own.panel, scheme, multiplier) for own, scheme in zip(weekly, schemes)])
+    described = [None if sales.products is None else scheme.describe(sales.products) for scheme in schemes]
+    tables = [add_up(lines, ["week", "period"], sums), sales.traffic, sales.stores, *described]
+    weeks, traffic, stores, *described = stage_all(spark, tables)
+    weekly = [
+        _WeeklySales(Sales(weeks, products, traffic, stores), scheme, months, list(sums))
+        for scheme, products in zip(schemes, described)
+    ]
+    firsts = concurrently(spark, [own.first_period for own in weekly])
+    monthly = {first: checkpoint(weekly[0].by_month(first)) for first in set(firsts)}
+    panels = [partial(own.panel, first, monthly[first], multiplier) for own, first in zip(weekly, firsts)]
+    return concurrently(spark, panels)
 
 
 @dataclass(frozen=True)
 class _WeeklySales:
-    """Sales whose lines are stored sums per store, week and code, and whose products are described already."""
+    """Sales whose lines are stored sums per store, week and code, and whose products ``scheme`` has described."""
 
     sales: Sales
+    scheme: ProductScheme
     months: Months
     extra_sums: Sequence[str]
 
-    def panel(self, scheme: ProductScheme, multiplier: float) -> DataFrame:
-        sales = self.sales
+    def first_period(self) -> int:
+        by_code = self.sales.lines.groupBy("upc", *_fixed_attributes(self.sales.lines))
+        openings, products = by_code.agg(F.min("period").alias("period")), self.sales.products
+        kept = self.scheme.describe(openings) if products is None else openings.join(products, "upc", "left_semi")
+        return kept.agg(F.min("period")).first()[0] or 0
 
-        def with_products(rows: DataFrame) -> DataFrame:
-            return scheme.describe(rows) if sales.products is None else sales.with_products(rows)
-
-        by_code = sales.lines.groupBy("upc", *_fixed_attributes(sales.lines))
-        openings = by_code.agg(*[F.min(name).alias(name) for name in ("period", "line_no")])
-        first_period = with_products(openings).agg(F.min("period")).first()[0] or 0
+    def by_month(self, first_period: int) -> DataFrame:
         month_idx = self.months.index(F.col("period"), first_period)
-        weeks = sales.with_traffic(sales.lines).withColumn("month_idx", month_idx)
-        monthly = checkpoint(add_up(weeks, ["month_idx"], self.extra_sums))
-        codes = with_total_packs(with_products(monthly))
-
-        flags = present(codes, [*scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
-        if scheme.pools_codes or sales.products is None:
+        weeks = self.sales.with_traffic(self.sales.lines).withColumn("month_idx", month_idx)
+        return add_up(weeks, ["month_idx"], self.extra_sums)
+
+    def panel(self, first_period: int, monthly: DataFrame, multiplier: float) -> DataFrame:
+        sales = replace(self.sales, lines=monthly)
+        codes = self.scheme.describe(monthly) if sales.products is None else sales.with_products(monthly)
+        codes = with_total_packs(codes)
+        flags = present(codes, [*self.scheme.flags, *_OPTIONAL_FLAGS, "on_sale"])
+        if self.scheme.pools_codes or sales.products is None:
             cells = roll_up(codes, flags, self.extra_sums)
         else:
             cells = _as_products(codes, flags)

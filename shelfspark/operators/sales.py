@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +16,8 @@ from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
 from shelfspark.operators.lookup import Lookup, first_rows, join_lookup, plan_lookups, require_unique
 from shelfspark.operators.sizing import fill_cores
-from shelfspark.session import concurrently
 from shelfspark.sources.schemas import SALES_LINE_COLUMNS
-from shelfspark.sources.storage import stage
+from shelfspark.sources.storage import stage_all
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -141,9 +139,7 @@ class Sales:
 
     def with_staged_lookups(self) -> Sales:
         """Clean the lookups once and now, for joining them to one batch of lines after another."""
-        names = [name for name in ("products", "traffic", "stores") if getattr(self, name) is not None]
-        staged = concurrently(self.lines.sparkSession, [partial(stage, getattr(self, name)) for name in names])
-        return replace(self, **dict(zip(names, staged)))
+        return Sales(self.lines, *stage_all(self.lines.sparkSession, [self.products, self.traffic, self.stores]))
 
     def dated(self, calendar: DataFrame) -> Sales:
         """Give each line the last day of its week as ``week_end``; lines of undated weeks drop out."""

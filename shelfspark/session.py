@@ -37,6 +37,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     One action's short stages then fill the cores that another leaves idle. Job groups and
     scheduler pools of the caller carry over.
     """
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

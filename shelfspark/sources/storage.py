@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfspark.session import concurrently
+
 # Spark writes this file last, so it tells a finished output from a half-written one.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -108,6 +110,11 @@ def stage(df: DataFrame) -> DataFrame:
     return store(df, scratch_folder(df.sparkSession, "stage"))
 
 
+def stage_all(spark: SparkSession, frames: Iterable[DataFrame | None]) -> list[DataFrame | None]:
+    """:func:`stage` several frames side by side; None stays None."""
+    return concurrently(spark, [lambda df=df: None if df is None else stage(df) for df in frames])
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, on any file system that Spark can reach."""
     file_system, path = _locate(spark, pattern)
