@@ -7,20 +7,19 @@ WITH split AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL
           SELECT true, item_id, text FROM benchmark)
-), passages AS (
-    SELECT id AS item_id,
-           unnest([words[start : start + 12] FOR start IN range(1, greatest(len(words) - 11, 2))]) AS passage
-    FROM split
-    WHERE is_item AND len(words) > 0
 ), placed AS (
-    SELECT id AS doc_id, unnest(range(len(words))) AS place,
-           unnest([words[start : start + 12] FOR start IN range(1, len(words) + 1)]) AS ahead
-    FROM split
-    WHERE NOT is_item
+    SELECT is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), runs AS (
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed
+), passages AS (
+    SELECT id AS item_id, run AS passage FROM runs WHERE is_item AND (place = 0 OR place + 13 <= n_words)
+), stretches AS (
+    SELECT id AS doc_id, place, size, run[:size] AS passage
+    FROM runs, (SELECT DISTINCT len(passage) AS size FROM passages)
+    WHERE NOT is_item AND place + size <= n_words
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
-    FROM placed, (SELECT DISTINCT len(passage) AS size FROM passages), passages
-    WHERE ahead[:size] = passage AND len(passage) = size
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM stretches JOIN passages USING (passage)
 ), totals AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
     FROM hits

@@ -3,14 +3,17 @@ WITH RECURSIVE split AS (
     SELECT doc_id,
            regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-               '[^\x20\x09-\x0D]+') AS words,
-           range(1, greatest(len(words) - 4, least(len(words), 1)) + 1) AS starts
+               '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[start : start + 4], ' ') FOR start IN starts]) AS shingles
-    FROM split
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= n_words
 ), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (
     SELECT a.doc_id AS source, b.doc_id AS target
     FROM held AS a JOIN held AS b USING (shingle)
@@ -21,5 +24,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, target FROM reached JOIN links ON other = source
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = component_id AS kept
+FROM reached
+GROUP BY doc_id
