@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm import bpe
-from shelfspark.llm.corpus import settle_result
+from shelfspark.llm.corpus import limit_arrow_batches, settle_result
 from shelfspark.llm.decontamination import drop_contaminated
 from shelfspark.llm.language_id import drop_unidentified, learn_languages
 from shelfspark.llm.near_dedup import drop_near_duplicates
@@ -24,16 +24,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row whose own ``lang`` is null is judged like any other, and no label is changed.
     """
+    limit_arrow_batches(spark)
     return drop_unidentified(docs, learn_languages(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the first document in each class of exact and near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which at least a twentieth of the words come from the ``benchmark`` table."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -44,6 +47,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the ``decoded`` text that a model will see."""
+    limit_arrow_batches(spark)
     return bpe.encode(docs, tokenizer_path(ENCODING_TOKENIZER), with_decoded=True)
 
 

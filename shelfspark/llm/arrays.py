@@ -25,6 +25,13 @@ def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Itera
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

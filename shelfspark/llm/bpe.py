@@ -24,7 +24,8 @@ from shelfspark.llm.pretokens import PreTokenizer, chunk
 # A partition is indexed in batches of this much text, which bounds the memory of a task.
 BATCH_BYTES = 16 * 1024**2
 
-_TOKENS_PER_OUTPUT = 500_000
+_CHUNKS_PER_OUTPUT = 100_000
+_TOKENS_PER_OUTPUT = 250_000
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -47,15 +48,20 @@ class Encoder:
         self._final = _character_ids(vocabulary, model.get("end_of_word_suffix") or "")
         self._pre_tokenizer = PreTokenizer(definition)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of each text, a few texts at a time."""
+        ids, codes, offsets = self._encode_chunks(texts)
+        arrays.release_memory()
+        for rows in arrays.slices(np.diff(offsets), _CHUNKS_PER_OUTPUT):
+            yield _concatenate(ids, codes, offsets[rows.start : rows.stop + 1])
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of each distinct chunk, and the codes and offsets of the texts' chunks."""
         chunks = chunk(texts)
+        arrays.release_memory()
         units = self._pre_tokenizer.split(chunks.distinct)
-        ids = self._encode_units(units.distinct)
-        for level in (units, chunks):
-            taken = ids.take(level.codes)
-            ids = arrays.list_array(taken.values, taken.offsets.to_numpy()[level.offsets])
-        return ids
+        ids = _concatenate(self._encode_units(units.distinct), units.codes, units.offsets)
+        return ids, chunks.codes, chunks.offsets
 
     def _encode_units(self, units: list[str | int]) -> pa.ListArray:
         added = {number: unit for number, unit in enumerate(units) if isinstance(unit, int)}
@@ -126,10 +132,11 @@ def encode(
     encoder, decoder = Encoder(definition), Decoder(definition) if with_decoded else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.pieces(batches, batch_bytes):
-            encoded = pa.record_batch({"doc_id": piece["doc_id"], "token_ids": encoder.encode(piece["text"])})
-            for part in _in_parts(encoded):
-                yield part.append_column("decoded", decoder.decode(part["token_ids"])) if decoder else part
+        for piece in arrays.pieces(_gathered(batches, batch_bytes), batch_bytes):
+            doc_ids = piece["doc_id"]
+            for ids in encoder.encode(piece["text"]):
+                part, doc_ids = pa.record_batch({"doc_id": doc_ids[: len(ids)], "token_ids": ids}), doc_ids[len(ids) :]
+                yield part.append_column("decoded", decoder.decode(ids)) if decoder else part
 
     valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     result = valid.mapInArrow(run, "doc_id long, token_ids array<int>" + (", decoded binary" if decoder else ""))
@@ -164,6 +171,22 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches, up to ``limit`` bytes, since a larger one repeats more of its words."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if waiting and waiting[0].nbytes + batch.nbytes > limit:
+            yield waiting.pop()
+        waiting = [pa.concat_batches([*waiting, batch]) if waiting else batch]
+    yield from waiting
+
+
+def _concatenate(lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each run of ``codes`` between two offsets, the lists that they name joined into one."""
+    taken = lists.take(codes[offsets[0] : offsets[-1]])
+    return arrays.list_array(taken.values, taken.offsets.to_numpy()[offsets - offsets[0]])
+
+
 def _in_parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     sizes = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
     return [batch[rows] for rows in arrays.slices(sizes, _TOKENS_PER_OUTPUT)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.sizing import fill_cores
@@ -13,6 +13,8 @@ from shelfspark.sources.storage import scratch_folder, scratch_scope, store
 # These two columns identify and order documents, also when ids are null or repeated.
 DOC_KEY = ["id_key", "text_key"]
 
+ARROW_BATCH_BYTES = 2 * 1024**2
+
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,6 +30,14 @@ def key_columns() -> list[Column]:
     return [id_key.alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Make the session hand rows to Python in small batches, from now on. This changes no result.
+
+    Spark's default suits narrow rows. With texts it fills several buffers of 64 MB per task outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null, spread over the cores if the input is too small to fill them."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
