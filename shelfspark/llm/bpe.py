@@ -50,34 +50,32 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The token ids of each text, a few texts at a time."""
-        ids, codes, offsets = self._encode_chunks(texts)
-        arrays.release_memory()
-        for rows in arrays.slices(np.diff(offsets), _CHUNKS_PER_OUTPUT):
-            yield _concatenate(ids, codes, offsets[rows.start : rows.stop + 1])
-
-    def _encode_chunks(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        """The ids of each distinct chunk, and the codes and offsets of the texts' chunks."""
         chunks = chunk(texts)
         arrays.release_memory()
         units = self._pre_tokenizer.split(chunks.distinct)
-        ids = _concatenate(self._encode_units(units.distinct), units.codes, units.offsets)
-        return ids, chunks.codes, chunks.offsets
-
-    def _encode_units(self, units: list[str | int]) -> pa.ListArray:
+        # The strings take several times the memory of their symbols, so each list goes as soon as it is used.
+        chunks.distinct.clear()
+        symbols = self._symbols(units.distinct)
+        units.distinct.clear()
+        ids = _concatenate(self._merge(symbols), units.codes, units.offsets)
+        for rows in arrays.slices(np.diff(chunks.offsets), _CHUNKS_PER_OUTPUT):
+            yield _concatenate(ids, chunks.codes, chunks.offsets[rows.start : rows.stop + 1])
+
+    def _symbols(self, units: list[str | int]) -> np.ndarray:
+        """The tokens that pre-tokens start from, with separators. Characters outside the vocabulary are left out."""
         added = {number: unit for number, unit in enumerate(units) if isinstance(unit, int)}
         words = ["?" if isinstance(unit, int) else unit for unit in units]
         separators = arrays.offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         characters = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), np.int32)
-        symbols, lasts = self._inner.take(characters, mode="clip"), separators[1:] - 1
+        symbols, lasts = self._inner[np.minimum(characters, len(self._inner) - 1)], separators[1:] - 1
         symbols[lasts] = self._final.take(characters[lasts], mode="clip")
         symbols[lasts[list(added)]] = list(added.values())
+        is_kept = symbols != NO_SYMBOL
+        is_kept[separators], symbols[separators] = True, NO_SYMBOL
+        return symbols[is_kept]
 
-        # Characters outside the vocabulary are left out.
-        is_unknown = symbols == NO_SYMBOL
-        is_unknown[separators], symbols[separators] = False, NO_SYMBOL
-        symbols = symbols[~is_unknown]
+    def _merge(self, symbols: np.ndarray) -> pa.ListArray:
         separators = np.flatnonzero(symbols == NO_SYMBOL)
-
         self._merges.apply(symbols)
         tokens = np.flatnonzero(symbols != NO_SYMBOL)
         return arrays.list_array(symbols[tokens], np.searchsorted(tokens, separators))
