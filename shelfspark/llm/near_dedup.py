@@ -27,8 +27,9 @@ from shelfspark.llm import arrays
 from shelfspark.llm.components import connected_components, local_components
 from shelfspark.llm.corpus import DOC_KEY, keyed_rows, keyed_texts, settle, settle_result
 from shelfspark.llm.sketches import shingle_sets, similarity_sketches
-from shelfspark.llm.tiles import in_tiles
+from shelfspark.llm.tiles import apply_in_tiles
 from shelfspark.operators.lookup import join_counted
+from shelfspark.operators.sizing import shuffle_partitions
 
 # Only the low bytes of a coordinate are kept. Chance agreement adds candidates and loses none.
 _COORDINATE = np.dtype(np.uint16)
@@ -43,7 +44,7 @@ class Similarity:
         percent: the least Jaccard similarity of two linked shingle sets.
         bands, band_size: the shape of the sketch. A pair of similarity ``s`` shares no band with a
             chance of about ``(1 - s ** band_size) ** bands``: by default 3e-7 at 0.75 and 7e-10 at 0.8.
-        tile_shingles: about how many shingles of each side one task verifies at once.
+        tile_shingles: about the most shingles of each side that one task verifies at once.
     """
 
     shingle_words: int = 5
@@ -226,14 +227,18 @@ def _remaining_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         "shingles",
         "explode(if(component = largest, array(false), array(false, true))) AS is_probe",
     )
-    tiles = in_tiles(sides, F.col("n_shingles"), similarity.tile_shingles)
-    return tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), "node long, component long")
+    return apply_in_tiles(
+        sides,
+        partial(_verify_tile, similarity),
+        "node long, component long",
+        capacity=similarity.tile_shingles,
+        weight="n_shingles",
+        min_tiles=2 * shuffle_partitions(nodes.sparkSession),
+    )
 
 
-def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _verify_tile(similarity: Similarity, probes: pa.Table, targets: pa.Table) -> pa.Table:
     """A spanning forest of the links between a tile's probes and targets, by an inverted index of the targets."""
-    is_probe = tile["is_probe"].to_numpy()
-    probes, targets = tile.filter(is_probe), tile.filter(~is_probe)
     shingles, holders = arrays.list_view(targets["shingles"].combine_chunks())
     order = np.argsort(shingles)
     shingles, holders = shingles[order], holders[order]

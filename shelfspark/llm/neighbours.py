@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm import arrays
 from shelfspark.llm.corpus import settle, settle_result
 from shelfspark.llm.stable_hashing import HashTables
-from shelfspark.llm.tiles import in_tiles
+from shelfspark.llm.tiles import apply_in_tiles
 
 log = logging.getLogger(__name__)
 
@@ -184,17 +184,15 @@ def _exhaustive(stored: DataFrame, queries: DataFrame, k: int, tile_rows: int) -
 
 def _best(sides: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Merge the best candidates of all tiles into each query's ranking."""
-    tiles = in_tiles(sides, F.lit(1), tile_rows)
-    scored = tiles.applyInArrow(lambda tile: _score_tile(k, tile), "query_id long, vec_id long, score double")
+    schema = "query_id long, vec_id long, score double"
+    scored = apply_in_tiles(sides, partial(_score_tile, k), schema, capacity=tile_rows)
     merged = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _score_tile(k: int, tile: pa.Table) -> pa.Table:
+def _score_tile(k: int, queries: pa.Table, stored: pa.Table) -> pa.Table:
     """The best ``k`` vectors in the buckets that each query of a tile visits."""
-    is_probe = tile["is_probe"].to_numpy()
-    queries, stored = tile.filter(is_probe), tile.filter(~is_probe)
     buckets, _ = arrays.list_view(stored["buckets"].combine_chunks())
     order = np.argsort(buckets)
     buckets, ids = buckets[order], stored["member"].to_numpy()[order]

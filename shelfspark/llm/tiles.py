@@ -2,29 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfspark.llm.corpus import settle
 from shelfspark.operators.lookup import join_counted
 
+_SIDES = {"probe": "is_probe", "target": "NOT is_probe"}
 
-def in_tiles(rows: DataFrame, weight: Column, capacity: int) -> GroupedData:
-    """Group rows so that every probe meets every target of its ``group`` in exactly one tile.
 
-    ``is_probe`` tells the sides apart. A side whose ``weight`` exceeds ``capacity`` is cut into parts
-    by the hash of ``member``, and each row goes to one tile for every part of the other side. A group
-    that lacks either side has no tile.
-    """
-    is_probe = F.col("is_probe")
+def apply_in_tiles(
+    rows: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    *,
+    capacity: int,
+    weight: str = "1",
+    min_tiles: int = 0,
+) -> DataFrame:
+    """Call ``compare`` on probes and targets so that every probe meets every target of its ``group`` exactly once.
 
-    def parts(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, weight)) / capacity)
+    ``is_probe`` tells the sides apart. A side whose ``weight`` exceeds ``capacity`` is cut into parts
+    by the hash of ``member``, and each row goes to one tile for every part of the other side.
 
-    sizes = rows.groupBy("group").agg(
-        parts(is_probe).alias("probe_parts"), parts(~is_probe).alias("target_parts"), F.count("*").alias("n_rows")
-    )
-    sized = join_counted(rows, settle(sizes.dropna()), "group", spread_by=["member"])
+    Args:
+        min_tiles: cut finer where a tile would otherwise get more than this part of all the comparing.
+    """
+    totals = [f"sum({weight}) FILTER (WHERE {is_side}) AS {side}_weight" for side, is_side in _SIDES.items()]
+    sizes = settle(rows.groupBy("group").agg(*map(F.expr, totals), F.count("*").alias("n_rows")).dropna())
+    if min_tiles:
+        work = sizes.selectExpr("sum(double(probe_weight) * target_weight)").first()[0] or 1
+        capacity = min(capacity, math.ceil(math.sqrt(work / min_tiles)))
+
+    parts = {f"{side}_parts": F.expr(f"least(ceil({side}_weight / {capacity}), n_rows)") for side in _SIDES}
+    sized = join_counted(rows, sizes, "group", spread_by=["member"]).withColumns(parts)
     placed = sized.selectExpr(
         *rows.columns,
         "pmod(xxhash64(member), if(is_probe, probe_parts, target_parts)) AS own",
@@ -33,4 +50,11 @@ def in_tiles(rows: DataFrame, weight: Column, capacity: int) -> GroupedData:
     tiled = placed.selectExpr(
         *rows.columns, "if(is_probe, own, other) AS probe_part", "if(is_probe, other, own) AS target_part"
     )
-    return tiled.groupBy("group", "probe_part", "target_part")
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def apply(tile: pa.Table) -> pa.Table:
+        is_probe = tile["is_probe"].to_numpy()
+        probes, targets = tile.filter(is_probe), tile.filter(~is_probe)
+        return compare(probes, targets) if len(probes) and len(targets) else nothing
+
+    return tiled.groupBy("group", "probe_part", "target_part").applyInArrow(apply, schema)
