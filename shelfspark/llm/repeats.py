@@ -27,8 +27,12 @@ from shelfspark.operators.sizing import shuffle_partitions
 # The second hash picks the bucket, so it must be equal wherever the content is.
 Occurrences = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
+# What one batch holds of a bucket: its number, the records that are marked and those still undecided.
+_Part = tuple[int, np.ndarray, np.ndarray]
+
 RECORDS_PER_BUCKET = 1_000_000
 
+_RECORDS_PER_FOLD = 250_000
 _RECORD = np.dtype([("fingerprint", "<u8"), ("place", "<i8"), ("id_key", "<i8"), ("text_key", "<i8")])
 _BLOCKS = "bucket long, is_marked boolean, records binary"
 
@@ -108,17 +112,35 @@ def _blocks(records: np.ndarray, buckets: np.ndarray, is_marked: bool) -> pa.Rec
 
 
 def _mark(with_earliest: bool, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each bucket batch by batch, holding only the earliest record of each fingerprint seen so far."""
+    """Fold each bucket portion by portion, holding only the earliest record of each fingerprint seen so far."""
     for _, parts in groupby(_by_bucket(batches), key=itemgetter(0)):
         earliest = np.empty(0, _RECORD)
-        for _, marked, undecided in parts:
-            records = np.concatenate([earliest, undecided])
+        for marked, undecided in _portions(parts):
+            records = np.concatenate([earliest, *undecided])
             is_earliest, is_marked = _compare(records, with_earliest)
             earliest = records[is_earliest]
-            yield _to_documents(np.concatenate([marked, records[is_marked]]), n_buckets)
+            yield _to_documents(np.concatenate([*marked, records[is_marked]]), n_buckets)
+
 
+def _portions(parts: Iterator[_Part]) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """Gather the marked and the undecided records of one bucket into a few large portions.
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    The larger the corpus, the fewer records a block holds and the more batches a bucket arrives in.
+    Folding each batch on its own would sort the bucket that many times.
+    """
+    marked, undecided, size = [], [], 0
+    for _, more_marked, more_undecided in parts:
+        marked.append(more_marked)
+        undecided.append(more_undecided)
+        size += len(more_marked) + len(more_undecided)
+        if size >= _RECORDS_PER_FOLD:
+            yield marked, undecided
+            marked, undecided, size = [], [], 0
+    if size:
+        yield marked, undecided
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
         for start, end in pairwise([*np.flatnonzero(run_starts(buckets)), len(buckets)]):
@@ -153,8 +175,8 @@ def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each document of each bucket. Repeated rows bring the same marks again, and are folded away."""
     for _, parts in groupby(_by_bucket(batches), key=itemgetter(0)):
         marks = np.empty(0, _RECORD)
-        for _, marked, _ in parts:
-            marks = np.concatenate([marks, marked])
+        for marked, _ in _portions(parts):
+            marks = np.concatenate([marks, *marked])
             marks = marks.take(np.lexsort([marks[name] for name in ("place", *DOC_KEY)]))
             marks = marks[run_starts(*[marks[name] for name in ("place", *DOC_KEY)])]
         firsts = np.flatnonzero(run_starts(*[marks[key] for key in DOC_KEY]))
