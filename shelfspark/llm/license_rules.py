@@ -12,48 +12,97 @@ from dataclasses import dataclass
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "reserved")
 NONE, PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, UNKNOWN, RESTRICTED, RESERVED = CATEGORIES
 
-# Every licence notice has one of these somewhere. Texts without any are not split into sentences.
-KEYWORDS = r"licen[cs]|right|domain|permission|redistribut|commons|gpl|cc\W{0,4}(?:by|0)"
+# Every known sentence has one of these. Texts and sentences without any are looked at no further.
+KEYWORDS = (
+    r"licen[cs]|right|domain|permission|redistribut|commons|under\b|cc\W{0,4}(?:by|0)"
+    r"|software|source|advertis|reproduc"
+)
 
 _UNDER = (
     r"(?<!not )(?<!never )(?<!longer )"
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
+    r"(?:(?:licensed|released|distributed|published|available|provided|modify (?:it|this document)|to you) under"
     r"(?: the terms of)?|license identifier)(?: either)?(?: the| an?)?"
 )
 _OR_UNDER = rf"{_UNDER}(?: (?:\w+ ){{1,8}}?(?:or|and)(?: under)?(?: the)?)?"
 
-# Sentences that grant or withhold rights, in the wording of the licences and of their usual notices.
-SENTENCES = {
+# A sentence that names a licence outside those below. It gets the identifier OTHER_LICENSE, which fits no rule.
+OTHER_LICENSE = "under_other"
+OTHER_LICENSE_SENTENCE = (
+    rf"spdx license identifier \w|{_UNDER}(?: (?!(?:this|that|the|an?|any|such|same|other|of)\b)\w+){{1,5}} license"
+)
+
+# Sentences of the licences themselves, in their own wording.
+_TERMS = {
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_keep_notice": r"the above copyright notice and this permission notice (?:\w+ ){0,5}shall be included",
+    "boost_grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_keep_notice": r"the copyright notices in the software and this entire statement",
     "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc_keep_notice": r"or without fee is hereby granted provided that the above copyright notice",
     "bsd_grant": r"redistribution and use in source and binary forms",
     "bsd_source": r"redistributions of source code must retain",
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features or use",
-    "bsd_endorsement": r"be used to endorse or promote products derived from",
+    "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": r"the origin of this software must not be misrepresented",
+    "zlib_credit": r"if you use this software in a product an acknowledge?ment",
+    "zlib_mark_changes": r"altered source versions must be plainly marked as such",
+    "zlib_keep_notice": r"this notice may not be removed or altered from any source distribution",
     "unlicense_grant": r"this is free and unencumbered software",
     "public_domain": r"(?<!not )(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
+    "no_reproduction": r"no part of this \w+ may be reproduced",
+    "rights_reserved": r"all rights reserved",
+}
+
+# The dated headings of full licence texts. A mere mention of a licence has no date.
+_HEADINGS = {
+    "apache_2_heading": r"apache license version 2 0 january 2004",
+    "gpl_2_heading": r"gnu general public license version 2 june 1991",
+    "gpl_3_heading": r"gnu general public license version 3 29 june 2007",
+    "lgpl_2_heading": r"gnu library general public license version 2 june 1991",
+    "lgpl_2_1_heading": r"gnu lesser general public license version 2 1 february 1999",
+    "lgpl_3_heading": r"gnu lesser general public license version 3 29 june 2007",
+    "agpl_3_heading": r"gnu affero general public license version 3 19 november 2007",
+    "gfdl_1_2_heading": r"gnu free documentation license version 1 2 november 2002",
+    "gfdl_1_3_heading": r"gnu free documentation license version 1 3 3 november 2008",
+}
+
+# Notices that put a work under a licence by naming it.
+_NOTICES = {
     "under_mit": rf"{_OR_UNDER} mit",
     "under_isc": rf"{_OR_UNDER} isc",
+    "under_zlib": rf"{_OR_UNDER} zlib",
+    "under_boost": rf"{_OR_UNDER} (?:boost software license|bsl 1 0)",
+    "under_bsd_0": rf"{_OR_UNDER} (?:0bsd|zero clause bsd)",
     "under_bsd_2": rf"{_OR_UNDER} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "under_bsd_3": rf"{_OR_UNDER} (?:bsd 3 clause|3 clause bsd|new bsd)",
+    "under_bsd": rf"(?:{_OR_UNDER}|governed by a) bsd (?:style )?license",
     "under_apache": rf"{_OR_UNDER} apache",
-    "under_mpl": rf"(?:{_OR_UNDER}|subject to the terms of the) (?:mozilla public license|mpl)",
+    "under_mpl": rf"(?:{_OR_UNDER}|subject to(?: the terms of)? the) (?:mozilla public license|mpl)",
+    "under_epl": rf"{_OR_UNDER} (?:eclipse public license|epl)",
+    "under_odbl": rf"{_OR_UNDER} (?:open database license|odbl)",
     "under_gpl": rf"{_OR_UNDER}(?: gnu)? (?:general public license|gpl)",
     "under_lgpl": rf"{_OR_UNDER}(?: gnu)? (?:(?:lesser|library) general public license|lgpl)",
     "under_agpl": rf"{_OR_UNDER}(?: gnu)? (?:affero general public license|agpl)",
+    "under_gfdl": rf"{_OR_UNDER}(?: gnu)? (?:free documentation license|gfdl)",
+    "under_busl": rf"{_OR_UNDER} (?:business source license|busl)",
     "under_cc_by": rf"(?:{_OR_UNDER} |^)(?:cc by|creative commons attribution)",
     "under_cc0": rf"(?:{_OR_UNDER} |^)(?:cc0|creative commons (?:zero|cc0))",
-    "no_reproduction": r"no part of this \w+ may be reproduced",
-    "rights_reserved": r"all rights reserved",
+    "under_unlicense": rf"{_OR_UNDER} unlicense",
 }
 
+SENTENCES = _TERMS | _HEADINGS | _NOTICES
+
 # Wording that narrows down the sentence it stands in and means nothing elsewhere.
 QUALIFIERS = {
-    "v2": r"2(?! [1-9]\b| clause)",
+    "v1": r"(?<![1-9] )1(?! [1-9]\b)",
+    "v1_1": r"1 1",
+    "v1_2": r"1 2",
+    "v1_3": r"1 3",
+    "v2": r"(?<!\b1 )2(?! [1-9]\b| clause)",
     "v2_1": r"2 1",
-    "v3": r"3(?! [1-9]\b| clause)",
+    "v3": r"(?<!\b1 )3(?! [1-9]\b| clause)",
     "v4": r"4(?! [1-9]\b| clause)",
     "or_later": r"or later|any later version",
     "non_commercial": r"nc|non ?commercial",
@@ -93,18 +142,38 @@ _BSD = ("bsd_grant", "bsd_source", "bsd_binary")
 RULES = (
     Rule("MIT", PERMISSIVE, ("mit_grant", "mit_keep_notice")),
     Rule("MIT", PERMISSIVE, ("under_mit",)),
-    Rule("ISC", PERMISSIVE, ("isc_grant",)),
+    Rule("BSL-1.0", PERMISSIVE, ("boost_grant", "boost_keep_notice")),
+    Rule("BSL-1.0", PERMISSIVE, ("under_boost",)),
+    Rule("Zlib", PERMISSIVE, ("zlib_grant", "zlib_origin", "zlib_credit", "zlib_mark_changes", "zlib_keep_notice")),
+    Rule("Zlib", PERMISSIVE, ("under_zlib",)),
+    Rule("ISC", PERMISSIVE, ("isc_grant", "isc_keep_notice")),
     Rule("ISC", PERMISSIVE, ("under_isc",)),
+    Rule("0BSD", PERMISSIVE, ("isc_grant",)),
+    Rule("0BSD", PERMISSIVE, ("under_bsd_0",)),
     Rule("BSD-4-Clause", PERMISSIVE, (*_BSD, "bsd_advertising", "bsd_endorsement")),
     Rule("BSD-3-Clause", PERMISSIVE, (*_BSD, "bsd_endorsement")),
     Rule("BSD-3-Clause", PERMISSIVE, ("under_bsd_3",)),
     Rule("BSD-2-Clause", PERMISSIVE, _BSD),
     Rule("BSD-2-Clause", PERMISSIVE, ("under_bsd_2",)),
-    *_versioned("Apache", PERMISSIVE, ("under_apache",), "2.0"),
-    *_versioned("MPL", COPYLEFT, ("under_mpl",), "2.0"),
-    *_versioned("GPL", COPYLEFT, ("under_gpl",), "2.0", "3.0", has_later=True),
+    Rule("BSD", PERMISSIVE, ("under_bsd",)),
+    Rule("Apache-2.0", PERMISSIVE, ("apache_2_heading",)),
+    Rule("GPL-2.0", COPYLEFT, ("gpl_2_heading",)),
+    Rule("GPL-3.0", COPYLEFT, ("gpl_3_heading",)),
+    Rule("LGPL-2.0", COPYLEFT, ("lgpl_2_heading",)),
+    Rule("LGPL-2.1", COPYLEFT, ("lgpl_2_1_heading",)),
+    Rule("LGPL-3.0", COPYLEFT, ("lgpl_3_heading",)),
+    Rule("AGPL-3.0", COPYLEFT, ("agpl_3_heading",)),
+    Rule("GFDL-1.2", COPYLEFT, ("gfdl_1_2_heading",)),
+    Rule("GFDL-1.3", COPYLEFT, ("gfdl_1_3_heading",)),
+    *_versioned("Apache", PERMISSIVE, ("under_apache",), "1.1", "2.0"),
+    *_versioned("MPL", COPYLEFT, ("under_mpl",), "1.1", "2.0"),
+    *_versioned("EPL", COPYLEFT, ("under_epl",), "1.0", "2.0"),
+    *_versioned("ODbL", COPYLEFT, ("under_odbl",), "1.0"),
+    *_versioned("GPL", COPYLEFT, ("under_gpl",), "1.0", "2.0", "3.0", has_later=True),
     *_versioned("LGPL", COPYLEFT, ("under_lgpl",), "2.0", "2.1", "3.0", has_later=True),
     *_versioned("AGPL", COPYLEFT, ("under_agpl",), "3.0", has_later=True),
+    *_versioned("GFDL", COPYLEFT, ("under_gfdl",), "1.1", "1.2", "1.3", has_later=True),
+    *_versioned("BUSL", RESTRICTED, ("under_busl",), "1.1"),
     *_versioned("CC-BY-NC-ND", RESTRICTED, ("under_cc_by", "non_commercial", "no_derivatives"), "2.0", "3.0", "4.0"),
     *_versioned("CC-BY-NC-SA", RESTRICTED, ("under_cc_by", "non_commercial", "share_alike"), "2.0", "3.0", "4.0"),
     *_versioned("CC-BY-NC", RESTRICTED, ("under_cc_by", "non_commercial"), "2.0", "3.0", "4.0"),
@@ -113,6 +182,7 @@ RULES = (
     *_versioned("CC-BY", PERMISSIVE, ("under_cc_by",), "2.0", "3.0", "4.0"),
     Rule("CC0-1.0", PUBLIC_DOMAIN, ("under_cc0",)),
     Rule("Unlicense", PUBLIC_DOMAIN, ("unlicense_grant", "public_domain")),
+    Rule("Unlicense", PUBLIC_DOMAIN, ("under_unlicense",)),
     Rule("Public-Domain", PUBLIC_DOMAIN, ("public_domain",)),
     Rule("All-Rights-Reserved", RESERVED, ("no_reproduction",)),
     Rule("All-Rights-Reserved", RESERVED, ("rights_reserved",), is_fallback=True),

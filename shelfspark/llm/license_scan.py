@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import license_rules
 from shelfspark.llm.corpus import texts
-from shelfspark.llm.license_rules import CATEGORIES, NONE, UNKNOWN, Rule
+from shelfspark.llm.license_rules import CATEGORIES, NONE, OTHER_LICENSE, OTHER_LICENSE_SENTENCE, UNKNOWN, Rule
+
+# The point of a version mark ends no sentence, nor does that of a company name with more of the sentence after it.
+_ABBREVIATION = r"(?<=\b[vV]\.)|(?<=\b(?:Inc|Ltd|LLC|Corp|Co)\.)\W{0,40}+\p{Ll}"
 
 # Notices are wrapped and often commented out, so a line break ends a sentence only before a line without words.
-_SENTENCE_END = r"\.(?<!\b[vV]\.)(?=[^\w.]|$)|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = rf"\.(?=[^\w.,]|$)(?!{_ABBREVIATION})|\n[^\p{{L}}\p{{N}}\n]*+\n"
 _GAP = "-"
 
 
@@ -35,10 +38,11 @@ def find_licenses(
 
     Returns:
         For each row ``doc_id``; the known ``sentences`` in text order; the distinct ``licenses`` in text
-        order; the known sentences that fit no rule as ``unmatched``, a sign of altered or partial terms; and
-        the most restrictive ``category``, for which an unmatched sentence counts as ``unknown``.
+        order; the known sentences that fit no rule as ``unmatched``, a sign of altered or partial terms or,
+        as ``under_other``, of a licence without rules; and the most restrictive ``category``, for which an
+        unmatched sentence counts as ``unknown``.
     """
-    normalised = _normalised_sentences(F.col("text"))
+    normalised = _normalised_sentences(F.col("text"), keywords)
     identifiers = F.transform(normalised, lambda sentence: _identify(sentence, sentences, qualifiers, rules))
     sequence = F.when(F.col("text").rlike(f"(?i){keywords}"), F.flatten(identifiers)).otherwise(F.array())
     identified = _evaluate_once(texts(docs), "sequence", sequence).drop("text")
@@ -50,7 +54,7 @@ def find_licenses(
     matched = F.array_compact(F.transform("outcome", lambda step: step.try_cast("int")))
     firm = F.array_except(matched, F.lit([i for i, rule in enumerate(rules) if rule.is_fallback]).cast("array<int>"))
     counted = F.when(F.size(firm) > 0, firm).otherwise(matched)
-    unmatched = F.filter("outcome", lambda step: step.isin(*sentences))
+    unmatched = F.filter("outcome", lambda step: step.isin(*sentences, OTHER_LICENSE))
     floor = F.when(F.size(unmatched) > 0, CATEGORIES.index(UNKNOWN)).otherwise(CATEGORIES.index(NONE))
     strictest = F.array_max(of_rules([CATEGORIES.index(rule.category) for rule in rules], counted))
     return rewritten.select(
@@ -67,15 +71,16 @@ def _evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def _normalised_sentences(text: Column) -> Column:
-    """The sentences that have a letter, which leaves out the numbers of a list."""
+def _normalised_sentences(text: Column, keywords: str) -> Column:
+    """The sentences that have a word, which leaves out the numbers and letters of a list; null without a keyword."""
 
     def normalise(sentence: Column) -> Column:
         spelled = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
         versioned = F.regexp_replace(F.regexp_replace(spelled, r"(?<=\d)\+", " or later"), r"v(?=\d)", " ")
         return F.trim(F.regexp_replace(versioned, r"[^\p{L}\p{N}]+", " "))
 
-    return F.filter(F.transform(F.split(text, _SENTENCE_END), normalise), lambda sentence: sentence.rlike(r"\p{L}"))
+    worded = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{2}"))
+    return F.transform(worded, lambda sentence: F.when(sentence.rlike(f"(?i){keywords}"), normalise(sentence)))
 
 
 def _identify(
@@ -90,7 +95,8 @@ def _identify(
 
     is_known = sentence.rlike(rf"\b(?:{'|'.join(sentences.values())})\b")
     identifiers = F.flatten(F.transform(_wordings(sentence, sentences), with_qualifiers))
-    return F.when(is_known, identifiers).otherwise(F.lit([_GAP]))
+    names_other = sentence.rlike(rf"\b(?:{OTHER_LICENSE_SENTENCE})")
+    return F.when(is_known, identifiers).when(names_other, F.lit([OTHER_LICENSE])).otherwise(F.lit([_GAP]))
 
 
 def _wordings(text: Column, patterns: Mapping[str, str]) -> Column:

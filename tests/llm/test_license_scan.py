@@ -16,8 +16,34 @@ BINARY = " * 2. Redistributions in binary form must\n *    reproduce the above c
 ENDORSEMENT = " * 3. Neither the name of Acme may be used to endorse or promote products derived from this software.\n"
 MIT = "# Permission is hereby granted, free of charge,\n# to any person obtaining a copy of this software.\n#\n"
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in all copies."
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these restrictions:
+
+a. The origin of this software must not be misrepresented. If you use this software
+   in a product, an acknowledgment would be appreciated but is not required.
+b. Altered source versions must be plainly marked as such.
+"""
+ZLIB_NOTICE = "c. This notice may not be removed or altered from any source distribution."
 
 CASES = {
+    GRANT + SOURCE + BINARY + ENDORSEMENT.replace("Acme", "Acme Inc.\n * nor others"): (["BSD-3-Clause"], "permissive"),
+    GRANT + SOURCE + "Send a postcard to Acme Inc. " + BINARY[6:]: ([], "unknown"),
+    f"{ISC} is hereby granted.": (["0BSD"], "permissive"),
+    f"{ISC} is hereby granted, provided that the above copyright notice appears.": (["ISC"], "permissive"),
+    ZLIB + ZLIB_NOTICE: (["Zlib"], "permissive"),
+    ZLIB: ([], "unknown"),
+    "     Apache License\n  Version 2.0, January 2004\n\nTerms and conditions": (["Apache-2.0"], "permissive"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "We compared the Apache License, Version 2.0 with the GNU General Public License.": ([], "none"),
+    "Acme licenses this file to you under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
+    "// Use of this source code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "The contents of this file are subject to the Mozilla Public License Version 1.1.": (["MPL-1.1"], "copyleft"),
+    "SPDX-License-Identifier: GFDL-1.3-or-later": (["GFDL-1.3-or-later"], "copyleft"),
+    "SPDX-License-Identifier: EPL-2.0 OR BUSL-1.1": (["EPL-2.0", "BUSL-1.1"], "restricted"),
+    "SPDX-License-Identifier: LicenseRef-Acme": ([], "unknown"),
+    "Licensed under the Acme Community License.": ([], "unknown"),
+    "Works distributed under this License stay free. Parts are provided under the same license.": ([], "none"),
     GRANT + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
     "Copyright Acme. All rights reserved.\n" + GRANT + SOURCE + BINARY + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     GRANT + BINARY + SOURCE: ([], "unknown"),
