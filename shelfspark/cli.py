@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
-import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -13,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import shelfspark
 from shelfspark import plans, streaming, tobacco
+from shelfspark.commands import add_common_options, command_session
 from shelfspark.jobs import catalog, ingest, panels, refresh, sales, study, upserts
 from shelfspark.jobs.tables import write_descriptive_tables
 from shelfspark.operators.catalog import Laboratory
-from shelfspark.operators.columns import MissingColumnError
 from shelfspark.operators.layout import TABLE_PAGES
-from shelfspark.session import build_session
 from shelfspark.sources.csv_files import write_csv
 from shelfspark.sources.schemas import SALES_FACT
-from shelfspark.sources.storage import scratch_scope, store
+from shelfspark.sources.storage import store
 from shelfspark.sources.tables import Tables, read_table
 from shelfspark.sources.versioned import Layout
 
@@ -48,14 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:33} {inspect.getdoc(query)}")
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shelfspark").setLevel(logging.INFO)
-    spark = build_session(settings=dict(args.conf))
-    try:
-        with scratch_scope(spark):
-            args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
-    except (FileNotFoundError, FileExistsError, MissingColumnError) as error:
-        raise SystemExit(f"shelfspark: error: {error}") from error
+    with command_session(args) as spark:
+        args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
@@ -133,13 +125,6 @@ def _refresh(tables: Tables, args: argparse.Namespace) -> None:
     refresh.refresh_panel(tables.movement, tables.upc_curated, args.output, layout=Layout(args.buckets))
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfspark", description=shelfspark.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -147,10 +132,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable[[Tables, argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("--input", required=True, help="path to read")
-        sub.add_argument("--output", required=True, help="folder to write in")
+        add_common_options(sub)
         sub.add_argument("--encoding", help="character set of CSV inputs other than UTF-8, such as ISO-8859-1")
-        sub.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         sub.set_defaults(run=run)
         return sub
 
