@@ -3,12 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on everything the stage before it kept. All but the last return the columns they were given. Nulls,
 repeated rows and empty tables are treated as :mod:`shelfspark.llm` describes.
+
+Run it as ``python corpus_pipeline.py --input data --output out``, and again to resume.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.commands import add_common_options, command_session
 from shelfspark.llm import bpe
 from shelfspark.llm.corpus import limit_arrow_batches, settle_result
 from shelfspark.llm.decontamination import drop_contaminated
@@ -17,6 +24,9 @@ from shelfspark.llm.near_dedup import drop_near_duplicates
 from shelfspark.llm.pretokens import tokenizer_path
 from shelfspark.llm.queries import ENCODING_TOKENIZER, read_table
 from shelfspark.llm.secret_scan import redact_secrets
+from shelfspark.sources.storage import find_paths, is_finished, scratch_scope, small_table, store
+
+log = logging.getLogger("shelfspark.llm.pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +83,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return settle_result(read_table(spark, sf_dir, "documents"), apply_stages)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """:func:`run` with the table of every stage kept in ``output``, as ``<stage>/<attempt>``.
+
+    A run that was stopped goes on with a new attempt at its first unfinished stage; nothing is ever
+    overwritten. Finished stages are trusted as they are, so new input needs a new ``output``.
+
+    Returns:
+        For each ``stage`` its ``rows_in`` and ``rows_out``, whether its table was ``reused``, and its ``path``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    rows_in, reused, summary = docs.count(), True, []
+    for name, stage in STAGES:
+        attempt = _last_attempt(spark, f"{output}/{name}")
+        reused = reused and is_finished(spark, f"{output}/{name}/{attempt}")
+        path = f"{output}/{name}/{attempt if reused else attempt + 1}"
+        with scratch_scope(spark):
+            docs = spark.read.parquet(path) if reused else store(stage(spark, docs, sf_dir), path)
+        rows_out = docs.count()
+        log.info("%s kept %d of %d documents%s", name, rows_out, rows_in, " in an earlier run" if reused else "")
+        summary.append((name, rows_in, rows_out, reused, path))
+        rows_in = rows_out
+    return small_table(spark, summary, "stage string, rows_in long, rows_out long, reused boolean, path string")
+
+
+def _last_attempt(spark: SparkSession, folder: str) -> int:
+    names = [path.rpartition("/")[2] for path in find_paths(spark, f"{folder}/*")]
+    return max((int(name) for name in names if name.isdecimal()), default=0)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline on a folder with the tables documents and benchmark."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    add_common_options(parser)
+    args = parser.parse_args(argv)
+    with command_session(args) as spark:
+        write_stages(spark, args.input, args.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

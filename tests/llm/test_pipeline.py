@@ -48,3 +48,22 @@ def test_an_empty_table_gives_no_tokens(spark, folder, tmp_path):
     write_table(documents_table(spark, []), tmp_path, "documents")
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "token_ids", "decoded", "n_tokens"] and result.isEmpty()
+
+
+def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(spark, folder, tmp_path, monkeypatch):
+    records = [(doc_id, text(150, doc_id)) for doc_id in (1, 2, 3)] + [(5, "123"), (6, text(150, 1)), (7, text(30, 50))]
+    write_table(documents_table(spark, records), tmp_path, "documents")
+    output = str(tmp_path / "out")
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.expr("if(doc_id = 3, raise_error('stopped'), text)"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], ("decontamination", fail_while_writing)])
+        corpus_pipeline.main(["--input", folder, "--output", output])
+
+    summary = corpus_pipeline.write_stages(spark, folder, output).collect()
+    assert [row[1:4] for row in summary] == [(6, 5, True), (5, 4, True), (4, 3, False), (3, 3, False), (3, 3, False)]
+    assert sorted(row.doc_id for row in spark.read.parquet(summary[-1].path).collect()) == [1, 2, 3]
+    again = corpus_pipeline.write_stages(spark, folder, output).collect()
+    assert [(row.reused, row.path) for row in again] == [(True, row.path) for row in summary]
