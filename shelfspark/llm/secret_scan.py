@@ -55,12 +55,17 @@ PARTS = (
     Part(
         "account",
         IDENTIFIER,
-        rf"(?i)(?:user(?:_?name)?|login|(?:client|account|key)_?s?id){_ASSIGNED}{_VALUE}",
+        rf"(?i)(?:user(?:_?name|[_ ]?id)?|login|account_?name|(?:client|account|key|app)_?s?id){_ASSIGNED}{_VALUE}",
     ),
+    Part("netrc_login", IDENTIFIER, rf"machine\s++{_VALUE}\s++login\s++{_VALUE}(?=\s++password\s)"),
+    Part("option_user", IDENTIFIER, r"-(?<![^\s-]-)(?:u|-user(?:name)?)\x20++[A-Za-z][^\s:]*+"),
     Part("session", IDENTIFIER, r"ASIA[A-Z0-9]{16}(?![A-Z0-9])"),
     Part("url_user", IDENTIFIER, rf"(?<=://){_URL_FIELD}(?=:{_URL_FIELD}@)"),
     Part("url_password", SECRET, rf"(?<=:)(?<!mailto:){_URL_FIELD}(?=@)"),
     Part("passphrase", SECRET, rf"(?i)(?<![a-z])(?:pwd|pass(?:word|wd|phrase)?|pin|secret){_ASSIGNED}{_VALUE}"),
+    Part("named_key", SECRET, rf"(?i)(?:account|access|app|auth|private|secret)[_-]?key{_ASSIGNED}{_VALUE}"),
+    Part("netrc_password", SECRET, r"password(?<=\slogin\s{1,20}\S{1,100}\s{1,20}password)\s++\S++"),
+    Part("option_password", SECRET, r"--pass(?:word)?\x20++\S++|(?<=:)(?<=\s-(?:u|-user)\x20[^\s:]{1,100}:)\S++"),
     Part(
         "random_key",
         SECRET,

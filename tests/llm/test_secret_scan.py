@@ -58,6 +58,14 @@ def test_weak_parts_count_only_beside_their_complements(spark):
         "login: bob password: madeup123": ["login: bob", "password: madeup123"],
         "token=madeup123 at api.example.test:8443": ["token=madeup123", "api.example.test:8443"],
         "postgres://app:x1@db.example.test:5432/main": ["app", "x1", "db.example.test:5432"],
+        "AccountName=acme;AccountKey=made+up==;Suffix=test": ["AccountName=acme", "AccountKey=made+up=="],
+        "secret_key = made-up": [],
+        "machine db\n  login bob\n  password x1\n": ["machine db\n  login bob", "password x1"],
+        "the login page asks for a password twice": [],
+        "curl -u bob:x1 --silent": ["-u bob", "x1"],
+        "sync --username bob --password x1": ["--username bob", "--password x1"],
+        "sort -u names.txt": [],
+        "docker run -u 1000:1000 image": [],
     }
     texts = list(cases)
     found = find_secrets(corpus(spark, enumerate(texts))).collect()
