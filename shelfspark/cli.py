@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:33} {inspect.getdoc(query)}")
         return
     with command_session(args) as spark:
-        args.run(Tables(spark, args.input, args.encoding or "UTF-8"), args)
+        args.run(Tables(spark, args.input, args.encoding or "UTF-8", not args.split_csv), args)
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
@@ -83,7 +83,7 @@ def _fact(tables: Tables, args: argparse.Namespace) -> None:
 
 def _panel(tables: Tables, args: argparse.Namespace) -> None:
     """Build a monthly panel from a stored sales fact."""
-    fact = read_table(tables.spark, args.input, SALES_FACT, tables.csv_encoding)
+    fact = read_table(tables.spark, args.input, SALES_FACT, tables.csv_encoding, tables.csv_line_breaks)
     if args.kind == "pooled":
         panels.write_pooled_panel(fact, args.output, args.exclude)
     else:
@@ -134,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         add_common_options(sub)
         sub.add_argument("--encoding", help="character set of CSV inputs other than UTF-8, such as ISO-8859-1")
+        sub.add_argument("--split-csv", action="store_true", help="CSV tables have one line per row, so split them")
         sub.set_defaults(run=run)
         return sub
 

@@ -20,22 +20,27 @@ FORMATS = ("parquet", "csv", "dta")
 _ONE_LINE_RECORDS = (schemas.MOVEMENT, schemas.STORE_TRAFFIC)
 
 
-def read_table(spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8", line_breaks: bool = True
+) -> DataFrame:
     """Read a file or folder in its declared shape: CSV if its name ends in ``csv``, Stata if in ``.dta``, else Parquet.
 
     Where a table needs ``line_no`` and a CSV or Stata input has none, file order supplies it.
+    A CSV file whose free text may hold ``line_breaks`` is read by one task; without them many tasks share it.
     """
     name = path.rstrip("/").lower()
     if name.endswith(".dta"):
         return table.conform(read_stata(spark, path, table))
     if name.endswith("csv"):
-        return read_csv_table(spark, path, table, encoding)
+        return read_csv_table(spark, path, table, encoding, line_breaks)
     return table.conform(spark.read.parquet(path))
 
 
-def read_csv_table(spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: TableSchema, encoding: str = "UTF-8", line_breaks: bool = True
+) -> DataFrame:
     """:func:`read_table` for CSV files under any name."""
-    rows = read_csv(spark, path, encoding=encoding, line_breaks=table not in _ONE_LINE_RECORDS)
+    rows = read_csv(spark, path, encoding=encoding, line_breaks=line_breaks and table not in _ONE_LINE_RECORDS)
     unnumbered = "line_no" in table.required and "line_no" not in (name.strip().lower() for name in rows.columns)
     return table.conform(with_line_numbers(rows) if unnumbered else rows)
 
@@ -51,6 +56,7 @@ class Tables:
     spark: SparkSession
     folder: str
     csv_encoding: str = "UTF-8"
+    csv_line_breaks: bool = True
 
     movement = _table(schemas.MOVEMENT)
     upc_catalog = _table(schemas.UPC_CATALOG)
@@ -67,7 +73,7 @@ class Tables:
         for extension in FORMATS:
             path = f"{self.folder}/{table.name}.{extension}"
             if find_paths(self.spark, path):
-                return read_table(self.spark, path, table, self.csv_encoding)
+                return read_table(self.spark, path, table, self.csv_encoding, self.csv_line_breaks)
         raise FileNotFoundError(f"{self.folder} holds no table {table.name} as {', '.join(FORMATS)}")
 
     def read_all(self, *tables: TableSchema) -> list[DataFrame]:
