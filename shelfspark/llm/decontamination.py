@@ -111,25 +111,25 @@ class _ShingleFilter:
         lengths = [row.span for row in shingles.select("span").distinct().collect()]
         return cls(n_cells, filled["cell"].to_numpy(), filled["bits"].to_numpy().view(np.uint64), sorted(lengths))
 
-    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
-        """Each piece of input with its words, and the start and hash of every shingle that passes."""
+    def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+        """Each piece of input with its words, and rows of the starts, lengths and hashes of the shingles that pass."""
         dense = np.zeros(self.n_cells, np.uint64)
         dense[self.cells] = self.bits
         for piece in arrays.pieces(batches):
             words = _split(piece["text"])
-            found = [np.zeros((2, 0), np.int64)]
+            found = [np.zeros((3, 0), np.int64)]
             for windows in map(words.windows, self.lengths):
                 hashes = words.hashes(windows)
                 passed = np.flatnonzero(dense[((hashes >> 6) % self.n_cells).view(np.int64)] >> (hashes & 63) & 1)
-                found.append(np.stack([windows.starts[passed], hashes[passed].view(np.int64)]))
-            yield piece, words, *np.hstack(found)
+                found.append(np.stack([windows.starts[passed], windows.lengths[passed], hashes[passed].view(np.int64)]))
+            yield piece, words, np.hstack(found)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """The number of words of every row, and the hit words and items of each document that has any."""
     keyed = keyed_texts(docs)
     prefixes = settle(_prefixes(_windows(benchmark, overlap), keyed, overlap))
-    find = partial(_candidates, _ShingleFilter.of(prefixes, overlap), overlap.window_words)
+    find = partial(_candidates, _ShingleFilter.of(prefixes, overlap), overlap)
     scanned = settle(keyed.mapInArrow(find, from_arrow_schema(_SCANNED)))
 
     candidates = scanned.where("shingle IS NOT NULL")
@@ -190,7 +190,7 @@ def _prefixes(windows: DataFrame, docs: DataFrame, overlap: Overlap) -> DataFram
     wanted = _ShingleFilter.of(shingles, overlap)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, hashes in wanted.scan(batches):
+        for _, _, (_, _, hashes) in wanted.scan(batches):
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "uses"])
 
     counts = docs.select("text").mapInArrow(count, "shingle long, uses long")
@@ -201,9 +201,14 @@ def _prefixes(windows: DataFrame, docs: DataFrame, overlap: Overlap) -> DataFram
     return ranked.where("rarity <= n_shingles - needed + 1 AND uses > 0").drop("rarity", "uses", "n_shingles")
 
 
-def _candidates(wanted: _ShingleFilter, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row without a shingle for each document, then a row with the surrounding words for each wanted shingle."""
-    for piece, words, all_starts, hashes in wanted.scan(batches):
+def _candidates(
+    wanted: _ShingleFilter, overlap: Overlap, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row without a shingle for each document, then one for each wanted shingle with the words its windows can cover.
+
+    A short shingle is a whole item, perhaps one very common word, and so takes no other words along.
+    """
+    for piece, words, (all_starts, lengths, hashes) in wanted.scan(batches):
         columns = {name: piece[name] for name in ("doc_id", *DOC_KEY)} | {"n_words": pa.array(words.counts)}
         blank = {field.name: pa.nulls(len(piece), field.type) for field in _SCANNED}
         yield pa.record_batch(blank | columns)
@@ -211,7 +216,9 @@ def _candidates(wanted: _ShingleFilter, window: int, batches: Iterator[pa.Record
             starts = all_starts[part]
             rows = np.searchsorted(words.offsets, starts, side="right") - 1
             origins = words.offsets[rows]
-            low, high = np.maximum(starts - window + 1, origins), np.minimum(starts + window, words.offsets[rows + 1])
+            reach = np.where(lengths[part] < overlap.shingle_words, lengths[part], overlap.window_words)
+            low = np.maximum(starts + lengths[part] - reach, origins)
+            high = np.minimum(starts + reach, words.offsets[rows + 1])
             yield pa.record_batch(
                 {
                     **{name: column.take(rows) for name, column in columns.items()},
