@@ -12,7 +12,7 @@ from shelfspark.operators.columns import select_present
 from shelfspark.operators.sales import Sales, spread_lines, with_unit_price
 from shelfspark.session import concurrently
 from shelfspark.sources import schemas
-from shelfspark.sources.csv_files import read_csv, write_csv
+from shelfspark.sources.csv_files import LARGE_TABLE_COMPRESSION, read_csv, write_csv
 from shelfspark.sources.storage import store
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,12 @@ def write_enriched_sales_fact(
     return _write(replace(sales, lines=lines).fact().drop("poverty", "zone"), f"{output}/sales_fact_enriched")
 
 
-def hand_off_as_csv(fact: DataFrame, output: str) -> DataFrame:
-    """Write the fact to ``sales_fact_csv`` and return it as the next program reads it."""
-    write_csv(fact, f"{output}/sales_fact_csv")
+def hand_off_as_csv(fact: DataFrame, output: str, compression: str = LARGE_TABLE_COMPRESSION) -> DataFrame:
+    """Write the fact to ``sales_fact_csv`` and return it as the next program reads it.
+
+    The files are ``.csv.gz``; a ``compression`` of ``none`` gives plain ones.
+    """
+    write_csv(fact, f"{output}/sales_fact_csv", compression=compression)
     return read_csv(fact.sparkSession, f"{output}/sales_fact_csv", fact.schema)
 
 

@@ -83,12 +83,16 @@ class Lookup:
         return rows.join(table, self.salted_keys, how).drop("_salt")
 
     def _pieces(self) -> Column:
-        """The pieces of a row's key. Rounded up to powers of two, they take a few set lookups and no join."""
-        by_pieces: dict[int, list[str]] = {}
-        for key_hash, pieces in self.salts.items():
-            by_pieces.setdefault(1 << (pieces - 1).bit_length(), []).append(f"{key_hash}L")
-        cases = [f"WHEN {self.key_hash} IN ({', '.join(hashes)}) THEN {n}L" for n, hashes in sorted(by_pieces.items())]
-        return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
+        return salt_pieces(self.key_hash, self.salts)
+
+
+def salt_pieces(key_hash: str, salts: Mapping[int, int]) -> Column:
+    """The pieces of a row's key. Rounded up to powers of two, they take a few set lookups and no join."""
+    by_pieces: dict[int, list[str]] = {}
+    for hot_hash, pieces in salts.items():
+        by_pieces.setdefault(1 << (pieces - 1).bit_length(), []).append(f"{hot_hash}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}L" for n, hashes in sorted(by_pieces.items())]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END" if cases else "1L")
 
 
 def join_lookup(
@@ -136,11 +140,16 @@ def plan_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[st
     If it really is, both sides are shuffled and the keys that would overload a task are salted.
     One sample of ``rows`` serves all the large tables.
     """
-    planned = concurrently(rows.sparkSession, [partial(_measure, rows, table, keys) for table, keys in lookups])
+    planned = measure_lookups(rows, lookups)
     salts = iter(hot_key_salts(rows, [lookup.key_hash for lookup in planned if not lookup.is_small]))
     return [lookup if lookup.is_small else replace(lookup, salts=next(salts)) for lookup in planned]
 
 
+def measure_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Lookup]:
+    """The half of :func:`plan_lookups` that tells small tables from large ones, without reading ``rows``."""
+    return concurrently(rows.sparkSession, [partial(_measure, rows, table, keys) for table, keys in lookups])
+
+
 def hot_key_salts(rows: DataFrame, key_hashes: Sequence[str]) -> list[dict[int, int]]:
     """For each hash expression, the values that would fill a quarter of a shuffle partition, and their pieces.
 

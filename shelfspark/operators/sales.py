@@ -14,7 +14,8 @@ from shelfspark.functions.numbers import coerce_binary, finite, is_positive
 from shelfspark.functions.periods import parse_date
 from shelfspark.functions.text import contains_keyword
 from shelfspark.operators.columns import coerce, find_column, null_non_finite, present, select_present
-from shelfspark.operators.lookup import Lookup, first_rows, join_lookup, plan_lookups, require_unique
+from shelfspark.operators.lookup import first_rows, join_lookup, measure_lookups, require_unique
+from shelfspark.operators.placement import Placement, in_runs
 from shelfspark.operators.sizing import fill_cores
 from shelfspark.sources.schemas import SALES_LINE_COLUMNS
 from shelfspark.sources.storage import stage_all
@@ -148,18 +149,22 @@ class Sales:
     def fact(self) -> DataFrame:
         """One row per line of a known product, with every attribute; fails if a lookup repeats a key.
 
-        The wide catalog is joined last, so that only narrow lines are shuffled.
+        The lines are shuffled at most once, by store and before they get any attribute.
         """
-        sides = {
-            "store traffic": (self.traffic, STORE_WEEK),
-            "store demographics": (self.stores, ["store"]),
-            "the product catalog": (self.products, ["upc"]),
-        }
-        given = {name: (require_unique(df, keys, name), keys) for name, (df, keys) in sides.items() if df is not None}
-        traffic, stores, products = map(dict(zip(given, plan_lookups(self.lines, list(given.values())))).get, sides)
-        fact = _with_store_context(self.lines, traffic, stores)
-        fact = products.join(fact, "inner", ["line_no"]) if products else fact
-        tables = [self.lines, *[lookup.table for lookup in (products, traffic, stores) if lookup]]
+        sides = [
+            ("store traffic", self.traffic, STORE_WEEK, "left"),
+            ("store demographics", self.stores, ["store"], "left"),
+            ("the product catalog", self.products, ["upc"], "inner"),
+        ]
+        sides = [side for side in sides if side[1] is not None]
+        lookups = measure_lookups(self.lines, [(require_unique(df, keys, name), keys) for name, df, keys, _ in sides])
+        fact, placement = self.lines, None
+        if not all(lookup.is_small for lookup in lookups):
+            placement = Placement.of(self.lines, "store", ["line_no"])
+            fact = in_runs(placement.dealt(), "store", "upc", "line_no")
+        for lookup, (*_, how) in zip(lookups, sides):
+            fact = placement.join(fact, lookup, how) if placement else lookup.join(fact, how, ["line_no"])
+        tables = [table for table in (self.lines, self.products, self.traffic, self.stores) if table is not None]
         return fact.select(list(dict.fromkeys(name for table in tables for name in table.columns)))
 
     def measured(self, describe: Transform = with_packs_per_item) -> DataFrame:
@@ -185,20 +190,3 @@ class Sales:
 
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         return join_lookup(rows, lookup, keys, how, spread_by=["line_no"], key_source=self.lines)
-
-
-def _with_store_context(lines: DataFrame, traffic: Lookup | None, stores: Lookup | None) -> DataFrame:
-    """Join both store tables with at most one shuffle of the lines.
-
-    If neither can be broadcast, each store's weeks travel as one map beside its demographics.
-    """
-    if not traffic or not stores or traffic.is_small or stores.is_small:
-        for lookup in filter(None, (traffic, stores)):
-            lines = lookup.join(lines, "left", ["line_no"])
-        return lines
-    counts = [name for name in traffic.table.columns if name not in STORE_WEEK]
-    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct("week", *counts))))
-    weeks = traffic.table.dropna(subset=list(STORE_WEEK)).groupBy("store").agg(by_week.alias("_weeks"))
-    joined = replace(stores, table=stores.table.join(weeks, "store", "full")).join(lines, "left", ["line_no"])
-    own_week = F.try_element_at("_weeks", F.col("week").try_cast(traffic.table.schema["week"].dataType))
-    return joined.withColumns({name: own_week[name] for name in counts}).drop("_weeks")

@@ -12,6 +12,12 @@ _BYTES_PER_TASK = 192 * 1024
 # Spark cuts no file into pieces smaller than this by default.
 _SMALLEST_SPLIT = 4 * 1024**2
 
+# This much compressed input comes to a few hundred megabytes of rows in a task.
+_BYTES_PER_PART = 24 * 1024**2
+
+# Sizes from here on derive from what Spark assumes for a source that it cannot measure.
+_UNKNOWN_SIZE = 2**50
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, the figure behind its own broadcast choices."""
@@ -43,6 +49,13 @@ def tasks_for(df: DataFrame) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
+def parts_for(df: DataFrame) -> int:
+    """:func:`tasks_for`, or more if a task could not hold its share of the frame's sources in memory."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size())]
+    return max(tasks_for(df), sum(size for size in sizes if size < _UNKNOWN_SIZE) // _BYTES_PER_PART)
+
+
 def fill_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread an input that is too small to give each core a split, ahead of costly work per row.
 

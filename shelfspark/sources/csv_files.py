@@ -18,10 +18,14 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # A file with line breaks inside fields can only be read by one task, so files are kept short.
 _RECORDS_PER_FILE = 1_000_000
 
+# For tables that grow with the sales, whose text repeats every attribute on every line.
+LARGE_TABLE_COMPRESSION = "gzip"
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
     """Write a folder of UTF-8 files, nulls as empty fields, replacing earlier output."""
-    replacing(df, path, partition_by).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    writer = replacing(df, path, partition_by).options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(path, compression=compression)
 
 
 def read_csv(
