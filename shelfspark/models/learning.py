@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.functions.numbers import any_set
 from shelfspark.functions.text import clean_label, is_blank, normalize_text, or_empty, tokens
+from shelfspark.models.ridge import ridge_predictions
 from shelfspark.operators.products import tidy_products
 from shelfspark.operators.sales import first_per_code
 from shelfspark.session import concurrently
-from shelfspark.sources.storage import checkpoint
+from shelfspark.sources.storage import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,11 @@ N_FEATURES = 2**22
 TOLERANCE = 1e-6
 MAX_ITERATIONS = 2000
 
+RIDGE_PENALTY = 0.003
+
+# Spark ML collects a number per term at every step. With more terms than this, the same model is fitted in tables.
+MAX_COLLECTED_TERMS = 8192
+
 
 def impute_yields(
     curated: DataFrame,
@@ -54,15 +60,27 @@ def impute_yields(
     flags = [F.when(any_set(flag), f"flag:{flag}") for flag in (*tobacco.STYLE_FLAGS, *tobacco.GENERIC_FLAGS)]
     brand = F.concat(F.lit("brand:"), clean_label(or_empty("brand")))
     terms = F.concat(_words("descrip"), F.array_compact(F.array(brand, *flags)))
-    products = _featurized(products, terms, tobacco.YIELDS, n_features)
+    products = _hashed(products, terms, tobacco.YIELDS, n_features)
+    ranges = [F.array(F.min(measure), F.max(measure)).alias(measure) for measure in tobacco.YIELDS]
+    ranges = products.where("NOT held_out").agg(*ranges).first().asDict()
+    varying = [measure for measure, (low, high) in ranges.items() if low != high]
+
+    fitted = None
+    if varying and products.select(F.explode("slots")).distinct().count() > MAX_COLLECTED_TERMS:
+        labels = [F.when(~F.col("held_out"), F.col(measure)).alias(measure) for measure in varying]
+        rows = products.select("upc", F.col("slots").cast("array<bigint>").alias("terms"), *labels)
+        fitted = stage(ridge_predictions(rows, "upc", varying, RIDGE_PENALTY, tolerance, max_iterations))
+    elif varying:
+        products = _encoded(products, n_features)
 
     def predict(measure: str) -> DataFrame:
-        training = products.where(~F.col("held_out") & F.col(measure).isNotNull())
-        low, high = training.agg(F.min(measure), F.max(measure)).first()
-        if low == high:
-            scored = products.withColumn("prediction", F.lit(low).cast("double"))
+        if measure not in varying:
+            scored = products.withColumn("prediction", F.lit(ranges[measure][0]).cast("double"))
+        elif fitted is not None:
+            scored = products.join(fitted.selectExpr("upc", f"{measure} AS prediction"), "upc")
         else:
-            ridge = LinearRegression(labelCol=measure, regParam=0.003, standardization=False, solver="l-bfgs")
+            training = products.where(~F.col("held_out") & F.col(measure).isNotNull())
+            ridge = LinearRegression(labelCol=measure, regParam=RIDGE_PENALTY, standardization=False, solver="l-bfgs")
             model = ridge.setTol(tolerance).setMaxIter(max_iterations).fit(training)
             if model.summary.totalIterations >= max_iterations:
                 log.warning("the model of %s has not converged after %d iterations", measure, max_iterations)
@@ -136,12 +154,20 @@ def _four_grams(text: str) -> Column:
 
 
 def _featurized(products: DataFrame, terms: Column, targets: Sequence[str], n_features: int) -> DataFrame:
-    """Hashed ``features`` of the terms, computed once and in a fixed order so that reruns agree.
+    return _encoded(_hashed(products, terms, targets, n_features), n_features)
 
-    Only the hash values that occur get a coefficient, so a large ``n_features`` costs nothing until it is needed.
-    """
+
+def _hashed(products: DataFrame, terms: Column, targets: Sequence[str], n_features: int) -> DataFrame:
+    """The ``slots`` that the terms hash to, computed once and in a fixed order so that reruns agree."""
     held_out = (F.col("line_no") % HOLD_OUT_EVERY == 0).alias("held_out")
     slots = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), n_features).cast("string"))
-    rows = checkpoint(products.select("upc", held_out, *targets, slots.alias("slots")).sortWithinPartitions("upc"))
+    return checkpoint(products.select("upc", held_out, *targets, slots.alias("slots")).sortWithinPartitions("upc"))
+
+
+def _encoded(rows: DataFrame, n_features: int) -> DataFrame:
+    """The slots as ``features``.
+
+    Only the hash values that occur get a coefficient, so a large ``n_features`` costs nothing until it is needed.
+    """
     encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=n_features, binary=True).fit(rows)
     return encoder.transform(rows).drop("slots")
