@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shelfspark.models.regression import Equation, solve
 from shelfspark.operators import instruments as iv
 from shelfspark.operators.columns import present
 from shelfspark.operators.panel import MARKET, PANEL_KEY
+from shelfspark.operators.placement import PART
 from shelfspark.operators.products import GENERIC, firm_id
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import checkpoint
@@ -74,22 +75,31 @@ NESTED_LOGIT_UPC = replace(
 
 def with_instruments(sample: DataFrame, by_firm: bool = False) -> DataFrame:
     """Add price, rival and nest instruments; Spark skips those that nothing selects."""
-    if by_firm:
-        firms = sample.withColumn("firm_id", firm_id("brand_key", F.col("brand_key") == GENERIC, FIRM_PREFIX_LENGTH))
-        rows = iv.with_rival_instruments(iv.with_price_instruments(firms, iv.FIRM_PRICE_GROUPS), "firm_id")
-    else:
-        rows = iv.with_rival_instruments(iv.with_price_instruments(sample))
-    return iv.with_nest_instruments(rows)
+    return _placed_instruments(sample, by_firm).drop(PART)
 
 
 def demeaned_design(sample: DataFrame, columns: Sequence[str], by_firm: bool = False) -> DataFrame:
     """The final rows of a fit: ``columns`` less their market means, and as they were in ``raw_*``.
 
-    Rows without a price instrument count in the means and are dropped afterwards.
+    Rows without a price instrument count in the means and are dropped afterwards. One of each
+    market's final rows is marked as ``opens_market``.
     """
     raw = [f"double({name}) AS raw_{name}" for name in dict.fromkeys([*columns, "z_haus"])]
-    rows = with_instruments(sample, by_firm).selectExpr(*PANEL_KEY, "nest", "share", *columns, *raw)
-    return iv.demean(rows, columns).where("raw_z_haus IS NOT NULL")
+    # The rows are sorted by nest already, so this running count costs no sort.
+    so_far = f"PARTITION BY {', '.join([PART, *MARKET])} ORDER BY nest ROWS UNBOUNDED PRECEDING"
+    opens = f"count(z_haus) OVER ({so_far}) = 1 AS opens_market"
+    rows = _placed_instruments(sample, by_firm).selectExpr(PART, *PANEL_KEY, "nest", "share", *columns, *raw, opens)
+    return iv.demean(rows, columns).where("raw_z_haus IS NOT NULL").drop(PART)
+
+
+def _placed_instruments(sample: DataFrame, by_firm: bool) -> DataFrame:
+    if by_firm:
+        firms = sample.withColumn("firm_id", firm_id("brand_key", F.col("brand_key") == GENERIC, FIRM_PREFIX_LENGTH))
+        priced = iv.with_price_instruments(firms, iv.FIRM_PRICE_GROUPS, placed=True)
+        rows = iv.with_rival_instruments(priced, "firm_id")
+    else:
+        rows = iv.with_rival_instruments(iv.with_price_instruments(sample, placed=True))
+    return iv.with_nest_instruments(rows)
 
 
 @dataclass(frozen=True)
@@ -100,22 +110,19 @@ class Design:
     moments: Moments
     raw_squares: Mapping[str, float]
     n_stores: int
+    n_markets: int
 
     @classmethod
     def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False) -> Design:
         """Compute the rows once and summarize them."""
         rows = checkpoint(demeaned_design(sample, columns, by_firm))
-        stores = rows.groupBy(CLUSTER).agg(*[F.expr(f"sum(raw_{name} * raw_{name}) AS {name}") for name in columns])
-        totals = stores.selectExpr("count(*)", *[f"sum({name})" for name in columns])
-        moments, (n_stores, *squares) = concurrently(
+        sums = [f"sum(raw_{name} * raw_{name}) AS {name}" for name in columns]
+        stores = rows.groupBy(CLUSTER).agg(*map(F.expr, ["count_if(opens_market) AS n_markets", *sums]))
+        totals = stores.selectExpr("count(*)", "nvl(sum(n_markets), 0)", *[f"sum({name})" for name in columns])
+        moments, (n_stores, n_markets, *squares) = concurrently(
             sample.sparkSession, [lambda: Moments.of(rows, columns), totals.first]
         )
-        return cls(rows, moments, dict(zip(columns, squares)), n_stores)
-
-    @cached_property
-    def n_markets(self) -> int:
-        """The number of markets with a final row."""
-        return self.rows.select(*MARKET).distinct().count()
+        return cls(rows, moments, dict(zip(columns, squares)), n_stores, n_markets)
 
     def varies(self, name: str) -> bool:
         """Whether more than noise is left of a column after demeaning."""

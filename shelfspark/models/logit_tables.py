@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.models import regression
-from shelfspark.models.logit import CLUSTER, KEPT, OUTCOME, DemandFit
+from shelfspark.models.logit import CLUSTER, KEPT, OUTCOME, DemandFit, Design
 from shelfspark.models.moments import inverse
 from shelfspark.operators.panel import PANEL_KEY
 from shelfspark.session import concurrently
 from shelfspark.sources.storage import small_table
 
+# Equations, each with its clustered covariance.
+Estimated = Sequence[tuple[regression.Equation, np.ndarray]]
+
 
 def screening(fit: DemandFit) -> DataFrame:
     """Each candidate column's role, whether it enters the fit, and its standard deviation if so."""
@@ -53,26 +58,24 @@ def coefficients(fit: DemandFit) -> DataFrame:
 def first_stage_coefficients(fits: Sequence[DemandFit]) -> DataFrame:
     """How each endogenous column is predicted; instruments are in units of their standard deviation."""
 
-    def rows(fit: DemandFit) -> Iterator[tuple]:
-        stages = fit.first_stages()
-        for stage, covariance in zip(stages, regression.clustered_covariances(fit.design.rows, stages, CLUSTER)):
+    def rows(fit: DemandFit, stages: Estimated) -> Iterator[tuple]:
+        for stage, covariance in stages:
             for term, estimate, error in zip(
                 stage.regressors, stage.coefficients, regression.standard_errors(covariance)
             ):
                 scale = fit.design.moments.std(term) if term in fit.instruments else 1.0
                 yield stage.outcome, term, estimate * scale, error * scale
 
-    return _per_model(fits, rows, "endogenous string, term string, estimate double, std_error double")
+    schema = "endogenous string, term string, estimate double, std_error double"
+    return _per_model(fits, DemandFit.first_stages, rows, schema)
 
 
 def first_stage_diagnostics(fits: Sequence[DemandFit]) -> DataFrame:
     """Instrument strength per endogenous column: plain, partial and Shea (1997) R-squared and a joint test."""
 
-    def rows(fit: DemandFit) -> Iterator[tuple]:
-        moments, stages = fit.design.moments, fit.first_stages()
-        excluded = slice(len(fit.exogenous), None)
-        covariances = regression.clustered_covariances(fit.design.rows, stages, CLUSTER)
-        for at, (stage, covariance) in enumerate(zip(stages, covariances)):
+    def rows(fit: DemandFit, stages: Estimated) -> Iterator[tuple]:
+        moments, excluded = fit.design.moments, slice(len(fit.exogenous), None)
+        for at, (stage, covariance) in enumerate(stages):
             total = moments.sum_of_squares(stage.outcome)
             restricted = regression.solve(moments, stage.outcome, fit.exogenous)
             yield (
@@ -86,18 +89,16 @@ def first_stage_diagnostics(fits: Sequence[DemandFit]) -> DataFrame:
                 ),
             )
 
-    return _per_model(
-        fits, rows, "endogenous string, n_instruments int, r2 double, partial_r2 double, shea_r2 double, wald double"
-    )
+    schema = "endogenous string, n_instruments int, r2 double, partial_r2 double, shea_r2 double, wald double"
+    return _per_model(fits, DemandFit.first_stages, rows, schema)
 
 
 def comparison(fits: Sequence[DemandFit]) -> DataFrame:
     """The two-stage fits side by side: sizes, price and nesting coefficients, R-squared and joint test."""
 
-    def rows(fit: DemandFit) -> Iterator[tuple]:
-        design, equation = fit.design, fit.tsls
-        if equation:
-            (covariance,) = regression.clustered_covariances(design.rows, [equation], CLUSTER)
+    def rows(fit: DemandFit, estimated: Estimated) -> Iterator[tuple]:
+        design = fit.design
+        for equation, covariance in estimated:
             errors = dict(zip(equation.regressors, regression.standard_errors(covariance)))
             yield (
                 design.moments.n_rows,
@@ -116,7 +117,7 @@ def comparison(fits: Sequence[DemandFit]) -> DataFrame:
         "n_obs bigint, n_markets bigint, n_stores bigint, n_regressors int, n_instruments int, "
         "price_coef double, price_se double, nesting double, r2 double, wald double"
     )
-    return _per_model(fits, rows, schema)
+    return _per_model(fits, lambda fit: [fit.tsls] if fit.tsls else [], rows, schema)
 
 
 def nested_own_elasticity(fit: DemandFit) -> DataFrame:
@@ -141,11 +142,25 @@ def nested_own_elasticity(fit: DemandFit) -> DataFrame:
     )
 
 
-def _per_model(fits: Sequence[DemandFit], rows: Callable[[DemandFit], Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows of all fits under their model names, their passes over the data running side by side."""
+def _per_model(
+    fits: Sequence[DemandFit],
+    equations: Callable[[DemandFit], Sequence[regression.Equation]],
+    rows: Callable[[DemandFit, Estimated], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows of all fits under their model names. Fits that share a design share one pass over it."""
     spark = fits[0].design.rows.sparkSession
-    tables = concurrently(spark, [lambda fit=fit: [(fit.model.name, *row) for row in rows(fit)] for fit in fits])
-    return small_table(spark, [row for table in tables for row in table], f"model string, {schema}")
+    estimated = {fit: [] for fit in fits}
+
+    def estimate(design: Design) -> None:
+        own = [(fit, equation) for fit in estimated if fit.design is design for equation in equations(fit)]
+        covariances = regression.clustered_covariances(design.rows, [equation for _, equation in own], CLUSTER)
+        for (fit, equation), covariance in zip(own, covariances):
+            estimated[fit].append((equation, covariance))
+
+    concurrently(spark, {id(fit.design): partial(estimate, fit.design) for fit in fits}.values())
+    table = [(fit.model.name, *row) for fit in fits for row in rows(fit, estimated[fit])]
+    return small_table(spark, table, f"model string, {schema}")
 
 
 def _explained(residual: float, total: float) -> float | None:

@@ -67,3 +67,10 @@ def carrying(shuffles: list[set[str]], *columns: str) -> int:
 def test_the_mixed_logit_gets_all_price_instruments_in_one_shuffle(shuffles):
     moved = shuffles("mixed_logit_products")
     assert carrying(moved, "shares", "firm_ids") == 2 and carrying(moved, "shares", "z_haus") == 1
+
+
+def test_models_that_share_a_design_share_one_pass_for_their_errors(shuffles, monkeypatch):
+    covariances = Mock(wraps=regression.clustered_covariances)
+    monkeypatch.setattr(regression, "clustered_covariances", covariances)
+    assert carrying(shuffles("compare_demand_models"), "log_s", "tar_mean") == 3
+    assert covariances.call_count == 3
