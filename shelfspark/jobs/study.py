@@ -18,10 +18,10 @@ from shelfspark.operators.columns import require_columns
 from shelfspark.operators.layout import rebuild_report
 from shelfspark.operators.panel import build_panels, drop_thin_markets
 from shelfspark.operators.sales import Sales
-from shelfspark.operators.shares import logit_sample
+from shelfspark.operators.shares import logit_sample, stage_sample
 from shelfspark.session import concurrently, stack_labelled
 from shelfspark.sources import schemas
-from shelfspark.sources.storage import is_finished, stage, store
+from shelfspark.sources.storage import is_finished, store
 from shelfspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ class _Study:
         per_code, pooled = logit_sample(self.read("build_panel_upc")), logit_sample(self.read("build_panel_pooled"))
 
         if models := self.pending(_MODELS):
-            pooled = stage(pooled)
+            pooled = stage_sample(pooled.drop("s0"))
             fits = dict(zip(models, logit.fit_models(pooled, list(models.values()))))
             self.run_each(fits, lambda name: logit_tables.coefficients(fits[name]))
         self.score(pooled, per_code)

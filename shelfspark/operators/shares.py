@@ -12,6 +12,7 @@ from shelfspark.functions.numbers import clip
 from shelfspark.operators.columns import complete_cases, present, select_present
 from shelfspark.operators.panel import MARKET, PANEL_KEY
 from shelfspark.operators.products import brand_key, nest
+from shelfspark.sources.storage import stage
 
 SAMPLE_NUMBERS = ("price", "share", *tobacco.YIELDS)
 SAMPLE_FLAGS = (*tobacco.STYLE_FLAGS, "generic_hardcoded")
@@ -38,6 +39,11 @@ def logit_sample(panel: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return select_present(complete_cases(rows, present(rows, ["price", *tobacco.YIELDS])), [*SAMPLE_COLUMNS, *extra])
 
 
+def stage_sample(sample: DataFrame) -> DataFrame:
+    """Compute a sample once, in runs of one product, whose attributes then cost little in files and shuffles."""
+    return stage(sample.sortWithinPartitions("prod_id", *MARKET), compact=True)
+
+
 def invert_logit(rows: DataFrame) -> DataFrame:
     """Add the outside share ``s0`` and ``log_s``, for sold products in markets that have an outside share."""
     return (

@@ -74,3 +74,7 @@ def test_models_that_share_a_design_share_one_pass_for_their_errors(shuffles, mo
     monkeypatch.setattr(regression, "clustered_covariances", covariances)
     assert carrying(shuffles("compare_demand_models"), "log_s", "tar_mean") == 3
     assert covariances.call_count == 3
+
+
+def test_the_study_moves_its_lines_once_for_the_fact_and_once_for_both_panels(shuffles):
+    assert carrying(shuffles("run_demand_study"), "store", "upc") == 2
