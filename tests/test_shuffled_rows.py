@@ -78,3 +78,7 @@ def test_models_that_share_a_design_share_one_pass_for_their_errors(shuffles, mo
 
 def test_the_study_moves_its_lines_once_for_the_fact_and_once_for_both_panels(shuffles):
     assert carrying(shuffles("run_demand_study"), "store", "upc") == 2
+
+
+def test_a_batch_of_the_streamed_fact_moves_its_lines_once(shuffles):
+    assert carrying(shuffles("stream_sales_fact"), "store", "upc") == 1
