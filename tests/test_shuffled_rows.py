@@ -82,3 +82,7 @@ def test_the_study_moves_its_lines_once_for_the_fact_and_once_for_both_panels(sh
 
 def test_a_batch_of_the_streamed_fact_moves_its_lines_once(shuffles):
     assert carrying(shuffles("stream_sales_fact"), "store", "upc") == 1
+
+
+def test_the_stored_fact_moves_its_lines_once(shuffles):
+    assert carrying(shuffles("build_sales_fact"), "store", "upc") == 1
