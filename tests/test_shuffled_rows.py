@@ -86,3 +86,7 @@ def test_a_batch_of_the_streamed_fact_moves_its_lines_once(shuffles):
 
 def test_the_stored_fact_moves_its_lines_once(shuffles):
     assert carrying(shuffles("build_sales_fact"), "store", "upc") == 1
+
+
+def test_the_enriched_fact_moves_its_lines_once(shuffles):
+    assert carrying(shuffles("build_sales_fact_enriched"), "store", "upc") == 1
