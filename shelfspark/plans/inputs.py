@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import products
 from shelfspark.operators.panel import build_panel, build_panels, drop_thin_markets
 from shelfspark.operators.sales import Sales
-from shelfspark.operators.shares import logit_sample
+from shelfspark.operators.shares import logit_sample, stage_sample
 from shelfspark.session import stack_labelled
 from shelfspark.sources.schemas import FACT_INPUTS, MOVEMENT, UPC_CURATED
-from shelfspark.sources.storage import stage
 from shelfspark.sources.tables import Tables
 
 POOLED, UPC = "pooled", "upc"
@@ -43,7 +42,7 @@ def both_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def staged_sample(panel: DataFrame) -> DataFrame:
     """A panel's estimation sample, computed once for the several passes that instruments need."""
-    return stage(logit_sample(panel).drop("s0"))
+    return stage_sample(logit_sample(panel).drop("s0"))
 
 
 def named_sample(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -90,3 +90,8 @@ def test_the_stored_fact_moves_its_lines_once(shuffles):
 
 def test_the_enriched_fact_moves_its_lines_once(shuffles):
     assert carrying(shuffles("build_sales_fact_enriched"), "store", "upc") == 1
+
+
+def test_first_stage_diagnostics_move_each_design_once(shuffles):
+    moved = shuffles("first_stage_diagnostics")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 3
