@@ -100,3 +100,8 @@ def test_first_stage_diagnostics_move_each_design_once(shuffles):
 def test_first_stage_coefficients_move_each_design_once(shuffles):
     moved = shuffles("first_stage_coefficients")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 3
+
+
+def test_effect_matrices_move_each_design_once(shuffles):
+    moved = shuffles("brand_elasticity_matrix")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 3
