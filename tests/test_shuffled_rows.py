@@ -105,3 +105,8 @@ def test_first_stage_coefficients_move_each_design_once(shuffles):
 def test_effect_matrices_move_each_design_once(shuffles):
     moved = shuffles("brand_elasticity_matrix")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 3
+
+
+def test_nested_elasticities_move_each_design_once(shuffles):
+    moved = shuffles("nested_own_elasticity")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 2
