@@ -110,3 +110,18 @@ def test_effect_matrices_move_each_design_once(shuffles):
 def test_nested_elasticities_move_each_design_once(shuffles):
     moved = shuffles("nested_own_elasticity")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 2
+
+
+def test_the_per_code_panel_moves_only_its_lines(shuffles):
+    moved = shuffles("build_panel_upc")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "store", "upc", "income") == 0
+
+
+def test_a_best_seller_of_a_busy_store_is_added_up_whole(spark, tmp_path):
+    keys = ("if(id % 4 = 0, string(id % 100), '1') AS upc", "1L AS store", "id % 8 AS week")
+    lines = spark.range(40_000).selectExpr("id AS line_no", *keys, "1D AS move", "2D AS price")
+    curated = frame(spark, schemas.UPC_CURATED, [{"upc": str(no)} for no in range(100)], brand="Acme")
+    traffic = frame(spark, schemas.STORE_TRAFFIC, [{"week": no, "custcount": float(no)} for no in (3, 2, 7)], store=1)
+    best = write_upc_panel(Sales.from_raw(lines, curated, traffic), str(tmp_path)).where("prod_id = '00000000001'")
+    assert rows(best, "month_idx", "total_packs", "custcount") == [(1, 15_000.0, 2.0), (2, 15_000.0, 7.0)]
+    assert list(tmp_path.glob("panel_upc_csv/*.csv.gz"))
