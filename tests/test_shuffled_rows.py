@@ -125,3 +125,8 @@ def test_a_best_seller_of_a_busy_store_is_added_up_whole(spark, tmp_path):
     best = write_upc_panel(Sales.from_raw(lines, curated, traffic), str(tmp_path)).where("prod_id = '00000000001'")
     assert rows(best, "month_idx", "total_packs", "custcount") == [(1, 15_000.0, 2.0), (2, 15_000.0, 7.0)]
     assert list(tmp_path.glob("panel_upc_csv/*.csv.gz"))
+
+
+def test_product_shares_move_the_lines_and_the_design_once(shuffles):
+    moved = shuffles("flavor_policy_product_shares")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
