@@ -11,7 +11,7 @@ from shelfspark.jobs.study import run_study
 from shelfspark.models import elasticities, logit, logit_tables, policy, supply
 from shelfspark.models.two_way import fit_two_way
 from shelfspark.operators.panel import PANEL_KEY, build_panel, drop_thin_markets
-from shelfspark.operators.shares import logit_sample
+from shelfspark.operators.shares import logit_sample, stage_sample
 from shelfspark.plans.inputs import (
     POOLED,
     SCHEMES,
@@ -23,7 +23,7 @@ from shelfspark.plans.inputs import (
     staged_sample,
 )
 from shelfspark.session import concurrently
-from shelfspark.sources.storage import scratch_folder, stage
+from shelfspark.sources.storage import scratch_folder
 
 PLAIN = {POOLED: logit.LOGIT_POOLED, UPC: logit.LOGIT_UPC}
 NESTED = {POOLED: logit.NESTED_LOGIT_POOLED, UPC: logit.NESTED_LOGIT_UPC}
@@ -180,7 +180,7 @@ def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame
 
 def _costs(spark: SparkSession, data_dir: str, extra_sums: Mapping[str, Column]) -> tuple[DataFrame, logit.DemandFit]:
     panel = drop_thin_markets(build_panel(curated_sales(spark, data_dir), SCHEMES[POOLED], extra_sums=extra_sums))
-    sample = stage(logit_sample(panel, ["market_size_month", *extra_sums]))
+    sample = stage_sample(logit_sample(panel, ["market_size_month", *extra_sums]).drop("s0"))
     fit = logit.fit_model(sample, logit.LOGIT_POOLED)
     needed = sample.select(*PANEL_KEY, "brand_key", "flavored", "price", "log_s", "market_size_month", *extra_sums)
     return supply.with_marginal_costs(needed, fit.estimates.get("price")), fit

@@ -130,3 +130,8 @@ def test_a_best_seller_of_a_busy_store_is_added_up_whole(spark, tmp_path):
 def test_product_shares_move_the_lines_and_the_design_once(shuffles):
     moved = shuffles("flavor_policy_product_shares")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
+
+
+def test_equilibria_move_the_lines_and_the_design_once(shuffles):
+    moved = shuffles("flavor_policy_equilibrium")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
