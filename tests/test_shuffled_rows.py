@@ -135,3 +135,8 @@ def test_product_shares_move_the_lines_and_the_design_once(shuffles):
 def test_equilibria_move_the_lines_and_the_design_once(shuffles):
     moved = shuffles("flavor_policy_equilibrium")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
+
+
+def test_welfare_moves_the_lines_and_the_design_once(shuffles):
+    moved = shuffles("flavor_policy_welfare")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
