@@ -150,3 +150,8 @@ def test_marginal_costs_move_the_lines_and_the_design_once(shuffles):
 def test_the_outside_share_moves_the_lines_and_the_design_once(shuffles):
     moved = shuffles("flavor_policy_outside_share")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
+
+
+def test_brand_shares_move_the_lines_and_the_design_once(shuffles):
+    moved = shuffles("flavor_policy_brand_shares")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
