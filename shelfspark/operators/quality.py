@@ -87,8 +87,14 @@ def key_profile(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def unknown_code_sales(movement: DataFrame, curated: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Valid sales per code that ``curated`` lacks, with the raw catalog's description if it has one."""
-    per_store = valid_lines(movement).groupBy("upc", "store")
+    """Valid sales per code that ``curated`` lacks, with the raw catalog's description if it has one.
+
+    The unknown codes are found first, among the distinct ones, so that only their lines are counted by store.
+    """
+    lines, known = valid_lines(movement), known_codes(curated).selectExpr("padded_upc AS upc")
+    # Unless the distinct codes are stored, Spark may join the lines instead, a best seller's all in one task.
+    unknown = stage(stage(lines.select("upc").distinct()).join(known, "upc", "left_anti"))
+    per_store = join_lookup(lines, unknown, ["upc"], "left_semi", spread_by=["line_no"]).groupBy("upc", "store")
     per_store = per_store.agg(
         *map(F.expr, ["count(*) AS n", "sum(move) AS units", "min(week) AS low", "max(week) AS high"])
     )
@@ -99,9 +105,8 @@ def unknown_code_sales(movement: DataFrame, curated: DataFrame, catalog: DataFra
         F.min("low").alias("first_week"),
         F.max("high").alias("last_week"),
     )
-    known = known_codes(curated).selectExpr("padded_upc AS upc")
     described = first_per_code(catalog).selectExpr("upc", "true AS in_catalog", "descrip")
-    return per_code.join(known, "upc", "left_anti").join(described, "upc", "left").fillna({"in_catalog": False})
+    return per_code.join(described, "upc", "left").fillna({"in_catalog": False})
 
 
 def curation_conflicts(

@@ -155,3 +155,11 @@ def test_the_outside_share_moves_the_lines_and_the_design_once(shuffles):
 def test_brand_shares_move_the_lines_and_the_design_once(shuffles):
     moved = shuffles("flavor_policy_brand_shares")
     assert carrying(moved, "store", "upc") == 1 and carrying(moved, "log_s", "tar_mean") == 1
+
+
+def test_only_the_lines_of_unknown_codes_are_counted_by_store(spark, settings, folder):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    unknown = all_queries()["unknown_upc_sales"](spark, folder)
+    below_counts = re.split(r"HashAggregate\(keys=\[upc#\d+, store#", physical_plan(unknown, "simple"))[-1]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_counts)
+    assert rows(unknown, "upc", "n_rows", "n_stores", "descrip") == [("00000000009", 280, 35, "ACME KING")]
