@@ -163,3 +163,7 @@ def test_only_the_lines_of_unknown_codes_are_counted_by_store(spark, settings, f
     below_counts = re.split(r"HashAggregate\(keys=\[upc#\d+, store#", physical_plan(unknown, "simple"))[-1]
     assert re.search("BroadcastHashJoin .*LeftSemi", below_counts)
     assert rows(unknown, "upc", "n_rows", "n_stores", "descrip") == [("00000000009", 280, 35, "ACME KING")]
+
+
+def test_the_pooled_panel_moves_its_lines_once(shuffles):
+    assert carrying(shuffles("build_panel_pooled"), "store", "upc") == 1
