@@ -23,7 +23,7 @@ from shelfspark.jobs.refresh import LivePanel
 from shelfspark.operators.columns import coerce
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.quality import known_codes
-from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, spread_lines, week_ends
+from shelfspark.operators.sales import STORE_WEEK, Sales, is_valid_sale, week_ends
 from shelfspark.sources.storage import scratch_scope, stage
 from shelfspark.sources.versioned import Layout, VersionedTable
 
@@ -68,10 +68,10 @@ def live_sales_fact(
         for name, dtype in part.dtypes
     }
     schema = ", ".join(f"{name} {dtype}" for name, dtype in columns.items())
-    table = VersionedTable(movement.sparkSession, f"{output}/sales_fact_live", schema)
+    table = VersionedTable(movement.sparkSession, f"{output}/sales_fact_live", schema, compact=True)
 
     def apply(lines: DataFrame, version: int) -> None:
-        table.commit(version, replace(sales, lines=spread_lines(lines)).fact())
+        table.commit(version, replace(sales, lines=lines).fact(derived=["quantity"]))
 
     return LiveTable.fed_by(sales.lines, table, apply)
 

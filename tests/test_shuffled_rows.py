@@ -10,7 +10,9 @@ from shelfspark.jobs.panels import write_upc_panel
 from shelfspark.models import regression
 from shelfspark.operators.sales import Sales
 from shelfspark.sources import schemas
-from tests.helpers import frame, movement, physical_plan, rows
+from shelfspark.sources.tables import Tables
+from shelfspark.streaming.feeds import live_sales_fact
+from tests.helpers import assert_same, frame, movement, physical_plan, rows
 from tests.test_large_lookups import executed_plans
 
 
@@ -167,3 +169,16 @@ def test_only_the_lines_of_unknown_codes_are_counted_by_store(spark, settings, f
 
 def test_the_pooled_panel_moves_its_lines_once(shuffles):
     assert carrying(shuffles("build_panel_pooled"), "store", "upc") == 1
+
+
+def test_the_streamed_fact_does_not_move_the_copy_of_its_quantity(shuffles):
+    moved = shuffles("stream_sales_fact")
+    assert carrying(moved, "move") == 1 and carrying(moved, "quantity") == 0
+
+
+def test_the_streamed_fact_is_stored_compactly(spark, folder, tmp_path):
+    tables = Tables(spark, folder)
+    lookups = (tables.upc_curated, tables.store_traffic, tables.store_demographics)
+    fact = live_sales_fact(tables.stream(schemas.MOVEMENT), *lookups, str(tmp_path)).drain()
+    assert_same(fact, Sales.from_raw(tables.movement, *lookups).fact())
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*")} == {".zstd"}
