@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfspark.operators import quality
 from shelfspark.operators.columns import select_present
-from shelfspark.operators.sales import Sales, spread_lines, with_unit_price
+from shelfspark.operators.sales import Sales, with_unit_price
 from shelfspark.session import concurrently
 from shelfspark.sources import schemas
 from shelfspark.sources.csv_files import LARGE_TABLE_COMPRESSION, read_csv, write_csv
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def sales_fact(movement: DataFrame, curated: DataFrame, traffic: DataFrame, demographics: DataFrame) -> DataFrame:
     """The valid lines joined to the curated catalog and the store tables, with their documented columns."""
-    return _sales(movement, schemas.UPC_CURATED.conform(curated), traffic, demographics).fact()
+    return _sales(movement, schemas.UPC_CURATED.conform(curated), traffic, demographics).fact(derived=["quantity"])
 
 
 def write_sales_fact(
@@ -60,7 +60,7 @@ def quarantine_lines(movement: DataFrame, curated: DataFrame, output: str) -> Da
 
 def _sales(movement: DataFrame, catalog: DataFrame, traffic: DataFrame, demographics: DataFrame) -> Sales:
     return Sales.from_raw(
-        spread_lines(schemas.MOVEMENT.conform(movement)),
+        schemas.MOVEMENT.conform(movement),
         catalog,
         schemas.STORE_TRAFFIC.conform(traffic),
         schemas.STORE_DEMOGRAPHICS.conform(demographics),
@@ -68,6 +68,6 @@ def _sales(movement: DataFrame, catalog: DataFrame, traffic: DataFrame, demograp
 
 
 def _write(fact: DataFrame, path: str) -> DataFrame:
-    stored = store(fact, path)
+    stored = store(fact, path, compact=True)
     log.info("wrote %d sales lines to %s", stored.count(), path)
     return stored

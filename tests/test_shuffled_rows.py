@@ -7,7 +7,9 @@ import pytest
 
 from shelfspark.cli import all_queries
 from shelfspark.jobs.panels import write_upc_panel
+from shelfspark.jobs.sales import write_sales_fact
 from shelfspark.models import regression
+from shelfspark.operators import sizing
 from shelfspark.operators.sales import Sales
 from shelfspark.sources import schemas
 from shelfspark.sources.tables import Tables
@@ -182,3 +184,15 @@ def test_the_streamed_fact_is_stored_compactly(spark, folder, tmp_path):
     fact = live_sales_fact(tables.stream(schemas.MOVEMENT), *lookups, str(tmp_path)).drain()
     assert_same(fact, Sales.from_raw(tables.movement, *lookups).fact())
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*")} == {".zstd"}
+
+
+def test_lines_that_are_dealt_by_store_are_not_spread_beforehand(shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "_BYTES_PER_TASK", 1)
+    moved = shuffles("build_sales_fact")
+    assert carrying(moved, "store", "upc") == 1 and carrying(moved, "quantity") == 0
+
+
+def test_the_fact_is_stored_compactly(spark, folder, tmp_path):
+    inputs = Tables(spark, folder).read_all(*schemas.FACT_INPUTS)
+    assert_same(write_sales_fact(*inputs, str(tmp_path)), Sales.from_raw(*inputs).fact())
+    assert {path.suffixes[-2] for path in tmp_path.rglob("part-*")} == {".zstd"}
