@@ -38,7 +38,8 @@ def write_enriched_sales_fact(
     lines = select_present(
         with_unit_price(sales.lines), ["line_no", *schemas.SALES_LINE_COLUMNS, "unit_price", "quantity"]
     )
-    return _write(replace(sales, lines=lines).fact().drop("poverty", "zone"), f"{output}/sales_fact_enriched")
+    fact = replace(sales, lines=lines).fact(derived=["unit_price", "quantity"])
+    return _write(fact.drop("poverty", "zone"), f"{output}/sales_fact_enriched")
 
 
 def hand_off_as_csv(fact: DataFrame, output: str, compression: str = LARGE_TABLE_COMPRESSION) -> DataFrame:

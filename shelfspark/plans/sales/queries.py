@@ -24,7 +24,7 @@ def build_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sales_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact on the automatically enriched catalog, with each line's unit price."""
     tables = Tables(spark, data_dir)
-    enriched = stage(enrich(tables.upc_catalog, Laboratory(tables.lab_report)))
+    enriched = stage(enrich(tables.upc_catalog, Laboratory(tables.lab_report)), compact=True)
     stores = (tables.store_traffic, tables.store_demographics)
     return jobs.write_enriched_sales_fact(tables.movement, enriched, *stores, scratch_folder(spark, "fact"))
 

@@ -196,3 +196,9 @@ def test_the_fact_is_stored_compactly(spark, folder, tmp_path):
     inputs = Tables(spark, folder).read_all(*schemas.FACT_INPUTS)
     assert_same(write_sales_fact(*inputs, str(tmp_path)), Sales.from_raw(*inputs).fact())
     assert {path.suffixes[-2] for path in tmp_path.rglob("part-*")} == {".zstd"}
+
+
+def test_unit_prices_are_computed_after_the_lines_have_moved(shuffles):
+    moved = shuffles("build_sales_fact_enriched")
+    assert carrying(moved, "price", "qty") == 1
+    assert carrying(moved, "unit_price") == 0 and carrying(moved, "quantity") == 0
