@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import tobacco
-from shelfspark.models.moments import Moments
+from shelfspark.models.moments import Moments, condense
 from shelfspark.models.regression import Equation, solve
 from shelfspark.operators import instruments as iv
 from shelfspark.operators.columns import present
@@ -20,7 +20,7 @@ from shelfspark.operators.panel import MARKET, PANEL_KEY
 from shelfspark.operators.placement import PART
 from shelfspark.operators.products import GENERIC, firm_id
 from shelfspark.session import concurrently
-from shelfspark.sources.storage import checkpoint
+from shelfspark.sources.storage import stage
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +104,15 @@ def _placed_instruments(sample: DataFrame, by_firm: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class Design:
-    """The final rows that several models share, with the sums that screening and fitting need."""
+    """The final rows that several models share, with the sums that screening and fitting need.
+
+    Attributes:
+        rows: the rows themselves. They are many times the size of their sample, so they are not stored.
+        condensed: a few stored rows per store with the same cross products, for clustered errors.
+    """
 
     rows: DataFrame
+    condensed: DataFrame
     moments: Moments
     raw_squares: Mapping[str, float]
     n_stores: int
@@ -115,14 +121,15 @@ class Design:
     @classmethod
     def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False) -> Design:
         """Compute the rows once and summarize them."""
-        rows = checkpoint(demeaned_design(sample, columns, by_firm))
-        sums = [f"sum(raw_{name} * raw_{name}) AS {name}" for name in columns]
-        stores = rows.groupBy(CLUSTER).agg(*map(F.expr, ["count_if(opens_market) AS n_markets", *sums]))
-        totals = stores.selectExpr("count(*)", "nvl(sum(n_markets), 0)", *[f"sum({name})" for name in columns])
-        moments, (n_stores, n_markets, *squares) = concurrently(
-            sample.sparkSession, [lambda: Moments.of(rows, columns), totals.first]
-        )
-        return cls(rows, moments, dict(zip(columns, squares)), n_stores, n_markets)
+        rows = demeaned_design(sample, columns, by_firm)
+        sums = {f"squares_{name}": f"raw_{name} * raw_{name}" for name in columns} | {"markets": "opens_market"}
+        condensed = stage(condense(rows, CLUSTER, columns, sums), compact=True)
+        stores = condensed.groupBy(CLUSTER).agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
+        overall = stores.selectExpr("count(*) AS stores", *[f"nvl(sum({name}), 0) AS {name}" for name in sums])
+        actions = [lambda: Moments.of_condensed(condensed, columns), overall.first]
+        moments, totals = concurrently(sample.sparkSession, actions)
+        squares = {name: totals[f"squares_{name}"] for name in columns}
+        return cls(rows, condensed, moments, squares, totals.stores, int(totals.markets))
 
     def varies(self, name: str) -> bool:
         """Whether more than noise is left of a column after demeaning."""

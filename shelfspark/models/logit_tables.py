@@ -41,7 +41,7 @@ def coefficients(fit: DemandFit) -> DataFrame:
     """Estimates, errors, tests and intervals by least squares and by two-stage least squares."""
     design, rows = fit.design, []
     equations = {name: equation for name, equation in (("ols", fit.ols), ("2sls", fit.tsls)) if equation}
-    covariances = regression.clustered_covariances(design.rows, list(equations.values()), CLUSTER)
+    covariances = regression.clustered_covariances(design.condensed, list(equations.values()), CLUSTER)
     sizes = (design.moments.n_rows, design.n_stores)
     for (estimator, equation), covariance in zip(equations.items(), covariances):
         factor = regression.small_sample_factor(*sizes, len(equation.regressors)) if estimator == "ols" else 1.0
@@ -154,7 +154,7 @@ def _per_model(
 
     def estimate(design: Design) -> None:
         own = [(fit, equation) for fit in estimated if fit.design is design for equation in equations(fit)]
-        covariances = regression.clustered_covariances(design.rows, [equation for _, equation in own], CLUSTER)
+        covariances = regression.clustered_covariances(design.condensed, [equation for _, equation in own], CLUSTER)
         for (fit, equation), covariance in zip(own, covariances):
             estimated[fit].append((equation, covariance))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
 
+# What :func:`condense` makes of a column of ones.
+_ONES = "_ones"
+
 # A column is redundant when earlier ones leave at most this part of its sum of squares.
 REDUNDANCY_TOLERANCE = 1e-10
 
@@ -36,6 +39,38 @@ def sum_vectors(
     return total
 
 
+def condense(df: DataFrame, cluster: str, columns: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Few rows for each cluster that have the same cross products of ``columns`` as all of its rows.
+
+    They are the triangle of a QR decomposition, so estimates and clustered errors come out the same
+    on them. Nothing is shuffled: a cluster that spans several batches has a triangle for each.
+
+    Args:
+        sums: SQL expressions without nulls, by the name of a further column that has the same grand total.
+    """
+    names, width = [cluster, _ONES, *columns, *sums], len(columns) + 1
+
+    def triangle(block: np.ndarray) -> np.ndarray:
+        # In a decomposition, one column that is not finite would spoil the others.
+        return np.linalg.qr(block, mode="r") if np.isfinite(block).all() else block
+
+    def triangles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            clusters = batch[cluster].dictionary_encode("encode")
+            codes = clusters.indices.to_numpy()
+            values = np.array([np.ones(batch.num_rows), *(column.to_numpy() for column in batch.columns[1:])])
+            members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+            blocks = [triangle(values[:width, rows].T) for rows in members]
+            owners = np.repeat(np.arange(len(blocks)), [len(block) for block in blocks])
+            totals = np.zeros((len(sums), len(owners)))
+            totals[:, 0] = values[width:].sum(axis=1)
+            yield pa.record_batch([clusters.dictionary.take(owners), *np.vstack(blocks).T, *totals], names)
+
+    numbers = [f"double({value}) AS `{name}`" for name, value in zip(names[2:], [*columns, *sums.values()])]
+    schema = ", ".join([f"`{cluster}` {dict(df.dtypes)[cluster]}", *[f"`{name}` double" for name in names[1:]]])
+    return df.selectExpr(cluster, *numbers).mapInArrow(triangles, schema)
+
+
 def linear_combination(columns: Sequence[str], weights: Sequence[float]) -> Column:
     """The sum of columns times constant weights."""
     return F.expr(
@@ -79,6 +114,13 @@ class Moments:
 
         return cls((INTERCEPT, *names), sum_vectors(df.select(names), products, width**2).reshape(width, width))
 
+    @classmethod
+    def of_condensed(cls, df: DataFrame, columns: Sequence[str]) -> Moments:
+        """The moments of the rows that :func:`condense` was given, from what it made of them."""
+        matrix = cls.of(df, [_ONES, *columns]).matrix[1:, 1:]
+        matrix[0, 0] = round(matrix[0, 0])
+        return cls((INTERCEPT, *columns), matrix)
+
     @property
     def n_rows(self) -> int:
         """The number of rows summed over."""

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.operators.lookup import measure_lookups
 from shelfspark.operators.panel import MARKET, PANEL_KEY
-from shelfspark.operators.placement import PART, Placement, placed_keys
-from shelfspark.session import concurrently
+from shelfspark.operators.placement import NEEDED_IN, PART, Placement, placed_keys
 
 # Short names of the characteristics that instruments are built from, with their columns.
 CHARACTERISTICS = dict(zip(tobacco.MEASURES, tobacco.YIELDS))
@@ -50,11 +49,13 @@ def with_price_instruments(
         placed: leave the rows where one shuffle by store has put them, with their :data:`PART`. The other
             functions of this module then work in place. Otherwise the rows come partitioned by market.
     """
+    placement = Placement.of(sample, "store", ["month_idx"], compact=True)
 
     def totals(name: str) -> DataFrame:
         sums = [f"sum({price}) AS {name}_sum", f"count({price}) AS {name}_n", "count(*) AS n_rows"]
+        rows = placement.numbered().groupBy(*groups[name]).agg(*map(F.expr, sums), F.collect_set(PART).alias(NEEDED_IN))
         # A group of one row has no other store, which a missing total says just as well.
-        return sample.groupBy(*groups[name]).agg(*map(F.expr, sums)).where("n_rows > 1").drop("n_rows")
+        return rows.where("n_rows > 1").drop("n_rows")
 
     def with_own_store(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         for name in names:
@@ -64,12 +65,7 @@ def with_price_instruments(
             rows = rows.selectExpr("*", f"{parts[0]} AS {name}_own_sum", f"{parts[1]} AS {name}_own_n")
         return rows
 
-    lookups, placement = concurrently(
-        sample.sparkSession, [
-            lambda: measure_lookups(sample, [(totals(name), keys) for name, keys in groups.items()]),
-            lambda: Placement.of(sample, "store", ["month_idx"]),
-        ]
-    )
+    lookups = measure_lookups(sample, [(totals(name), keys) for name, keys in groups.items()])
     # A very large store is split by month, so its sums over all months must be taken beforehand.
     early = [name for name, keys in groups.items() if placement.salts and "month_idx" not in keys]
     rows = replace(placement, rows=with_own_store(sample, early)).dealt()

@@ -150,14 +150,15 @@ def measure_lookups(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence
     return concurrently(rows.sparkSession, [partial(_measure, rows, table, keys) for table, keys in lookups])
 
 
-def hot_key_salts(rows: DataFrame, key_hashes: Sequence[str]) -> list[dict[int, int]]:
-    """For each hash expression, the values that would fill a quarter of a shuffle partition, and their pieces.
+def hot_key_salts(rows: DataFrame, key_hashes: Sequence[str], n_parts: int | None = None) -> list[dict[int, int]]:
+    """For each hash expression, the values that would fill a quarter of a partition, and their pieces.
 
-    Only those values leave the executors: at most four per expression and shuffle partition.
+    Only those values leave the executors: at most four per expression and partition. Without
+    ``n_parts``, there are as many partitions as the session gives a shuffle.
     """
     if not key_hashes:
         return []
-    slots = 4 * shuffle_partitions(rows.sparkSession) * len(key_hashes)
+    slots = 4 * (n_parts or shuffle_partitions(rows.sparkSession)) * len(key_hashes)
     sampled = rows.sample(_KEY_SAMPLE_FRACTION, seed=1)
     hashes = sampled.select(F.posexplode(F.array(*map(F.expr, key_hashes))).alias("column_no", "key_hash"))
     counts = hashes.groupBy("column_no", "key_hash").count()

@@ -23,9 +23,10 @@ from shelfspark.operators.lookup import first_non_null, hot_key_salts, join_look
 from shelfspark.operators.placement import PART, Placement, in_runs
 from shelfspark.operators.products import PRODUCT_FLAGS, ProductScheme
 from shelfspark.operators.sales import STORE_WEEK, Sales, with_line_measures
+from shelfspark.operators.sizing import buckets_of
 from shelfspark.session import concurrently
 from shelfspark.sources.schemas import DATE_COLUMNS, NEIGHBORHOOD
-from shelfspark.sources.storage import stage, stage_all
+from shelfspark.sources.storage import stage, stage_all, stage_in_buckets
 
 MARKET = ("store", "month_idx")
 PANEL_KEY = (*MARKET, "prod_id")
@@ -124,7 +125,7 @@ def build_panels(
 
 def _by_store(lines: DataFrame, extra_sums: Iterable[str]) -> Placement:
     """Store the lines and keep each store and code together; if one would overload a task, add up weeks first."""
-    placement = Placement.of(stage(lines, compact=True), "store", ["upc"])
+    placement = Placement.of(stage(lines, compact=True), "store", ["upc"], compact=True)
     if placement.salts and hot_key_salts(placement.rows, ["xxhash64(store, upc)"])[0]:
         return Placement.of(stage(add_up(placement.rows, ["week", "period"], extra_sums)), "store", ["upc"])
     return placement
@@ -173,15 +174,20 @@ class _PlacedSales:
         """Stored sums per store, month and code, with all their attributes.
 
         Lines that carry their own attributes are wide and wait for no lookup, so they combine before the shuffle.
+        Otherwise the sums stay where their lines were dealt, unless a busy store had to be split.
         """
         lookups = [self.traffic, self.stores, *[catalog.products for catalog in catalogs]]
-        lines = self.placement.numbered() if all(table is None for table in lookups) else self.placement.dealt()
+        is_dealt = any(table is not None for table in lookups)
+        has_whole_stores, order = is_dealt and not self.placement.salts, ["upc", *MARKET]
+        lines = self.placement.dealt() if is_dealt else self.placement.numbered()
         lines = lines.withColumn("month_idx", self.months.index(F.col("period"), first_period))
         sums = add_up(self._attach(lines, self.traffic, STORE_WEEK), [PART, "month_idx"], self.extra_sums)
-        sums = self._attach(in_runs(sums, "upc", *MARKET), self.stores, ["store"])
+        sums = self._attach(sums if has_whole_stores else in_runs(sums, *order), self.stores, ["store"])
         for catalog in catalogs:
             if catalog.products is not None:
                 sums = self._attach(sums, catalog.prefixed(), ["upc"], self.openings)
+        if has_whole_stores:
+            return stage_in_buckets(sums.drop(PART), "store", self.placement.n_parts, order)
         return stage(sums.drop(PART), compact=True)
 
     def panel(self, catalog: _Catalog, first_period: int, monthly: DataFrame, multiplier: float) -> DataFrame:
@@ -236,9 +242,9 @@ def roll_up(codes: DataFrame, flags: Sequence[str], extra_sums: Sequence[str] =
     value by ``line_no``.
     """
     attributes = [first_non_null(name, _order_of(codes, name)) for name in present(codes, _NUMBERS + _TEXTS)]
-    # Shuffling by market rather than by product also serves the market windows that follow.
+    # Gathering markets rather than products also serves the market windows that follow.
     return (
-        codes.repartition(*MARKET)
+        whole_markets(codes)
         .groupBy(*PANEL_KEY, "prod_type", "prod_key")
         .agg(
             F.expr("min(line_no) AS line_no"),
@@ -250,6 +256,11 @@ def roll_up(codes: DataFrame, flags: Sequence[str], extra_sums: Sequence[str] =
     )
 
 
+def whole_markets(rows: DataFrame) -> DataFrame:
+    """Bring each market into one partition, unless the rows are stored that way."""
+    return rows if buckets_of(rows, "store") else rows.repartition(*MARKET)
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the weighted mean, null unless the weights add up to more than 0."""
     return F.expr(f"if(sum({weight}) > 0, sum({value} * {weight}) / sum({weight}), NULL)")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.columns import present
 from shelfspark.operators.lookup import Lookup, hot_key_salts, salt_pieces
-from shelfspark.operators.sizing import parts_for
+from shelfspark.operators.sizing import parts_for, shuffle_partitions
 
 PART = "_part"
 
+# A lookup that was aggregated from the rows themselves may list in this column the partitions that need each row.
+NEEDED_IN = "_needed_in"
+
 
 @dataclass(frozen=True)
 class Placement:
@@ -36,10 +39,11 @@ class Placement:
     salts: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, spread_by: Sequence[str]) -> Placement:
-        """Size the partitions and look for hot keys."""
-        (salts,) = hot_key_salts(rows, [f"xxhash64(`{key}`)"])
-        return cls(rows, key, spread_by, parts_for(rows), salts)
+    def of(cls, rows: DataFrame, key: str, spread_by: Sequence[str], compact: bool = False) -> Placement:
+        """Size the partitions and look for hot keys; ``compact`` says that the rows are stored that way."""
+        n_parts = parts_for(rows, compact)
+        (salts,) = hot_key_salts(rows, [f"xxhash64(`{key}`)"], min(n_parts, shuffle_partitions(rows.sparkSession)))
+        return cls(rows, key, spread_by, n_parts, salts)
 
     def numbered(self) -> DataFrame:
         """The rows with their :data:`PART`, not moved yet."""
@@ -56,9 +60,11 @@ class Placement:
             key_source: a cheaper frame than :meth:`numbered` with all its pairs of partition and lookup key.
         """
         if lookup.is_small:
-            return lookup.join(dealt, how, self.spread_by)
+            return lookup.join(dealt, how, self.spread_by).drop(NEEDED_IN)
         table, keys = lookup.table, list(lookup.keys)
-        if self.key in keys and table.schema[self.key].dataType == self.rows.schema[self.key].dataType:
+        if NEEDED_IN in table.columns:
+            copies = table.withColumn(PART, F.explode(NEEDED_IN)).drop(NEEDED_IN)
+        elif self.key in keys and table.schema[self.key].dataType == self.rows.schema[self.key].dataType:
             copies = table.withColumn(PART, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
             copies = copies.withColumn(PART, self._part(F.col(PART)))
         else:
@@ -71,7 +77,8 @@ class Placement:
         return F.least(salt_pieces(f"xxhash64(`{self.key}`)", self.salts), F.lit(self.n_parts))
 
     def _part(self, piece: Column) -> Column:
-        return F.pmod(F.pmod(F.xxhash64(self.key), self.n_parts) + piece, self.n_parts).cast("int")
+        """By the hash that Spark's buckets use, so that a partition without hot keys is stored as one bucket."""
+        return F.pmod(F.pmod(F.hash(self.key), self.n_parts) + piece, self.n_parts).cast("int")
 
 
 def placed_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -15,6 +15,9 @@ _SMALLEST_SPLIT = 4 * 1024**2
 # This much compressed input comes to a few hundred megabytes of rows in a task.
 _BYTES_PER_PART = 24 * 1024**2
 
+# The same for a compactly stored table whose rows are sorted after they have gained many columns.
+_COMPACT_BYTES_PER_PART = 6 * 1024**2
+
 # Sizes from here on derive from what Spark assumes for a source that it cannot measure.
 _UNKNOWN_SIZE = 2**50
 
@@ -49,11 +52,19 @@ def tasks_for(df: DataFrame) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
-def parts_for(df: DataFrame) -> int:
+def parts_for(df: DataFrame, compact: bool = False) -> int:
     """:func:`tasks_for`, or more if a task could not hold its share of the frame's sources in memory."""
     sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size())]
-    return max(tasks_for(df), sum(size for size in sizes if size < _UNKNOWN_SIZE) // _BYTES_PER_PART)
+    per_part = _COMPACT_BYTES_PER_PART if compact else _BYTES_PER_PART
+    return max(tasks_for(df), sum(size for size in sizes if size < _UNKNOWN_SIZE) // per_part)
+
+
+def buckets_of(df: DataFrame, key: str) -> int:
+    """The number of stored buckets of ``key`` that a frame's rows still lie in; 0 if they would need a shuffle."""
+    plan = df.groupBy(key).count()._jdf.queryExecution().executedPlan()
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    return 0 if re.search(r"\bExchange ", plan.toString()) else plan.outputPartitioning().numPartitions()
 
 
 def fill_cores(df: DataFrame, *keys: Column | str) -> DataFrame:

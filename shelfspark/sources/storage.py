@@ -117,6 +117,21 @@ def stage(df: DataFrame, compact: bool = False) -> DataFrame:
     return store(df, scratch_folder(df.sparkSession, "stage"), compact)
 
 
+def stage_in_buckets(df: DataFrame, key: str, n_buckets: int, order: Sequence[str]) -> DataFrame:
+    """A compact :func:`stage` after which aggregates and windows whose keys include ``key`` need no shuffle.
+
+    Each task writes a file per bucket that it has rows for, so the rows should be hashed that way already.
+    Spark only knows the buckets of a named table; the name is given up again, which leaves the files alone.
+    """
+    spark, name = df.sparkSession, f"shelfspark_{uuid.uuid4().hex}"
+    writer = df.write.options(**_COMPACT_OPTIONS).bucketBy(n_buckets, key).sortBy(*order)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "stage"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def stage_all(spark: SparkSession, frames: Iterable[DataFrame | None]) -> list[DataFrame | None]:
     """:func:`stage` several frames side by side; None stays None."""
     return concurrently(spark, [lambda df=df: None if df is None else stage(df) for df in frames])

@@ -9,6 +9,7 @@ from shelfspark.cli import all_queries
 from shelfspark.jobs.panels import write_upc_panel
 from shelfspark.jobs.sales import write_sales_fact
 from shelfspark.models import regression
+from shelfspark.models.moments import Moments, condense
 from shelfspark.operators import sizing
 from shelfspark.operators.sales import Sales
 from shelfspark.sources import schemas
@@ -202,3 +203,38 @@ def test_unit_prices_are_computed_after_the_lines_have_moved(shuffles):
     moved = shuffles("build_sales_fact_enriched")
     assert carrying(moved, "price", "qty") == 1
     assert carrying(moved, "unit_price") == 0 and carrying(moved, "quantity") == 0
+
+
+@pytest.fixture
+def moved_and_written(spark, settings, folder):
+    """Like ``shuffles`` with small tables broadcast, and giving the column names of each stored table too."""
+
+    def run(name: str) -> list[list[set[str]]]:
+        settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+        spark.range(1).count()
+        before = max(executed_plans(spark))
+        assert all_queries()[name](spark, folder).toArrow().num_rows
+        plans = "\n".join(executed_plans(spark, before).values())
+        inputs = [re.findall(rf"\) {node}\nInput (.*)", plans) for node in ("Exchange", "WriteFiles")]
+        return [[set(re.findall(r"(\w+)#", columns)) for columns in found] for found in inputs]
+
+    return run
+
+
+def test_first_stages_build_their_panels_where_the_lines_were_dealt(moved_and_written):
+    moved, _ = moved_and_written("first_stage_coefficients")
+    assert carrying(moved, "total_rev") == 1
+
+
+@pytest.mark.parametrize("odd", ["0", "double('nan')"])
+def test_condensed_rows_keep_moments_and_clustered_errors(spark, odd):
+    columns = ["y", "x", "z"]
+    values = ("sin(id) AS y", "cos(id) + id % 3 AS x", "double(id % 3) AS z", f"if(id = 5, {odd}, 0D) AS odd")
+    whole = spark.range(0, 3000, 1, 2).selectExpr("nullif(id % 7, 0) AS store", *values)
+    condensed = condense(whole, "store", ["odd", *columns], {"total": "z"})
+    moments, kept = Moments.of(whole, columns), Moments.of_condensed(condensed, columns)
+    assert kept.n_rows == 3000 and kept.matrix == pytest.approx(moments.matrix, rel=1e-10, abs=1e-10)
+    equations = [regression.solve(moments, "y", ["x"], ["z"])]
+    (found,), (expected,) = (regression.clustered_covariances(df, equations, "store") for df in (condensed, whole))
+    assert found == pytest.approx(expected, rel=1e-9, abs=0)
+    assert condensed.where("store = 1").count() == 10 and rows(condensed.groupBy().sum("total")) == [(3000.0,)]
