@@ -29,7 +29,7 @@ def write_effect_matrices(
     spark = sample.sparkSession
     fits, square = concurrently(
         spark, [
-            lambda: fit_models(sample, models),
+            lambda: fit_models(sample, models, errors=False),
             lambda: stage(elasticities.full_square(elasticities.unit_effects(sample), sample)),
         ]
     )

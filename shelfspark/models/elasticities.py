@@ -12,7 +12,7 @@ from shelfspark.models.markets import MarketStack, arrange_markets
 from shelfspark.models.pairs import Factors, mean_pair_effects
 from shelfspark.operators.lookup import join_lookup
 from shelfspark.operators.ordering import with_rank
-from shelfspark.operators.panel import MARKET
+from shelfspark.operators.panel import MARKET, whole_markets
 from shelfspark.sources.storage import stage
 
 PAIR = ("affected_brand", "shocked_brand")
@@ -107,7 +107,7 @@ def wide_sheets(
 
 def _brands_by_market(sample: DataFrame, *sums: str, keys: Sequence[str] = ()) -> DataFrame:
     totals = ["count(*) AS n_rows", "sum(share) AS share", "sum(share * price) AS spending", *sums]
-    return sample.repartition(*MARKET).groupBy(*MARKET, "brand_key", *keys).agg(*map(F.expr, totals))
+    return whole_markets(sample).groupBy(*MARKET, "brand_key", *keys).agg(*map(F.expr, totals))
 
 
 def _between_brands(

@@ -108,28 +108,29 @@ class Design:
 
     Attributes:
         rows: the rows themselves. They are many times the size of their sample, so they are not stored.
-        condensed: a few stored rows per store with the same cross products, for clustered errors.
+        condensed: a few stored rows per store with the same cross products, if clustered errors are wanted.
     """
 
     rows: DataFrame
-    condensed: DataFrame
+    condensed: DataFrame | None
     moments: Moments
     raw_squares: Mapping[str, float]
     n_stores: int
     n_markets: int
 
     @classmethod
-    def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False) -> Design:
+    def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False, errors: bool = True) -> Design:
         """Compute the rows once and summarize them."""
         rows = demeaned_design(sample, columns, by_firm)
         sums = {f"squares_{name}": f"raw_{name} * raw_{name}" for name in columns} | {"markets": "opens_market"}
-        condensed = stage(condense(rows, CLUSTER, columns, sums), compact=True)
+        condensed = stage(condense(rows, CLUSTER, columns, sums, apart=errors), compact=True)
         stores = condensed.groupBy(CLUSTER).agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
         overall = stores.selectExpr("count(*) AS stores", *[f"nvl(sum({name}), 0) AS {name}" for name in sums])
         actions = [lambda: Moments.of_condensed(condensed, columns), overall.first]
         moments, totals = concurrently(sample.sparkSession, actions)
         squares = {name: totals[f"squares_{name}"] for name in columns}
-        return cls(rows, condensed, moments, squares, totals.stores, int(totals.markets))
+        for_errors = condensed if errors else None
+        return cls(rows, for_errors, moments, squares, totals.stores, int(totals.markets))
 
     def varies(self, name: str) -> bool:
         """Whether more than noise is left of a column after demeaning."""
@@ -182,20 +183,23 @@ class DemandFit:
         return equation
 
 
-def fit_models(sample: DataFrame, models: Sequence[DemandModel]) -> list[DemandFit]:
+def fit_models(sample: DataFrame, models: Sequence[DemandModel], errors: bool = True) -> list[DemandFit]:
     """Fit models on a staged estimation sample; those with the same owners share one design.
 
     Exogenous columns that the sample lacks are left out.
+
+    Args:
+        errors: store what clustered errors need. Point estimates do without it.
     """
     models = [replace(model, exogenous=tuple(present(sample, model.exogenous))) for model in models]
     columns: dict[bool, dict[str, str]] = {}
     for model in models:
         columns.setdefault(model.by_firm, {}).update(model.roles)
-    builds = [partial(Design.build, sample, [OUTCOME, *terms], by_firm) for by_firm, terms in columns.items()]
+    builds = [partial(Design.build, sample, [OUTCOME, *terms], by_firm, errors) for by_firm, terms in columns.items()]
     designs = dict(zip(columns, concurrently(sample.sparkSession, builds)))
     return [DemandFit(model, designs[model.by_firm]) for model in models]
 
 
-def fit_model(sample: DataFrame, model: DemandModel) -> DemandFit:
+def fit_model(sample: DataFrame, model: DemandModel, errors: bool = True) -> DemandFit:
     """Fit one model on a staged estimation sample."""
-    return fit_models(sample, [model])[0]
+    return fit_models(sample, [model], errors)[0]

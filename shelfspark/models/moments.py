@@ -39,7 +39,9 @@ def sum_vectors(
     return total
 
 
-def condense(df: DataFrame, cluster: str, columns: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+def condense(
+    df: DataFrame, cluster: str, columns: Sequence[str], sums: Mapping[str, str], apart: bool = True
+) -> DataFrame:
     """Few rows for each cluster that have the same cross products of ``columns`` as all of its rows.
 
     They are the triangle of a QR decomposition, so estimates and clustered errors come out the same
@@ -47,6 +49,8 @@ def condense(df: DataFrame, cluster: str, columns: Sequence[str], sums: Mapping[
 
     Args:
         sums: SQL expressions without nulls, by the name of a further column that has the same grand total.
+        apart: if false, a batch has one triangle, and its other clusters a row of zeros to be counted by.
+            That serves estimates, but not clustered errors.
     """
     names, width = [cluster, _ONES, *columns, *sums], len(columns) + 1
 
@@ -59,8 +63,11 @@ def condense(df: DataFrame, cluster: str, columns: Sequence[str], sums: Mapping[
             clusters = batch[cluster].dictionary_encode("encode")
             codes = clusters.indices.to_numpy()
             values = np.array([np.ones(batch.num_rows), *(column.to_numpy() for column in batch.columns[1:])])
-            members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            blocks = [triangle(values[:width, rows].T) for rows in members]
+            if apart:
+                members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+                blocks = [triangle(values[:width, rows].T) for rows in members]
+            else:
+                blocks = [triangle(values[:width].T), *np.zeros((codes.max(), 1, width))]
             owners = np.repeat(np.arange(len(blocks)), [len(block) for block in blocks])
             totals = np.zeros((len(sums), len(owners)))
             totals[:, 0] = values[width:].sum(axis=1)

@@ -261,6 +261,14 @@ def whole_markets(rows: DataFrame) -> DataFrame:
     return rows if buckets_of(rows, "store") else rows.repartition(*MARKET)
 
 
+def stage_markets(rows: DataFrame) -> DataFrame:
+    """Compute panel rows once, in runs of one product. Stores that lie together stay together."""
+    order = ["prod_id", *MARKET]
+    if n_buckets := buckets_of(rows, "store"):
+        return stage_in_buckets(rows, "store", n_buckets, order)
+    return stage(rows.sortWithinPartitions(*order), compact=True)
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the weighted mean, null unless the weights add up to more than 0."""
     return F.expr(f"if(sum({weight}) > 0, sum({value} * {weight}) / sum({weight}), NULL)")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from shelfspark import tobacco
 from shelfspark.functions.numbers import clip
 from shelfspark.operators.columns import complete_cases, present, select_present
-from shelfspark.operators.panel import MARKET, PANEL_KEY
+from shelfspark.operators.panel import MARKET, PANEL_KEY, stage_markets
 from shelfspark.operators.products import brand_key, nest
-from shelfspark.sources.storage import stage
 
 SAMPLE_NUMBERS = ("price", "share", *tobacco.YIELDS)
 SAMPLE_FLAGS = (*tobacco.STYLE_FLAGS, "generic_hardcoded")
@@ -41,7 +40,7 @@ def logit_sample(panel: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 def stage_sample(sample: DataFrame) -> DataFrame:
     """Compute a sample once, in runs of one product, whose attributes then cost little in files and shuffles."""
-    return stage(sample.sortWithinPartitions("prod_id", *MARKET), compact=True)
+    return stage_markets(sample)
 
 
 def invert_logit(rows: DataFrame) -> DataFrame:

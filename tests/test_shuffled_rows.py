@@ -238,3 +238,8 @@ def test_condensed_rows_keep_moments_and_clustered_errors(spark, odd):
     (found,), (expected,) = (regression.clustered_covariances(df, equations, "store") for df in (condensed, whole))
     assert found == pytest.approx(expected, rel=1e-9, abs=0)
     assert condensed.where("store = 1").count() == 10 and rows(condensed.groupBy().sum("total")) == [(3000.0,)]
+
+
+def test_effects_between_brands_are_added_up_where_the_samples_are_stored(moved_and_written):
+    moved, _ = moved_and_written("brand_elasticity_matrix")
+    assert carrying(moved, "store", "share") == carrying(moved, "log_s", "tar_mean") == 3
