@@ -82,13 +82,16 @@ def demeaned_design(sample: DataFrame, columns: Sequence[str], by_firm: bool = F
     """The final rows of a fit: ``columns`` less their market means, and as they were in ``raw_*``.
 
     Rows without a price instrument count in the means and are dropped afterwards. One of each
-    market's final rows is marked as ``opens_market``.
+    market's final rows is marked as ``opens_market``, and one of each of its nests as ``opens_nest``.
     """
-    raw = [f"double({name}) AS raw_{name}" for name in dict.fromkeys([*columns, "z_haus"])]
-    # The rows are sorted by nest already, so this running count costs no sort.
-    so_far = f"PARTITION BY {', '.join([PART, *MARKET])} ORDER BY nest ROWS UNBOUNDED PRECEDING"
-    opens = f"count(z_haus) OVER ({so_far}) = 1 AS opens_market"
-    rows = _placed_instruments(sample, by_firm).selectExpr(PART, *PANEL_KEY, "nest", "share", *columns, *raw, opens)
+    raw = [f"double({name}) AS raw_{name}" for name in dict.fromkeys([*columns, "price", "z_haus"])]
+    # The rows are sorted by nest already, so looking back costs no sort.
+    back = f"PARTITION BY {', '.join([PART, *MARKET])} ORDER BY nest ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    opens = [
+        f"count(z_haus) OVER ({back}) = 0 AS opens_market",
+        f"max(nvl2(z_haus, nest, NULL)) OVER ({back}) IS DISTINCT FROM nest AS opens_nest",
+    ]
+    rows = _placed_instruments(sample, by_firm).selectExpr(PART, *PANEL_KEY, "nest", "share", *columns, *raw, *opens)
     return iv.demean(rows, columns).where("raw_z_haus IS NOT NULL").drop(PART)
 
 
@@ -109,6 +112,7 @@ class Design:
     Attributes:
         rows: the rows themselves. They are many times the size of their sample, so they are not stored.
         condensed: a few stored rows per store with the same cross products, if clustered errors are wanted.
+        totals: the sums of ``prices`` and ``shares`` before demeaning, and the number of ``nests`` in all markets.
     """
 
     rows: DataFrame
@@ -117,12 +121,15 @@ class Design:
     raw_squares: Mapping[str, float]
     n_stores: int
     n_markets: int
+    totals: Mapping[str, float]
 
     @classmethod
     def build(cls, sample: DataFrame, columns: Sequence[str], by_firm: bool = False, errors: bool = True) -> Design:
         """Compute the rows once and summarize them."""
         rows = demeaned_design(sample, columns, by_firm)
-        sums = {f"squares_{name}": f"raw_{name} * raw_{name}" for name in columns} | {"markets": "opens_market"}
+        levels = {"prices": "raw_price", "shares": "share", "nests": "opens_nest"}
+        sums = {f"squares_{name}": f"raw_{name} * raw_{name}" for name in columns}
+        sums |= {"markets": "opens_market", **levels}
         condensed = stage(condense(rows, CLUSTER, columns, sums, apart=errors), compact=True)
         stores = condensed.groupBy(CLUSTER).agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
         overall = stores.selectExpr("count(*) AS stores", *[f"nvl(sum({name}), 0) AS {name}" for name in sums])
@@ -130,7 +137,8 @@ class Design:
         moments, totals = concurrently(sample.sparkSession, actions)
         squares = {name: totals[f"squares_{name}"] for name in columns}
         for_errors = condensed if errors else None
-        return cls(rows, for_errors, moments, squares, totals.stores, int(totals.markets))
+        sizes = (totals.stores, int(totals.markets))
+        return cls(rows, for_errors, moments, squares, *sizes, {name: totals[name] for name in levels})
 
     def varies(self, name: str) -> bool:
         """Whether more than noise is left of a column after demeaning."""

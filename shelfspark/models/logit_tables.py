@@ -127,14 +127,10 @@ def nested_own_elasticity(fit: DemandFit) -> DataFrame:
     ``textbook_elasticity`` is the nested logit's own formula.
     """
     # Within-nest shares add up to 1 in each nest, so their mean is the number of nests per row.
-    means = fit.design.rows.selectExpr(
-        "avg(raw_price) AS mean_price",
-        "avg(share) AS mean_share",
-        "count(DISTINCT store, month_idx, nest) / count(*) AS mean_within_share",
-    )
-    rows = [(fit.estimates.get("price"), fit.estimates.get("ln_s_within"), *means.first())] if fit.tsls else []
+    means = (fit.design.totals[name] / fit.design.moments.n_rows for name in ("prices", "shares", "nests"))
+    rows = [(fit.estimates.get("price"), fit.estimates.get("ln_s_within"), *means)] if fit.tsls else []
     schema = "alpha double, sigma double, mean_price double, mean_share double, mean_within_share double"
-    return small_table(means.sparkSession, rows, schema).selectExpr(
+    return small_table(fit.design.rows.sparkSession, rows, schema).selectExpr(
         "*",
         "-alpha * mean_price * (1 - sigma * (1 - mean_within_share) - mean_share) AS quick_elasticity",
         "alpha * mean_price * try_divide(1 - sigma * mean_within_share - (1 - sigma) * mean_share, 1 - sigma)"

@@ -91,7 +91,7 @@ def nested_own_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested fit as one average own-price elasticity, as a check of its plausibility."""
 
     def elasticity(panel: DataFrame, name: str) -> DataFrame:
-        return logit_tables.nested_own_elasticity(logit.fit_model(staged_sample(panel), NESTED[name]))
+        return logit_tables.nested_own_elasticity(logit.fit_model(staged_sample(panel), NESTED[name], errors=False))
 
     return for_each(both_panels(spark, data_dir), elasticity)
 

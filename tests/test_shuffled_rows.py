@@ -1,17 +1,20 @@
 """How often the jobs move their largest tables, on made-up sales whose lookups count as too large to broadcast."""
 
 import re
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.cli import all_queries
 from shelfspark.jobs.panels import write_upc_panel
 from shelfspark.jobs.sales import write_sales_fact
-from shelfspark.models import regression
+from shelfspark.models import logit, logit_tables, regression
 from shelfspark.models.moments import Moments, condense
 from shelfspark.operators import sizing
 from shelfspark.operators.sales import Sales
+from shelfspark.plans.inputs import named_sample
 from shelfspark.sources import schemas
 from shelfspark.sources.tables import Tables
 from shelfspark.streaming.feeds import live_sales_fact
@@ -243,3 +246,15 @@ def test_condensed_rows_keep_moments_and_clustered_errors(spark, odd):
 def test_effects_between_brands_are_added_up_where_the_samples_are_stored(moved_and_written):
     moved, _ = moved_and_written("brand_elasticity_matrix")
     assert carrying(moved, "store", "share") == carrying(moved, "log_s", "tar_mean") == 3
+
+
+def test_the_means_of_a_nested_fit_need_no_further_pass_over_its_rows(spark, folder):
+    # The branded products of one store are sold nowhere else, so that nest has no price instrument and drops out.
+    own = "if(store = 0 AND nest = 'branded', concat('own ', {0}), {0})"
+    labels = {name: F.expr(own.format(name)) for name in ("prod_id", "brand_key")}
+    fit = logit.fit_model(named_sample(spark, folder, "pooled").withColumns(labels), logit.NESTED_LOGIT_POOLED)
+    means = ("avg(raw_price)", "avg(share)", "count(DISTINCT store, month_idx, nest) / count(*)")
+    expected = fit.design.rows.selectExpr(*means).first()
+    fit.design = replace(fit.design, rows=spark.range(0))
+    (found,) = rows(logit_tables.nested_own_elasticity(fit), "mean_price", "mean_share", "mean_within_share")
+    assert found == pytest.approx(tuple(expected), rel=1e-12)
