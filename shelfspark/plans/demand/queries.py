@@ -172,7 +172,8 @@ def _fit_all(
 
 def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def build(panel: DataFrame, name: str) -> DataFrame:
-        sample = staged_sample(panel)
+        # A model without the attribute is not fitted, so its sample is read only once.
+        sample = staged_sample(panel) if "flavored" in PLAIN[name].roles else logit_sample(panel)
         return table(policy.policy_shares(sample, policy.estimate_attribute_utility(sample, PLAIN[name])))
 
     return for_each(both_panels(spark, data_dir), build)

@@ -258,3 +258,8 @@ def test_the_means_of_a_nested_fit_need_no_further_pass_over_its_rows(spark, fol
     fit.design = replace(fit.design, rows=spark.range(0))
     (found,) = rows(logit_tables.nested_own_elasticity(fit), "mean_price", "mean_share", "mean_within_share")
     assert found == pytest.approx(tuple(expected), rel=1e-12)
+
+
+def test_product_shares_store_only_the_sample_that_is_fitted(moved_and_written):
+    moved, written = moved_and_written("flavor_policy_product_shares")
+    assert carrying(written, "prod_id", "log_s") == 1 and carrying(moved, "log_s") == 1
