@@ -56,7 +56,9 @@ def with_marginal_costs(sample: DataFrame, alpha: float | None) -> DataFrame:
     return costs
 
 
-def policy_equilibria(costs: DataFrame, alpha: float | None, beta: float, max_steps: int = MAX_STEPS) -> DataFrame:
+def policy_equilibria(
+    costs: DataFrame, alpha: float | None, beta: float, max_steps: int = MAX_STEPS, stored: bool = True
+) -> DataFrame:
     """The rows of :func:`with_marginal_costs` that have a cost, once for each ``policy``, with its outcomes.
 
     Those are the ``fixed_share`` at unchanged prices, and ``new_price`` and ``new_share`` once no brand gains
@@ -65,6 +67,8 @@ def policy_equilibria(costs: DataFrame, alpha: float | None, beta: float, max_st
 
     Args:
         beta: the utility of flavor, which ``policy_a`` takes away; ``policy_b`` bans flavored products.
+        stored: solve now and store the rows. :func:`store_welfare` can do without that, since it
+            reads them once and logs the failures itself.
     """
     alpha, market = F.lit(alpha).cast("double"), Window.partitionBy(*MARKET)
     log_s, flavored = F.col("log_s"), F.col("flavored")
@@ -99,9 +103,10 @@ def policy_equilibria(costs: DataFrame, alpha: float | None, beta: float, max_st
         )
 
     schema = StructType([*markets.schema, *StructType.fromDDL(", ".join(f"{name} double" for name in POLICIES))])
-    solved = stage(markets.mapInArrow(solve, schema).select(*costs.columns, F.inline(F.array(*map(outcome, POLICIES)))))
-    if failed := solved.where("new_share IS NULL").select("policy", *MARKET).distinct().count():
-        log.warning("equilibrium prices could not be found in %d cases of a market and a policy", failed)
+    solved = markets.mapInArrow(solve, schema).select(*costs.columns, F.inline(F.array(*map(outcome, POLICIES))))
+    if stored:
+        solved = stage(solved, compact=True)
+        _log_unsolved(solved.where("new_share IS NULL").select("policy", *MARKET).distinct().count())
     return solved
 
 
@@ -157,10 +162,18 @@ def store_welfare(equilibria: DataFrame, alpha: float | None) -> DataFrame:
     scenarios = markets.unpivot(["policy", "store", "before"], ["fixed", "equilibrium"], "pricing", "after")
     change = "if(count(after.{0}) = count(*), sum(after.{0} - before.{0}), NULL) AS {0}_change"
     stores = scenarios.groupBy("policy", "pricing", "store")
-    stores = stage(stores.agg(F.count("*").alias("n_markets"), *[F.expr(change.format(name)) for name in _OUTCOMES]))
-    for totals in sorted(stores.groupBy("policy", "pricing").sum(*stores.columns[-len(_OUTCOMES) :]).collect()):
+    sums = [*map(change.format, _OUTCOMES), "count_if(pricing = 'equilibrium' AND after.packs IS NULL) AS n_unsolved"]
+    stores = stage(stores.agg(F.count("*").alias("n_markets"), *map(F.expr, sums)))
+    overall = sorted(stores.groupBy("policy", "pricing").sum(*stores.columns[-len(sums) :]).collect())
+    _log_unsolved(sum(n_unsolved for *_, n_unsolved in overall))
+    for *totals, _ in overall:
         log.info("%s at %s prices changes packs by %s, revenue by %s, profit by %s and surplus by %s", *totals)
-    return stores
+    return stores.drop("n_unsolved")
+
+
+def _log_unsolved(n_cases: int) -> None:
+    if n_cases:
+        log.warning("equilibrium prices could not be found in %d cases of a market and a policy", n_cases)
 
 
 def _best_odds(strength: np.ndarray) -> np.ndarray:

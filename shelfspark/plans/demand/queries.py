@@ -150,7 +150,7 @@ def flavor_policy_equilibrium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flavor_policy_welfare(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each flavor policy does to every store's packs, revenue, profit and consumer surplus."""
-    return supply.store_welfare(*_equilibria(spark, data_dir))
+    return supply.store_welfare(*_equilibria(spark, data_dir, stored=False))
 
 
 def run_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def _costs(spark: SparkSession, data_dir: str, extra_sums: Mapping[str, Column])
     return supply.with_marginal_costs(needed, fit.estimates.get("price")), fit
 
 
-def _equilibria(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
+def _equilibria(spark: SparkSession, data_dir: str, stored: bool = True) -> tuple[DataFrame, float | None]:
     costs, fit = _costs(spark, data_dir, {})
     alpha, beta = fit.estimates.get("price"), policy.attribute_utility(fit.model, fit.estimates)
-    return supply.policy_equilibria(costs, alpha, beta), alpha
+    return supply.policy_equilibria(costs, alpha, beta, stored=stored), alpha

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.cli import all_queries
 from shelfspark.jobs.panels import write_upc_panel
 from shelfspark.jobs.sales import write_sales_fact
-from shelfspark.models import logit, logit_tables, regression
+from shelfspark.models import logit, logit_tables, regression, supply
 from shelfspark.models.moments import Moments, condense
 from shelfspark.operators import sizing
 from shelfspark.operators.sales import Sales
@@ -263,3 +263,17 @@ def test_the_means_of_a_nested_fit_need_no_further_pass_over_its_rows(spark, fol
 def test_product_shares_store_only_the_sample_that_is_fitted(moved_and_written):
     moved, written = moved_and_written("flavor_policy_product_shares")
     assert carrying(written, "prod_id", "log_s") == 1 and carrying(moved, "log_s") == 1
+
+
+def test_welfare_is_added_up_without_storing_the_equilibria(moved_and_written):
+    _, written = moved_and_written("flavor_policy_welfare")
+    assert carrying(written, "new_share") == 0 and carrying(written, "packs_change") == 1
+
+
+def test_welfare_reports_the_unsolved_markets_of_equilibria_that_were_not_stored(spark, caplog):
+    market = ("1L AS store", "1L AS month_idx", "100D AS market_size_month")
+    products = ("string(id) AS brand_key", "int(id = 0) AS flavored", "2D + id AS price", "-1D - id AS log_s")
+    costs = supply.with_marginal_costs(spark.range(3).selectExpr(*market, *products), -1.0)
+    welfare = supply.store_welfare(supply.policy_equilibria(costs, -1.0, 0.5, max_steps=1, stored=False), -1.0)
+    assert rows(welfare.where("packs_change IS NULL"), "pricing") == [("equilibrium",)] * 2
+    assert caplog.text.count("could not be found in 2 cases") == 1
