@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from shelfspark.models.markets import arrange_markets, market_stacks
 from shelfspark.operators.panel import MARKET
 from shelfspark.operators.shares import logit_shares
+from shelfspark.operators.sizing import buckets_of
 from shelfspark.sources.storage import stage
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,10 @@ def with_marginal_costs(sample: DataFrame, alpha: float | None) -> DataFrame:
     rows = sample.withColumn("share_renormalized", logit_shares(F.col("log_s")))
     owner_share = F.sum("share_renormalized").over(Window.partitionBy(*MARKET, "brand_key"))
     marked_up = rows.withColumn("markup", F.try_divide(F.lit(-1), F.lit(alpha).cast("double") * (1 - owner_share)))
-    costs = stage(marked_up.selectExpr("*", "price - markup AS marginal_cost", "markup / price AS implied_margin"))
+    costs = marked_up.selectExpr("*", "price - markup AS marginal_cost", "markup / price AS implied_margin")
+    # Where stores lie together, computing the costs again moves no row and saves storing them.
+    if not buckets_of(sample, "store"):
+        costs = stage(costs, compact=True)
     counts = costs.selectExpr("count_if(marginal_cost < 0)", "count(marginal_cost)").first()
     log.info("%d of %d marginal costs are negative", *counts)
     return costs

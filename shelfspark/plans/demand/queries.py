@@ -182,7 +182,7 @@ def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame
 def _costs(spark: SparkSession, data_dir: str, extra_sums: Mapping[str, Column]) -> tuple[DataFrame, logit.DemandFit]:
     panel = drop_thin_markets(build_panel(curated_sales(spark, data_dir), SCHEMES[POOLED], extra_sums=extra_sums))
     sample = stage_sample(logit_sample(panel, ["market_size_month", *extra_sums]).drop("s0"))
-    fit = logit.fit_model(sample, logit.LOGIT_POOLED)
+    fit = logit.fit_model(sample, logit.LOGIT_POOLED, errors=False)
     needed = sample.select(*PANEL_KEY, "brand_key", "flavored", "price", "log_s", "market_size_month", *extra_sums)
     return supply.with_marginal_costs(needed, fit.estimates.get("price")), fit
 

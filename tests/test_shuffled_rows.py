@@ -277,3 +277,8 @@ def test_welfare_reports_the_unsolved_markets_of_equilibria_that_were_not_stored
     welfare = supply.store_welfare(supply.policy_equilibria(costs, -1.0, 0.5, max_steps=1, stored=False), -1.0)
     assert rows(welfare.where("packs_change IS NULL"), "pricing") == [("equilibrium",)] * 2
     assert caplog.text.count("could not be found in 2 cases") == 1
+
+
+def test_marginal_costs_are_computed_where_the_sample_is_stored(moved_and_written):
+    moved, written = moved_and_written("implied_marginal_costs")
+    assert carrying(written, "prod_id", "log_s") == 1 and carrying(moved, "log_s") == 1
