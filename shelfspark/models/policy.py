@@ -31,7 +31,8 @@ def attribute_utility(model: DemandModel, estimates: Mapping[str, float], flag:
 
 def estimate_attribute_utility(sample: DataFrame, model: DemandModel, flag: str = "flavored") -> float:
     """Like :func:`attribute_utility`, fitting the model first if the attribute is among its terms."""
-    return attribute_utility(model, fit_model(sample, model).estimates if flag in model.roles else {}, flag)
+    estimates = fit_model(sample, model, errors=False).estimates if flag in model.roles else {}
+    return attribute_utility(model, estimates, flag)
 
 
 def policy_shares(sample: DataFrame, beta: float, flag: str = "flavored") -> DataFrame:

@@ -282,3 +282,10 @@ def test_welfare_reports_the_unsolved_markets_of_equilibria_that_were_not_stored
 def test_marginal_costs_are_computed_where_the_sample_is_stored(moved_and_written):
     moved, written = moved_and_written("implied_marginal_costs")
     assert carrying(written, "prod_id", "log_s") == 1 and carrying(moved, "log_s") == 1
+
+
+def test_the_outside_share_stores_nothing_for_clustered_errors(moved_and_written, monkeypatch):
+    monkeypatch.setattr(logit, "condense", Mock(wraps=condense))
+    moved, _ = moved_and_written("flavor_policy_outside_share")
+    assert [call.kwargs["apart"] for call in logit.condense.call_args_list] == [False]
+    assert carrying(moved, "log_s") == 1
