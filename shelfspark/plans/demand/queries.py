@@ -29,6 +29,9 @@ PLAIN = {POOLED: logit.LOGIT_POOLED, UPC: logit.LOGIT_UPC}
 NESTED = {POOLED: logit.NESTED_LOGIT_POOLED, UPC: logit.NESTED_LOGIT_UPC}
 MODELS = {panel: (PLAIN[panel], NESTED[panel]) for panel in PLAIN}
 
+# Columns of a sample that neither a plain logit nor its predictions read.
+_UNUSED_BY_PLAIN = ("s0", "ln_s_within")
+
 
 def logit_demeaned_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final rows of the pooled logit, with market effects absorbed from every column."""
@@ -172,8 +175,10 @@ def _fit_all(
 
 def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def build(panel: DataFrame, name: str) -> DataFrame:
+        sample = logit_sample(panel).drop(*_UNUSED_BY_PLAIN)
         # A model without the attribute is not fitted, so its sample is read only once.
-        sample = staged_sample(panel) if "flavored" in PLAIN[name].roles else logit_sample(panel)
+        if "flavored" in PLAIN[name].roles:
+            sample = stage_sample(sample)
         return table(policy.policy_shares(sample, policy.estimate_attribute_utility(sample, PLAIN[name])))
 
     return for_each(both_panels(spark, data_dir), build)
@@ -181,7 +186,7 @@ def _policy_table(spark: SparkSession, data_dir: str, table: Callable[[DataFrame
 
 def _costs(spark: SparkSession, data_dir: str, extra_sums: Mapping[str, Column]) -> tuple[DataFrame, logit.DemandFit]:
     panel = drop_thin_markets(build_panel(curated_sales(spark, data_dir), SCHEMES[POOLED], extra_sums=extra_sums))
-    sample = stage_sample(logit_sample(panel, ["market_size_month", *extra_sums]).drop("s0"))
+    sample = stage_sample(logit_sample(panel, ["market_size_month", *extra_sums]).drop(*_UNUSED_BY_PLAIN))
     fit = logit.fit_model(sample, logit.LOGIT_POOLED, errors=False)
     needed = sample.select(*PANEL_KEY, "brand_key", "flavored", "price", "log_s", "market_size_month", *extra_sums)
     return supply.with_marginal_costs(needed, fit.estimates.get("price")), fit

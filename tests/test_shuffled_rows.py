@@ -289,3 +289,9 @@ def test_the_outside_share_stores_nothing_for_clustered_errors(moved_and_written
     moved, _ = moved_and_written("flavor_policy_outside_share")
     assert [call.kwargs["apart"] for call in logit.condense.call_args_list] == [False]
     assert carrying(moved, "log_s") == 1
+
+
+def test_brand_shares_do_not_store_what_only_a_nested_logit_reads(moved_and_written):
+    moved, written = moved_and_written("flavor_policy_brand_shares")
+    assert carrying(written, "prod_id", "log_s") == 1 and carrying(written, "ln_s_within") == 0
+    assert carrying(moved, "log_s") == 1
