@@ -295,3 +295,10 @@ def test_brand_shares_do_not_store_what_only_a_nested_logit_reads(moved_and_writ
     moved, written = moved_and_written("flavor_policy_brand_shares")
     assert carrying(written, "prod_id", "log_s") == 1 and carrying(written, "ln_s_within") == 0
     assert carrying(moved, "log_s") == 1
+
+
+def test_the_pooled_panel_drops_thin_markets_where_it_is_stored(spark, moved_and_written):
+    tables = spark.catalog.listTables()
+    moved, _ = moved_and_written("build_panel_pooled")
+    assert carrying(moved, "total_rev") == 1 and carrying(moved, "store", "prod_id") == 0
+    assert spark.catalog.listTables() == tables
